@@ -104,9 +104,10 @@ def daily_concurrency(plays: DataFrame) -> DataFrame:
     """
     end = f"timestamp_micros(unix_micros(played_at) + least(ms_played, {_ENDLESS_MS}) * 1000)"
     instants = (
-        plays.selectExpr("user_id", f"stack(2, played_at, 1, {end}, -1) AS (instant, change)")
+        plays.selectExpr("user_id", f"stack(2, played_at, true, {end}, false) AS (instant, is_start)")
         .groupBy("user_id", "instant")
-        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS starts"))
+        .agg(F.expr("count_if(is_start) AS starts"), F.expr("count_if(NOT is_start) AS ends"))
+        .withColumn("change", F.expr("starts - ends"))
     )
     loads = with_running_total(instants, ["user_id"], "instant", "change", total="running").where("starts > 0")
     return loads.groupBy("user_id", utc_day("instant").alias("event_date")).agg(

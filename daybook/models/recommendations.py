@@ -16,7 +16,7 @@ from daybook.models.segments import with_cluster
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import ROWS_PER_SALT, lookup_join
 from daybook.operators.ordered import with_line_numbers
-from daybook.runtime import materialize, run_together
+from daybook.runtime import materialize
 
 _EVERYONE = -1
 _PAIRS_PER_BLOCK = 2_000_000
@@ -31,13 +31,8 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     played = materialize(facts.where("content_id IS NOT NULL").groupBy("user_id", "content_id").count())
     if played.isEmpty():
         return played.selectExpr("user_id", "1 AS slot", "content_id", "0D AS score")
-    users, titles = run_together(
-        facts.sparkSession,
-        lambda: _numbered(played, "user_id", number="user", partners="known_titles"),
-        lambda: _numbered(played, "content_id", number="item", partners="listeners"),
-    )
-    members = materialize(users.join(_taste_groups(played, users, titles, taste_groups, rank), "user"))
-    offers = _chart_tops(members, _charts(played, members, titles), count)
+    members = materialize(_taste_groups(played, taste_groups, rank))
+    offers = _chart_tops(members, _charts(played, members), count)
     unplayed = (
         offers.join(played, ["user_id", "content_id"], "anti")
         .groupBy("user_id", "content_id")
@@ -47,34 +42,34 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     return best.select("user_id", "slot", "content_id", "score")
 
 
-def _numbered(played: DataFrame, column: str, number: str, partners: str) -> DataFrame:
-    """The distinct values of ``column``, with the dense integer ids that ALS needs and their pair counts."""
-    counted = played.groupBy(column).agg(F.count("*").alias(partners))
-    return materialize(with_line_numbers(counted, [column], number))
-
-
-def _taste_groups(played: DataFrame, users: DataFrame, titles: DataFrame, groups: int, rank: int) -> DataFrame:
-    pairs = lookup_join(played, users, ["user_id"], "inner", spread_by=["content_id"])
-    pairs = lookup_join(pairs, titles, ["content_id"], "inner", spread_by=["user_id"])
+def _taste_groups(played: DataFrame, groups: int, rank: int) -> DataFrame:
+    """Each listener with their number of ``known_titles`` and their ``taste`` group."""
+    # ALS takes 32-bit ids, so it gets hashes. A collision blurs two tastes but loses no listener or title.
+    ratings = played.selectExpr("hash(user_id) AS user", "hash(content_id) AS item", "log1p(count) AS rating")
     als = ALS(rank=rank, maxIter=5, implicitPrefs=True, alpha=3.0, regParam=0.3, seed=0)
-    als.setNumBlocks(max(4, played.count() // _PAIRS_PER_BLOCK))
-    tastes = als.fit(pairs.selectExpr("user", "item", "log1p(count) AS rating")).userFactors
+    tastes = als.setNumBlocks(max(4, played.count() // _PAIRS_PER_BLOCK)).fit(ratings).userFactors
+    listeners = materialize(
+        played.groupBy("user_id")
+        .agg(F.count("*").alias("known_titles"))
+        .join(tastes, F.expr("hash(user_id) = id"))
+        .withColumn("length", F.expr("sqrt(aggregate(features, 1e-24, (total, x) -> total + x * x))"))
+    )
     # The length of a taste vector tells how much someone listens; only its direction tells to what.
-    sized = tastes.selectExpr("id AS user", "features", "sqrt(aggregate(features, 1e-24, (sum, x) -> sum + x * x)) AS length")
     direction = F.expr("transform(features, x -> x / length)")
-    return with_cluster(materialize(sized), direction, groups, "taste", tolerance=0.02).select("user", "taste")
+    grouped = with_cluster(listeners, direction, groups, "taste", tolerance=0.02)
+    return grouped.select("user_id", "known_titles", "taste")
 
 
-def _charts(played: DataFrame, members: DataFrame, titles: DataFrame) -> DataFrame:
+def _charts(played: DataFrame, members: DataFrame) -> DataFrame:
     """The titles of each taste group, and of everyone, by falling ``votes`` on consecutive ``line`` numbers."""
     by_group = (
         lookup_join(played, members.select("user_id", "taste"), ["user_id"], "inner", spread_by=["content_id"])
         .groupBy("taste", "content_id")
         .agg(F.count("*").alias("votes"))
     )
-    overall = titles.selectExpr(f"{_EVERYONE} AS taste", "content_id", f"listeners / {members.count()} AS votes")
-    entries = by_group.unionByName(overall).withColumn("falling", -F.col("votes"))
-    return materialize(with_line_numbers(entries, ["taste", "falling", "content_id"], "line"))
+    overall = by_group.groupBy("content_id").agg((F.sum("votes") / members.count()).alias("votes"))
+    entries = by_group.unionByName(overall.withColumn("taste", F.lit(_EVERYONE)))
+    return materialize(with_line_numbers(entries, ["taste", F.desc("votes"), "content_id"], "line"))
 
 
 def _chart_tops(members: DataFrame, charts: DataFrame, count: int) -> DataFrame:

@@ -7,16 +7,15 @@ Only summaries of bounded size are collected: frequent values, frequent formats
 from __future__ import annotations
 
 import re
-import string
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.analytics.sketches import frequent_values
+from daybook.operators.dedup import top_per_key
 from daybook.operators.validation import is_rejected, with_typed
-from daybook.runtime import run_together
 from daybook.spec import Feed, Rule, required, typed_name
 
 # A proposal may reject at most this share of the past rows.
@@ -26,15 +25,11 @@ _MAX_ALLOWED_VALUES = 50
 _MAX_FORMATS = 5
 # A list of allowed values is trusted only if its values have been seen this often on average.
 _MIN_SIGHTINGS = 50
-_RARE_ONE_IN = 200
+_RARE_SHARE = 0.002
 _RANGE_QUANTILES = (0.001, 0.999)
 
-# The symbol that stands for a run of each class of characters in a format, and the pattern it becomes.
-_CHARACTER_CLASSES = {
-    "9": (string.digits, "[0-9]+"),
-    "a": (string.ascii_lowercase, "[a-z]+"),
-    "A": (string.ascii_uppercase, "[A-Z]+"),
-}
+# The symbols of a format, and the runs of characters that they stand for.
+_CHARACTER_RUNS = {"9": "[0-9]+", "a": "[a-z]+", "A": "[A-Z]+"}
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 
@@ -52,24 +47,19 @@ def passing_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def propose_rules(past: DataFrame, feed: Feed) -> list[Proposal]:
     """Learn presence, readability, range, allowed-value and format rules from ``passing_rows``."""
-    texts = [name for name in feed.columns if name not in feed.typed_columns]
-    totals, values, formats = run_together(
-        past.sparkSession,
-        lambda: _column_totals(past, feed),
-        lambda: _common(past, [name for name in texts if name not in feed.key]),
-        lambda: _common(past.withColumns({name: _format_of(name) for name in texts}), texts),
-    )
+    totals = {name: column for name, column in _column_totals(past, feed).asDict().items() if column.filled}
+    texts = {name: column for name, column in totals.items() if name not in feed.typed_columns}
+    coded = {name for name, column in texts.items() if name not in feed.key and _looks_coded(column)}
+    commonest = _commonest(past, {name: F.col(name) if name in coded else _format_of(name) for name in texts})
+
     proposals = []
-    for name in feed.columns:
-        column = totals[name]
-        if not column.filled:
-            continue
+    for name, column in totals.items():
         if name not in feed.required_columns and _nearly_all(column.filled, column.rows):
             proposals.append(Proposal(name, "presence", required(name)))
-        if name in texts:
-            proposals.extend(_text_rules(name, column.filled, values.get(name, {}), formats[name]))
-        else:
+        if name not in texts:
             proposals.extend(_typed_rules(name, feed.columns[name], column))
+        elif usual := _usual(commonest[name], column.filled, _MAX_ALLOWED_VALUES if name in coded else _MAX_FORMATS):
+            proposals.append(_values_rule(name, usual) if name in coded else _format_rule(name, usual))
     return proposals
 
 
@@ -113,6 +103,8 @@ def _column_totals(rows: DataFrame, feed: Feed) -> Row:
         fields = [F.count("*").alias("rows"), F.count(name).alias("filled")]
         if name in feed.typed_columns:
             fields.append(F.count(typed_name(name)).alias("readable"))
+        else:
+            fields.append(F.hll_sketch_estimate(F.hll_sketch_agg(name)).alias("distinct"))
         if measure := _measure(name, kind):
             fields.append(F.percentile_approx(F.expr(measure), _RANGE_QUANTILES).alias("span"))
         return F.struct(*fields).alias(name)
@@ -120,19 +112,34 @@ def _column_totals(rows: DataFrame, feed: Feed) -> Row:
     return rows.agg(*(totals(name, kind) for name, kind in feed.columns.items())).first()
 
 
-def _common(rows: DataFrame, names: Sequence[str]) -> dict[str, dict[str, int]]:
-    """For each column, the row counts of the values that are not rare."""
-    counts: dict[str, dict[str, int]] = {name: {} for name in names}
-    for name, value, count in frequent_values(rows, names, _RARE_ONE_IN).collect() if names else ():
-        counts[name][value] = count
-    return counts
+def _looks_coded(column: Row) -> bool:
+    """Whether a text column repeats a few codes, allowing for as many misspellings as codes."""
+    return column.distinct <= min(2 * _MAX_ALLOWED_VALUES, column.filled / _MIN_SIGHTINGS)
 
 
 def _format_of(name: str) -> Column:
-    """The text with each run of one character class as a single symbol: ``ab.12@c.de`` is ``a.9@a.a``."""
-    members = "".join(characters for characters, _ in _CHARACTER_CLASSES.values())
-    symbols = "".join(symbol * len(characters) for symbol, (characters, _) in _CHARACTER_CLASSES.items())
-    return F.regexp_replace(F.translate(name, members, symbols), r"([9aA])\1++", "$1")
+    """The text with each run of like characters as a single symbol: ``ab.12@c.de`` is ``a.9@a.a``."""
+    text = F.col(name)
+    for symbol, run in _CHARACTER_RUNS.items():
+        text = F.regexp_replace(text, run, symbol)
+    return text
+
+
+def _commonest(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, Counter[str]]:
+    """The row counts of the commonest values of each named expression, from one pass."""
+    counts: dict[str, Counter[str]] = {name: Counter() for name in texts}
+    if texts:
+        cells = rows.withColumns(texts).unpivot([], list(texts), "name", "text").dropna()
+        top = top_per_key(cells.groupBy("name", "text").count(), ["name"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "place")
+        for name, text, count, _ in sorted(top.collect()):
+            counts[name][text] = count
+    return counts
+
+
+def _usual(counts: Counter[str], filled: int, limit: int) -> list[str]:
+    """Up to ``limit`` texts that are not rare, provided that together they cover nearly all values."""
+    usual = [text for text, count in counts.most_common(limit) if count >= _RARE_SHARE * filled]
+    return usual if _nearly_all(sum(counts[text] for text in usual), filled) else []
 
 
 def _typed_rules(name: str, kind: str, column: Row) -> Iterator[Proposal]:
@@ -146,18 +153,15 @@ def _typed_rules(name: str, kind: str, column: Row) -> Iterator[Proposal]:
         yield Proposal(name, "range", Rule(f"{name} out of range", outside))
 
 
-def _text_rules(name: str, filled: int, values: Mapping[str, int], formats: Mapping[str, int]) -> Iterator[Proposal]:
-    usual_formats = sorted(formats, key=lambda text: (-formats[text], text))[:_MAX_FORMATS]
-    if len(values) <= min(_MAX_ALLOWED_VALUES, filled / _MIN_SIGHTINGS) and _nearly_all(sum(values.values()), filled):
-        allowed = ", ".join(map(_sql_text, sorted(values)))
-        yield Proposal(name, "allowed values", Rule(f"unknown {name}", f"`{name}` NOT IN ({allowed})"))
-    elif _nearly_all(sum(formats[text] for text in usual_formats), filled):
-        pattern = _sql_text(rf"^({'|'.join(map(_pattern_of, usual_formats))})\z")
-        yield Proposal(name, "format", Rule(f"malformed {name}", f"`{name}` NOT RLIKE {pattern}"))
+def _values_rule(name: str, values: Sequence[str]) -> Proposal:
+    allowed = ", ".join(map(_sql_text, sorted(values)))
+    return Proposal(name, "allowed values", Rule(f"unknown {name}", f"`{name}` NOT IN ({allowed})"))
 
 
-def _pattern_of(text_format: str) -> str:
-    return "".join(_CHARACTER_CLASSES[c][1] if c in _CHARACTER_CLASSES else re.escape(c) for c in text_format)
+def _format_rule(name: str, formats: Sequence[str]) -> Proposal:
+    patterns = ("".join(_CHARACTER_RUNS.get(symbol) or re.escape(symbol) for symbol in text) for text in formats)
+    any_of_them = _sql_text(rf"^({'|'.join(patterns)})\z")
+    return Proposal(name, "format", Rule(f"malformed {name}", f"`{name}` NOT RLIKE {any_of_them}"))
 
 
 def _sql_text(text: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import HOUR_SECONDS, time_slot
@@ -54,23 +54,21 @@ def with_next(
 def with_running_total(
     rows: DataFrame, key: Sequence[str], time: str, amount: str, total: str, slice_seconds: int = HOUR_SECONDS
 ) -> DataFrame:
-    """Add ``total``: the sum of ``amount`` over the key's rows up to and including this row's ``time``.
-
-    Neither the key nor the time may be null.
-    """
+    """Add ``total``: the sum of ``amount`` over the key's rows up to and including this row's ``time``."""
     sliced = rows.withColumn("_slice", time_slot(time, slice_seconds))
+    # Each slice opens with one extra row that carries the sum of all earlier slices. Its null time sorts first.
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*key, "_slice")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(*key, "_slice", F.sum("_amount").over(earlier_slices).alias("_carried"))
+        .agg(F.sum(amount).alias(amount))
+        .withColumns({amount: F.sum(amount).over(earlier_slices), "_carried": F.lit(True)})
     )
     in_slice = Window.partitionBy(*key, "_slice").orderBy(time)
-    running = F.sum(amount).over(in_slice) + F.coalesce("_carried", F.lit(0))
-    return sliced.join(carried, [*key, "_slice"]).select(*rows.columns, running.alias(total))
+    summed = sliced.unionByName(carried, allowMissingColumns=True).withColumn(total, F.sum(amount).over(in_slice))
+    return summed.where("_carried IS NULL").drop("_slice", "_carried")
 
 
-def with_line_numbers(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+def with_line_numbers(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """The rows sorted by ``order``, with their place from 1 in a new first column.
 
     The sort is split by ranges. Only the size of each range is collected, to offset its local places.

@@ -139,31 +139,31 @@ class DailyTable(Table):
         ``regroup`` shuffles the rows into few, well-sized files per day, splitting large days. Turn it
         off when each task already holds plenty of rows of a single day.
         """
-        self._refuse_if_streamed()
         self.publish()
-        self._overwrite(self.conform(rows), days, regroup)
+        self._overwrite(self._for_writing(rows, regroup), days)
 
-    def rewrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
+    def rewrite(self, rows: DataFrame, days: Sequence[Day], *, regroup: bool = True) -> None:
         """Replace ``days`` with ``rows``, which may be computed from them and must lie within them."""
-        self._refuse_if_streamed()
         if not set(days).isdisjoint(self.days()):
-            self._rewrite(rows, days)
+            self._rewrite(self._for_writing(rows, regroup), days)
         elif days:
-            self.replace(rows, days)
+            self.replace(rows, days, regroup=regroup)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days. Repeating a stopped append may add some of them twice."""
-        self._refuse_if_streamed()
         self.publish()
-        regrouped = self.conform(rows).hint("rebalance", self.day_column)
-        regrouped.write.mode("append").partitionBy(self.day_column).parquet(self.path)
+        self._for_writing(rows, regroup=True).write.partitionBy(self.day_column).parquet(self.path, mode="append")
 
-    def _overwrite(self, rows: DataFrame, days: Sequence[Day], regroup: bool = True) -> None:
+    def _for_writing(self, rows: DataFrame, regroup: bool) -> DataFrame:
+        if self._is_streamed():
+            raise RuntimeError(f"{self.path} is written by a stream; a batch write would corrupt its file log")
+        declared = self.conform(rows)
+        return declared.hint("rebalance", self.day_column) if regroup else declared
+
+    def _overwrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
         # Spark's dynamic overwrite skips days without rows. They are the ones whose old files survive it.
         stored = set(days).intersection(self._folder_days())
         old_files = {day: Location(self.spark, self._day_path(day)).any_data_file() for day in stored}
-        if regroup:
-            rows = rows.hint("rebalance", self.day_column)
         writer = rows.write.partitionBy(self.day_column).options(partitionOverwriteMode="dynamic")
         writer.parquet(self.path, mode="overwrite")
         for day, old_file in old_files.items():
@@ -189,7 +189,3 @@ class DailyTable(Table):
     def _is_streamed(self) -> bool:
         """Whether a streaming file sink owns the table. Its log then decides which files count."""
         return (self._folder / "_spark_metadata").exists()
-
-    def _refuse_if_streamed(self) -> None:
-        if self._is_streamed():
-            raise RuntimeError(f"{self.path} is written by a stream; a batch write would corrupt its file log")
