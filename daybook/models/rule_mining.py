@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.operators.dedup import top_per_key
-from daybook.operators.validation import is_rejected, with_typed
+from daybook.operators.validation import is_rejected
 from daybook.spec import Feed, Rule, required, typed_name
 
 # A proposal may reject at most this share of the past rows.
@@ -40,11 +40,6 @@ class Proposal:
     rule: Rule
 
 
-def passing_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that today's rules let through, with raw and typed columns as a rule sees them."""
-    return with_typed(bronze, feed).where(~is_rejected(feed.enforced_rules))
-
-
 def propose_rules(past: DataFrame, feed: Feed) -> list[Proposal]:
     """Learn presence, readability, range, allowed-value and format rules from ``passing_rows``."""
     totals = {name: column for name, column in _column_totals(past, feed).asDict().items() if column.filled}

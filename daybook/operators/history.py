@@ -12,6 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from daybook.functions.compare import differs_from_previous
 from daybook.operators.dedup import first_per_drop, first_per_key, tie_break
+from daybook.operators.joins import hot_keys
 from daybook.operators.ordered import with_next
 from daybook.operators.validation import valid_rows
 from daybook.sources.schemas import in_declared_order
@@ -64,7 +65,7 @@ def as_history(closed: DataFrame, feed: DimensionFeed) -> DataFrame:
 
 
 def build_history(kept: DataFrame, feed: DimensionFeed) -> DataFrame:
-    """The history of ``kept_rows`` alone. Choosing and closing the versions share one shuffle and sort."""
+    """The history that ``kept_rows`` tell. Choosing and closing the versions share one shuffle and sort."""
     return as_history(close_intervals(latest_versions(kept.repartition(*feed.key), feed), feed), feed)
 
 
@@ -72,10 +73,15 @@ def merge_history(stored: DataFrame, kept: DataFrame, feed: DimensionFeed) -> Da
     """Merge ``kept_rows`` into a stored history and recompute every interval.
 
     No stored version is lost, a late one takes its place between its neighbours, and merging the same
-    rows again changes nothing. The stored rows may be damaged or come from another system, so nothing
-    is assumed about how many of them one key or one version has.
+    rows again changes nothing.
+
+    The stored rows may be damaged or come from another system, so their keys are counted first. If one
+    has too many rows for a task, the merge takes two more shuffles to handle its time line in slices.
     """
-    versions = latest_versions(pool_versions(stored, kept, feed), feed)
+    pooled = pool_versions(stored, kept, feed)
+    if hot_keys(stored, feed.key).isEmpty():
+        return build_history(pooled, feed)
+    versions = latest_versions(pooled, feed)
     return as_history(with_next(versions, feed.key, ["valid_from"], {"valid_to": "valid_from"}), feed)
 
 

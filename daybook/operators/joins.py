@@ -20,7 +20,7 @@ def salts_for(row_count: Column) -> Column:
     return F.least(F.ceil(row_count / ROWS_PER_SALT), F.lit(MAX_SALTS))
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, by ``_key_hash``, and the number of ``_salts`` each needs."""
     return (
         rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
@@ -57,7 +57,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        hot = _hot_keys(rows, key)
+        hot = hot_keys(rows, key)
         rows = _with_salts(rows, key, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
         lookup = _with_salts(lookup, key, hot).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
         key = [*key, "_salt"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,7 @@ from daybook.spec import PROVENANCE, REASON_SEPARATOR, Feed, Rule, typed_name
 
 def with_typed(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Add ``<name>_c`` beside each typed column: its parsed value, or null if the text is unreadable."""
-    parsed = [parse_as(name, kind).alias(typed_name(name)) for name, kind in feed.typed_columns.items()]
-    if not parsed:
-        return bronze
-    # With a plain projection, Spark would copy the parsing into every rule that filters on its result.
-    return bronze.select("*", F.inline(F.array(F.struct(*parsed))))
+    return bronze.select("*", *_typed_copies(feed, feed.typed_columns))
 
 
 def reject_reason(rules: Sequence[Rule]) -> Column:
@@ -40,9 +36,28 @@ def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     return with_reasons(bronze, feed).where(is_rejected(feed.enforced_rules))
 
 
+def passing_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The other rows, with raw text and typed copies as a rule sees them.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, so a passing
+    row would be parsed once per rule and again for the result. A one-row generator keeps the filter
+    above the columns that rules read. The other columns are parsed after it, and only if they are used.
+    """
+    conditions = " ".join(rule.fails_when for rule in feed.enforced_rules)
+    checked = [name for name in feed.typed_columns if typed_name(name) in conditions]
+    unchecked = [name for name in feed.typed_columns if name not in checked]
+    if checked:
+        bronze = bronze.select("*", F.inline(F.array(F.struct(*_typed_copies(feed, checked)))))
+    return bronze.select("*", *_typed_copies(feed, unchecked)).where(~is_rejected(feed.enforced_rules))
+
+
 def valid_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The other rows, with typed values under the source columns' names and whatever provenance they have."""
+    """The passing rows with typed values under the source columns' names, and whatever provenance they have."""
     typed = feed.typed_columns
     values = [f"`{typed_name(name)}` AS `{name}`" if name in typed else f"`{name}`" for name in feed.columns]
     provenance = [name for name in PROVENANCE if name in bronze.columns]
-    return with_typed(bronze, feed).where(~is_rejected(feed.enforced_rules)).selectExpr(*values, *provenance)
+    return passing_rows(bronze, feed).selectExpr(*values, *provenance)
+
+
+def _typed_copies(feed: Feed, names: Iterable[str]) -> list[Column]:
+    return [parse_as(name, feed.columns[name]).alias(typed_name(name)) for name in names]

@@ -14,8 +14,9 @@ from daybook.feeds import PLAYS
 from daybook.models.abuse import score_accounts
 from daybook.models.inactivity import score_inactivity
 from daybook.models.recommendations import recommend
-from daybook.models.rule_mining import passing_rows, propose_rules, try_rules
+from daybook.models.rule_mining import propose_rules, try_rules
 from daybook.models.segments import segment_listeners
+from daybook.operators.validation import passing_rows
 from daybook.queries.dataset import Dataset, for_each_feed, open_dataset
 from daybook.spec import Feed
 

@@ -60,8 +60,11 @@ def _folder_day() -> Column:
 
 
 def _as_bronze(lines: DataFrame, feed: Feed, day: Column, run_time: datetime | None) -> DataFrame:
+    # Spark can salvage some fields of a broken line, which would let a corrupt row pass for a valid one.
+    fields = [F.expr(f"if({CORRUPT_RECORD} IS NULL, `{name}`, NULL) AS `{name}`") for name in feed.columns]
     stamped = lines.select(
-        *feed.source_schema.names,
+        *fields,
+        CORRUPT_RECORD,
         (F.lit(run_time) if run_time else F.current_timestamp()).alias("ingested_at"),
         F.col("_metadata.file_path").alias("source_file"),
         day.alias("snapshot_date"),
@@ -84,10 +87,10 @@ def export_drops(rows: DataFrame, root: str) -> list[Day]:
     return write_drops(spelled.withColumn("raw_line", F.to_json("record")), root)
 
 
-def write_drops(lines: DataFrame, root: str, mode: str = "overwrite") -> list[Day]:
+def write_drops(lines: DataFrame, root: str, *, append: bool = False) -> list[Day]:
     """Write the ``raw_line`` texts into the drop of their ``snapshot_date``, and return the days written.
 
-    One pass writes all days. ``mode`` is ``overwrite`` or ``append`` and applies to days that exist.
+    One pass writes all days. A drop that exists is replaced, or with ``append`` gains further files.
     """
     spark = lines.sparkSession
     target = Location(spark, root)
@@ -100,10 +103,13 @@ def write_drops(lines: DataFrame, root: str, mode: str = "overwrite") -> list[Da
             raise ValueError("every row of a drop needs a snapshot_date")
         for day in days:
             written, drop = by_day / f"snapshot_date={day}", target / day
-            if drop.exists():
-                spark.read.text(written.path).write.mode(mode).text(drop.path)
-            else:
+            if not drop.exists():
                 written.move_to(drop)
+            elif append:
+                for file in written.data_files():
+                    file.move_to(drop / file.name)
+            else:
+                spark.read.text(written.path).write.mode("overwrite").text(drop.path)
         return days
     finally:
         staging.remove()

@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, so a path may be any URI that
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +40,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def any_data_file(self) -> Location | None:
-        """One of the files in this folder that Spark would read."""
+    def data_files(self) -> Iterator[Location]:
+        """The files in this folder that Spark would read."""
         for entry in self._system.listStatus(self._path):
             name = entry.getPath().getName()
             if not name.startswith(("_", ".")):
-                return self / name
-        return None
+                yield self / name
 
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""

@@ -23,9 +23,9 @@ from daybook.sources.schemas import check_schema
 
 @dataclass(frozen=True)
 class _StagedCopy:
-    """A complete set of new rows that has not yet taken its place."""
+    """A complete set of new rows that has not yet taken its place. Without a folder, it has no rows."""
 
-    folder: str
+    folder: str | None
     days: list[Day]
 
 
@@ -62,7 +62,13 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table with ``rows``, which may be computed from it."""
-        self._rewrite(rows, ())
+        if self.exists():
+            self._rewrite(rows, ())
+        else:
+            # A first write has nothing to lose, so it is not staged. The table counts as empty until it ends.
+            self._note_staged_copy(_StagedCopy(None, []))
+            self._overwrite(self.conform(rows), ())
+            self._note_staged_copy(None)
 
     def stage(self, rows: DataFrame, days: Sequence[Day] = ()) -> OwnFolder:
         """The first half of a rewrite. Once it returns, ``rows`` are the table's content whatever happens."""
@@ -73,14 +79,14 @@ class Table:
         except Exception:
             folder.remove()
             raise
-        self._note.write_text(json.dumps(asdict(_StagedCopy(folder.name, list(days)))))
+        self._note_staged_copy(_StagedCopy(folder.name, list(days)))
         return folder
 
     def publish(self) -> None:
         """The second half of a rewrite: overwrite the table from the staged copy, if one is waiting."""
         if staged := self._staged_copy():
             self._overwrite(self._read_staged(staged), staged.days)
-            self._note.write_text("")
+            self._note_staged_copy(None)
 
     def leftovers(self) -> list[str]:
         """Staged copies that stopped runs left behind and that nothing reads any more."""
@@ -103,8 +109,11 @@ class Table:
             # An empty or torn note means that the overwrite has ended or has not begun.
             return None
 
+    def _note_staged_copy(self, staged: _StagedCopy | None) -> None:
+        self._note.write_text(json.dumps(asdict(staged)) if staged else "")
+
     def _read_staged(self, staged: _StagedCopy) -> DataFrame:
-        return self._scan((self._parent / staged.folder / "rows").path)
+        return self._scan((self._parent / staged.folder / "rows").path) if staged.folder else self.empty()
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -163,7 +172,7 @@ class DailyTable(Table):
     def _overwrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
         # Spark's dynamic overwrite skips days without rows. They are the ones whose old files survive it.
         stored = set(days).intersection(self._folder_days())
-        old_files = {day: Location(self.spark, self._day_path(day)).any_data_file() for day in stored}
+        old_files = {day: next(Location(self.spark, self._day_path(day)).data_files(), None) for day in stored}
         writer = rows.write.partitionBy(self.day_column).options(partitionOverwriteMode="dynamic")
         writer.parquet(self.path, mode="overwrite")
         for day, old_file in old_files.items():

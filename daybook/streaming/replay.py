@@ -1,18 +1,19 @@
 """Replaying stored rows through a streaming job, to fill its tables or to prove it against the batch job.
 
-The rows arrive in several deliveries. Every drop is split between two of them, drops come out of order,
-and the job is restarted from its saved progress for each delivery.
+The drops arrive oldest first in several deliveries, which may end in the middle of a drop. The job is
+restarted from its saved progress for each delivery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import scratch_folder
+from daybook.days import day_array, distinct_days
+from daybook.runtime import run_together, scratch_folder
 from daybook.sources.drops import write_drops
 from daybook.sources.files import Location
 from daybook.spec import Feed
@@ -24,8 +25,9 @@ DELIVERIES = 3
 def replay_bronze(tables: Sequence[DataFrame], feed: Feed, job: Callable[[DataFrame], list[Sink]]) -> None:
     """Run ``job`` over all rows of ``tables``. Each table is a stream of its own, and the job gets their union."""
     spark = tables[0].sparkSession
+    waiting = run_together(spark, *(partial(_deal_out, table) for table in tables))
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
-    for due in zip(*map(_deliveries, tables)):
+    for due in zip(*waiting):
         for delivery, inbox in zip(due, inboxes):
             if delivery.exists():
                 delivery.move_to(inbox / delivery.name)
@@ -35,17 +37,22 @@ def replay_bronze(tables: Sequence[DataFrame], feed: Feed, job: Callable[[DataFr
 
 def replay_lines(lines: DataFrame, root: str, job: Callable[[], list[Sink]]) -> None:
     """Let the ``raw_line`` texts appear as files in the drops under ``root``, and run ``job`` as they do."""
-    spark = lines.sparkSession
-    for delivery in _deliveries(lines):
-        if delivery.exists():
-            write_drops(spark.read.schema(lines.schema).parquet(delivery.path), root, mode="append")
-            drain(spark, job())
+    delivery = _delivery(lines)
+    for number in range(DELIVERIES):
+        if write_drops(lines.where(delivery == number), root, append=True):
+            drain(lines.sparkSession, job())
 
 
-def _deliveries(rows: DataFrame) -> list[Location]:
-    """Deal all rows out to one Parquet folder per delivery, in a single pass."""
+def _deal_out(rows: DataFrame) -> list[Location]:
+    """Write all rows to one Parquet folder per delivery, in a single pass."""
     waiting = scratch_folder(rows.sparkSession, "deliveries") / "rows"
-    half = (F.xxhash64(*rows.columns) < 0).cast("int")
-    dealt = rows.withColumn("delivery", F.pmod(F.unix_date("snapshot_date") + half, DELIVERIES))
-    dealt.write.partitionBy("delivery").parquet(waiting.path)
+    rows.withColumn("delivery", _delivery(rows)).write.partitionBy("delivery").parquet(waiting.path)
     return [waiting / f"delivery={number}" for number in range(DELIVERIES)]
+
+
+def _delivery(rows: DataFrame) -> Column:
+    """The delivery that brings a row. Each drop is cut into pieces, and each delivery gets as many of them."""
+    days = distinct_days(rows)
+    earlier_drops = F.array_position(day_array(days), F.col("snapshot_date")) - 1
+    piece = earlier_drops * DELIVERIES + F.pmod(F.xxhash64(*rows.columns), DELIVERIES)
+    return F.floor(piece / max(len(days), 1))
