@@ -3,15 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from daybook.days import Day, distinct_days, in_days
 from daybook.operators.facts import merge_facts
 from daybook.operators.history import earliest_entities, merge_history, with_valid_from
 from daybook.operators.validation import rejected_rows, valid_rows
+from daybook.sources.drops import stream_drops
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 from daybook.spec import DimensionFeed, FactFeed, Feed
-from daybook.streaming.runner import Sink, append_to, each_batch
+from daybook.streaming.runner import Sink, append_to, bronze_stream, drain, each_batch, start
+
+
+def catch_up(lake: Lake, feed: Feed, source: str, **options: str) -> None:
+    """Take the files that are new under ``source`` since the last run through all layers, then stop.
+
+    ``options`` go to Spark's file sources, for example ``maxBytesPerTrigger``.
+    """
+    spark = lake.spark
+    drain(spark, land(stream_drops(spark, feed, source, **options), lake, feed))
+    drain(spark, refine(bronze_stream(spark, feed, lake.bronze(feed).path, **options), lake, feed))
+
+
+def follow(lake: Lake, feed: Feed, source: str, interval: str, **options: str) -> list[StreamingQuery]:
+    """Like ``catch_up`` and from the same saved progress, but look for new files every ``interval``."""
+    spark = lake.spark
+    landing = start(spark, land(stream_drops(spark, feed, source, **options), lake, feed), processingTime=interval)
+    landed = bronze_stream(spark, feed, lake.bronze(feed).path, **options)
+    return landing + start(spark, refine(landed, lake, feed), processingTime=interval)
 
 
 def land(lines: DataFrame, lake: Lake, feed: Feed) -> list[Sink]:
