@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.compare import most_frequent
 from daybook.functions.times import utc_day, week_start
-from daybook.operators.dedup import first_per_key, top_per_key
+from daybook.functions.totals import safe_sum
+from daybook.operators.dedup import top_per_key
 from daybook.operators.history import current_versions
 from daybook.operators.joins import lookup_join, with_version
 from daybook.operators.ordered import with_running_total
@@ -50,11 +51,41 @@ def listening_by_segment(facts: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("plays"),
             F.count_distinct("user_id").alias("listeners"),
-            F.sum("ms_played").alias("total_ms"),
+            safe_sum("ms_played").alias("total_ms"),
         )
     )
 
 
+def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per event day, the plays that late user changes moved from one country and plan to another.
+
+    ``changes`` is the users' change feed. The ``reported_`` values are those that a lookup gave once the
+    play's own drop had been loaded, and the others those that it gives now.
+    """
+    # A user has at most one change per drop, which bounds the list.
+    change = F.struct("valid_from", "snapshot_date", F.struct("country", "plan_tier").alias("segment"))
+    known = changes.groupBy("user_id").agg(F.collect_list(change).alias("changes"))
+    plays = facts.select("user_id", "played_at", "ms_played", "event_date", "snapshot_date")
+    in_force = "array_max(filter(changes, change -> change.valid_from <= played_at AND {})).segment"
+    looked_up = lookup_join(plays, known, ["user_id"], "inner", spread_by=["played_at"]).withColumns(
+        {
+            "reported": F.expr(in_force.format("change.snapshot_date <= snapshot_date")),
+            "final": F.expr(in_force.format("true")),
+        }
+    )
+    return (
+        looked_up.where("NOT (reported.country <=> final.country AND reported.plan_tier <=> final.plan_tier)")
+        .groupBy(
+            "event_date",
+            F.col("reported.country").alias("reported_country"),
+            F.col("reported.plan_tier").alias("reported_plan_tier"),
+            F.col("final.country").alias("country"),
+            F.col("final.plan_tier").alias("plan_tier"),
+        )
+        .agg(F.count("*").alias("plays"), safe_sum("ms_played").alias("total_ms"))
+    )
+
+
 def weekly_charts(facts: DataFrame, history: DataFrame, length: int = 10) -> DataFrame:
     """The most played titles per week and per country of the listener at the time."""
     chart = ["week_start", "country"]
@@ -72,17 +103,18 @@ def user_summaries(facts: DataFrame, history: DataFrame) -> DataFrame:
     # One pass counts each user's plays by title and by day. Only the rows by day have an event_date.
     counted = facts.groupingSets(
         [("user_id", "content_id"), ("user_id", "event_date")], "user_id", "content_id", "event_date"
-    ).agg(F.count("*").alias("plays"), F.sum("ms_played").alias("ms"), F.max("played_at").alias("last"))
+    ).agg(F.count("*").alias("plays"), safe_sum("ms_played").alias("ms"), F.max("played_at").alias("last"))
     totals = counted.groupBy("user_id").agg(
         F.expr("sum(plays) FILTER (WHERE event_date IS NOT NULL) AS plays"),
-        F.expr("sum(ms) FILTER (WHERE event_date IS NOT NULL) AS total_ms"),
+        safe_sum(F.expr("if(event_date IS NULL, 0, ms)")).alias("total_ms"),
         F.count("event_date").alias("active_days"),
         F.count("content_id").alias("titles"),
         F.max("last").alias("last_played_at"),
         most_frequent("content_id", "plays").alias("top_content_id"),
     )
     users = current_versions(history).select("user_id", "country", "plan_tier")
-    return users.join(totals, "user_id", "left").fillna(0, ["plays", "total_ms", "active_days", "titles"])
+    joined = users.join(totals, "user_id", "left").withColumn("total_ms", F.expr("if(plays IS NULL, 0, total_ms)"))
+    return joined.fillna(0, ["plays", "active_days", "titles"])
 
 
 def sessions(facts: DataFrame) -> DataFrame:
@@ -91,11 +123,6 @@ def sessions(facts: DataFrame) -> DataFrame:
     return sessionize(facts, sums, distinct=("devices", "device_id"))
 
 
-def first_deliveries(facts: DataFrame) -> DataFrame:
-    """Each play once, as its earliest drop gave it."""
-    return first_per_key(facts, ["play_id"], ["snapshot_date"])
-
-
 def daily_concurrency(plays: DataFrame) -> DataFrame:
     """Per user and event day: the most plays that ran at once, and how many began while another ran.
 

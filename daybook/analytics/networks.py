@@ -39,8 +39,8 @@ def account_groups(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 def title_ranks(facts: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every title, where each move to another title within a session is a link."""
-    plays = facts.where("content_id IS NOT NULL")
     order = ["played_at", "play_id", "snapshot_date"]
+    plays = facts.where("content_id IS NOT NULL").select("user_id", "content_id", *order)
     paired = with_next(plays, ["user_id"], order, {"next_title": "content_id", "next_at": "played_at"})
     moves_on = (F.col("next_title") != F.col("content_id")) & within_session_gap("played_at", "next_at")
     # Plays that lead nowhere are counted under a null target, so this one table also lists every title.

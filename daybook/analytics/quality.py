@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.feeds import PLAYS
 from daybook.functions.compare import changed_columns, most_frequent
 from daybook.functions.reshape import row_per_column
 from daybook.operators.sampling import stratified_sample
-from daybook.operators.validation import is_rejected, with_typed
+from daybook.operators.validation import is_rejected, valid_rows, with_typed
+from daybook.runtime import fits_broadcast, materialize
 from daybook.spec import REASON_SEPARATOR, FactFeed, Feed, typed_name
 
 _BASELINE_DAYS = 7
@@ -88,13 +90,18 @@ def cast_failures(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def conflicting_copies(valid_plays: DataFrame) -> DataFrame:
+def conflicting_copies(bronze_plays: DataFrame) -> DataFrame:
     """The play ids that repeat within a drop, with how many ``variants`` of the play their copies tell.
 
     ``tied`` marks ids whose earliest recorded copies disagree, so that record time alone cannot choose.
+    If the repeated ids are few enough to broadcast, only their rows are parsed and shuffled.
     """
     play = ["snapshot_date", "play_id"]
-    variants = valid_plays.groupBy(*play, *_PLAY_CONTENT).agg(
+    repeated = materialize(bronze_plays.groupBy(*play).count().where("count > 1").select(*play))
+    copies = bronze_plays.select(*play, *PLAYS.value_columns)
+    if fits_broadcast(repeated):
+        copies = copies.join(F.broadcast(repeated), play, "semi")
+    variants = valid_rows(copies, PLAYS).groupBy(*play, *_PLAY_CONTENT).agg(
         F.count("*").alias("copies"), F.min("created_at").alias("created_at")
     )
     # Among the variants recorded first, the least and the greatest differ exactly if there is more than one.

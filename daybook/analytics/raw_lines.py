@@ -10,6 +10,7 @@ from daybook.operators.validation import is_rejected, with_typed
 from daybook.sources.drops import JSON_OPTIONS
 from daybook.spec import CORRUPT_RECORD, Feed
 
+_LINE_KINDS = ("blank", "corrupt", "valid", "rejected")
 _JSON_TYPE = """CASE substring_index(schema_of_variant(value), '<', 1)
     WHEN 'STRING' THEN 'string'
     WHEN 'BOOLEAN' THEN 'boolean'
@@ -55,7 +56,7 @@ def file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("snapshot_date", "file_name")
         .agg(
             F.count("*").alias("line_count"),
-            *(F.expr(f"count_if(_kind = '{name}') AS {name}_lines") for name in ("blank", "corrupt", "valid", "rejected")),
+            *(F.expr(f"count_if(_kind = '{name}') AS {name}_lines") for name in _LINE_KINDS),
             F.expr("min(line_id) FILTER (WHERE _kind = 'corrupt') AS first_corrupt_line_id"),
             F.expr("max(length(raw_line)) AS longest_line"),
         )

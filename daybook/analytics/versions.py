@@ -20,6 +20,8 @@ from daybook.operators.joins import lookup_join
 from daybook.operators.ordered import with_next
 from daybook.spec import DimensionFeed
 
+_TURNOVER_MOVES = ("stayed", "joined", "returned", "skipped", "gone")
+
 
 def _by_delivery(feed: DimensionFeed) -> WindowSpec:
     return Window.partitionBy(*feed.key).orderBy("snapshot_date")
@@ -151,8 +153,29 @@ def transitions(history: DataFrame, feed: DimensionFeed, attribute: str) -> Data
     stays = history.withColumn("_begins", differs_from_previous([attribute], in_order)).where("_begins")
     stay = micros_between(F.lag("valid_from").over(in_order), "valid_from") / (DAY_SECONDS * MICROS_PER_SECOND)
     moves = stays.withColumns({"from_value": F.lag(attribute).over(in_order), "_stay": stay}).where("_stay IS NOT NULL")
-    return moves.groupBy(utc_day("valid_from").alias("move_date"), "from_value", F.col(attribute).alias("to_value")).agg(
+    move_date = utc_day("valid_from").alias("move_date")
+    return moves.groupBy(move_date, "from_value", F.col(attribute).alias("to_value")).agg(
         F.count("*").alias("moves"),
         F.count_distinct(*feed.key).alias("entities"),
         F.avg("_stay").alias("avg_stay_days"),
     )
+
+
+def turnover(sightings: DataFrame, feed: DimensionFeed, drops: Sequence[Day]) -> DataFrame:
+    """Per drop, how its list of entities differs from that of the drop before.
+
+    ``sightings`` has the key and ``snapshot_date`` of every extract row, valid or not. An entity that the
+    drop no longer lists was ``skipped`` if a later drop lists it again, and is otherwise ``gone``. Many
+    skipped entities mean that the extract was cut short, not that accounts were closed.
+    """
+    calendar, in_order = day_array(drops), _by_delivery(feed)
+    listed = sightings.select(*feed.key, "snapshot_date").dropna().distinct()
+    placed = listed.withColumn("place", F.array_position(calendar, F.col("snapshot_date")).cast("int")).withColumns(
+        {"before": F.lag("place").over(in_order), "after": F.lead("place").over(in_order)}
+    )
+    arrival = "CASE WHEN before IS NULL THEN 'joined' WHEN before < place - 1 THEN 'returned' ELSE 'stayed' END"
+    departure = "CASE WHEN after IS NULL THEN 'gone' WHEN after > place + 1 THEN 'skipped' END"
+    moves = placed.selectExpr(f"stack(2, place, {arrival}, place + 1, {departure}) AS (place, move)")
+    counts = (F.expr(f"count_if(move = '{move}') AS {move}") for move in _TURNOVER_MOVES)
+    by_drop = moves.where(F.col("place") <= len(drops)).groupBy("place").agg(*counts)
+    return by_drop.select(F.element_at(calendar, F.col("place")).alias("snapshot_date"), *_TURNOVER_MOVES)

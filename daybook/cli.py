@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from daybook.analytics.loads import layer_counts
 from daybook.days import Day, day_range, parse_days
 from daybook.feeds import FEEDS, feed_from_toml
 from daybook.plans.corrections import rebuild_history, release_quarantine
 from daybook.plans.derived import update_derived_tables
 from daybook.plans.erasure import erase_closed_accounts
 from daybook.plans.ingest import LostColumns, ingest, ingest_feeds, land, refine, resume
+from daybook.plans.verification import refine_stale_days
 from daybook.queries.catalog import LAKE_REPORTS
 from daybook.session import build_session
-from daybook.sources.drops import MissingDrop, export_drops
+from daybook.sources.drops import MissingDrop, export_drops, stream_drops
 from daybook.sources.lake import Lake
 from daybook.spec import DimensionFeed, FactFeed, Feed
-from daybook.streaming.layers import catch_up, follow
+from daybook.streaming.layers import StreamedFeed
+from daybook.streaming.runner import drain, start
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if len(args.days) > 1 or args.through < args.days[0]:
             parser.error("--through needs a single --snapshot-date that is not after it")
         args.days = day_range(args.days[0], args.through)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     spark = build_session(f"daybook {args.command}", dict(args.conf))
     try:
         args.run(Lake(spark, args.output_dir), args)
@@ -40,9 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(lake: Lake, args: Namespace) -> None:
-    """Take drops of one feed through Bronze to Silver and quarantine."""
+    """Take drops of one feed through Bronze to Silver and quarantine, and show what each layer got."""
     job = resume if args.resume else ingest
     job(lake, args.feed, args.source, args.days, args.run_time, args.strict)
+    layer_counts(lake.read_layers(args.feed, args.days), args.days).orderBy("snapshot_date").show(len(args.days))
 
 
 def _daily(lake: Lake, args: Namespace) -> None:
@@ -62,11 +69,17 @@ def _refine(lake: Lake, args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Ingest the files that are new since the last run, or keep watching for more."""
+    sinks = StreamedFeed(lake, args.feed).ingest(stream_drops(lake.spark, args.feed, args.source))
     if args.every:
-        follow(lake, args.feed, args.source, args.every)
-        lake.spark.streams.awaitAnyTermination()
+        for query in start(lake.spark, sinks, processingTime=args.every):
+            query.awaitTermination()
     else:
-        catch_up(lake, args.feed, args.source)
+        drain(lake.spark, sinks)
+
+
+def _repair(lake: Lake, args: Namespace) -> None:
+    """Check Silver events and their quarantine against Bronze, and refine again the days that disagree."""
+    print("refined again:", ", ".join(refine_stale_days(lake, args.feed, args.days)) or "no day")
 
 
 def _rebuild(lake: Lake, args: Namespace) -> None:
@@ -130,6 +143,7 @@ def _parser() -> ArgumentParser:
     command("refine", _refine, _feed_option(Feed), days)
     stream = command("stream", _stream, _feed_option(Feed), source)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
+    command("repair", _repair, _feed_option(FactFeed), days)
     command("rebuild", _rebuild, _feed_option(DimensionFeed))
     command("release", _release, _feed_option(FactFeed))
     command("derive", _derive, days)

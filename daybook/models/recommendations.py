@@ -84,7 +84,8 @@ def _chart_tops(members: DataFrame, charts: DataFrame, count: int) -> DataFrame:
         .withColumn("last", F.expr(f"least(top + known_titles + {count - 1}, bottom)"))
         .withColumn("page", F.expr(f"explode(sequence(top, last, {ROWS_PER_SALT}))"))
         .repartition("user_id", "page")
-        .selectExpr("user_id", "group_size", f"explode(sequence(page, least(page + {ROWS_PER_SALT - 1}, last))) AS line")
+        .withColumn("line", F.expr(f"explode(sequence(page, least(page + {ROWS_PER_SALT - 1}, last)))"))
+        .select("user_id", "group_size", "line")
     )
     entries = lookup_join(lines, charts.select("line", "content_id", "votes"), ["line"], "inner", spread_by=["user_id"])
     return entries.selectExpr("user_id", "content_id", "votes / (group_size + 1) AS score")

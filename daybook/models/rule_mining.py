@@ -125,7 +125,8 @@ def _commonest(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, Counte
     counts: dict[str, Counter[str]] = {name: Counter() for name in texts}
     if texts:
         cells = rows.withColumns(texts).unpivot([], list(texts), "name", "text").dropna()
-        top = top_per_key(cells.groupBy("name", "text").count(), ["name"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "place")
+        counted = cells.groupBy("name", "text").count()
+        top = top_per_key(counted, ["name"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "place")
         for name, text, count, _ in sorted(top.collect()):
             counts[name][text] = count
     return counts

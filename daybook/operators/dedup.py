@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+from pyarrow import RecordBatch, compute
 from pyspark.sql import DataFrame
 
 from daybook.spec import Feed
@@ -32,3 +33,16 @@ def tie_break(rows: DataFrame, names: Sequence[str]) -> list[str]:
 def first_per_drop(valid: DataFrame, feed: Feed, time: str) -> DataFrame:
     """One row per drop and key: the one with the earliest ``time``, then with the least other values."""
     return first_per_key(valid, [*feed.key, "snapshot_date"], tie_break(valid, [time, *feed.value_columns]))
+
+
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` within every Arrow batch of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, so it would send a whole retry storm to one task.
+    """
+
+    def first_copies(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
+        for batch in batches:
+            yield batch.take(compute.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from daybook.functions.times import utc_day
-from daybook.operators.dedup import first_per_drop
+from daybook.operators.dedup import first_per_drop, first_per_key, tie_break
 from daybook.operators.validation import valid_rows
 from daybook.sources.schemas import in_declared_order
 from daybook.spec import FactFeed
@@ -16,6 +16,11 @@ def earliest_events(valid: DataFrame, feed: FactFeed) -> DataFrame:
     return first_per_drop(valid, feed, feed.record_time)
 
 
+def first_deliveries(valid: DataFrame, feed: FactFeed) -> DataFrame:
+    """Each event once: the earliest recorded copy in the first drop that has any. ``valid`` may be facts."""
+    return first_per_key(valid, feed.key, tie_break(valid, ["snapshot_date", feed.record_time, *feed.value_columns]))
+
+
 def as_facts(valid: DataFrame, feed: FactFeed) -> DataFrame:
     """Add ``event_date``, however late or early the event is, and put the columns in Silver order."""
     return in_declared_order(valid.withColumn("event_date", utc_day(feed.event_time)), feed.silver_schema)

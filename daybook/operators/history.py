@@ -76,7 +76,7 @@ def merge_history(stored: DataFrame, kept: DataFrame, feed: DimensionFeed) -> Da
     rows again changes nothing.
 
     The stored rows may be damaged or come from another system, so their keys are counted first. If one
-    has too many rows for a task, the merge takes two more shuffles to handle its time line in slices.
+    has too many rows for a task, the merge takes further shuffles to handle its time line in slices.
     """
     pooled = pool_versions(stored, kept, feed)
     if hot_keys(stored, feed.key).isEmpty():

@@ -32,6 +32,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def place_in_scan() -> Column:
+    """A ``spread_by`` that also parts identical rows. Use it only on rows that have not been shuffled.
+
+    A repeated task reads its files in the same order, whereas the order after a shuffle can vary.
+    """
+    return F.monotonically_increasing_id()
+
+
 def _with_salts(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_salts``: into how many parts the row's key is split."""
     marked = rows.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_key_hash"), "left")
@@ -43,7 +51,7 @@ def lookup_join(
     lookup: DataFrame,
     key: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     condition: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
@@ -58,7 +66,8 @@ def lookup_join(
         lookup = F.broadcast(lookup)
     else:
         hot = hot_keys(rows, key)
-        rows = _with_salts(rows, key, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
+        spread = rows.withColumn("_spread", F.xxhash64(*spread_by))
+        rows = _with_salts(spread, key, hot).withColumn("_salt", F.pmod("_spread", "_salts"))
         lookup = _with_salts(lookup, key, hot).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
         key = [*key, "_salt"]
     lookup = lookup.withColumnsRenamed({name: f"_lookup_{name}" for name in key})

@@ -1,8 +1,8 @@
 """Operations on ordered rows that never sort a whole key, or a whole table, in one task.
 
 A plain window sends all rows of a key to one task, and one account can own a third of a table. Here
-each key's time line is cut into slices that are handled apart, and only the slices' edges or totals
-meet per key. The calendar bounds their number, however many rows the key has.
+each key's rows are cut into consecutive slices that are handled apart, and only the slices' edges or
+totals meet per key.
 """
 
 from __future__ import annotations
@@ -20,21 +20,16 @@ from daybook.runtime import checkpoint
 _PLACE_BITS = 33
 
 
-def with_next(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    slice_seconds: int = HOUR_SECONDS,
-) -> DataFrame:
+def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Like ``lead``: add columns with values from the key's next row, or null on its last.
 
-    ``order`` is a timestamp column, nulls first, and then whatever makes the order within a key total.
-    ``values`` maps each new column to the column it is taken from.
+    ``order``, nulls first, must leave no ties within a key. ``values`` maps each new column to the column
+    it is taken from. The slices are ranges that Spark sizes from a sample, so they stay even if a key's
+    rows crowd into one instant.
     """
-    time_slice = time_slot(order[0], slice_seconds)
+    sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    local = rows.withColumn("_slice", time_slice).withColumns(
+    local = sliced.withColumns(
         {
             "_opens": F.lag(F.lit(True)).over(in_slice).isNull(),
             "_closes": F.lead(F.lit(True)).over(in_slice).isNull(),
@@ -54,7 +49,10 @@ def with_next(
 def with_running_total(
     rows: DataFrame, key: Sequence[str], time: str, amount: str, total: str, slice_seconds: int = HOUR_SECONDS
 ) -> DataFrame:
-    """Add ``total``: the sum of ``amount`` over the key's rows up to and including this row's ``time``."""
+    """Add ``total``: the sum of ``amount`` over the key's rows up to and including this row's ``time``.
+
+    The rows should be summed per key and ``time`` first. The clock's resolution then bounds a slice.
+    """
     sliced = rows.withColumn("_slice", time_slot(time, slice_seconds))
     # Each slice opens with one extra row that carries the sum of all earlier slices. Its null time sorts first.
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import MICROS_PER_SECOND, MINUTE_SECONDS, micros_between, time_slot
+from daybook.functions.totals import safe_sum
 
 SESSION_GAP_SECONDS = 30 * MINUTE_SECONDS
 
@@ -35,7 +36,7 @@ def sessionize(plays: DataFrame, sums: Mapping[str, Column], distinct: tuple[str
     parts = plays.groupBy("user_id", session_slot("played_at").alias("slot"), counted).agg(
         F.min("played_at").alias("first"),
         F.max("played_at").alias("last"),
-        *(F.sum(amount).alias(name) for name, amount in sums.items()),
+        *(safe_sum(amount).alias(name) for name, amount in sums.items()),
     )
     slots = parts.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
@@ -49,7 +50,7 @@ def sessionize(plays: DataFrame, sums: Mapping[str, Column], distinct: tuple[str
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last").alias("last_played_at"),
-            *(F.sum(name).alias(name) for name in sums),
+            *(safe_sum(name).alias(name) for name in sums),
             F.count_distinct(counted).alias(distinct_name),
         )
     )

@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 from daybook.analytics.sketches import listener_sketches, rolling_listeners
 from daybook.days import Day, distinct_days, in_days
 from daybook.feeds import PLAYS
-from daybook.runtime import materialize
+from daybook.functions.totals import safe_sum
+from daybook.runtime import temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 
@@ -85,21 +86,21 @@ class DailyTitleTotals:
 
     def update(self, facts: DataFrame, days: Sequence[Day]) -> list[Day]:
         """Restate the event days that the old or new delivery of ``days`` touches, and return them."""
-        new = materialize(
-            facts.groupBy("snapshot_date", "event_date", "content_id").agg(
-                F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms")
-            )
-        )
-        touched = distinct_days(self._by_drop.read(days).unionByName(new), "event_date")
-        others = self._by_drop.read().where(~in_days(days) & in_days(touched, "event_date"))
-        totals = (
-            others.unionByName(new)
-            .groupBy("event_date", "content_id")
-            .agg(F.sum("plays").alias("plays"), F.sum("total_ms").alias("total_ms"))
+        contributions = facts.groupBy("snapshot_date", "event_date", "content_id").agg(
+            F.count("*").alias("plays"), safe_sum("ms_played").alias("total_ms")
         )
-        # The old contributions go last: after a stop they still tell which event days need restating.
-        self.table.rewrite(totals, touched)
-        self._by_drop.replace(new, days)
+        with temporary_tables(facts.sparkSession) as keep:
+            new = keep(contributions)
+            touched = distinct_days(self._by_drop.read(days).unionByName(new), "event_date")
+            others = self._by_drop.read().where(~in_days(days) & in_days(touched, "event_date"))
+            totals = (
+                others.unionByName(new)
+                .groupBy("event_date", "content_id")
+                .agg(F.sum("plays").alias("plays"), safe_sum("total_ms").alias("total_ms"))
+            )
+            # The old contributions go last: after a stop they still tell which event days need restating.
+            self.table.rewrite(totals, touched)
+            self._by_drop.replace(new, days)
         return touched
 
 

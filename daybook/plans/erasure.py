@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from daybook.days import day_literal, distinct_days
 from daybook.feeds import PLAYS, USERS
-from daybook.operators.joins import lookup_join
-from daybook.runtime import materialize, run_together
+from daybook.operators.joins import lookup_join, place_in_scan
+from daybook.plans.derived import PlaysByEventDay, UniquePlays
+from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable, Table
+from daybook.streaming.sessions import LiveSessions
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ def closed_accounts(extracts: DataFrame, recent_drops: int = 3) -> DataFrame:
 
     Looking at several drops keeps one truncated extract from closing live accounts.
     """
+    if recent_drops < 1:
+        raise ValueError("an account can only be missed in one drop or more")
     first_recent = min(distinct_days(extracts)[-recent_drops:], default=None)
     last_seen = extracts.where("user_id IS NOT NULL").groupBy("user_id").agg(F.max("snapshot_date").alias("day"))
     return last_seen.where(F.col("day") < day_literal(first_recent)).select("user_id")
@@ -31,10 +35,9 @@ def closed_accounts(extracts: DataFrame, recent_drops: int = 3) -> DataFrame:
 
 def erase(table: Table, keys: DataFrame) -> None:
     """Delete the rows that match a row of ``keys`` in all its columns. Days without any stay untouched."""
-    spread_by = table.schema.names
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, keys, keys.columns, how, spread_by)
+        return lookup_join(rows, keys, keys.columns, how, spread_by=[place_in_scan()])
 
     table.publish()
     doomed = matching(table.read(), "semi")
@@ -47,13 +50,28 @@ def erase(table: Table, keys: DataFrame) -> None:
         log.warning("%s was left by a stopped run and may hold erased rows; remove it by hand", path)
 
 
-def erase_closed_accounts(lake: Lake, more_tables: Iterable[Table] = (), recent_drops: int = 3) -> None:
-    """Erase closed accounts from all layers of both feeds, and from ``more_tables`` that have a ``user_id``.
+def erase_accounts(lake: Lake, accounts: DataFrame, more_tables: Iterable[Table] = ()) -> None:
+    """Erase each ``user_id`` of ``accounts`` from all layers of both feeds, the derived tables and ``more_tables``.
 
     The landed extracts go last. They tell which accounts are closed, so a stopped run can be repeated.
     """
-    extracts = lake.bronze(USERS)
-    closed = materialize(closed_accounts(extracts.read(), recent_drops))
-    others = [*lake.layers(PLAYS).values(), lake.history(USERS), lake.quarantine(USERS), *more_tables]
-    run_together(lake.spark, *(partial(erase, table, closed) for table in others))
-    erase(extracts, closed)
+    sessions = LiveSessions(lake)
+    tables = [
+        *lake.layers(PLAYS).values(),
+        lake.history(USERS),
+        lake.quarantine(USERS),
+        lake.streamed_extracts(USERS),
+        UniquePlays(lake).table,
+        PlaysByEventDay(lake).table,
+        sessions.table,
+        sessions.plays,
+        *more_tables,
+    ]
+    with temporary_tables(lake.spark) as keep:
+        ids = keep(accounts.select("user_id").distinct())
+        run_together(lake.spark, *(partial(erase, table, ids) for table in tables if table.exists()))
+        erase(lake.bronze(USERS), ids)
+
+
+def erase_closed_accounts(lake: Lake, recent_drops: int = 3) -> None:
+    erase_accounts(lake, closed_accounts(lake.bronze(USERS).read(), recent_drops))

@@ -50,11 +50,22 @@ def ingest(
 def ingest_feeds(
     lake: Lake, feeds: Iterable[Feed], source: str, days: DayOrDays, run_time: datetime | None = None
 ) -> None:
-    """Load day after day every feed that has a drop ``<source>/<feed>/<day>``."""
+    """Load day after day every feed that has a drop ``<source>/<feed>/<day>``.
+
+    One feed's gap does not hold up the others. A day that no feed has fails before anything is written.
+    """
+    days = parse_days(days)
     delivered = [(feed, drop_days(lake.spark, f"{source}/{feed.name}")) for feed in feeds]
-    for day in parse_days(days):
-        due = [feed for feed, feed_days in delivered if day in feed_days]
-        run_together(lake.spark, *(partial(ingest, lake, feed, f"{source}/{feed.name}", day, run_time) for feed in due))
+    if missing := sorted(set(days).difference(*(feed_days for _, feed_days in delivered))):
+        raise MissingDrop(f"no feed has a drop under {source} for {', '.join(missing)}")
+    for day in days:
+        loads = []
+        for feed, feed_days in delivered:
+            if day in feed_days:
+                loads.append(partial(ingest, lake, feed, f"{source}/{feed.name}", day, run_time))
+            else:
+                log.warning("%s has no drop for %s", feed.name, day)
+        run_together(lake.spark, *loads)
 
 
 def resume(
@@ -88,12 +99,14 @@ def refine(lake: Lake, feed: Feed, days: DayOrDays) -> None:
         raise MissingDrop(f"{feed.name} has not been landed for {', '.join(missing)}")
     refine_rows(lake, feed, bronze.read(days), days)
     lake.mark_finished(feed, days)
+    log.info("refined %s for %s", feed.name, ", ".join(days) or "no day")
 
 
 def refine_rows(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
     """Derive Silver and quarantine from ``bronze``, which holds all landed rows of ``days``."""
-    steps = (store_silver, store_quarantine)
-    run_together(lake.spark, *(partial(step, lake, feed, bronze, days) for step in steps))
+    if days:
+        steps = (store_silver, store_quarantine)
+        run_together(lake.spark, *(partial(step, lake, feed, bronze, days) for step in steps))
 
 
 def refine_sound_drops(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> Mapping[Day, Sequence[str]]:
@@ -115,6 +128,8 @@ def refine_sound_drops(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence
 def store_bronze(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
     """Replace days of Bronze. They count as unfinished from now until they have been refined."""
     lake.mark_started(feed, days)
+    if isinstance(feed, DimensionFeed):
+        lake.streamed_extracts(feed).clear(days)
     lake.bronze(feed).replace(bronze, days, regroup=False)
 
 

@@ -11,7 +11,7 @@ from daybook.queries.dataset import open_dataset
 
 def rows_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts per arrival day, to verify a load."""
-    return arrivals.plays_per(open_dataset(spark, data_dir).facts(), "snapshot_date")
+    return arrivals.plays_per(open_dataset(spark, data_dir).fact_keys(), "snapshot_date")
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

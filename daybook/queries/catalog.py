@@ -16,10 +16,13 @@ LAKE_REPORTS = {
         quality.quarantine_report,
         quality.sample_quarantine,
         quality.quarantine_resolution,
+        quality.quarantine_salvage,
         quality.drop_reconciliation,
         quality.cast_failure_report,
         quality.duplicate_conflicts,
         quality.drop_volume_monitor,
+        quality.distribution_drift,
+        quality.spelling_variants,
         quality.approx_column_profile,
         quality.approx_hot_keys,
         quality.approx_play_quantiles,
@@ -30,12 +33,14 @@ LAKE_REPORTS = {
         users.extract_change_feed,
         users.user_history_as_known,
         users.history_with_deletes,
+        users.extract_turnover,
         users.history_integrity_audit,
         users.daily_user_base,
         users.plan_transitions,
         listening.plays_with_user_version,
         listening.orphan_plays,
         listening.daily_listening_by_segment,
+        listening.restated_listening,
         listening.top_content_by_country,
         listening.user_activity_summary,
         listening.listening_sessions,

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.analytics.loads import labelled_union
 from daybook.days import Day, distinct_days
 from daybook.feeds import FEEDS, PLAYS, USERS
-from daybook.operators.facts import build_facts
+from daybook.operators.facts import as_facts, build_facts, first_deliveries
 from daybook.operators.history import build_history, kept_rows
-from daybook.operators.validation import rejected_rows
+from daybook.operators.validation import rejected_rows, valid_rows
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.schemas import check_schema
@@ -41,6 +41,14 @@ class Dataset(ABC):
     @abstractmethod
     def facts(self) -> DataFrame: ...
 
+    @abstractmethod
+    def fact_keys(self) -> DataFrame:
+        """The ``snapshot_date`` and ``play_id`` of every fact, which are known without choosing among copies."""
+
+    @abstractmethod
+    def unique_plays(self) -> DataFrame:
+        """Of each play's facts, the one from the earliest drop."""
+
     @abstractmethod
     def history(self) -> DataFrame: ...
 
@@ -86,6 +94,12 @@ class Archive(Dataset):
     def facts(self) -> DataFrame:
         return build_facts(without_provenance(self.bronze(PLAYS)), PLAYS)
 
+    def fact_keys(self) -> DataFrame:
+        return valid_rows(self.bronze(PLAYS), PLAYS).select("snapshot_date", "play_id").distinct()
+
+    def unique_plays(self) -> DataFrame:
+        return as_facts(first_deliveries(valid_rows(without_provenance(self.bronze(PLAYS)), PLAYS), PLAYS), PLAYS)
+
     def history(self) -> DataFrame:
         return build_history(self.kept_users(), USERS)
 
@@ -115,6 +129,12 @@ class StoredLayers(Dataset):
     def facts(self) -> DataFrame:
         return without_provenance(self.lake.facts(PLAYS).read())
 
+    def fact_keys(self) -> DataFrame:
+        return self.facts().select("snapshot_date", "play_id")
+
+    def unique_plays(self) -> DataFrame:
+        return first_deliveries(self.facts(), PLAYS)
+
     def history(self) -> DataFrame:
         return without_provenance(self.stored_history())
 

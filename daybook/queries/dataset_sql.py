@@ -141,7 +141,8 @@ CORRECTED_PLAYS = f"(FROM {BRONZE_PLAYS} ANTI JOIN resent_plays USING (snapshot_
 CORRECTED_USERS = f"(FROM {BRONZE_USERS} ANTI JOIN resent_users USING (snapshot_date) UNION ALL FROM {RESENT_USERS})"
 
 STORED_HISTORY = f"""(
-    SELECT * REPLACE (make_timestamp(epoch_us(valid_from)) AS valid_from, make_timestamp(epoch_us(valid_to)) AS valid_to)
+    SELECT * REPLACE (make_timestamp(epoch_us(valid_from)) AS valid_from,
+                      make_timestamp(epoch_us(valid_to)) AS valid_to)
     FROM {archived("stored_users")})"""
 
 JUDGED_PLAYS = judged_plays(BRONZE_PLAYS)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.analytics.listening import first_deliveries
 from daybook.days import Day, day_literal, shift_day
 from daybook.feeds import PLAYS
 from daybook.models.abuse import score_accounts
@@ -43,7 +42,7 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listening account scored for machine-like or fraudulent listening, with the reasons."""
     data = open_dataset(spark, data_dir)
-    return score_accounts(first_deliveries(data.facts()), data.history())
+    return score_accounts(data.unique_plays(), data.history())
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

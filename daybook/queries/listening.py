@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.analytics import listening, networks
+from daybook.analytics import listening, networks, versions
 from daybook.feeds import USERS
 from daybook.operators.validation import valid_rows
 from daybook.queries.dataset import open_dataset
@@ -35,6 +35,12 @@ def daily_listening_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def restated_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that late user changes moved to another country or plan: which published days to restate."""
+    data = open_dataset(spark, data_dir)
+    return listening.restatements(data.facts(), versions.change_feed(data.kept_users(), USERS))
+
+
 def top_content_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played titles per week and country of the listener at the time."""
     data = open_dataset(spark, data_dir)
@@ -54,8 +60,7 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an account ran several plays at once, a sign of sharing or double logging."""
-    plays = listening.first_deliveries(open_dataset(spark, data_dir).facts())
-    return listening.daily_concurrency(plays).where("peak > 1")
+    return listening.daily_concurrency(open_dataset(spark, data_dir).unique_plays()).where("peak > 1")
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

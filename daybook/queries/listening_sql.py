@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daybook.queries.dataset_sql import FACTS, HISTORY, VALID_USERS
+from daybook.queries.dataset_sql import FACTS, HISTORY, KEPT_USERS, VALID_USERS
 
 
 def with_user_version(plays: str) -> str:
@@ -93,3 +93,19 @@ SELECT cohort_week, ((event_date - cohort_week) // 7)::INTEGER AS week_no,
 FROM members JOIN {FACTS} USING (user_id) WHERE event_date >= cohort_week
 GROUP BY cohort_week, week_no, cohort_size
 """
+
+RESTATEMENTS = f"""
+WITH looked_up AS (
+    SELECT event_date, ms_played,
+           first(struct_pack(country, plan_tier) ORDER BY valid_from DESC, kept.snapshot_date DESC)
+               FILTER (kept.snapshot_date <= plays.snapshot_date) AS was,
+           first(struct_pack(country, plan_tier) ORDER BY valid_from DESC, kept.snapshot_date DESC) AS now
+    FROM {FACTS} plays JOIN {KEPT_USERS} kept ON plays.user_id = kept.user_id AND valid_from <= played_at
+    GROUP BY plays.snapshot_date, play_id, event_date, ms_played
+)
+SELECT event_date, was.country AS reported_country, was.plan_tier AS reported_plan_tier,
+       now.country AS country, now.plan_tier AS plan_tier, count(*) AS plays, sum(ms_played)::BIGINT AS total_ms
+FROM looked_up
+WHERE was.country IS DISTINCT FROM now.country OR was.plan_tier IS DISTINCT FROM now.plan_tier
+GROUP BY ALL
+"""

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.analytics import quality, raw_lines, sketches
+from daybook.analytics import drift, quality, raw_lines, salvage, sketches
 from daybook.days import distinct_days, in_days
-from daybook.feeds import FEEDS, PLAYS
+from daybook.feeds import FEEDS, PLAYS, USERS
 from daybook.operators.facts import build_facts
-from daybook.operators.validation import valid_rows
 from daybook.queries.dataset import Archive, for_each_feed, open_dataset, without_provenance
 
 
@@ -36,6 +35,11 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejected_key_outcomes(open_dataset(spark, data_dir).bronze(PLAYS), PLAYS)
 
 
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected plays whose time or duration is merely misspelled, with the values that they stand for."""
+    return salvage.salvageable_plays(open_dataset(spark, data_dir).quarantine(PLAYS))
+
+
 def drop_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row accounted for as kept, rejected or duplicate, per feed and drop."""
     data = open_dataset(spark, data_dir)
@@ -50,7 +54,7 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play ids that repeat within a drop, and whether their copies disagree."""
-    return quality.conflicting_copies(valid_rows(open_dataset(spark, data_dir).bronze(PLAYS), PLAYS))
+    return quality.conflicting_copies(open_dataset(spark, data_dir).bronze(PLAYS))
 
 
 def drop_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +63,18 @@ def drop_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(lambda feed: quality.drop_volumes(data.bronze(feed)))
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each drop's durations, hours, delays, countries, plans and gaps stray from the week before."""
+    data = open_dataset(spark, data_dir)
+    traits = {PLAYS.name: drift.play_traits, USERS.name: drift.user_traits}
+    return for_each_feed(lambda feed: drift.trait_drift(traits[feed.name](data.bronze(feed))))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, addresses and codes in the user extracts that differ from a commoner value only in case or padding."""
+    return drift.spelling_variants(open_dataset(spark, data_dir).bronze(USERS), [*USERS.key, *USERS.attributes])
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, the longest value and estimated distinct values of every source column and drop."""
     data = open_dataset(spark, data_dir)

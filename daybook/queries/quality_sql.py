@@ -170,3 +170,80 @@ FROM (FROM {FACTS} SEMI JOIN resent_plays USING (snapshot_date)) was
 FULL JOIN {facts(RESENT_PLAYS)} now USING (snapshot_date, play_id)
 WHERE concat_ws(', ', {_DIFFERENCES}) <> ''
 """
+
+SPELLING_VARIANTS = f"""
+SELECT column_name, variant, variant_rows, first_value(variant) OVER family AS usual,
+       first_value(variant_rows) OVER family AS usual_rows
+FROM (SELECT column_name, raw AS variant, count(*) AS variant_rows FROM {_CELLS}
+      WHERE feed = 'users' AND column_name NOT LIKE '%ed_at' AND raw IS NOT NULL GROUP BY ALL)
+WINDOW family AS (PARTITION BY column_name, lower(trim(variant, ' ')) ORDER BY variant_rows DESC, variant)
+QUALIFY variant <> usual
+"""
+
+SALVAGEABLE_PLAYS = rf"""
+SELECT snapshot_date, play_id, user_id, played_at, ms_played,
+       coalesce(played_at_c, time_read) AS repaired_played_at, coalesce(ms_played_c, ms_read) AS repaired_ms_played,
+       concat_ws(', ', time_repair, ms_repair) AS repairs
+FROM (
+    SELECT *,
+        CASE WHEN played_at SIMILAR TO '\d{{10}}' THEN 'epoch seconds'
+             WHEN played_at SIMILAR TO '\d{{13}}' THEN 'epoch milliseconds'
+             WHEN played_at SIMILAR TO '\d\d/\d\d/\d{{4}} \d\d:\d\d' THEN 'day-first date' END AS time_repair,
+        CASE WHEN time_repair = 'day-first date' THEN try_strptime(played_at, '%d/%m/%Y %H:%M')
+             WHEN time_repair LIKE 'epoch%' THEN epoch_ms(try_cast(rpad(played_at, 13, '0') AS BIGINT))
+        END AS time_read,
+        CASE WHEN ms_played_c IS NOT NULL THEN NULL
+             WHEN ms_played SIMILAR TO '\d{{1,3}}(,\d\d\d)+' THEN 'thousands separators'
+             WHEN ms_played SIMILAR TO '\d+ms' THEN 'unit suffix'
+             WHEN ms_played SIMILAR TO '\d{{1,3}}:[0-5]\d' THEN 'minutes and seconds'
+             WHEN ms_played SIMILAR TO '\d{{1,9}}(\.\d+)?(e\d)?' THEN 'decimal number' END AS ms_repair,
+        CASE WHEN ms_repair = 'minutes and seconds'
+             THEN try_cast(ms_played[:-4] AS BIGINT) * 60000 + try_cast(ms_played[-2:] AS BIGINT) * 1000
+             WHEN ms_repair = 'decimal number' THEN try_cast(round(try_cast(ms_played AS DOUBLE)) AS BIGINT)
+             WHEN ms_repair IS NOT NULL THEN try_cast(regexp_replace(ms_played, '\D', '', 'g') AS BIGINT)
+        END AS ms_read
+    FROM {JUDGED_PLAYS} WHERE reject_reason <> '' AND play_id IS NOT NULL AND user_id IS NOT NULL)
+WHERE (played_at_c IS NOT NULL OR snapshot_date - time_read::DATE BETWEEN 0 AND 27) AND repaired_ms_played > 0
+"""
+
+
+def _missing(columns: str) -> str:
+    return "concat_ws(', ', " + ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns.split(", ")) + ")"
+
+
+TRAIT_DRIFT = f"""
+WITH traits AS (
+    SELECT 'plays' AS feed, snapshot_date,
+           unnest(['minutes_played', 'hour_of_day', 'days_late', 'missing_columns']) AS trait,
+           unnest([if(ms_played_c IS NULL, NULL, greatest(least(floor(ms_played_c / 60000), 10), -1))::INT::TEXT,
+                   hour(played_at_c)::TEXT,
+                   if(played_at_c IS NULL, NULL, greatest(least(snapshot_date - played_at_c::DATE, 7), -1))::TEXT,
+                   {_missing(PLAY_COLUMNS)}]) AS bucket
+    FROM {JUDGED_PLAYS}
+    UNION ALL
+    SELECT 'users', snapshot_date, unnest(['country', 'plan_tier', 'missing_columns']),
+           unnest([country, plan_tier, {_missing(USER_COLUMNS)}])
+    FROM bronze_users
+),
+cells AS (
+    SELECT feed, trait, snapshot_date AS day, coalesce(bucket, '(none)') AS label, count(*) AS n
+    FROM traits GROUP BY ALL
+),
+buckets AS (
+    SELECT feed, snapshot_date, trait, label, sum(if(day = snapshot_date, n, 0)) AS own,
+           sum(if(day < snapshot_date, n, 0)) AS earlier
+    FROM (SELECT DISTINCT feed, day AS snapshot_date FROM cells) JOIN cells USING (feed)
+    WHERE snapshot_date - day BETWEEN 0 AND 7 GROUP BY ALL
+),
+sized AS (
+    SELECT *, (sum(own) OVER whole)::BIGINT AS row_count, (sum(earlier) OVER whole)::BIGINT AS baseline_rows,
+           (own + earlier) / sum(own + earlier) OVER whole AS share
+    FROM buckets WINDOW whole AS (PARTITION BY feed, snapshot_date, trait)
+)
+SELECT *, distance > 0.05 + 2 * noise AS drifted
+FROM (SELECT feed, snapshot_date, trait, row_count, baseline_rows,
+             sum(abs(own / row_count - earlier / baseline_rows)) / 2 AS distance,
+             sum(sqrt(share * (1 - share) * (1 / row_count + 1 / baseline_rows) / (2 * pi()))) AS noise,
+             first(label ORDER BY own / row_count - earlier / baseline_rows DESC, label) AS most_grown
+      FROM sized WHERE baseline_rows > 0 GROUP BY ALL)
+"""

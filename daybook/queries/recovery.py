@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from daybook.analytics.loads import labelled_union, layer_counts, layer_summary, table_difference
 from daybook.days import distinct_days, in_days
 from daybook.feeds import PLAYS, USERS
+from daybook.functions.totals import safe_sum
 from daybook.plans.corrections import release_quarantine, replace_extracts
-from daybook.plans.ingest import ingest, land, merged_history, refine_sound_drops, resume, store_silver
+from daybook.plans.ingest import ingest, land, merged_history, refine_sound_drops, resume, store_bronze, store_silver
+from daybook.plans.verification import compare_with_bronze
 from daybook.queries.dataset import for_each_feed
 from daybook.queries.workspace import FIRST_RUN, SECOND_RUN, Workspace
 from daybook.runtime import materialize
@@ -41,9 +43,22 @@ def replace_corrected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     layers = work.lake.read_layers(PLAYS)
     counts = layer_counts(layers, work.lake.started_days(PLAYS))
-    listened = layers["silver"].groupBy("snapshot_date").agg(F.sum("ms_played").alias("total_ms"))
-    per_day = counts.join(listened, "snapshot_date", "left").fillna({"total_ms": 0})
-    return per_day.select("snapshot_date", in_days(resent_days).alias("replaced"), *per_day.columns[1:])
+    listened = layers["silver"].groupBy("snapshot_date").agg(safe_sum("ms_played").alias("total_ms"))
+    return counts.join(listened, "snapshot_date", "left").select(
+        "snapshot_date",
+        in_days(resent_days).alias("replaced"),
+        *counts.columns[1:],
+        F.expr("if(silver_rows = 0, 0, total_ms) AS total_ms"),
+    )
+
+
+def stale_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the resent plays without refining them, and find from the stored rows alone which days are stale."""
+    work = Workspace(spark, data_dir)
+    work.load(PLAYS, work.archive.bronze(PLAYS))
+    resent = work.archive.resent(PLAYS)
+    store_bronze(work.lake, PLAYS, resent, distinct_days(resent))
+    return compare_with_bronze(work.lake, PLAYS)
 
 
 def strict_contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,18 @@ REBUILT_HISTORY = f"SELECT * FROM {history(kept_users(CORRECTED_USERS))}"
 
 _VALID_WITH_ZERO = "reject_reason = '' OR (reject_reason = 'ms_played <= 0' AND ms_played_c = 0)"
 FACTS_WITH_ZERO_DURATIONS = f"SELECT * FROM {first_copies(valid_plays(BRONZE_PLAYS, _VALID_WITH_ZERO))}"
+
+_REFINED_LAYERS = {
+    "silver": (FACTS, facts(CORRECTED_PLAYS)),
+    "quarantine": (rejected(judged_plays(BRONZE_PLAYS)), rejected(judged_plays(CORRECTED_PLAYS))),
+}
+
+LAYER_AGREEMENT = " UNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, snapshot_date, sum(had)::BIGINT AS stored_rows,
+               sum(wanted)::BIGINT AS expected_rows, bool_and(had = wanted) AS agrees
+        FROM (SELECT * EXCLUDE (is_stored), count_if(is_stored) AS had, count_if(NOT is_stored) AS wanted
+              FROM (SELECT *, true AS is_stored FROM {stored} UNION ALL SELECT *, false FROM {expected})
+              GROUP BY ALL)
+        GROUP BY ALL"""
+    for layer, (stored, expected) in _REFINED_LAYERS.items()
+)

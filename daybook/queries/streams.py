@@ -9,7 +9,7 @@ from daybook.plans.ingest import merged_history
 from daybook.queries.workspace import FIRST_RUN, Workspace
 from daybook.sources.drops import stream_drops
 from daybook.spec import Feed
-from daybook.streaming import layers
+from daybook.streaming.layers import StreamedFeed
 from daybook.streaming.outlets import EnrichedPlays, FirstSightings
 from daybook.streaming.replay import replay_bronze, replay_lines
 from daybook.streaming.sessions import LiveSessions
@@ -19,12 +19,8 @@ from daybook.streaming.totals import DailyCounts, HourlyTraffic, RejectMonitor
 def stream_land_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land play files in Bronze as they appear, each line exactly once, and return Bronze."""
     work = Workspace(spark, data_dir)
-    source = work.source(PLAYS)
-    replay_lines(
-        work.archive.lines(PLAYS),
-        source,
-        lambda: layers.land(stream_drops(spark, PLAYS, source, FIRST_RUN), work.lake, PLAYS),
-    )
+    source, plays = work.source(PLAYS), StreamedFeed(work.lake, PLAYS)
+    replay_lines(work.archive.lines(PLAYS), source, lambda: plays.land(stream_drops(spark, PLAYS, source, FIRST_RUN)))
     return work.lake.bronze(PLAYS).read()
 
 
@@ -34,7 +30,7 @@ def stream_refine_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the user history current while extracts arrive in pieces and out of order, and return it."""
+    """Keep the user history current while extracts arrive in pieces, and return it."""
     return _refine_streamed(Workspace(spark, data_dir), USERS)
 
 
@@ -88,5 +84,5 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refine_streamed(work: Workspace, feed: Feed) -> DataFrame:
-    replay_bronze([work.archive.bronze(feed)], feed, lambda bronze: layers.refine(bronze, work.lake, feed))
+    replay_bronze([work.archive.bronze(feed)], feed, StreamedFeed(work.lake, feed).refine)
     return work.lake.silver(feed).read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.analytics.loads import labelled_union
 from daybook.days import Day, distinct_days, in_days
 from daybook.feeds import FEEDS, PLAYS
+from daybook.functions.totals import safe_sum
 from daybook.operators.facts import build_facts
 from daybook.plans.derived import ActiveListeners, DailyTitleTotals, PlaysByEventDay, UniquePlays
 from daybook.plans.erasure import erase_closed_accounts
@@ -47,7 +48,7 @@ def compact_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten = by_event_day.update(*latest)
     days = by_event_day.read().groupBy("event_date").agg(
         F.count("*").alias("plays"),
-        F.sum("ms_played").alias("total_ms"),
+        safe_sum("ms_played").alias("total_ms"),
         F.count_distinct("snapshot_date").alias("drops"),
     )
     return days.withColumn("rewritten", in_days(rewritten, "event_date"))

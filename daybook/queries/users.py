@@ -50,6 +50,12 @@ def history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.close_vanished(data.history().select(*_VERSION), data.bronze(USERS), USERS, data.drops(USERS))
 
 
+def extract_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that each extract gains and loses, which tells a cut-off extract from real closures."""
+    data = open_dataset(spark, data_dir)
+    return versions.turnover(data.bronze(USERS), USERS, data.drops(USERS))
+
+
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated versions, gaps, overlaps and wrong current flags in the stored user history."""
     return versions.integrity_violations(open_dataset(spark, data_dir).stored_history(), USERS)

@@ -127,3 +127,20 @@ SELECT valid_from::DATE AS move_date, from_tier, to_tier, count(*) AS moves, cou
        avg((epoch_us(valid_from) - epoch_us(since)) / 86400e6) AS avg_stay_days
 FROM moves WHERE since IS NOT NULL GROUP BY ALL
 """
+
+TURNOVER = """
+WITH drops AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous
+    FROM (SELECT DISTINCT snapshot_date FROM bronze_users)
+),
+accounts AS (SELECT list(DISTINCT snapshot_date) AS days FROM bronze_users WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT snapshot_date,
+       (SELECT count(*) FROM accounts WHERE snapshot_date IN days AND previous IN days) AS stayed,
+       (SELECT count(*) FROM accounts WHERE snapshot_date = list_min(days)) AS joined,
+       (SELECT count(*) FROM accounts
+        WHERE snapshot_date IN days AND previous NOT IN days AND list_min(days) < snapshot_date) AS returned,
+       (SELECT count(*) FROM accounts
+        WHERE previous IN days AND snapshot_date NOT IN days AND list_max(days) > snapshot_date) AS skipped,
+       (SELECT count(*) FROM accounts WHERE previous = list_max(days)) AS gone
+FROM drops
+"""

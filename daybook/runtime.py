@@ -41,10 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a true size, so later joins can tell whether it fits a broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables are removed when the block ends, for jobs that run again and again."""
+    folder = OwnFolder(Location(spark, _shared_folder(spark)), "daybook-tables")
+    try:
+        yield lambda rows: _store(rows, OwnFolder(folder, "table"))
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def write_drops(lines: DataFrame, root: str, *, append: bool = False) -> list[Da
             if not drop.exists():
                 written.move_to(drop)
             elif append:
-                for file in written.data_files():
+                for file in written.visible():
                     file.move_to(drop / file.name)
             else:
                 spark.read.text(written.path).write.mode("overwrite").text(drop.path)

@@ -5,8 +5,11 @@ They go through the session's Hadoop file systems, so a path may be any URI that
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -40,29 +43,27 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def data_files(self) -> Iterator[Location]:
-        """The files in this folder that Spark would read."""
+    def visible(self) -> Iterator[Location]:
+        """The files and folders in this folder that Spark does not take for hidden."""
         for entry in self._system.listStatus(self._path):
             name = entry.getPath().getName()
             if not name.startswith(("_", ".")):
                 yield self / name
 
-    def read_text(self) -> str:
-        """The content of a small file; empty if the file is missing."""
+    def read_json(self) -> Any:
+        """The value in a small file. A file that is missing, or was cut off by a stop, holds ``None``."""
         if not self.exists():
-            return ""
-        stream = self._system.open(self._path)
+            return None
+        with closing(self._system.open(self._path)) as stream:
+            content = bytes(stream.readAllBytes())
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            return json.loads(content)
+        except json.JSONDecodeError:
+            return None
 
-    def write_text(self, text: str) -> None:
-        stream = self._system.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def write_json(self, value: Any) -> None:
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(json.dumps(value).encode())
 
     def move_to(self, target: Location) -> None:
         """Rename this to a path that does not exist yet."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.days import Day
+from daybook.days import Day, in_days
 from daybook.sources.files import Location
 from daybook.sources.tables import DailyTable, Table
 from daybook.spec import DimensionFeed, FactFeed, Feed
@@ -42,11 +42,22 @@ class Lake:
         """The facts of an event feed, or the history of a dimension."""
         return self.history(feed) if isinstance(feed, DimensionFeed) else self.facts(feed)
 
+    def streamed_extracts(self, feed: DimensionFeed) -> DailyTable:
+        """For drops that a stream brings in pieces: the row that stands, so far, for each entity."""
+        return DailyTable(self.spark, self.derived_path(f"{feed.name}_kept"), feed.typed_schema)
+
     def layers(self, feed: Feed) -> dict[str, Table]:
         return {"bronze": self.bronze(feed), "silver": self.silver(feed), "quarantine": self.quarantine(feed)}
 
-    def read_layers(self, feed: Feed) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.layers(feed).items()}
+    def read_layers(self, feed: Feed, days: Collection[Day] | None = None) -> dict[str, DataFrame]:
+        """What each layer holds of the given drops, or of all."""
+
+        def read(table: Table) -> DataFrame:
+            if isinstance(table, DailyTable):
+                return table.read(days)
+            return table.read() if days is None else table.read().where(in_days(days))
+
+        return {name: read(table) for name, table in self.layers(feed).items()}
 
     def derived_path(self, name: str) -> str:
         return f"{self.root}/derived/{name}"
@@ -66,12 +77,12 @@ class Lake:
 
     def is_finished(self, feed: Feed, day: Day) -> bool:
         """Whether the last load of this day wrote all three layers."""
-        return (self._load_marks(feed) / day).read_text() == _FINISHED
+        return (self._load_marks(feed) / day).read_json() == _FINISHED
 
     def _mark(self, feed: Feed, days: Iterable[Day], state: str) -> None:
         marks = self._load_marks(feed)
         for day in days:
-            (marks / day).write_text(state)
+            (marks / day).write_json(state)
 
     def _load_marks(self, feed: Feed) -> Location:
         return Location(self.spark, f"{self.root}/_loads/{feed.name}")

@@ -9,7 +9,6 @@ one writer at a time.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -103,14 +102,12 @@ class Table:
         rows.write.mode("overwrite").parquet(self.path)
 
     def _staged_copy(self) -> _StagedCopy | None:
-        try:
-            return _StagedCopy(**json.loads(self._note.read_text()))
-        except json.JSONDecodeError:
-            # An empty or torn note means that the overwrite has ended or has not begun.
-            return None
+        # An empty or torn note means that the overwrite has ended or has not begun.
+        noted = self._note.read_json()
+        return _StagedCopy(**noted) if noted else None
 
     def _note_staged_copy(self, staged: _StagedCopy | None) -> None:
-        self._note.write_text(json.dumps(asdict(staged)) if staged else "")
+        self._note.write_json(asdict(staged) if staged else None)
 
     def _read_staged(self, staged: _StagedCopy) -> DataFrame:
         return self._scan((self._parent / staged.folder / "rows").path) if staged.folder else self.empty()
@@ -141,6 +138,13 @@ class DailyTable(Table):
             return self._read_folders(wanted.difference(staged.days)).unionByName(waiting)
         return self._read_folders(wanted)
 
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some files or day folders, named relative to the table."""
+        if not names:
+            return self.empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).select(*self.schema.names)
+
     def replace(self, rows: DataFrame, days: Sequence[Day] = (), *, regroup: bool = True) -> None:
         """Replace every day that ``rows`` hold, and clear those of ``days`` for which they hold nothing.
 
@@ -149,44 +153,46 @@ class DailyTable(Table):
         off when each task already holds plenty of rows of a single day.
         """
         self.publish()
-        self._overwrite(self._for_writing(rows, regroup), days)
+        self._overwrite(self.for_writing(rows, regroup), days)
 
     def rewrite(self, rows: DataFrame, days: Sequence[Day], *, regroup: bool = True) -> None:
         """Replace ``days`` with ``rows``, which may be computed from them and must lie within them."""
         if not set(days).isdisjoint(self.days()):
-            self._rewrite(self._for_writing(rows, regroup), days)
+            self._rewrite(self.for_writing(rows, regroup), days)
         elif days:
             self.replace(rows, days, regroup=regroup)
 
+    def clear(self, days: Iterable[Day]) -> None:
+        """Leave no rows on those of ``days`` that have been written."""
+        self.publish()
+        for day in set(days).intersection(self._folder_days()):
+            self._clear(day)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days. Repeating a stopped append may add some of them twice."""
         self.publish()
-        self._for_writing(rows, regroup=True).write.partitionBy(self.day_column).parquet(self.path, mode="append")
+        self.for_writing(rows, regroup=True).write.partitionBy(self.day_column).parquet(self.path, mode="append")
 
-    def _for_writing(self, rows: DataFrame, regroup: bool) -> DataFrame:
-        if self._is_streamed():
-            raise RuntimeError(f"{self.path} is written by a stream; a batch write would corrupt its file log")
+    def for_writing(self, rows: DataFrame, regroup: bool) -> DataFrame:
+        """The declared columns of ``rows``, with ``regroup`` dealt out to tasks by day."""
         declared = self.conform(rows)
         return declared.hint("rebalance", self.day_column) if regroup else declared
 
     def _overwrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
         # Spark's dynamic overwrite skips days without rows. They are the ones whose old files survive it.
         stored = set(days).intersection(self._folder_days())
-        old_files = {day: next(Location(self.spark, self._day_path(day)).data_files(), None) for day in stored}
+        old_files = {day: next(Location(self.spark, self._day_path(day)).visible(), None) for day in stored}
         writer = rows.write.partitionBy(self.day_column).options(partitionOverwriteMode="dynamic")
         writer.parquet(self.path, mode="overwrite")
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
-                self.empty().drop(self.day_column).write.parquet(self._day_path(day), mode="overwrite")
+                self._clear(day)
+
+    def _clear(self, day: Day) -> None:
+        self.empty().drop(self.day_column).write.parquet(self._day_path(day), mode="overwrite")
 
     def _read_folders(self, days: set[Day]) -> DataFrame:
-        if self._is_streamed():
-            rows = self._scan(self.path).where(in_days(days, self.day_column))
-        elif paths := [self._day_path(day) for day in self._folder_days() if day in days]:
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        else:
-            return self.empty()
-        return rows.select(*self.schema.names)
+        return self.read_files([f"{self.day_column}={day}" for day in self._folder_days() if day in days])
 
     def _folder_days(self) -> list[Day]:
         prefix = f"{self.day_column}="
@@ -194,7 +200,3 @@ class DailyTable(Table):
 
     def _day_path(self, day: Day) -> str:
         return f"{self.path}/{self.day_column}={day}"
-
-    def _is_streamed(self) -> bool:
-        """Whether a streaming file sink owns the table. Its log then decides which files count."""
-        return (self._folder / "_spark_metadata").exists()

@@ -1,80 +1,100 @@
-"""Keeping Bronze, Silver and quarantine up to date while drops arrive in pieces and in any order."""
+"""Keeping Bronze, Silver and quarantine up to date while drops arrive in pieces and in any order.
+
+The tables stay plain Parquet, so every batch job can work on them while the stream is stopped.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from daybook.days import Day, distinct_days, in_days
 from daybook.operators.facts import merge_facts
 from daybook.operators.history import earliest_entities, merge_history, with_valid_from
+from daybook.operators.joins import lookup_join, place_in_scan
 from daybook.operators.validation import rejected_rows, valid_rows
-from daybook.sources.drops import stream_drops
+from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 from daybook.spec import DimensionFeed, FactFeed, Feed
-from daybook.streaming.runner import Sink, append_to, bronze_stream, drain, each_batch, start
+from daybook.streaming.appender import append_once
+from daybook.streaming.runner import Sink, each_batch
 
 
-def catch_up(lake: Lake, feed: Feed, source: str, **options: str) -> None:
-    """Take the files that are new under ``source`` since the last run through all layers, then stop.
+class StreamedFeed:
+    """The streaming counterparts of the batch jobs ``land``, ``refine`` and ``ingest`` for one feed."""
 
-    ``options`` go to Spark's file sources, for example ``maxBytesPerTrigger``.
-    """
-    spark = lake.spark
-    drain(spark, land(stream_drops(spark, feed, source, **options), lake, feed))
-    drain(spark, refine(bronze_stream(spark, feed, lake.bronze(feed).path, **options), lake, feed))
+    def __init__(self, lake: Lake, feed: Feed) -> None:
+        self.lake = lake
+        self.feed = feed
 
+    def land(self, lines: DataFrame) -> list[Sink]:
+        """Add the rows of ``stream_drops`` to Bronze. A later file of a day adds to that day."""
+        stream = f"{self.feed.name}_land"
+        return [Sink(each_batch(partial(self._land_batch, stream), lines, self.lake, stream))]
 
-def follow(lake: Lake, feed: Feed, source: str, interval: str, **options: str) -> list[StreamingQuery]:
-    """Like ``catch_up`` and from the same saved progress, but look for new files every ``interval``."""
-    spark = lake.spark
-    landing = start(spark, land(stream_drops(spark, feed, source, **options), lake, feed), processingTime=interval)
-    landed = bronze_stream(spark, feed, lake.bronze(feed).path, **options)
-    return landing + start(spark, refine(landed, lake, feed), processingTime=interval)
+    def refine(self, bronze: DataFrame) -> list[Sink]:
+        """Keep Silver and quarantine equal to what the batch job would make of all rows so far."""
+        stream = f"{self.feed.name}_refine"
+        return [Sink(each_batch(partial(self._refine_batch, stream), bronze, self.lake, stream))]
 
+    def ingest(self, lines: DataFrame) -> list[Sink]:
+        """Land and refine in one stream. Each batch is refined from its Bronze files, so JSON is parsed once."""
+        stream = f"{self.feed.name}_ingest"
 
-def land(lines: DataFrame, lake: Lake, feed: Feed) -> list[Sink]:
-    """Add the rows of ``stream_drops`` to Bronze. A later file of a day adds to that day."""
-    return [Sink(append_to(lake.bronze(feed), lines, lake, f"{feed.name}_bronze"))]
+        def apply(batch: DataFrame, number: int) -> None:
+            self._refine_batch(stream, self._land_batch(stream, batch, number), number)
 
+        return [Sink(each_batch(apply, lines, self.lake, stream))]
 
-def refine(bronze: DataFrame, lake: Lake, feed: Feed) -> list[Sink]:
-    """Keep Silver and quarantine equal to what the batch job would make of all rows so far."""
-    upsert = upsert_history if isinstance(feed, DimensionFeed) else upsert_facts
-    return [
-        Sink(each_batch(lambda batch, _: upsert(lake, feed, batch), bronze, lake, f"{feed.name}_silver")),
-        Sink(append_to(lake.quarantine(feed), rejected_rows(bronze, feed), lake, f"{feed.name}_quarantine")),
-    ]
+    def _land_batch(self, stream: str, batch: DataFrame, number: int) -> DataFrame:
+        bronze, progress = self.lake.bronze(self.feed), f"{self.lake.stream_progress_path(stream)}/bronze"
+        return bronze.read_files(append_once(bronze, batch, progress, number, regroup=False))
+
+    def _refine_batch(self, stream: str, batch: DataFrame, number: int) -> None:
+        lake, feed = self.lake, self.feed
+        upsert = upsert_history if isinstance(feed, DimensionFeed) else upsert_facts
+        progress = f"{lake.stream_progress_path(stream)}/quarantine"
+        run_together(
+            lake.spark,
+            partial(upsert, lake, feed, batch),
+            partial(append_once, lake.quarantine(feed), rejected_rows(batch, feed), progress, number),
+        )
 
 
 def upsert_facts(lake: Lake, feed: FactFeed, batch: DataFrame) -> list[Day]:
     """Merge parts of drops into Silver, and return their days. An earlier recorded copy replaces a stored one."""
     silver, days = lake.facts(feed), distinct_days(batch)
-    silver.rewrite(merge_facts(silver.read(days), batch, feed), days)
+    silver.rewrite(merge_facts(silver.read(days), batch, feed), days, regroup=len(days) > 1)
     return days
 
 
-def kept_table(lake: Lake, feed: DimensionFeed) -> DailyTable:
-    """The row that stands, so far, for each entity in each drop."""
-    return DailyTable(lake.spark, lake.derived_path(f"{feed.name}_kept"), feed.typed_schema)
-
-
 def upsert_history(lake: Lake, feed: DimensionFeed, batch: DataFrame) -> list[Day]:
     """Merge parts of extracts into the history, and return their days.
 
     A new row can displace the one that stood for its entity in that drop. The displaced row's version is
     then withdrawn, unless another drop shows it too. Only in that case are other drops read.
     """
-    kept, history, days = kept_table(lake, feed), lake.history(feed), distinct_days(batch)
-    kept.rewrite(earliest_entities(kept.read(days).unionByName(valid_rows(batch, feed)), feed), days)
+    kept, history, days = lake.streamed_extracts(feed), lake.history(feed), distinct_days(batch)
+    contenders = _rows_so_far(lake, feed, days).unionByName(valid_rows(batch, feed))
+    kept.rewrite(earliest_entities(contenders, feed), days, regroup=len(days) > 1)
 
-    version = [*feed.key, "valid_from"]
     stored, incoming = history.read(), with_valid_from(kept.read(days), feed)
-    withdrawn = stored.where(in_days(days)).join(incoming, [*version, "snapshot_date"], "anti")
-    if not withdrawn.isEmpty():
-        elsewhere = with_valid_from(kept.read(set(kept.days()).difference(days)), feed)
-        incoming = incoming.unionByName(elsewhere.join(withdrawn, version, "semi"))
-    standing = stored.where(stored.snapshot_date.isNull() | ~in_days(days))
-    history.rewrite(merge_history(standing, incoming, feed))
+    version = [*feed.key, "valid_from"]
+    with temporary_tables(lake.spark) as keep:
+        withdrawn = keep(stored.where(in_days(days)).join(incoming, [*version, "snapshot_date"], "anti"))
+        if not withdrawn.isEmpty():
+            others = _rows_so_far(lake, feed, {*kept.days(), *lake.started_days(feed)}.difference(days))
+            same_entity = lookup_join(others, withdrawn.select(*feed.key), feed.key, "semi", [place_in_scan()])
+            incoming = incoming.unionByName(earliest_entities(same_entity, feed).join(withdrawn, version, "semi"))
+        standing = stored.where(stored.snapshot_date.isNull() | ~in_days(days))
+        history.rewrite(merge_history(standing, incoming, feed))
     return days
+
+
+def _rows_so_far(lake: Lake, feed: DimensionFeed, days: Collection[Day]) -> DataFrame:
+    """The valid rows that may stand for their entity on ``days``, from earlier batches and from batch loads."""
+    loaded = lake.bronze(feed).read(set(days).intersection(lake.started_days(feed)))
+    return lake.streamed_extracts(feed).read(days).unionByName(valid_rows(loaded, feed))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from daybook.analytics.listening import with_user_version
 from daybook.feeds import PLAYS, USERS
+from daybook.operators.dedup import thin_repeats
 from daybook.operators.validation import valid_rows
 from daybook.sources.lake import Lake
 from daybook.sources.tables import Table
@@ -40,7 +41,7 @@ class FirstSightings:
         return self.table.read()
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
-        unseen = self.table.conform(valid_rows(bronze, PLAYS)).dropDuplicates(["play_id"])
+        unseen = thin_repeats(self.table.conform(valid_rows(bronze, PLAYS)), "play_id").dropDuplicates(["play_id"])
         return [Sink(append_to(self.table, unseen, self.lake, self.name), _STATE_ON_DISK)]
 
 

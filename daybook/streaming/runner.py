@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from daybook.runtime import session_settings
 from daybook.sources.drops import STREAM_OPTIONS
 from daybook.sources.lake import Lake
-from daybook.sources.tables import DailyTable, Table
+from daybook.sources.tables import Table
 from daybook.spec import Feed
 
 
@@ -32,12 +32,10 @@ def bronze_stream(spark: SparkSession, feed: Feed, folder: str, **options: str)
 def append_to(table: Table, rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     """Append every row exactly once. Spark's file sink logs its files, so the table belongs to this stream."""
     writer = table.conform(rows).writeStream.format("parquet")
-    if isinstance(table, DailyTable):
-        writer = writer.partitionBy(table.day_column)
     return writer.options(path=table.path, checkpointLocation=lake.stream_progress_path(name))
 
 
-def each_batch(apply: Callable[[DataFrame, int], None], rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
+def each_batch(apply: Callable[[DataFrame, int], object], rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
     """Pass each batch and its number to ``apply``. A restart may repeat the last batch, which must be harmless."""
     return rows.writeStream.foreachBatch(apply).options(checkpointLocation=lake.stream_progress_path(name))
 

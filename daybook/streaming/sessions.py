@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.days import distinct_days
+from daybook.days import day_array, distinct_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import utc_day
 from daybook.operators.sessions import SESSION_GAP_SECONDS, session_slot, sessionize
 from daybook.operators.validation import valid_rows
-from daybook.runtime import materialize
+from daybook.runtime import temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 from daybook.streaming.runner import Sink, each_batch
@@ -43,21 +43,30 @@ class LiveSessions:
         return [Sink(each_batch(lambda batch, _: self.apply(batch), bronze, self.lake, self.name))]
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(self.plays.conform(valid_rows(batch, PLAYS).withColumn("event_date", utc_day("played_at"))))
-        reopened = materialize(self._sessions_near(arrived))
-        affected = self._plays_of(reopened).unionByName(arrived)
-        rebuilt = materialize(sessionize(affected, sums={}, distinct=("plays", "play_id")).withColumn("start_date", utc_day("session_start")))
-        days = distinct_days(reopened.select("start_date").union(rebuilt.select("start_date")), "start_date")
-
-        self.plays.append(arrived)
-        untouched = self.table.read(days).join(reopened, ["user_id", "session_start"], "anti")
-        self.table.rewrite(untouched.unionByName(rebuilt), days)
+        plays = valid_rows(batch, PLAYS).withColumn("event_date", utc_day("played_at"))
+        with temporary_tables(self.lake.spark) as keep:
+            arrived = keep(self.plays.conform(plays))
+            reopened = keep(self._sessions_near(arrived))
+            affected = self._plays_of(reopened).unionByName(arrived)
+            sessions = sessionize(affected, sums={}, distinct=("plays", "play_id"))
+            rebuilt = keep(sessions.withColumn("start_date", utc_day("session_start")))
+            days = distinct_days(reopened.select("start_date").union(rebuilt.select("start_date")), "start_date")
+
+            untouched = self.table.read(days).join(reopened, ["user_id", "session_start"], "anti")
+            self.plays.append(arrived)
+            self.table.rewrite(untouched.unionByName(rebuilt), days)
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored sessions that reach into a new play's slot or into one beside it."""
+        """The stored sessions that reach into a new play's slot or into one beside it.
+
+        Sessions more than a day from every new play are left out before anything is shuffled.
+        """
         slot = session_slot("played_at")
         near = arrived.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        return _with_slots(self.table.read()).join(near, ["user_id", "slot"], "semi").select(*_SESSION).distinct()
+        reach = F.date_sub("start_date", 1), F.date_add(utc_day("last_played_at"), 1)
+        in_reach = F.exists(day_array(distinct_days(arrived, "event_date")), lambda day: day.between(*reach))
+        candidates = _with_slots(self.table.read().where(in_reach))
+        return candidates.join(near, ["user_id", "slot"], "semi").select(*_SESSION).distinct()
 
     def _plays_of(self, sessions: DataFrame) -> DataFrame:
         """The stored plays of these sessions, read from only the days that they span."""
@@ -69,4 +78,5 @@ class LiveSessions:
 
 def _with_slots(sessions: DataFrame) -> DataFrame:
     """One row for each slot that a session covers. No slot of a user belongs to two sessions."""
-    return sessions.withColumn("slot", F.explode(F.sequence(session_slot("session_start"), session_slot("last_played_at"))))
+    covered = F.sequence(session_slot("session_start"), session_slot("last_played_at"))
+    return sessions.withColumn("slot", F.explode(covered))

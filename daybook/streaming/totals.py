@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.days import in_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import hour_start, utc_day
+from daybook.functions.totals import safe_sum
 from daybook.operators.validation import is_rejected, valid_rows, with_typed
 from daybook.sources.lake import Lake
 from daybook.sources.tables import Table
@@ -25,7 +26,7 @@ class DailyCounts:
     """Facts per event day, restated whenever a late play arrives.
 
     An earlier recorded copy can move a fact to another day, so counts cannot simply be added up. This job
-    keeps Silver plays itself, in place of ``layers.refine``, and recounts the drops that each batch touches.
+    keeps Silver plays itself, in place of ``StreamedFeed``, and recounts the drops that each batch touches.
     """
 
     name = "live_daily_counts"
@@ -39,7 +40,7 @@ class DailyCounts:
         return self.table.read().groupBy("event_date").agg(
             F.sum("plays").alias("plays"),
             F.expr("sum(if(snapshot_date > event_date, plays, 0)) AS late_plays"),
-            F.sum("total_ms").alias("total_ms"),
+            safe_sum("total_ms").alias("total_ms"),
         )
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
@@ -51,7 +52,7 @@ class DailyCounts:
             self.lake.facts(PLAYS)
             .read(days)
             .groupBy("snapshot_date", "event_date")
-            .agg(F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms"))
+            .agg(F.count("*").alias("plays"), safe_sum("ms_played").alias("total_ms"))
         )
         self.table.rewrite(self.table.read().where(~in_days(days)).unionByName(recounted))
 
@@ -80,7 +81,7 @@ class HourlyTraffic:
         is_late = F.datediff("snapshot_date", utc_day("played_at")) > self.cutoff_days
         hours = plays.groupBy(hour_start("played_at").alias("hour_start")).agg(
             F.count_if(~is_late).alias("accepted_rows"),
-            F.sum(F.when(is_late, 0).otherwise(F.col("ms_played"))).alias("total_ms"),
+            safe_sum(F.when(is_late, 0).otherwise(F.col("ms_played"))).alias("total_ms"),
             F.count_if(is_late).alias("too_late_rows"),
         )
         return [

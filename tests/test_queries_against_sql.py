@@ -42,6 +42,7 @@ STATED = {
     loading.evolve_bronze_schema: loading_sql.ROWS_BY_APP_VERSION,
     recovery.idempotent_rerun: recovery_sql.RERUN_DIFFERENCES,
     recovery.replace_corrected_plays: recovery_sql.LAYERS_AFTER_CORRECTION,
+    recovery.stale_layer_audit: recovery_sql.LAYER_AGREEMENT,
     recovery.strict_contract_gate: recovery_sql.GATE_VERDICTS,
     recovery.merge_corrected_users: recovery_sql.HISTORY_WITH_CORRECTIONS,
     recovery.rebuild_user_history: recovery_sql.REBUILT_HISTORY,
@@ -55,10 +56,13 @@ STATED = {
     quality.schema_contract: quality_sql.COLUMN_FILL,
     quality.quarantine_report: quality_sql.REASON_COUNTS,
     quality.quarantine_resolution: quality_sql.REJECTED_PLAY_OUTCOMES,
+    quality.quarantine_salvage: quality_sql.SALVAGEABLE_PLAYS,
     quality.drop_reconciliation: quality_sql.RECONCILIATION,
     quality.cast_failure_report: quality_sql.CAST_FAILURES,
     quality.duplicate_conflicts: quality_sql.CONFLICTING_COPIES,
     quality.drop_volume_monitor: quality_sql.DROP_VOLUMES,
+    quality.distribution_drift: quality_sql.TRAIT_DRIFT,
+    quality.spelling_variants: quality_sql.SPELLING_VARIANTS,
     quality.approx_hot_keys: quality_sql.HOT_KEYS,
     quality.schema_drift_report: quality_sql.FIELD_CENSUS,
     quality.source_file_audit: quality_sql.FILE_AUDIT,
@@ -75,12 +79,14 @@ STATED = {
     users.extract_change_feed: users_sql.CHANGE_FEED,
     users.user_history_as_known: users_sql.KNOWN_STATES,
     users.history_with_deletes: users_sql.HISTORY_WITH_DELETES,
+    users.extract_turnover: users_sql.TURNOVER,
     users.history_integrity_audit: users_sql.INTEGRITY_VIOLATIONS,
     users.daily_user_base: users_sql.DAILY_USER_BASE,
     users.plan_transitions: users_sql.PLAN_TRANSITIONS,
     listening.plays_with_user_version: listening_sql.PLAYS_WITH_VERSION,
     listening.orphan_plays: listening_sql.UNCOVERED_PLAYS,
     listening.daily_listening_by_segment: listening_sql.LISTENING_BY_SEGMENT,
+    listening.restated_listening: listening_sql.RESTATEMENTS,
     listening.top_content_by_country: listening_sql.WEEKLY_CHARTS,
     listening.user_activity_summary: listening_sql.USER_SUMMARIES,
     listening.listening_sessions: listening_sql.SESSIONS,
