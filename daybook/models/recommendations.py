@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.models.segments import with_cluster
+from daybook.models.clustering import with_cluster
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import ROWS_PER_SALT, lookup_join
 from daybook.operators.ordered import with_line_numbers
@@ -56,7 +56,7 @@ def _taste_groups(played: DataFrame, groups: int, rank: int) -> DataFrame:
     )
     # The length of a taste vector tells how much someone listens; only its direction tells to what.
     direction = F.expr("transform(features, x -> x / length)")
-    grouped = with_cluster(listeners, direction, groups, "taste", tolerance=0.02)
+    grouped = with_cluster(listeners, "user_id", direction, groups, "taste", tolerance=0.02)
     return grouped.select("user_id", "known_titles", "taste")
 
 

@@ -7,9 +7,11 @@ Only summaries of bounded size are collected: frequent values, frequent formats
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import permutations
+from math import ceil, floor, isfinite
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,11 +29,14 @@ _MAX_FORMATS = 5
 _MIN_SIGHTINGS = 50
 _RARE_SHARE = 0.002
 _RANGE_QUANTILES = (0.001, 0.999)
-
-# The symbols of a format, and the runs of characters that they stand for.
-_CHARACTER_RUNS = {"9": "[0-9]+", "a": "[a-z]+", "A": "[A-Z]+"}
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
+# The symbols of a format and the runs of characters that they stand for, from the finest level to the coarsest.
+_FORMAT_LEVELS = {
+    "fine": {"9": "[0-9]+", "a": "[a-z]+", "A": "[A-Z]+"},
+    "coarse": {"w": r"[\p{L}\p{M}0-9._+-]+"},
+}
+
 
 @dataclass(frozen=True)
 class Proposal:
@@ -41,20 +46,23 @@ class Proposal:
 
 
 def propose_rules(past: DataFrame, feed: Feed) -> list[Proposal]:
-    """Learn presence, readability, range, allowed-value and format rules from ``passing_rows``."""
+    """Learn rules on presence, readability, range, order, allowed values and format from ``passing_rows``."""
     totals = {name: column for name, column in _column_totals(past, feed).asDict().items() if column.filled}
     texts = {name: column for name, column in totals.items() if name not in feed.typed_columns}
-    coded = {name for name, column in texts.items() if name not in feed.key and _looks_coded(column)}
-    commonest = _commonest(past, {name: F.col(name) if name in coded else _format_of(name) for name in texts})
+    coded = [name for name, column in texts.items() if name not in feed.key and _looks_coded(column)]
+    formats = {(name, level): _format_of(name, level) for name in texts.keys() - coded for level in _FORMAT_LEVELS}
+    commonest = _commonest(past, formats | {(name, "value"): F.col(name) for name in coded})
 
     proposals = []
     for name, column in totals.items():
         if name not in feed.required_columns and _nearly_all(column.filled, column.rows):
             proposals.append(Proposal(name, "presence", required(name)))
-        if name not in texts:
+        if name in coded:
+            proposals.extend(_values_rule(name, commonest[name, "value"], column.filled))
+        elif name in texts:
+            proposals.extend(_format_rule(name, commonest, column.filled))
+        else:
             proposals.extend(_typed_rules(name, feed.columns[name], column))
-        elif usual := _usual(commonest[name], column.filled, _MAX_ALLOWED_VALUES if name in coded else _MAX_FORMATS):
-            proposals.append(_values_rule(name, usual) if name in coded else _format_rule(name, usual))
     return proposals
 
 
@@ -93,18 +101,23 @@ def _measure(name: str, kind: str) -> str | None:
     return typed if kind.startswith(_NUMBER_TYPES) else None
 
 
+def _precedes(name: str, other: str) -> str:
+    return f"`{typed_name(name)}` < `{typed_name(other)}`"
+
+
 def _column_totals(rows: DataFrame, feed: Feed) -> Row:
+    time_pairs = list(permutations((name for name, kind in feed.columns.items() if kind == "timestamp"), 2))
+
     def totals(name: str, kind: str) -> Column:
         fields = [F.count("*").alias("rows"), F.count(name).alias("filled")]
-        if name in feed.typed_columns:
-            fields.append(F.count(typed_name(name)).alias("readable"))
-        else:
-            fields.append(F.hll_sketch_estimate(F.hll_sketch_agg(name)).alias("distinct"))
+        if name not in feed.typed_columns:
+            return F.struct(*fields, F.hll_sketch_estimate(F.hll_sketch_agg(name)).alias("distinct"))
         if measure := _measure(name, kind):
             fields.append(F.percentile_approx(F.expr(measure), _RANGE_QUANTILES).alias("span"))
-        return F.struct(*fields).alias(name)
+        shares = ", ".join(f"'{other}', avg(int({_precedes(own, other)}))" for own, other in time_pairs if own == name)
+        return F.struct(*fields, F.count(typed_name(name)).alias("readable"), F.expr(f"map({shares}) AS precedes"))
 
-    return rows.agg(*(totals(name, kind) for name, kind in feed.columns.items())).first()
+    return rows.agg(*(totals(name, kind).alias(name) for name, kind in feed.columns.items())).first()
 
 
 def _looks_coded(column: Row) -> bool:
@@ -112,29 +125,29 @@ def _looks_coded(column: Row) -> bool:
     return column.distinct <= min(2 * _MAX_ALLOWED_VALUES, column.filled / _MIN_SIGHTINGS)
 
 
-def _format_of(name: str) -> Column:
-    """The text with each run of like characters as a single symbol: ``ab.12@c.de`` is ``a.9@a.a``."""
+def _format_of(name: str, level: str) -> Column:
+    """The text with each run of like characters as one symbol: ``ab.12@c.de`` is ``a.9@a.a``, or coarsely ``w@w``."""
     text = F.col(name)
-    for symbol, run in _CHARACTER_RUNS.items():
+    for symbol, run in _FORMAT_LEVELS[level].items():
         text = F.regexp_replace(text, run, symbol)
     return text
 
 
-def _commonest(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, Counter[str]]:
-    """The row counts of the commonest values of each named expression, from one pass."""
-    counts: dict[str, Counter[str]] = {name: Counter() for name in texts}
+def _commonest(rows: DataFrame, texts: Mapping[tuple[str, str], Column]) -> Mapping[tuple[str, str], Counter[str]]:
+    """The row counts of the commonest values of each labelled expression, from one pass."""
+    labels, counts = list(texts), defaultdict(Counter)
     if texts:
-        cells = rows.withColumns(texts).unpivot([], list(texts), "name", "text").dropna()
-        counted = cells.groupBy("name", "text").count()
-        top = top_per_key(counted, ["name"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "place")
-        for name, text, count, _ in sorted(top.collect()):
-            counts[name][text] = count
+        cells = rows.select(F.posexplode(F.array(*texts.values())).alias("place", "text")).dropna()
+        counted = cells.groupBy("place", "text").count()
+        top = top_per_key(counted, ["place"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "rank")
+        for place, text, count, _ in sorted(top.collect()):
+            counts[labels[place]][text] = count
     return counts
 
 
 def _usual(counts: Counter[str], filled: int, limit: int) -> list[str]:
-    """Up to ``limit`` texts that are not rare, provided that together they cover nearly all values."""
-    usual = [text for text, count in counts.most_common(limit) if count >= _RARE_SHARE * filled]
+    """Up to ``limit`` texts that are neither rare nor blank, provided that together they cover nearly all values."""
+    usual = [text for text, count in counts.most_common(limit) if text.strip() and count >= _RARE_SHARE * filled]
     return usual if _nearly_all(sum(counts[text] for text in usual), filled) else []
 
 
@@ -142,22 +155,34 @@ def _typed_rules(name: str, kind: str, column: Row) -> Iterator[Proposal]:
     if column.readable < column.filled and _nearly_all(column.readable, column.filled):
         unreadable = f"`{name}` IS NOT NULL AND `{typed_name(name)}` IS NULL"
         yield Proposal(name, "readability", Rule(f"unreadable {name}", unreadable))
-    if (measure := _measure(name, kind)) and column.readable:
-        # Each limit moves outward by half its own size, which leaves room for drift and keeps its sign.
-        low, high = map(float, column.span)
-        outside = f"{measure} NOT BETWEEN double('{low - abs(low) / 2}') AND double('{high + abs(high) / 2}')"
+    if (measure := _measure(name, kind)) and column.readable and all(map(isfinite, column.span)):
+        # Each limit moves outward by half its own size, which leaves room for drift.
+        low, high = column.span
+        outside = f"{measure} NOT BETWEEN {floor(low - abs(low) / 2)} AND {ceil(high + abs(high) / 2)}"
         yield Proposal(name, "range", Rule(f"{name} out of range", outside))
-
-
-def _values_rule(name: str, values: Sequence[str]) -> Proposal:
-    allowed = ", ".join(map(_sql_text, sorted(values)))
-    return Proposal(name, "allowed values", Rule(f"unknown {name}", f"`{name}` NOT IN ({allowed})"))
-
-
-def _format_rule(name: str, formats: Sequence[str]) -> Proposal:
-    patterns = ("".join(_CHARACTER_RUNS.get(symbol) or re.escape(symbol) for symbol in text) for text in formats)
-    any_of_them = _sql_text(rf"^({'|'.join(patterns)})\z")
-    return Proposal(name, "format", Rule(f"malformed {name}", f"`{name}` NOT RLIKE {any_of_them}"))
+    for other, share in sorted(column.precedes.items()):
+        if share is not None and share <= TOLERANCE:
+            yield Proposal(name, "order", Rule(f"{name} before {other}", _precedes(name, other)))
+
+
+def _values_rule(name: str, counts: Counter[str], filled: int) -> Iterator[Proposal]:
+    """Allow the usual values, each only in its commonest spelling: ``DE`` but not ``de``."""
+    spellings: dict[str, str] = {}
+    for text, _ in counts.most_common():
+        spellings.setdefault(text.strip().casefold(), text)
+    if values := _usual(Counter({text: counts[text] for text in spellings.values()}), filled, _MAX_ALLOWED_VALUES):
+        allowed = ", ".join(map(_sql_text, sorted(values)))
+        yield Proposal(name, "allowed values", Rule(f"unknown {name}", f"`{name}` NOT IN ({allowed})"))
+
+
+def _format_rule(name: str, commonest: Mapping[tuple[str, str], Counter[str]], filled: int) -> Iterator[Proposal]:
+    """Allow the usual formats of the finest level at which a few of them describe the column."""
+    for level, runs in _FORMAT_LEVELS.items():
+        if formats := _usual(commonest[name, level], filled, _MAX_FORMATS):
+            patterns = ("".join(runs.get(symbol) or re.escape(symbol) for symbol in text) for text in formats)
+            any_of_them = _sql_text(rf"^({'|'.join(patterns)})\z")
+            yield Proposal(name, "format", Rule(f"malformed {name}", f"`{name}` NOT RLIKE {any_of_them}"))
+            return
 
 
 def _sql_text(text: str) -> str:

@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import hour_of_day
+from daybook.models.clustering import with_cluster
 from daybook.runtime import materialize
 
 # The four six-hour parts of a UTC day, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
 
-def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str, tolerance: float = 0.002) -> DataFrame:
-    """Add the k-means cluster of the array ``point``. Equal points share a cluster.
-
-    Fitting ends when no centre moves by more than ``tolerance``.
-    """
-    if rows.isEmpty():
-        return rows.withColumn(name, F.lit(0))
-    points = rows.withColumn("_point", array_to_vector(point))
-    kmeans = KMeans(featuresCol="_point", predictionCol=name, k=clusters, tol=tolerance, maxIter=100, seed=0)
-    return kmeans.fit(points).transform(points).drop("_point")
-
-
 def day_part_shares(facts: DataFrame) -> DataFrame:
     """The share of each user's plays that began in each part of the day."""
     part = F.floor(hour_of_day("played_at") / 6)
@@ -35,4 +22,4 @@ def day_part_shares(facts: DataFrame) -> DataFrame:
 
 def segment_listeners(facts: DataFrame, segments: int = 8) -> DataFrame:
     """Cluster users by their ``day_part_shares``. Every user weighs the same, however much they play."""
-    return with_cluster(materialize(day_part_shares(facts)), F.array(*DAY_PARTS), segments, "segment")
+    return with_cluster(materialize(day_part_shares(facts)), "user_id", F.array(*DAY_PARTS), segments, "segment")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join, salts_for
-from daybook.runtime import fits_broadcast, materialize
+from daybook.runtime import fits_broadcast, materialize, temporary_tables
 
 _ITERATIONS_PER_WRITE = 5
 _POOL = -1
@@ -19,17 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbours, and drops the edges inside merged nodes. Nodes are ordered by hash, so the graph
     shrinks geometrically even along a chain of consecutive ids, and a hub absorbs its leaves in two steps.
     """
-    edges = materialize(_simple(edges))
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_first_neighbours(edges)))
-        moved = _relabel(edges, "source", merges[-1], spread_by="target")
-        edges = materialize(_simple(_relabel(moved, "target", merges[-1], spread_by="source")))
-
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels, spread_by="node"))
-    return labels
+    with temporary_tables(edges.sparkSession) as keep:
+        edges = keep(_simple(edges))
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            merges.append(keep(_first_neighbours(edges)))
+            moved = edges.withColumn("edge", F.xxhash64("source", "target"))
+            for end in ("source", "target"):
+                moved = _relabel(moved, end, merges[-1], spread_by="edge", key_size="degree")
+            edges = keep(_simple(moved))
+
+        labels = merges.pop().drop("degree")
+        while merges:
+            labels = _relabel(merges.pop().drop("degree"), "component", labels, spread_by="node")
+            if merges:
+                labels = keep(labels)
+        return materialize(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -46,14 +51,14 @@ def _first_neighbours(edges: DataFrame) -> DataFrame:
         F.explode(F.array("source", "target")).alias("node"),
         F.least(by_hash("source"), by_hash("target")).alias("first"),
     )
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"), F.count("*").alias("degree"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str, key_size: str | None = None) -> DataFrame:
     """Replace the nodes in ``column`` with their component. Nodes without a label stay."""
-    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup_join(rows, lookup, [column], "left", spread_by=[spread_by])
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    lookup = labels.withColumnRenamed("component", "_label").withColumnRenamed("node", column)
+    labelled = lookup_join(rows, lookup, [column], "left", [spread_by], key_size=key_size)
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

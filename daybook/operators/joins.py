@@ -22,10 +22,12 @@ def salts_for(row_count: Column) -> Column:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, by ``_key_hash``, and the number of ``_salts`` each needs."""
+    return _hottest(rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count())
+
+
+def _hottest(key_counts: DataFrame) -> DataFrame:
     return (
-        rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        key_counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .select("_key_hash", salts_for(F.col("count")).alias("_salts"))
@@ -53,19 +55,26 @@ def lookup_join(
     how: str,
     spread_by: Sequence[Column | str],
     condition: Column | None = None,
+    key_size: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key, null
     included, are split by a hash of ``spread_by``, and only those keys' lookup rows are copied to match.
     Apart from the key, which must have the same type on both sides, the sides share no column name.
+
+    Finding the hot keys takes a pass over ``rows``, unless ``key_size`` names a column of the lookup that
+    bounds each key's number of rows. The lookup must then have one row per key.
     """
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in key]
     output = [*rows.columns, *added]
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        hot = hot_keys(rows, key)
+        if key_size:
+            hot = _hottest(lookup.select(F.xxhash64(*key).alias("_key_hash"), F.col(key_size).alias("count")))
+        else:
+            hot = hot_keys(rows, key)
         spread = rows.withColumn("_spread", F.xxhash64(*spread_by))
         rows = _with_salts(spread, key, hot).withColumn("_salt", F.pmod("_spread", "_salts"))
         lookup = _with_salts(lookup, key, hot).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")

@@ -82,7 +82,7 @@ def load(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day], strict:
     if strict:
         check_required_columns(bronze, feed)
     store_bronze(lake, feed, bronze, days)
-    refine(lake, feed, days)
+    _finish(lake, feed, days)
 
 
 def land(lake: Lake, feed: Feed, source: str, days: DayOrDays, run_time: datetime | None = None) -> None:
@@ -94,10 +94,14 @@ def land(lake: Lake, feed: Feed, source: str, days: DayOrDays, run_time: datetim
 def refine(lake: Lake, feed: Feed, days: DayOrDays) -> None:
     """Derive Silver and quarantine from stored Bronze days, without landing them again."""
     days = parse_days(days)
-    bronze = lake.bronze(feed)
-    if missing := sorted(set(days).difference(bronze.days(), lake.started_days(feed))):
+    if missing := sorted(set(days).difference(lake.bronze(feed).days(), lake.started_days(feed))):
         raise MissingDrop(f"{feed.name} has not been landed for {', '.join(missing)}")
-    refine_rows(lake, feed, bronze.read(days), days)
+    lake.mark_started(feed, days)
+    _finish(lake, feed, days)
+
+
+def _finish(lake: Lake, feed: Feed, days: Sequence[Day]) -> None:
+    refine_rows(lake, feed, lake.bronze(feed).read(days), days)
     lake.mark_finished(feed, days)
     log.info("refined %s for %s", feed.name, ", ".join(days) or "no day")
 

@@ -70,7 +70,8 @@ def _as_bronze(lines: DataFrame, feed: Feed, day: Column, run_time: datetime | N
         day.alias("snapshot_date"),
     )
     # Spark skips most blank lines itself, but takes form feeds and vertical tabs for broken JSON.
-    return stamped.where(F.col(CORRUPT_RECORD).isNull() | ~is_blank(CORRUPT_RECORD))
+    # The test names the key as well, because Spark refuses a scan that reads only the corrupt text.
+    return stamped.where(F.isnull(CORRUPT_RECORD) | F.isnotnull(feed.key[0]) | ~is_blank(CORRUPT_RECORD))
 
 
 def export_drops(rows: DataFrame, root: str) -> list[Day]:

@@ -11,8 +11,12 @@ from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system that keeps checksums beside its files reports that only one of the two was written.
+_CUT_OFF_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 class Location:
     """A file or folder on any file system that the session knows."""
@@ -54,12 +58,15 @@ class Location:
         """The value in a small file. A file that is missing, or was cut off by a stop, holds ``None``."""
         if not self.exists():
             return None
-        with closing(self._system.open(self._path)) as stream:
-            content = bytes(stream.readAllBytes())
         try:
-            return json.loads(content)
+            with closing(self._system.open(self._path)) as stream:
+                return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() in _CUT_OFF_ERRORS:
+                return None
+            raise
 
     def write_json(self, value: Any) -> None:
         with closing(self._system.create(self._path, True)) as stream:

@@ -1,8 +1,11 @@
 import pytest
-from pyspark.sql import SparkSession
 
 from daybook import Lake
+from daybook.operators import joins
+from daybook.runtime import session_settings
+from daybook.session import build_session
 from tests.helpers import data_dir
+from tests.odd_rows import copy_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -10,16 +13,19 @@ def spark(tmp_path_factory):
     """A small local session. Its time zone is far from UTC, since no result may depend on it."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Many short jobs never repay the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("daybook tests", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -29,6 +35,30 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def source(tmp_path):
+    return str(tmp_path / "source")
+
+
 @pytest.fixture(scope="session")
-def archive_dir():
-    return data_dir("sf0.001")
+def archive_dir(tmp_path_factory):
+    """The smallest archive, with odd rows added to every table."""
+    return copy_with_odd_rows(data_dir("sf0.001"), tmp_path_factory.mktemp("archive"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the paths of large ones: no broadcasts, several partitions and salted keys."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

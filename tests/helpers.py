@@ -2,8 +2,9 @@
 
 import json
 import os
+import random
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.feeds import PLAYS, USERS
+from daybook.operators.facts import build_facts
+from daybook.operators.history import build_history, kept_rows
 
 LANDED_AT = datetime(2026, 3, 10, 2, tzinfo=UTC)
 
@@ -29,6 +32,11 @@ def day(number):
     return date(2026, 3, number)
 
 
+def days(*numbers):
+    """Days of March 2026, in the form in which jobs take and return them."""
+    return [str(day(number)) for number in numbers]
+
+
 def instant(text):
     """A UTC time in the form in which ``rows_of`` returns it."""
     return datetime.fromisoformat(text)
@@ -38,7 +46,34 @@ def play(play_id="p1", drop=1, **changes):
     """A valid landed play, made up for the tests."""
     started = f"{day(drop)}T10:00:00"
     values = {"user_id": "u1", "content_id": "c1", "device_id": "d1", "ms_played": "1000"}
-    return {"play_id": play_id, "played_at": started, "created_at": started, "snapshot_date": day(drop)} | values | changes
+    times = {"played_at": started, "created_at": started, "snapshot_date": day(drop)}
+    return {"play_id": play_id} | values | times | changes
+
+
+def random_plays(count, seed=0):
+    """Landed plays of three drops, made up for the tests.
+
+    One account owns half of them. Ids repeat, some rows are invalid, and times often tie or lie exactly
+    half an hour apart.
+    """
+    pick = random.Random(seed)
+
+    def time():
+        return (datetime(2026, 3, 1, 12) + timedelta(minutes=10 * pick.randrange(150))).isoformat()
+
+    return [
+        play(
+            pick.choice([None, "", *(f"p{number}" for number in range(count // 2))]),
+            pick.randint(1, 3),
+            user_id=pick.choice(["shared"] * 5 + ["u1", "u2", "U2", "", None]),
+            content_id=pick.choice(["c1", "c2", "c3", "c4", "c5", "", None]),
+            device_id=pick.choice(["d1", "d2", "", None]),
+            played_at=time(),
+            created_at=pick.choice([time(), None]),
+            ms_played=pick.choice(["1000", "600000", "600001", "7200000", "180000", "0", "junk"]),
+        )
+        for _ in range(count)
+    ]
 
 
 def user(user_id="u1", drop=1, **changes):
@@ -61,6 +96,14 @@ def users(spark, *rows):
     return bronze_rows(spark, USERS, rows)
 
 
+def facts_of(spark, *rows):
+    return build_facts(plays(spark, *rows), PLAYS)
+
+
+def history_of(spark, *rows):
+    return build_history(kept_rows(users(spark, *rows), USERS), USERS)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples. It goes through Arrow, which needs no Python workers and gives it a known size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -76,6 +119,14 @@ def write_drop(source, drop, rows, name="batch.json"):
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job in the middle."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
 def stored_files(folder):
     """The data files under a folder with their modification times, to tell whether it was touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -87,6 +138,10 @@ def rows_of(rows, *columns):
     return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values_of(rows, column):
+    return [value for (value,) in rows_of(rows, column)]
+
+
 def sql_rows(sql, folder):
     return _in_order(_database(folder).sql(sql).fetchall())
 
@@ -94,7 +149,8 @@ def sql_rows(sql, folder):
 def assert_matches_sql(rows, sql, folder):
     stated = _database(folder).sql(sql)
     assert rows.columns == stated.columns
-    assert [kind for _, kind in rows.dtypes] == [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
+    stated_types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
+    assert [kind for _, kind in rows.dtypes] == stated_types
     actual, expected = rows_of(rows), _in_order(stated.fetchall())
     if "double" in dict(rows.dtypes).values():
         assert actual == [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in expected]
