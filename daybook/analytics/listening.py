@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.compare import most_frequent
@@ -13,14 +13,15 @@ from daybook.operators.history import current_versions
 from daybook.operators.joins import lookup_join, with_version
 from daybook.operators.ordered import with_running_total
 from daybook.operators.sessions import sessionize
+from daybook.runtime import with_true_size
 
 # Longer than the span of all four-digit years, yet short enough for a play's end to fit a timestamp.
 _ENDLESS_MS = 10**15
 
 
-def with_user_version(plays: DataFrame, history: DataFrame) -> DataFrame:
+def with_user_version(plays: DataFrame, history: DataFrame, spread_by: Column | str = "play_id") -> DataFrame:
     """Give each play the ``valid_from``, ``country`` and ``plan_tier`` that its user had when it began."""
-    return with_version(plays, history, ["user_id"], "played_at", ["country", "plan_tier"])
+    return with_version(plays, history, ["user_id"], "played_at", ["country", "plan_tier"], [spread_by])
 
 
 def uncovered_plays(facts: DataFrame, history: DataFrame, rejected_users: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def uncovered_plays(facts: DataFrame, history: DataFrame, rejected_users: DataFr
     )
     problem = F.expr("if(min(valid_from) IS NULL, 'quarantined user', 'before first version')")
     listed = mentions.groupBy("user_id").agg(F.min("valid_from").alias("covered_from"), problem.alias("problem"))
-    plays = lookup_join(facts.select("user_id", "played_at"), listed, ["user_id"], "left", spread_by=["played_at"])
+    plays = lookup_join(facts, with_true_size(listed), ["user_id"], "left", spread_by=["play_id"])
     return (
         plays.where("covered_from IS NULL OR played_at < covered_from")
         .fillna({"problem": "unknown user"})
@@ -64,10 +65,9 @@ def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """
     # A user has at most one change per drop, which bounds the list.
     change = F.struct("valid_from", "snapshot_date", F.struct("country", "plan_tier").alias("segment"))
-    known = changes.groupBy("user_id").agg(F.collect_list(change).alias("changes"))
-    plays = facts.select("user_id", "played_at", "ms_played", "event_date", "snapshot_date")
+    known = with_true_size(changes.groupBy("user_id").agg(F.collect_list(change).alias("changes")))
     in_force = "array_max(filter(changes, change -> change.valid_from <= played_at AND {})).segment"
-    looked_up = lookup_join(plays, known, ["user_id"], "inner", spread_by=["played_at"]).withColumns(
+    looked_up = lookup_join(facts, known, ["user_id"], "inner", spread_by=["play_id"]).withColumns(
         {
             "reported": F.expr(in_force.format("change.snapshot_date <= snapshot_date")),
             "final": F.expr(in_force.format("true")),

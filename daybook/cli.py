@@ -69,7 +69,8 @@ def _refine(lake: Lake, args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     """Ingest the files that are new since the last run, or keep watching for more."""
-    sinks = StreamedFeed(lake, args.feed).ingest(stream_drops(lake.spark, args.feed, args.source))
+    limits = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
+    sinks = StreamedFeed(lake, args.feed).ingest(stream_drops(lake.spark, args.feed, args.source, **limits))
     if args.every:
         for query in start(lake.spark, sinks, processingTime=args.every):
             query.awaitTermination()
@@ -143,6 +144,7 @@ def _parser() -> ArgumentParser:
     command("refine", _refine, _feed_option(Feed), days)
     stream = command("stream", _stream, _feed_option(Feed), source)
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     command("repair", _repair, _feed_option(FactFeed), days)
     command("rebuild", _rebuild, _feed_option(DimensionFeed))
     command("release", _release, _feed_option(FactFeed))

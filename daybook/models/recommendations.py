@@ -19,7 +19,8 @@ from daybook.operators.ordered import with_line_numbers
 from daybook.runtime import materialize
 
 _EVERYONE = -1
-_PAIRS_PER_BLOCK = 2_000_000
+_PAIRS_PER_TASK = 2_000_000
+_MIN_TASKS = 8
 
 
 def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: int = 16) -> DataFrame:
@@ -29,10 +30,12 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     who stands for all listeners. Titles unknown to the group therefore follow in order of popularity.
     """
     played = materialize(facts.where("content_id IS NOT NULL").groupBy("user_id", "content_id").count())
-    if played.isEmpty():
+    pairs = played.count()
+    if not pairs:
         return played.selectExpr("user_id", "1 AS slot", "content_id", "0D AS score")
-    members = materialize(_taste_groups(played, taste_groups, rank))
-    offers = _chart_tops(members, _charts(played, members), count)
+    tasks = max(_MIN_TASKS, pairs // _PAIRS_PER_TASK)
+    members = materialize(_taste_groups(played, taste_groups, rank, tasks))
+    offers = _chart_tops(members, _charts(played, members), count, tasks)
     unplayed = (
         offers.join(played, ["user_id", "content_id"], "anti")
         .groupBy("user_id", "content_id")
@@ -42,12 +45,12 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     return best.select("user_id", "slot", "content_id", "score")
 
 
-def _taste_groups(played: DataFrame, groups: int, rank: int) -> DataFrame:
+def _taste_groups(played: DataFrame, groups: int, rank: int, tasks: int) -> DataFrame:
     """Each listener with their number of ``known_titles`` and their ``taste`` group."""
     # ALS takes 32-bit ids, so it gets hashes. A collision blurs two tastes but loses no listener or title.
     ratings = played.selectExpr("hash(user_id) AS user", "hash(content_id) AS item", "log1p(count) AS rating")
     als = ALS(rank=rank, maxIter=5, implicitPrefs=True, alpha=3.0, regParam=0.3, seed=0)
-    tastes = als.setNumBlocks(max(4, played.count() // _PAIRS_PER_BLOCK)).fit(ratings).userFactors
+    tastes = als.setNumBlocks(tasks).fit(ratings).userFactors
     listeners = materialize(
         played.groupBy("user_id")
         .agg(F.count("*").alias("known_titles"))
@@ -72,7 +75,7 @@ def _charts(played: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(with_line_numbers(entries, ["taste", F.desc("votes"), "content_id"], "line"))
 
 
-def _chart_tops(members: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+def _chart_tops(members: DataFrame, charts: DataFrame, count: int, tasks: int) -> DataFrame:
     """Score as many places of both of a user's charts as they need to hold ``count`` unplayed titles."""
     sizes = members.groupBy("taste").agg(F.count("*").alias("group_size"))
     spans = charts.groupBy("taste").agg(F.min("line").alias("top"), F.max("line").alias("bottom"))
@@ -83,7 +86,7 @@ def _chart_tops(members: DataFrame, charts: DataFrame, count: int) -> DataFrame:
         lookup_join(readers, spans, ["taste"], "inner", spread_by=["user_id"])
         .withColumn("last", F.expr(f"least(top + known_titles + {count - 1}, bottom)"))
         .withColumn("page", F.expr(f"explode(sequence(top, last, {ROWS_PER_SALT}))"))
-        .repartition("user_id", "page")
+        .repartition(tasks, "user_id", "page")
         .withColumn("line", F.expr(f"explode(sequence(page, least(page + {ROWS_PER_SALT - 1}, last)))"))
         .select("user_id", "group_size", "line")
     )

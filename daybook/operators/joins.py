@@ -85,12 +85,18 @@ def lookup_join(
 
 
 def with_version(
-    events: DataFrame, history: DataFrame, key: Sequence[str], time: str, attributes: Sequence[str]
+    events: DataFrame,
+    history: DataFrame,
+    key: Sequence[str],
+    time: str,
+    attributes: Sequence[str],
+    spread_by: Sequence[Column | str],
 ) -> DataFrame:
     """Give each event the ``valid_from`` and ``attributes`` of the version in force at its ``time``.
 
     An event at the instant of a change gets the new version, and one that no version covers gets nulls.
+    ``spread_by`` tells the events of one key apart, as in ``lookup_join``.
     """
     versions = history.select(*key, "valid_from", "valid_to", *attributes)
     in_force = F.expr(f"valid_from <= `{time}` AND (valid_to IS NULL OR `{time}` < valid_to)")
-    return lookup_join(events, versions, key, "left", spread_by=[time], condition=in_force).drop("valid_to")
+    return lookup_join(events, versions, key, "left", spread_by, condition=in_force).drop("valid_to")

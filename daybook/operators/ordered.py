@@ -23,12 +23,14 @@ _PLACE_BITS = 33
 def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Like ``lead``: add columns with values from the key's next row, or null on its last.
 
-    ``order``, nulls first, must leave no ties within a key. ``values`` maps each new column to the column
-    it is taken from. The slices are ranges that Spark sizes from a sample, so they stay even if a key's
-    rows crowd into one instant.
+    ``order`` is a timestamp column, nulls first, and then whatever leaves no ties within a key. ``values``
+    maps each new column to the column it is taken from. A slice is an hour within a range that Spark sizes
+    from a sample, so it stays small even if a stuck clock crowds a key's rows into one instant.
     """
-    sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    sliced = rows.repartitionByRange(*key, *order).withColumns(
+        {"_range": F.spark_partition_id(), "_hour": time_slot(order[0], HOUR_SECONDS)}
+    )
+    in_slice = Window.partitionBy(*key, "_range", "_hour").orderBy(*order)
     local = sliced.withColumns(
         {
             "_opens": F.lag(F.lit(True)).over(in_slice).isNull(),
@@ -39,11 +41,12 @@ def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], values:
     # The first and last rows of a key's slices share the null group, where each last row is followed by
     # the first row of the next slice. Inner rows stay with their slice.
     closes = F.col("_closes")
-    edges = Window.partitionBy(*key, F.expr("if(_opens OR _closes, NULL, _slice)")).orderBy(*order)
+    inner_slice = (F.expr(f"if(_opens OR _closes, NULL, {name})") for name in ("_range", "_hour"))
+    edges = Window.partitionBy(*key, *inner_slice).orderBy(*order)
     joined = {
         name: F.when(closes, F.lead(source).over(edges)).otherwise(F.col(name)) for name, source in values.items()
     }
-    return local.withColumns(joined).drop("_slice", "_opens", "_closes")
+    return local.withColumns(joined).drop("_range", "_hour", "_opens", "_closes")
 
 
 def with_running_total(

@@ -2,7 +2,8 @@
 
 A shared account never pauses, so one session can hold a large part of all plays. Plays are therefore
 first reduced to half-hour slots, within which they always belong together. Only the slots, at most 48
-a day, are put in order per account.
+a day, are put in order per account. Should a stuck clock crowd one slot, adaptive execution splits
+the join that gives its plays their session.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from daybook.feeds import FEEDS, PLAYS, USERS
 from daybook.operators.facts import as_facts, build_facts, first_deliveries
 from daybook.operators.history import build_history, kept_rows
 from daybook.operators.validation import rejected_rows, valid_rows
+from daybook.runtime import with_true_size
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.schemas import check_schema
@@ -62,6 +63,10 @@ class Dataset(ABC):
     def kept_users(self) -> DataFrame:
         return kept_rows(without_provenance(self.bronze(USERS)), USERS)
 
+    def segment_history(self) -> DataFrame:
+        """Just the intervals, countries and plans of the history, ready to be joined to plays."""
+        return with_true_size(self.history().select(*USERS.key, "valid_from", "valid_to", *USERS.tracked))
+
     def check_bronze_schema(self, feed: Feed) -> None:
         """Fail unless the stored files have the declared Bronze columns. ``_corrupt_record`` is optional."""
         stored = self.spark.read.parquet(self.bronze_path(feed)).drop(CORRUPT_RECORD)

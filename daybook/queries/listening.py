@@ -16,7 +16,7 @@ def plays_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the country and plan that its user had at the moment of playing."""
     data = open_dataset(spark, data_dir)
     plays = data.facts().select("snapshot_date", "play_id", "user_id", "played_at", "ms_played")
-    return listening.with_user_version(plays, data.history())
+    return listening.with_user_version(plays, data.segment_history())
 
 
 def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_listening_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store by event day, and return, the plays, listeners and listening time per country and plan."""
     data = open_dataset(spark, data_dir)
-    segments = listening.listening_by_segment(data.facts(), data.history())
+    segments = listening.listening_by_segment(data.facts(), data.segment_history())
     path = (scratch_folder(spark, "report") / "listening_by_segment").path
     table = DailyTable(spark, path, segments.schema, "event_date")
     table.replace(segments)
@@ -44,7 +44,7 @@ def restated_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_content_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played titles per week and country of the listener at the time."""
     data = open_dataset(spark, data_dir)
-    return listening.weekly_charts(data.facts(), data.history())
+    return listening.weekly_charts(data.facts(), data.segment_history())
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

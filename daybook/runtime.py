@@ -72,6 +72,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """Materialize a derived lookup that looks too large to broadcast, so that its real size decides.
+
+    Spark sizes an aggregate by its input. Writing the small side once is far cheaper than shuffling the
+    large side for nothing.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that the last tasks of one leave no cores idle.
 

@@ -49,14 +49,16 @@ def stream_drops(
 ) -> DataFrame:
     """Bronze rows from files as they appear in any drop under ``root``; otherwise like ``read_drops``.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    Folders that are not named by a date are passed over. ``options`` go to Spark's file source, for
+    example ``maxBytesPerTrigger``.
     """
     reader = spark.readStream.schema(feed.source_schema).options(**JSON_OPTIONS | STREAM_OPTIONS | options)
-    return _as_bronze(reader.json(f"{root}/????-??-??"), feed, _folder_day(), run_time)
+    lines = reader.json(f"{root}/????-??-??")
+    return _as_bronze(lines, feed, _folder_day(), run_time).where("snapshot_date IS NOT NULL")
 
 
 def _folder_day() -> Column:
-    return F.expr("cast(left(substring_index(_metadata.file_path, '/', -2), 10) AS date)")
+    return F.expr("try_cast(left(substring_index(_metadata.file_path, '/', -2), 10) AS date)")
 
 
 def _as_bronze(lines: DataFrame, feed: Feed, day: Column, run_time: datetime | None) -> DataFrame:

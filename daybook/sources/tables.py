@@ -187,6 +187,9 @@ class DailyTable(Table):
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
                 self._clear(day)
+        if days and not self._folder_days():
+            # One empty file lets readers that do not know the schema open a table without rows.
+            self._clear(days[0])
 
     def _clear(self, day: Day) -> None:
         self.empty().drop(self.day_column).write.parquet(self._day_path(day), mode="overwrite")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from daybook.analytics.listening import with_user_version
 from daybook.feeds import PLAYS, USERS
 from daybook.operators.dedup import thin_repeats
+from daybook.operators.joins import place_in_scan
 from daybook.operators.validation import valid_rows
 from daybook.sources.lake import Lake
 from daybook.sources.tables import Table
@@ -68,5 +69,5 @@ class EnrichedPlays:
         return [Sink(each_batch(self.apply, bronze, self.lake, self.name))]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        enriched = with_user_version(valid_rows(batch, PLAYS), self.lake.history(USERS).read())
+        enriched = with_user_version(valid_rows(batch, PLAYS), self.lake.history(USERS).read(), place_in_scan())
         self.table.conform(enriched).write.parquet(f"{self.table.path}/batch={number}", mode="overwrite")

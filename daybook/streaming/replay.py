@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.days import day_array, distinct_days
-from daybook.runtime import run_together, scratch_folder
+from daybook.runtime import run_together, scratch_folder, session_settings
 from daybook.sources.drops import write_drops
 from daybook.sources.files import Location
 from daybook.spec import Feed
@@ -25,7 +25,9 @@ DELIVERIES = 3
 def replay_bronze(tables: Sequence[DataFrame], feed: Feed, job: Callable[[DataFrame], list[Sink]]) -> None:
     """Run ``job`` over all rows of ``tables``. Each table is a stream of its own, and the job gets their union."""
     spark = tables[0].sparkSession
-    waiting = run_together(spark, *(partial(_deal_out, table) for table in tables))
+    # With one open file per delivery, a task need not sort its rows before it writes them.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(DELIVERIES + 1)}):
+        waiting = run_together(spark, *(partial(_deal_out, table) for table in tables))
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
     for due in zip(*waiting):
         for delivery, inbox in zip(due, inboxes):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators.dedup import thin_repeats
 from daybook.operators.joins import lookup_join, place_in_scan, with_version
 from daybook.operators.ordered import with_line_numbers, with_next, with_running_total
-from tests.helpers import frame, instant, rows_of, values_of
+from tests.helpers import facts_of, frame, history_of, instant, play, rows_of, user, values_of
 
 KEYS = ["hot"] * 60 + [None] * 20 + ["", "a", "a", "b", "unmatched"]
 
@@ -44,7 +44,13 @@ def test_an_event_gets_the_version_in_force_at_its_time(spark, at_either_size):
         ("u1", changed, "premium"),
     ]
     events = frame(spark, [row[:2] for row in expected], "id string, time timestamp")
-    assert rows_of(with_version(events, history, ["id"], "time", ["plan"]), "id", "time", "plan") == expected
+    looked_up = with_version(events, history, ["id"], "time", ["plan"], [place_in_scan()])
+    assert rows_of(looked_up, "id", "time", "plan") == expected
+
+
+def test_the_plays_of_a_shared_account_with_a_stuck_clock_are_spread_over_tasks(spark, as_if_large):
+    facts = facts_of(spark, *(play(f"p{number}") for number in range(300)))
+    assert largest_partition(with_user_version(facts, history_of(spark, user()))) < 150
 
 
 def test_with_next_equals_lead_across_slices(spark, as_if_large):

@@ -1,5 +1,7 @@
 """Streams give what the batch jobs give, whatever the order, the batch boundaries and the stops."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,6 +64,7 @@ def test_a_batch_that_failed_half_way_is_finished_by_the_restart(lake, source, m
     ingest_new_files(lake, source)
     write_drop(source, 2, [play("p1", created_at="2026-03-01T09:00:00", ms_played="5")], "b.json")
     write_drop(source, 1, [play("p2"), play("bad2", user_id=None)])
+    shutil.copytree(f"{source}/{day(1)}", f"{source}/2026-13-01")
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(layers, "upsert_facts", stop)
         ingest_new_files(lake, source)

@@ -91,6 +91,12 @@ def test_replacing_days_clears_those_left_without_rows_and_touches_no_others(spa
     assert stored_files(f"{daily.path}/snapshot_date={day(3)}") == untouched
 
 
+def test_a_table_written_without_rows_can_be_opened_without_its_schema(spark, tmp_path):
+    empty = DailyTable(spark, str(tmp_path / "empty"), SCHEMA)
+    empty.replace(frame(spark, [], SCHEMA), days(1, 2))
+    assert spark.read.parquet(empty.path).dtypes == [("n", "bigint"), ("snapshot_date", "date")]
+
+
 def test_a_stopped_rewrite_of_days_reads_as_finished(spark, daily):
     daily.stage(tenfold(daily.read(days(1))), days(1, 2))
     assert values_of(daily.read(), "n") == [3, 10]
