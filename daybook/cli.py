@@ -15,6 +15,7 @@ from daybook.feeds import FEEDS, feed_from_toml
 from daybook.plans.corrections import rebuild_history, release_quarantine
 from daybook.plans.derived import update_derived_tables
 from daybook.plans.erasure import erase_closed_accounts
+from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import LostColumns, ingest, ingest_feeds, land, refine, resume
 from daybook.plans.verification import refine_stale_days
 from daybook.queries.catalog import LAKE_REPORTS
@@ -103,6 +104,20 @@ def _erase(lake: Lake, args: Namespace) -> None:
     erase_closed_accounts(lake, recent_drops=args.recent_drops)
 
 
+def _compact(lake: Lake, args: Namespace) -> None:
+    """Merge the small files of some days."""
+    compact(lake, args.feed, args.days)
+
+
+def _status(lake: Lake, args: Namespace) -> None:
+    """Show how far each day has been loaded, and any staged copies that stopped runs left behind."""
+    for day, state in load_states(lake, args.feed).items():
+        print(day, state)
+    for table in lake.layers(args.feed).values():
+        for path in table.leftovers():
+            print("left over:", path)
+
+
 def _export(lake: Lake, args: Namespace) -> None:
     """Write days of Silver events as JSON drops."""
     export_drops(lake.facts(args.feed).read(args.days).select(*args.feed.columns, "snapshot_date"), args.target)
@@ -151,6 +166,8 @@ def _parser() -> ArgumentParser:
     command("derive", _derive, days)
     erase = command("erase", _erase)
     erase.add_argument("--recent-drops", type=int, default=3, help="extracts to be absent from (default: %(default)s)")
+    command("compact", _compact, _feed_option(Feed), days)
+    command("status", _status, _feed_option(Feed))
     export = command("export", _export, _feed_option(FactFeed), days)
     export.add_argument("--target", required=True, help="the folder that gets one drop per day")
     report = command("report", _report)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from daybook.feeds import FEEDS, PLAYS, USERS
 from daybook.operators.facts import as_facts, build_facts, first_deliveries
 from daybook.operators.history import build_history, kept_rows
 from daybook.operators.validation import rejected_rows, valid_rows
-from daybook.runtime import with_true_size
+from daybook.runtime import run_together, with_true_size
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.schemas import check_schema
@@ -157,6 +158,7 @@ def without_provenance(rows: DataFrame) -> DataFrame:
     return rows.drop("ingested_at", "source_file")
 
 
-def for_each_feed(report: Callable[[Feed], DataFrame]) -> DataFrame:
-    """The report of both feeds, led by a ``feed`` column."""
-    return labelled_union({feed.name: report(feed) for feed in FEEDS}, "feed")
+def for_each_feed(spark: SparkSession, report: Callable[[Feed], DataFrame]) -> DataFrame:
+    """The report of both feeds, led by a ``feed`` column. Any jobs that they need first run side by side."""
+    reports = run_together(spark, *(partial(report, feed) for feed in FEEDS))
+    return labelled_union({feed.name: rows for feed, rows in zip(FEEDS, reports)}, "feed")

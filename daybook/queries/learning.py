@@ -54,7 +54,7 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         is_recent = F.col("snapshot_date") > day_literal(_cutoff(data, feed))
         return try_rules(rows, propose_rules(rows.where(~is_recent), feed), is_recent)
 
-    return for_each_feed(suggestions)
+    return for_each_feed(spark, suggestions)
 
 
 def _cutoff(data: Dataset, feed: Feed) -> Day | None:

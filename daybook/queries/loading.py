@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def land_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both feeds, and count the rows and corrupt lines that each drop left in Bronze."""
     work = Workspace(spark, data_dir)
-    landed = for_each_feed(partial(_land_all, work)).groupBy("feed", "snapshot_date")
+    landed = for_each_feed(spark, partial(_land_all, work)).groupBy("feed", "snapshot_date")
     return landed.agg(F.count("*").alias("bronze_rows"), F.count(CORRUPT_RECORD).alias("corrupt_rows"))
 
 
@@ -117,8 +118,8 @@ def ingest_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_daily_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load of both feeds day after day, and count what each layer holds of each drop."""
     work = Workspace(spark, data_dir)
-    days = [day for feed in FEEDS for day in work.restore_drops(feed)]
-    ingest_feeds(work.lake, FEEDS, work.sources, days, FIRST_RUN)
+    days_by_feed = run_together(spark, *(partial(work.restore_drops, feed) for feed in FEEDS))
+    ingest_feeds(work.lake, FEEDS, work.sources, chain(*days_by_feed), FIRST_RUN)
     return _counts_by_feed(work.lake)
 
 
@@ -188,7 +189,7 @@ def _ingest_at_once(work: Workspace, feed: Feed) -> Lake:
 
 
 def _counts_by_feed(lake: Lake) -> DataFrame:
-    return for_each_feed(lambda feed: layer_counts(lake.read_layers(feed), lake.started_days(feed)))
+    return for_each_feed(lake.spark, lambda feed: layer_counts(lake.read_layers(feed), lake.started_days(feed)))
 
 
 def _export_and_read(work: Workspace, feed: Feed, rows: DataFrame) -> DataFrame:

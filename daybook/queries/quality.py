@@ -16,13 +16,13 @@ def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_dataset(spark, data_dir)
     for feed in FEEDS:
         data.check_bronze_schema(feed)
-    return for_each_feed(lambda feed: quality.column_fill(data.bronze(feed), feed))
+    return for_each_feed(spark, lambda feed: quality.column_fill(data.bronze(feed), feed))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each rule rejected, per feed and drop."""
     data = open_dataset(spark, data_dir)
-    return for_each_feed(lambda feed: quality.reason_counts(data.quarantine(feed)))
+    return for_each_feed(spark, lambda feed: quality.reason_counts(data.quarantine(feed)))
 
 
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,13 @@ def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row accounted for as kept, rejected or duplicate, per feed and drop."""
     data = open_dataset(spark, data_dir)
-    return for_each_feed(lambda feed: quality.reconciliation(data.bronze(feed), feed))
+    return for_each_feed(spark, lambda feed: quality.reconciliation(data.bronze(feed), feed))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing against unreadable values in every typed column, including those that no rule rejects."""
     data = open_dataset(spark, data_dir)
-    return for_each_feed(lambda feed: quality.cast_failures(data.bronze(feed), feed))
+    return for_each_feed(spark, lambda feed: quality.cast_failures(data.bronze(feed), feed))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +60,14 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, short and swollen drops of both feeds, to be requested again or backfilled."""
     data = open_dataset(spark, data_dir)
-    return for_each_feed(lambda feed: quality.drop_volumes(data.bronze(feed)))
+    return for_each_feed(spark, lambda feed: quality.drop_volumes(data.bronze(feed)))
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each drop's durations, hours, delays, countries, plans and gaps stray from the week before."""
     data = open_dataset(spark, data_dir)
     traits = {PLAYS.name: drift.play_traits, USERS.name: drift.user_traits}
-    return for_each_feed(lambda feed: drift.trait_drift(traits[feed.name](data.bronze(feed))))
+    return for_each_feed(spark, lambda feed: drift.trait_drift(traits[feed.name](data.bronze(feed))))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, the longest value and estimated distinct values of every source column and drop."""
     data = open_dataset(spark, data_dir)
-    return for_each_feed(lambda feed: sketches.column_profile(data.bronze(feed), feed))
+    return for_each_feed(spark, lambda feed: sketches.column_profile(data.bronze(feed), feed))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types in the raw JSON, including those that landing would silently ignore."""
     archive = Archive(spark, data_dir)
-    return for_each_feed(lambda feed: raw_lines.field_census(archive.lines(feed), feed))
+    return for_each_feed(spark, lambda feed: raw_lines.field_census(archive.lines(feed), feed))
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def rerun_users_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every drop twice, and count per layer the rows that differ in more than ``ingested_at``."""
-    return for_each_feed(partial(_rerun_differences, Workspace(spark, data_dir)))
+    return for_each_feed(spark, partial(_rerun_differences, Workspace(spark, data_dir)))
 
 
 def replace_corrected_plays(spark: SparkSession, data_dir: str) -> DataFrame:

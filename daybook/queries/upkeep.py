@@ -83,4 +83,4 @@ def _table_sizes(lake: Lake, size: str) -> DataFrame:
         counted = {layer: rows.selectExpr(f"count(*) AS {size}") for layer, rows in lake.read_layers(feed).items()}
         return labelled_union(counted, "layer")
 
-    return for_each_feed(of_feed)
+    return for_each_feed(lake.spark, of_feed)

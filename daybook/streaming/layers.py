@@ -17,7 +17,6 @@ from daybook.operators.joins import lookup_join, place_in_scan
 from daybook.operators.validation import rejected_rows, valid_rows
 from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
-from daybook.sources.tables import DailyTable
 from daybook.spec import DimensionFeed, FactFeed, Feed
 from daybook.streaming.appender import append_once
 from daybook.streaming.runner import Sink, each_batch

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.days import day_array, distinct_days
+from daybook.days import Day, day_array, distinct_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import utc_day
-from daybook.operators.sessions import SESSION_GAP_SECONDS, session_slot, sessionize
+from daybook.operators.sessions import session_slot, sessionize
 from daybook.operators.validation import valid_rows
-from daybook.runtime import temporary_tables
+from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 from daybook.streaming.runner import Sink, each_batch
@@ -43,37 +46,37 @@ class LiveSessions:
         return [Sink(each_batch(lambda batch, _: self.apply(batch), bronze, self.lake, self.name))]
 
     def apply(self, batch: DataFrame) -> None:
+        spark = self.lake.spark
         plays = valid_rows(batch, PLAYS).withColumn("event_date", utc_day("played_at"))
-        with temporary_tables(self.lake.spark) as keep:
+        with temporary_tables(spark) as keep:
             arrived = keep(self.plays.conform(plays))
-            reopened = keep(self._sessions_near(arrived))
-            affected = self._plays_of(reopened).unionByName(arrived)
-            sessions = sessionize(affected, sums={}, distinct=("plays", "play_id"))
-            rebuilt = keep(sessions.withColumn("start_date", utc_day("session_start")))
-            days = distinct_days(reopened.select("start_date").union(rebuilt.select("start_date")), "start_date")
-
+            play_days = distinct_days(arrived, "event_date")
+            reopened = keep(self._sessions_near(arrived, play_days))
+            span = F.explode(F.sequence("start_date", utc_day("last_played_at")))
+            session_days = distinct_days(reopened.withColumn("day", span), "day")
+
+            affected = self._plays_of(reopened, session_days).unionByName(arrived)
+            rebuilt = sessionize(affected, sums={}, distinct=("plays", "play_id"))
+            days = sorted({*play_days, *session_days})
             untouched = self.table.read(days).join(reopened, ["user_id", "session_start"], "anti")
-            self.plays.append(arrived)
-            self.table.rewrite(untouched.unionByName(rebuilt), days)
+            sessions = untouched.unionByName(rebuilt.withColumn("start_date", utc_day("session_start")))
+            run_together(spark, partial(self.plays.append, arrived), partial(self.table.rewrite, sessions, days))
 
-    def _sessions_near(self, arrived: DataFrame) -> DataFrame:
+    def _sessions_near(self, arrived: DataFrame, days: Sequence[Day]) -> DataFrame:
         """The stored sessions that reach into a new play's slot or into one beside it.
 
-        Sessions more than a day from every new play are left out before anything is shuffled.
+        Sessions that lie more than a day from all the plays' ``days`` are left out before anything is shuffled.
         """
         slot = session_slot("played_at")
         near = arrived.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         reach = F.date_sub("start_date", 1), F.date_add(utc_day("last_played_at"), 1)
-        in_reach = F.exists(day_array(distinct_days(arrived, "event_date")), lambda day: day.between(*reach))
-        candidates = _with_slots(self.table.read().where(in_reach))
-        return candidates.join(near, ["user_id", "slot"], "semi").select(*_SESSION).distinct()
-
-    def _plays_of(self, sessions: DataFrame) -> DataFrame:
-        """The stored plays of these sessions, read from only the days that they span."""
-        slots = _with_slots(sessions)
-        spanned = slots.select(utc_day(F.timestamp_seconds(F.col("slot") * SESSION_GAP_SECONDS)).alias("day"))
-        plays = self.plays.read(distinct_days(spanned, "day")).withColumn("slot", session_slot("played_at"))
-        return plays.join(slots, ["user_id", "slot"], "semi").drop("slot")
+        candidates = self.table.read().where(F.exists(day_array(days), lambda day: day.between(*reach)))
+        return _with_slots(candidates).join(near, ["user_id", "slot"], "semi").select(*_SESSION).distinct()
+
+    def _plays_of(self, sessions: DataFrame, days: Sequence[Day]) -> DataFrame:
+        """The stored plays of these sessions, read from only the ``days`` that they span."""
+        plays = self.plays.read(days).withColumn("slot", session_slot("played_at"))
+        return plays.join(_with_slots(sessions), ["user_id", "slot"], "semi").drop("slot")
 
 
 def _with_slots(sessions: DataFrame) -> DataFrame:

@@ -66,9 +66,10 @@ def test_an_export_can_be_streamed_into_another_lake(loaded, lake, source):
 def test_upkeep_commands_change_nothing_in_a_sound_lake(loaded, capsys):
     before = [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)]
     one_day = "--snapshot-date 2026-03-01"
-    for command in (f"derive {one_day}", f"repair --feed plays {one_day}", "rebuild --feed users", "erase"):
+    daily = [f"{command} {one_day}" for command in ("derive", "compact --feed plays", "repair --feed plays")]
+    for command in (*daily, "rebuild --feed users", "erase", "status --feed users"):
         assert run(loaded, command) == 0
-    assert "refined again: no day" in capsys.readouterr().out
+    assert capsys.readouterr().out.splitlines() == ["refined again: no day", "2026-03-01 finished"]
     assert [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)] == before
 
 

@@ -81,7 +81,8 @@ def test_frequent_values_are_found_among_far_more_rare_ones(spark):
 
 
 def test_quarantine_sample_of_the_archive(spark, archive_dir):
-    rejects = sql_rows(f"SELECT snapshot_date, reject_reason, {PLAY_COLUMNS} FROM {rejected(JUDGED_PLAYS)}", archive_dir)
+    quarantine = f"SELECT snapshot_date, reject_reason, {PLAY_COLUMNS} FROM {rejected(JUDGED_PLAYS)}"
+    rejects = sql_rows(quarantine, archive_dir)
     sizes = Counter(row[:2] for row in rejects)
     sample = rows_of(quality.sample_quarantine(spark, archive_dir))
     assert Counter(row[:3] for row in sample) == {(*stratum, size): min(size, 20) for stratum, size in sizes.items()}

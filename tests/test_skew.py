@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from daybook.analytics.listening import with_user_version
 from daybook.operators.dedup import thin_repeats
 from daybook.operators.joins import lookup_join, place_in_scan, with_version
 from daybook.operators.ordered import with_line_numbers, with_next, with_running_total
@@ -55,7 +56,8 @@ def test_the_plays_of_a_shared_account_with_a_stuck_clock_are_spread_over_tasks(
 
 def test_with_next_equals_lead_across_slices(spark, as_if_large):
     pick = random.Random(0)
-    made_up = [(key, pick.choice([None, 1, 2]), n, pick.choice([None, n])) for n, key in enumerate(KEYS)]
+    times = [None, *(instant(f"2026-03-01T{clock}") for clock in ("10:00", "10:30", "12:00"))]
+    made_up = [(key, pick.choice(times), n, pick.choice([None, n])) for n, key in enumerate(KEYS)]
     rows = frame(spark, made_up, "key string, time int, n int, value int")
     plain = rows.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy("time", "n")))
     sliced = with_next(rows, ["key"], ["time", "n"], {"next": "value"})

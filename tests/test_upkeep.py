@@ -10,6 +10,7 @@ from daybook.plans import corrections
 from daybook.plans.corrections import rebuild_history, release_quarantine, replace_extracts
 from daybook.plans.derived import DailyTitleTotals, PlaysByEventDay, UniquePlays
 from daybook.plans.erasure import closed_accounts, erase_closed_accounts
+from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import load
 from daybook.plans.verification import refine_stale_days, stale_days
 from tests.helpers import Stop, day, days, facts_of, play, plays, rows_of, stop, stored_files, user, users, values_of
@@ -88,6 +89,24 @@ def test_a_corrected_drop_restates_its_days_and_deletes_empty_totals(spark, lake
     assert stored_files(f"{totals.table.path}/event_date={day(1)}") == untouched
 
 
+def test_compaction_merges_files_and_changes_no_row(spark, lake):
+    bronze = lake.bronze(PLAYS)
+    for _ in range(3):
+        bronze.append(plays(spark, play(drop=1), play(drop=2)))
+    before = rows_of(bronze.read())
+    compact(lake, PLAYS, days(1, 9))
+    assert rows_of(bronze.read()) == before
+    assert len(stored_files(bronze.path)) == 1 + 3
+
+
+def test_load_states_tell_gaps_from_stopped_loads(spark, lake):
+    lake.mark_finished(PLAYS, days(1))
+    lake.mark_started(PLAYS, days(3))
+    lake.bronze(PLAYS).append(plays(spark, play(drop=4)))
+    assert list(load_states(lake, PLAYS).values()) == ["finished", "missing", "unfinished", "streamed"]
+    assert load_states(lake, USERS) == {}
+
+
 def test_a_rejected_row_in_a_recent_extract_keeps_an_account_open(spark):
     extracts = users(spark, user("closed", 1), user(None, 1), user("open", 2, email=None), user("", 5), user("", 9))
     assert values_of(closed_accounts(extracts), "user_id") == ["closed"]
