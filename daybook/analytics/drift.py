@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook.feeds import PLAYS, USERS
 from daybook.functions.compare import most_frequent
 from daybook.functions.times import hour_of_day, utc_day
+from daybook.functions.totals import array_median
 from daybook.operators.joins import lookup_join
 from daybook.operators.validation import with_typed
 from daybook.runtime import materialize
@@ -40,30 +41,38 @@ def user_traits(bronze: DataFrame) -> DataFrame:
 def trait_drift(traits: DataFrame) -> DataFrame:
     """Per drop and trait, how far the rows are spread differently from those of the week before.
 
-    ``traits`` has ``snapshot_date`` and one text column per trait. ``distance`` is the total variation
+    ``traits`` has ``snapshot_date`` and one text column per trait. A bucket's usual share is its median over
+    that week, so one bad drop does not make the next ones look odd. ``distance`` is the total variation
     distance: the share of rows that would have to change bucket. ``noise`` is the distance to expect between
     two samples of these sizes from one source. The first drop has nothing to be compared with.
     """
     trait = ["snapshot_date", "trait"]
     cells = materialize(traits.unpivot("snapshot_date", None, "trait", "bucket").groupBy(*trait, "bucket").count())
-    buckets = (
-        cells.selectExpr("*", f"explode(sequence(0, {_BASELINE_DAYS})) AS age")
-        .groupBy(F.date_add("snapshot_date", "age").alias("snapshot_date"), "trait", "bucket")
-        .agg(F.expr("sum(if(age = 0, count, 0)) AS own"), F.expr("sum(if(age > 0, count, 0)) AS earlier"))
+    totals = cells.groupBy(*trait).agg(F.sum("count").alias("total"))
+    sizes = _on_following_days(totals).groupBy(*trait).agg(
+        F.expr("sum(total) FILTER (WHERE age = 0) AS row_count"),
+        F.expr("sum(total) FILTER (WHERE age > 0) AS baseline_rows"),
+        F.expr("int(count_if(age > 0)) AS baseline_drops"),
+    )
+    shares = _on_following_days(cells.join(totals, trait)).groupBy(*trait, "bucket").agg(
+        F.expr("sum(if(age = 0, count / total, 0)) AS own"),
+        F.expr("collect_list(count / total) FILTER (WHERE age > 0) AS earlier"),
     )
-    sizes = buckets.groupBy(*trait).agg(F.sum("own").alias("row_count"), F.sum("earlier").alias("baseline_rows"))
 
-    gain = F.expr("try_divide(own, row_count) - try_divide(earlier, baseline_rows)")
-    share = F.expr("(own + earlier) / (row_count + baseline_rows)")
-    variance = share * (1 - share) * F.expr("try_divide(1, row_count) + try_divide(1, baseline_rows)")
+    usual = array_median(F.expr("earlier || array_repeat(0D, baseline_drops - size(earlier))"))
+    # Rounded, so that equal gains tie instead of being told apart by floating-point error.
+    gain = F.expr("round(own - usual, 12)")
+    share = F.expr("(own + usual) / 2")
+    variance = share * (1 - share) * F.expr("1 / row_count + 1 / baseline_rows")
     return (
-        buckets.join(sizes.where("row_count > 0 AND baseline_rows > 0"), trait)
-        .withColumn("gain", gain)
+        shares.join(sizes.dropna(), trait)
+        .withColumn("usual", usual)
+        .withColumns({"gain": gain, "grown": F.when(gain > 0, F.col("bucket"))})
         .groupBy(*trait, "row_count", "baseline_rows")
         .agg(
             (F.sum(F.abs("gain")) / 2).alias("distance"),
             F.sum(F.sqrt(variance / (2 * pi))).alias("noise"),
-            most_frequent("bucket", "gain").alias("most_grown"),
+            most_frequent("grown", "gain").alias("most_grown"),
         )
         .withColumn("drifted", F.col("distance") > _DRIFT_SHARE + 2 * F.col("noise"))
     )
@@ -92,6 +101,12 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return paired.where("variant <> usual").drop("folded", "spellings")
 
 
+def _on_following_days(rows: DataFrame) -> DataFrame:
+    """Each row on its own day and, with its ``age``, on every later day whose baseline it belongs to."""
+    aged = rows.withColumn("age", F.expr(f"explode(sequence(0, {_BASELINE_DAYS}))"))
+    return aged.withColumn("snapshot_date", F.date_add("snapshot_date", "age"))
+
+
 def _traits(bronze: DataFrame, feed: Feed, traits: Mapping[str, Column]) -> DataFrame:
     missing = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in feed.columns))
     buckets = (F.coalesce(bucket.cast("string"), F.lit("(none)")).alias(name) for name, bucket in traits.items())

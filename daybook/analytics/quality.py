@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.feeds import PLAYS
 from daybook.functions.compare import changed_columns, most_frequent
 from daybook.functions.reshape import row_per_column
+from daybook.functions.totals import array_median
 from daybook.operators.sampling import stratified_sample
 from daybook.operators.validation import is_rejected, valid_rows, with_typed
 from daybook.runtime import fits_broadcast, materialize
@@ -152,10 +153,9 @@ def drop_volumes(bronze: DataFrame) -> DataFrame:
     days = drops.selectExpr("explode(calendar) AS snapshot_date", "sizes").selectExpr(
         "snapshot_date",
         "coalesce(sizes[snapshot_date], 0) AS row_count",
-        f"""array_sort(map_values(map_filter(
-            sizes, (day, size) -> datediff(snapshot_date, day) BETWEEN 1 AND {_BASELINE_DAYS}))) AS recent""",
+        f"map_filter(sizes, (day, size) -> datediff(snapshot_date, day) BETWEEN 1 AND {_BASELINE_DAYS}) AS recent",
     )
-    median = F.expr("(get(recent, (size(recent) - 1) div 2) + get(recent, size(recent) div 2)) / 2")
+    median = array_median(F.map_values("recent"))
     rows, baseline = F.col("row_count"), F.col("baseline")
     status = (
         F.when(rows == 0, "missing")

@@ -1,4 +1,4 @@
-"""Sums of values that the source controls."""
+"""Summaries that one absurd value cannot spoil."""
 
 from __future__ import annotations
 
@@ -12,3 +12,9 @@ def safe_sum(amount: Column | str) -> Column:
     A null amount is taken for a subtotal that overflowed, and makes the sum null as well.
     """
     return F.when(F.count(amount) == F.count("*"), F.try_sum(amount))
+
+
+def array_median(values: Column) -> Column:
+    """The middle value of a short array, or the mean of the middle two; null if it is empty."""
+    ordered, middle = F.array_sort(values), (F.size(values) - 1) / 2
+    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2

@@ -229,21 +229,20 @@ cells AS (
     SELECT feed, trait, snapshot_date AS day, coalesce(bucket, '(none)') AS label, count(*) AS n
     FROM traits GROUP BY ALL
 ),
-buckets AS (
-    SELECT feed, snapshot_date, trait, label, sum(if(day = snapshot_date, n, 0)) AS own,
-           sum(if(day < snapshot_date, n, 0)) AS earlier
-    FROM (SELECT DISTINCT feed, day AS snapshot_date FROM cells) JOIN cells USING (feed)
-    WHERE snapshot_date - day BETWEEN 0 AND 7 GROUP BY ALL
-),
-sized AS (
-    SELECT *, (sum(own) OVER whole)::BIGINT AS row_count, (sum(earlier) OVER whole)::BIGINT AS baseline_rows,
-           (own + earlier) / sum(own + earlier) OVER whole AS share
-    FROM buckets WINDOW whole AS (PARTITION BY feed, snapshot_date, trait)
+grid AS (
+    SELECT feed, day AS snapshot_date, trait, label, total::BIGINT AS row_count, coalesce(n, 0) / total AS own,
+           (sum(total) OVER week_before)::BIGINT AS baseline_rows, median(own) OVER week_before AS usual
+    FROM (SELECT feed, trait, day, sum(n) AS total FROM cells GROUP BY ALL)
+    JOIN (SELECT DISTINCT feed, trait, label FROM cells) USING (feed, trait)
+    LEFT JOIN cells USING (feed, trait, day, label)
+    WINDOW week_before AS (
+        PARTITION BY feed, trait, label ORDER BY day
+        RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )
 SELECT *, distance > 0.05 + 2 * noise AS drifted
-FROM (SELECT feed, snapshot_date, trait, row_count, baseline_rows,
-             sum(abs(own / row_count - earlier / baseline_rows)) / 2 AS distance,
+FROM (SELECT feed, snapshot_date, trait, row_count, baseline_rows, sum(abs(gain)) / 2 AS distance,
              sum(sqrt(share * (1 - share) * (1 / row_count + 1 / baseline_rows) / (2 * pi()))) AS noise,
-             first(label ORDER BY own / row_count - earlier / baseline_rows DESC, label) AS most_grown
-      FROM sized WHERE baseline_rows > 0 GROUP BY ALL)
+             first(label ORDER BY gain DESC, label) FILTER (gain > 0) AS most_grown
+      FROM (SELECT *, round(own - usual, 12) AS gain, (own + usual) / 2 AS share FROM grid WHERE baseline_rows > 0)
+      GROUP BY ALL)
 """

@@ -8,16 +8,22 @@ repeated after a stop finds its note and only finishes the moves.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from daybook.sources.files import Location
 from daybook.sources.tables import DailyTable
 
+# On an object store a move is a copy, which mostly waits.
+_CONCURRENT_MOVES = 32
+
 
-def append_once(table: DailyTable, rows: DataFrame, progress: str, batch: int, *, regroup: bool = True) -> list[str]:
-    """Add ``rows`` to ``table`` unless this ``batch`` has done so before, and return the batch's files.
+def append_once(table: DailyTable, rows: DataFrame, progress: str, batch: int, *, regroup: bool = True) -> DataFrame:
+    """Add ``rows`` to ``table`` unless this ``batch`` has done so before.
 
-    ``progress`` is a folder that belongs to this stream and table alone.
+    ``progress`` is a folder that belongs to this stream and table alone. Returns the same rows, read from
+    their new files unless a batch job has rewritten those since an earlier attempt.
     """
     folder, target = Location(table.spark, progress), Location(table.spark, table.path)
     staged, note = folder / "staged", folder / "batch.json"
@@ -29,9 +35,13 @@ def append_once(table: DailyTable, rows: DataFrame, progress: str, batch: int, *
         noted = {"batch": batch, "files": files}
         note.write_json(noted)
 
-    table.publish()
-    for file in noted["files"]:
+    def place(file: str) -> bool:
         waiting, placed = staged / file, target / file
         if waiting.exists() and not placed.exists():
             waiting.move_to(placed)
-    return [file for file in noted["files"] if (target / file).exists()]
+        return placed.exists()
+
+    table.publish()
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        in_place = list(pool.map(place, noted["files"]))
+    return table.read_files(noted["files"]) if all(in_place) else rows

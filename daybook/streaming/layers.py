@@ -49,8 +49,8 @@ class StreamedFeed:
         return [Sink(each_batch(apply, lines, self.lake, stream))]
 
     def _land_batch(self, stream: str, batch: DataFrame, number: int) -> DataFrame:
-        bronze, progress = self.lake.bronze(self.feed), f"{self.lake.stream_progress_path(stream)}/bronze"
-        return bronze.read_files(append_once(bronze, batch, progress, number, regroup=False))
+        progress = f"{self.lake.stream_progress_path(stream)}/bronze"
+        return append_once(self.lake.bronze(self.feed), batch, progress, number, regroup=False)
 
     def _refine_batch(self, stream: str, batch: DataFrame, number: int) -> None:
         lake, feed = self.lake, self.feed

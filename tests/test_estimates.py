@@ -98,13 +98,14 @@ def test_a_sample_weighs_each_copy_of_a_row_like_any_other_row_and_is_repeatable
     assert rows_of(stratified_sample(rows.orderBy(F.rand(1)).repartition(5), ["stratum"], 3)) == rows_of(sample)
 
 
-def test_drift_flags_a_real_shift_but_not_the_noise_of_a_small_drop(spark):
+def test_drift_flags_a_real_shift_but_neither_the_drop_after_it_nor_a_small_noisy_one(spark):
     pick = random.Random(0)
-    drops = {1: (2000, 0.5), 2: (2000, 0.5), 3: (12, 0.5), 4: (2000, 0.3)}
+    drops = {1: (2000, 0.5), 2: (2000, 0.5), 3: (12, 0.5), 4: (2000, 0.3), 20: (2000, 0.5), 21: (2000, 0.5)}
+    drops |= {22: (2000, 0.0), 23: (2000, 0.5)}
     made_up = [
         (day(number), "free" if pick.random() < free else "paid")
         for number, (size, free) in drops.items()
         for _ in range(size)
     ]
     drifted = drift.trait_drift(frame(spark, made_up, "snapshot_date date, plan string")).where("drifted")
-    assert rows_of(drifted, "snapshot_date", "most_grown") == [(day(4), "paid")]
+    assert rows_of(drifted, "snapshot_date", "most_grown") == [(day(4), "paid"), (day(22), "paid")]

@@ -34,6 +34,17 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert largest_partition(joined) < 150
 
 
+def test_a_row_gets_the_same_salt_when_its_task_is_run_again(spark, as_if_large, tmp_path):
+    spark.range(200, numPartitions=3).withColumn("key", F.lit("hot")).write.parquet(str(tmp_path / "rows"))
+    lookup = frame(spark, [("hot",)], "key string")
+
+    def attempt():
+        joined = lookup_join(spark.read.parquet(str(tmp_path / "rows")), lookup, ["key"], "semi", [place_in_scan()])
+        return rows_of(joined, "id", F.spark_partition_id())
+
+    assert attempt() == attempt()
+
+
 def test_an_event_gets_the_version_in_force_at_its_time(spark, at_either_size):
     joined, changed = instant("2026-01-01"), instant("2026-02-01")
     versions = [("u1", joined, changed, "free"), ("u1", changed, None, "premium")]
@@ -58,7 +69,7 @@ def test_with_next_equals_lead_across_slices(spark, as_if_large):
     pick = random.Random(0)
     times = [None, *(instant(f"2026-03-01T{clock}") for clock in ("10:00", "10:30", "12:00"))]
     made_up = [(key, pick.choice(times), n, pick.choice([None, n])) for n, key in enumerate(KEYS)]
-    rows = frame(spark, made_up, "key string, time int, n int, value int")
+    rows = frame(spark, made_up, "key string, time timestamp, n int, value int")
     plain = rows.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy("time", "n")))
     sliced = with_next(rows, ["key"], ["time", "n"], {"next": "value"})
     assert rows_of(sliced) == rows_of(plain)

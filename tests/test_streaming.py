@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from daybook import PLAYS, USERS, ingest
 from daybook.operators.validation import rejected_rows, valid_rows
 from daybook.plans.erasure import erase_accounts
+from daybook.plans.housekeeping import compact
 from daybook.queries.dataset_sql import VALID_PLAYS
 from daybook.queries.streams import stream_dedup_plays
 from daybook.sources.drops import stream_drops
@@ -96,6 +97,14 @@ def test_an_append_that_stopped_between_two_files_doubles_nothing(spark, lake, t
     assert values_of(bronze.read(), "play_id") == ["p1", "p1", "p2", "p2"]
 
 
+def test_a_repeated_batch_gives_its_rows_even_after_their_files_were_compacted(spark, lake, tmp_path):
+    bronze, rows = lake.bronze(PLAYS), plays(spark, play("p1"))
+    append_once(bronze, rows, str(tmp_path / "progress"), batch=0)
+    compact(lake, PLAYS, [str(day(1))])
+    assert values_of(append_once(bronze, rows, str(tmp_path / "progress"), batch=0), "play_id") == ["p1"]
+    assert values_of(bronze.read(), "play_id") == ["p1"]
+
+
 def test_a_stream_goes_on_after_a_batch_job_has_erased_some_of_its_rows(spark, lake, source):
     write_drop(source, 1, [play("p1"), play("p2", user_id="u2"), play("bad", ms_played="0")], "a.json")
     ingest_new_files(lake, source)
