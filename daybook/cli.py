@@ -11,10 +11,10 @@ from pathlib import Path
 
 from daybook.analytics.loads import layer_counts
 from daybook.days import Day, day_range, parse_days
-from daybook.feeds import FEEDS, feed_from_toml
+from daybook.feeds import FEEDS, USERS, feed_from_toml
 from daybook.plans.corrections import rebuild_history, release_quarantine
 from daybook.plans.derived import update_derived_tables
-from daybook.plans.erasure import erase_closed_accounts
+from daybook.plans.erasure import closed_accounts, erase_closed_accounts
 from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import LostColumns, ingest, ingest_feeds, land, refine, resume
 from daybook.plans.verification import refine_stale_days
@@ -101,7 +101,10 @@ def _derive(lake: Lake, args: Namespace) -> None:
 
 def _erase(lake: Lake, args: Namespace) -> None:
     """Erase the accounts that the latest user extracts no longer list."""
-    erase_closed_accounts(lake, recent_drops=args.recent_drops)
+    if args.dry_run:
+        print("closed accounts:", closed_accounts(lake.bronze(USERS).read(), args.recent_drops).count())
+    else:
+        erase_closed_accounts(lake, args.recent_drops)
 
 
 def _compact(lake: Lake, args: Namespace) -> None:
@@ -166,6 +169,7 @@ def _parser() -> ArgumentParser:
     command("derive", _derive, days)
     erase = command("erase", _erase)
     erase.add_argument("--recent-drops", type=int, default=3, help="extracts to be absent from (default: %(default)s)")
+    erase.add_argument("--dry-run", action="store_true", help="only count the accounts")
     command("compact", _compact, _feed_option(Feed), days)
     command("status", _status, _feed_option(Feed))
     export = command("export", _export, _feed_option(FactFeed), days)

@@ -39,7 +39,7 @@ def erase(table: Table, keys: DataFrame) -> None:
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, keys, keys.columns, how, spread_by=[place_in_scan()])
 
-    table.publish()
+    table = table.with_stored_columns()
     doomed = matching(table.read(), "semi")
     if isinstance(table, DailyTable):
         days = distinct_days(doomed, table.day_column)

@@ -25,7 +25,8 @@ def load_states(lake: Lake, feed: Feed) -> dict[Day, str]:
 
 def compact(lake: Lake, feed: Feed, days: Sequence[Day]) -> None:
     """Rewrite ``days`` of every layer that is stored by day into few, well-sized files. No row changes."""
-    for table in lake.layers(feed).values():
-        if isinstance(table, DailyTable):
+    for layer in lake.layers(feed).values():
+        if isinstance(layer, DailyTable):
+            table = layer.with_stored_columns()
             stored = sorted(set(days).intersection(table.days()))
             table.rewrite(table.read(stored), stored)

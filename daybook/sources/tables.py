@@ -10,7 +10,9 @@ one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +55,15 @@ class Table:
     def empty(self) -> DataFrame:
         return self._scan().limit(0)
 
+    def with_stored_columns(self) -> Self:
+        """This table with any further columns that its files have, so that a rewrite does not lose them."""
+        self.publish()
+        wider = copy(self)
+        if self._folder.exists() and any(self._folder.visible()):
+            stored = self.spark.read.parquet(self.path, mergeSchema=True).drop(*self.schema.names)
+            wider.schema = StructType([*self.schema, *stored.schema])
+        return wider
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows`` in the declared order. A wrong type fails instead of being cast."""
         declared = rows.select(*self.schema.names)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import atexit
 import json
 import os
 import random
@@ -167,6 +168,9 @@ def _database(folder):
     return database
 
 
+atexit.register(_database.cache_clear)
+
+
 def _in_order(rows):
     def plain(value):
         return value.astimezone(UTC).replace(tzinfo=None) if getattr(value, "tzinfo", None) else value

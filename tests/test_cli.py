@@ -67,9 +67,10 @@ def test_upkeep_commands_change_nothing_in_a_sound_lake(loaded, capsys):
     before = [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)]
     one_day = "--snapshot-date 2026-03-01"
     daily = [f"{command} {one_day}" for command in ("derive", "compact --feed plays", "repair --feed plays")]
-    for command in (*daily, "rebuild --feed users", "erase", "status --feed users"):
+    for command in (*daily, "rebuild --feed users", "erase --dry-run", "erase", "status --feed users"):
         assert run(loaded, command) == 0
-    assert capsys.readouterr().out.splitlines() == ["refined again: no day", "2026-03-01 finished"]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["refined again: no day", "closed accounts: 0", "2026-03-01 finished"]
     assert [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)] == before
 
 

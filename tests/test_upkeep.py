@@ -9,11 +9,26 @@ from daybook import PLAYS, USERS, not_negative, required
 from daybook.plans import corrections
 from daybook.plans.corrections import rebuild_history, release_quarantine, replace_extracts
 from daybook.plans.derived import DailyTitleTotals, PlaysByEventDay, UniquePlays
-from daybook.plans.erasure import closed_accounts, erase_closed_accounts
+from daybook.plans.erasure import closed_accounts, erase, erase_closed_accounts
 from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import load
 from daybook.plans.verification import refine_stale_days, stale_days
-from tests.helpers import Stop, day, days, facts_of, play, plays, rows_of, stop, stored_files, user, users, values_of
+from tests.helpers import (
+    Stop,
+    bronze_rows,
+    day,
+    days,
+    facts_of,
+    frame,
+    play,
+    plays,
+    rows_of,
+    stop,
+    stored_files,
+    user,
+    users,
+    values_of,
+)
 
 
 def test_a_relaxed_rule_releases_rows_even_if_the_first_attempt_stopped(spark, lake, monkeypatch):
@@ -123,3 +138,12 @@ def test_erasure_leaves_the_account_in_no_file_and_other_days_untouched(spark, l
     files = [str(file) for file in Path(lake.root).rglob("*.parquet")]
     assert values_of(spark.read.schema("user_id string").parquet(*files), "user_id") == [None] * 2 + ["u1"] * 5
     assert untouched.items() <= stored_files(lake.root).items()
+
+
+def test_erasure_and_compaction_keep_a_column_that_was_declared_later(spark, lake):
+    wider = PLAYS.with_column("app_version")
+    lake.bronze(PLAYS).replace(plays(spark, play("p1", 1)))
+    lake.bronze(wider).replace(bronze_rows(spark, wider, [play("p2", 2, app_version="9"), play("p3", 2, user_id="u2")]))
+    erase(lake.bronze(PLAYS), frame(spark, [("u2",)], "user_id string"))
+    compact(lake, PLAYS, days(1, 2))
+    assert rows_of(lake.bronze(wider).read(), "play_id", "app_version") == [("p1", None), ("p2", "9")]
