@@ -9,11 +9,11 @@ HALF_HOUR = timedelta(minutes=30)
 
 def connected_groups(sets):
     """Unite the sets that overlap, directly or through others."""
-    groups = []
+    group_of = {}
     for members in sets:
-        apart = [group for group in groups if group.isdisjoint(members)]
-        groups = [*apart, frozenset(members).union(*(group for group in groups if group not in apart))]
-    return set(groups)
+        united = frozenset(members).union(*{group_of.get(member, frozenset()) for member in members})
+        group_of.update(dict.fromkeys(united, united))
+    return set(group_of.values())
 
 
 def account_groups(devices, addresses):
