@@ -31,6 +31,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._system.makeQualified(self._path).getParent().toString())
@@ -69,8 +74,11 @@ class Location:
             raise
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._system.create(self._path, True)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
 
     def move_to(self, target: Location) -> None:
         """Rename this to a path that does not exist yet."""
