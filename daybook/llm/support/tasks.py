@@ -23,6 +23,9 @@ Keep = Callable[[DataFrame], DataFrame]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_SIZE = 1 << 21
+ARROW_BATCH_BYTES = 1 << 23
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY_ARCHIVE = "daybook-tasks.zip"
 
 
@@ -34,8 +37,14 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
+def _prepare(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, and let its executors import this library without installing it.
+
+    By default a batch of documents takes up to 64 MB, which every worker would hold several times over. A size
+    that the session names itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     context = spark.sparkContext
     if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
         return
@@ -56,9 +65,15 @@ def _sources(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker stays alive between tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_column(spark: SparkSession, column: Column, work: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """Apply ``work`` to a text or list column without nulls, in chunks of about ``CHUNK_SIZE`` elements."""
-    ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,6 +82,7 @@ def map_column(spark: SparkSession, column: Column, work: Callable[[pa.Array], p
             bounds = bounds_of(values.value_lengths().to_numpy()) if is_list else flat_bytes(values)[1]
             for first, last in chunks(bounds, CHUNK_SIZE):
                 yield work(values[first:last]).cast(arrow_type)
+        _release_memory()
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
     return F.arrow_udf(in_chunks, result).asNondeterministic()(column)
@@ -76,12 +92,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``work`` that yields plain columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -110,7 +127,7 @@ def map_groups(
 
 def map_each_group(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Give ``work`` one group at a time. For groups that are large, but bounded by the caller."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -123,7 +140,7 @@ def map_group_pairs(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.RecordBatch, pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Give ``work`` each bounded group of ``left`` together with the same group of ``right``, which may be empty."""
-    ship_library(left.sparkSession)
+    _prepare(left.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
