@@ -73,12 +73,18 @@ class HammingTables:
         return bits[:, self.key_bits[:tables]] @ (1 << np.arange(self.key_bits.shape[1]))
 
 
-def plan_tables(quantiser: Quantiser, sample: np.ndarray, rows: int, cosine: float, recall: float) -> HammingTables:
-    """Choose keys long enough to keep the buckets of ``rows`` vectors small, and as many tables as ``recall`` needs.
+def learn_index(sample: np.ndarray, rows: int, cosine: float, recall: float) -> tuple[Quantiser, HammingTables]:
+    """Learn codes, keys long enough to keep the buckets of ``rows`` vectors small, and enough tables for ``recall``.
 
-    Recall is measured on trial pairs that lie exactly at the ``cosine``; closer pairs are found more often. If
-    ``MAX_TABLES`` do not reach it, the keys are shortened: that costs comparisons, never links.
+    Recall is measured on trial pairs that lie exactly at the ``cosine``; closer pairs are found more often. They
+    come from a held-out half of the sample, since a rotation keeps its own points unusually far from every sign
+    change. If ``MAX_TABLES`` do not reach the recall, the keys are shortened: that costs comparisons, never links.
     """
+    quantiser = fit_quantiser(sample[: (len(sample) + 1) // 2])
+    return quantiser, _plan_tables(quantiser, sample[len(sample) // 2 :], rows, cosine, recall)
+
+
+def _plan_tables(quantiser: Quantiser, sample: np.ndarray, rows: int, cosine: float, recall: float) -> HammingTables:
     random = np.random.default_rng(0)
     first, second = _trial_pairs(directions(sample), cosine, random)
     differing = quantiser.bits(first) != quantiser.bits(second)

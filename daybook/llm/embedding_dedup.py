@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.binary_codes import CODE_BITS, HammingTables, directions, fit_quantiser, plan_tables, scaled
+from daybook.llm.binary_codes import CODE_BITS, HammingTables, directions, learn_index, scaled
 from daybook.llm.support.arrays import byte_column, flat_bytes, list_column, matrix, run_bounds
 from daybook.llm.support.columns import boxed, is_usable, unboxed
 from daybook.llm.support.tasks import Columns, Keep, map_batches, map_groups, working_tables
@@ -45,7 +45,7 @@ def near_duplicate_embeddings(
     vector_col: str = "embedding",
     label_col: str | None = "label",
     recall: float = 0.999,
-    sample_rows: int = 4_096,
+    sample_rows: int = 8_192,
 ) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``threshold``, and add three columns to every row.
 
@@ -92,9 +92,7 @@ def _links(
 ) -> DataFrame:
     """Edges that span all links, each with a share of its ``source``'s number of ``links``."""
     sample = points.orderBy("key").limit(sample_rows).select("vector").toArrow()
-    sample = matrix(sample["vector"].combine_chunks())
-    quantiser = fit_quantiser(sample)
-    tables = plan_tables(quantiser, sample, largest_label, threshold, recall)
+    quantiser, tables = learn_index(matrix(sample["vector"].combine_chunks()), largest_label, threshold, recall)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (batch[at : at + _CODING_ROWS] for batch in batches for at in range(0, len(batch), _CODING_ROWS)):
