@@ -33,12 +33,13 @@ LEAST_BLOCKS = 16
 
 _SLAB_VALUES = 1 << 19
 _ENTRY_POINTS = 8
+_SHORTCUTS = 4
 _PROPOSALS = "node long, neighbours array<long>, distances array<double>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has each different ``vector`` with the ``members`` of its circle; ``ids`` has the rows of a node."""
+    """``nodes`` has each different ``vector`` with the ``members`` it leads to; ``ids`` has the rows of a node."""
 
     nodes: DataFrame
     ids: DataFrame
@@ -85,6 +86,9 @@ def build_graph(
             {"neighbours": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
         )
         graph = keep(_accept(unlinked, _chance_meetings(nodes, count, degree), block, degree))
+        # True neighbours never lead out of a cluster, so a few of the chance ones stay as shortcuts for searches.
+        shortcuts = F.filter("neighbours", lambda _, place: place % max(degree // _SHORTCUTS, 1) == 0)
+        shortcuts = graph.select("node", shortcuts.alias("shortcuts"))
         for _ in range(max_rounds):
             circles = keep(_circles(graph, degree).select(block, "members", "fresh"))
             radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
@@ -94,7 +98,9 @@ def build_graph(
             renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if renewed <= min_change * count * degree:
                 break
-        return NeighbourGraph(materialize(_circles(graph, degree).drop("fresh")), ids, dimensions, degree)
+        linked = _circles(graph, degree).join(shortcuts, "node")
+        linked = linked.select("node", "vector", F.array_union("members", "shortcuts").alias("members"))
+        return NeighbourGraph(materialize(linked), ids, dimensions, degree)
 
 
 def _chance_meetings(nodes: DataFrame, count: int, degree: int) -> DataFrame:
