@@ -95,7 +95,7 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     ends = prefixes.groupBy("conversation").agg(F.max(F.struct(*_PREFIX)).alias("end")).select("conversation", "end.*")
     whole = ends.groupBy(*_PREFIX).agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
     # A prefix is continued somewhere if more conversations pass through it than end in it.
-    passing = prefixes.groupBy(*_PREFIX).count().where("count > 1").toDF(*(f"passed_{name}" for name in _PREFIX), "count")
+    passing = prefixes.groupBy(*(F.col(name).alias(f"passed_{name}") for name in _PREFIX)).count().where("count > 1")
     continued = [F.col(name) == F.col(f"passed_{name}") for name in _PREFIX] + [F.col("count") > F.col("n_copies")]
     return whole.join(passing, continued, "anti").select("conversation", "n_copies")
 
