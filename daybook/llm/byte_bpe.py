@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import struct
 from base64 import b64decode
-from functools import cached_property, partial
+from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -43,7 +43,7 @@ class BytePairCodec:
 
     @cached_property
     def _pieces(self) -> PieceCache:
-        return PieceCache(partial(map, self._merge_pairs))
+        return PieceCache(self._encode_pieces)
 
     def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
@@ -68,14 +68,18 @@ class BytePairCodec:
         data, token_bounds = flat_bytes(tokens)
         return byte_column(data, token_bounds[bounds])
 
-    def _merge_pairs(self, piece: bytes) -> bytes:
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        merged = [self._merge_pairs(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
+        return np.fromiter(chain.from_iterable(merged), PACKED_ID), bounds_of([len(ids) for ids in merged])
+
+    def _merge_pairs(self, piece: bytes) -> list[int]:
         """Join the neighbours whose union has the least rank, leftmost first, until no union is a token.
 
         Parts are known by their bounds, and a heap holds the possible merges, so a long piece is not quadratic.
         """
         rank_of, size = self._ranks.get, len(piece)
         if (rank := rank_of(piece)) is not None:
-            return struct.pack("<I", rank)
+            return [rank]
         end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
         merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
         heapify(merges)
@@ -89,8 +93,7 @@ class BytePairCodec:
                 heappush(merges, (rank, start_of[start], end))
             if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
                 heappush(merges, (rank, start, end_of[end]))
-        ids = [rank_of(piece[start:end]) for start, end in zip(range(size), end_of) if end]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return [rank_of(piece[start:end]) for start, end in zip(range(size), end_of) if end]
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text_col: str = "text", packed: bool = False) -> DataFrame:

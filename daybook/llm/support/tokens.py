@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from daybook.llm.support.arrays import byte_column, flat_bytes, list_column
+from daybook.llm.support.arrays import bounds_of, byte_column, flat_bytes, list_column, mix
 
 PACKED_ID = np.dtype("<u4")
 
+# A slot of the cache takes 64 bytes: a piece of up to 23 bytes with its length, and up to ten ids.
+_KEY_WORDS = 3
+_SLOT_IDS = 10
+_NO_ID = np.iinfo(PACKED_ID).max
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, or in the folder that the environment variable TOKENIZER_DIR names."""
@@ -28,34 +35,52 @@ def id_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
 
 
 class PieceCache:
-    """Encodes each distinct piece of text once, and remembers those used lately.
+    """Encodes each distinct piece of text once, and remembers short pieces in a table of fixed size.
 
-    ``encode`` turns pieces into their packed ids. The cache holds two generations of about ``capacity`` pieces;
-    a piece that no chunk needed during a whole generation is forgotten. Long pieces are never kept.
+    ``encode`` gives the ids of some pieces end to end, and their bounds. A piece's hash names its only slot, which
+    it takes over from the piece before. A slot holds the piece itself, so a hit is never mistaken.
     """
 
-    LONGEST_KEPT = 64
-
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], capacity: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], slots: int = 1_500_000) -> None:
         self._encode = encode
-        self._capacity = capacity
-        self._recent: dict = {}
-        self._older: dict = {}
+        self._keys = np.zeros((slots, _KEY_WORDS), np.uint64)
+        self._ids = np.zeros((slots, _SLOT_IDS), PACKED_ID)
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` end to end, and each piece's bounds in them."""
         coded = pieces.dictionary_encode()
-        known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, bounds = flat_bytes(pa.array(known, pa.large_binary()).take(coded.indices))
+        packed, bounds = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return packed.view(PACKED_ID), bounds // PACKED_ID.itemsize
 
-    def _look_up(self, pieces: list) -> list[bytes]:
-        if len(self._recent) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        others = {piece: self._older.get(piece) for piece, ids in zip(pieces, found) if ids is None}
-        unseen = [piece for piece, ids in others.items() if ids is None]
-        others.update(zip(unseen, self._encode(unseen), strict=True))
-        self._recent.update(entry for entry in others.items() if len(entry[0]) <= self.LONGEST_KEPT)
-        in_order = iter(others.values())
-        return [next(in_order) if ids is None else ids for ids in found]
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        keys, whole = _slot_keys(distinct)
+        slots = (reduce(lambda so_far, word: mix(so_far + word), keys.T, 0) % len(self._keys)).astype(np.intp)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = self._ids.take(slots[known], axis=0)
+        filled = remembered != _NO_ID
+        ids, bounds = self._encode(distinct.take(unknown))
+
+        counts = np.diff(bounds)
+        fits = whole[unknown] & (counts <= _SLOT_IDS)
+        taken, first = np.unique(slots[unknown[fits]], return_index=True)
+        self._keys[taken] = keys[unknown[fits][first]]
+        self._ids[taken] = _padded(ids, bounds[:-1][fits][first], counts[fits][first], _SLOT_IDS, _NO_ID)
+
+        answers = [byte_column(remembered[filled], bounds_of(filled.sum(axis=1))), byte_column(ids, bounds)]
+        return pa.concat_arrays(answers).take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
+
+
+def _slot_keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's first bytes and a mark of its length, which is never zero; and whether that is the whole piece."""
+    data, bounds = flat_bytes(pieces)
+    width, lengths = 8 * _KEY_WORDS, np.diff(bounds)
+    keys = _padded(data, bounds[:-1], lengths, width, 0)
+    keys[:, -1] = np.minimum(lengths, width) + 1
+    return keys.view(np.uint64), lengths < width
+
+
+def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, filler: int) -> np.ndarray:
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[starts]
+    rows[np.arange(width) >= lengths[:, None]] = filler
+    return rows

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
-from daybook.llm.support.arrays import bounds_of, byte_column, chunks, flat_bytes, run_bounds
+from daybook.llm.support.arrays import bounds_of, chunks, flat_bytes, run_bounds
 from daybook.llm.support.columns import utf8
 from daybook.llm.support.storage import create_file, empty_folder, open_file
 from daybook.llm.support.tasks import CHUNK_SIZE, Columns, map_batches, map_each_group, working_tables
@@ -67,7 +67,7 @@ class TextEncoder:
 
     @cached_property
     def _words(self) -> PieceCache | None:
-        by_words = np.frombuffer(b"".join(self._encode_words(_SPACING_PROBE.split())), PACKED_ID).tolist()
+        by_words = self._encode_words(pa.array(_SPACING_PROBE.split()))[0].tolist()
         added = self._tokenizer.get_added_tokens_decoder().values()
         spaceless = all(token.content.split() == [token.content] for token in added)
         return PieceCache(self._encode_words) if spaceless and by_words == self._encode(_SPACING_PROBE) else None
@@ -75,12 +75,15 @@ class TextEncoder:
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go into one call, since a call costs more than a word."""
+        ids, owners, listed = [], [np.empty(0, int)], words.to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(listed), _WORDS_PER_CALL):
+            some = listed[first : first + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            yield from byte_column(np.array(encoded.ids, PACKED_ID), bounds).to_numpy(zero_copy_only=False)
+            ids += encoded.ids
+            owners.append(first + np.array(encoded.word_ids, int))
+        return np.array(ids, PACKED_ID), np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and each text's bounds in them."""
