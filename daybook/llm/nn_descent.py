@@ -32,7 +32,7 @@ BLOCK_VALUES = 1 << 24
 LEAST_BLOCKS = 16
 
 _SLAB_VALUES = 1 << 19
-_ENTRY_POINTS = 8
+_ENTRY_POINTS = 64
 _SHORTCUTS = 4
 _PROPOSALS = "node long, neighbours array<long>, distances array<double>"
 
@@ -87,7 +87,7 @@ def build_graph(
         )
         graph = keep(_accept(unlinked, _chance_meetings(nodes, count, degree), block, degree))
         # True neighbours never lead out of a cluster, so a few of the chance ones stay as shortcuts for searches.
-        shortcuts = F.filter("neighbours", lambda _, place: place % max(degree // _SHORTCUTS, 1) == 0)
+        shortcuts = F.filter("neighbours", lambda _, place: (place + 1) % max(degree // _SHORTCUTS, 1) == 0)
         shortcuts = graph.select("node", shortcuts.alias("shortcuts"))
         for _ in range(max_rounds):
             circles = keep(_circles(graph, degree).select(block, "members", "fresh"))
@@ -214,8 +214,8 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``.
 
-    A query keeps the ``beam`` nearest nodes seen, and visits their circles until none of them is new. It starts at a
-    few fixed nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
+    A query keeps the ``beam`` nearest nodes seen, and visits their circles until none of them is new. It starts at
+    some fixed nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
     go to the smaller id. Queries that could not be indexed give no rows. Rows that share an id act as one row that
     is as near as the nearest of them.
     """
