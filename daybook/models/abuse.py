@@ -7,6 +7,7 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.analytics.listening import daily_concurrency
 from daybook.functions.times import HOUR_SECONDS, time_slot
 from daybook.runtime import materialize
 
@@ -14,7 +15,8 @@ from daybook.runtime import materialize
 SIGNALS = {
     "peak_active_hours": ("listens day and night", 10.0),
     "peak_daily_plays": ("very many plays", 200.0),
-    "peak_parallel_hours": ("more listening than the clock allows", 2.0),
+    "peak_parallel_plays": ("many plays at once", 2.0),
+    "endless_share": ("plays of absurd length", 0.05),
     "devices": ("many devices", 6.0),
     "top_title_share": ("one title on repeat", 0.3),
     "top_duration_share": ("plays of one length", 0.3),
@@ -25,11 +27,13 @@ ALERT_SCORE = 0.5
 
 # Plays are commonly paid from 30 seconds on, so farms stop just after that.
 _BARELY_COUNTED_MS = (30_000, 35_000)
-# A stuck timer must not look like hours of parallel listening.
-_LONGEST_CREDIBLE_MS = 15 * 60_000
+# No title is this long. One such play is a stuck timer, but many are made-up listening time.
+_ENDLESS_MS = 12 * HOUR_SECONDS * 1000
 # Shares are taken of this many more plays than there are, so that a handful of plays proves nothing.
 _PRIOR_PLAYS = 20
-_ORDINARY_QUANTILE = 0.9
+# Likewise, the unusual accounts are a share of this many more than there are.
+_PRIOR_ACCOUNTS = 20
+_UNUSUAL_SHARE = 0.1
 _UNREGISTERED_EVIDENCE = 0.2
 
 
@@ -47,7 +51,7 @@ def account_signals(plays: DataFrame, history: DataFrame) -> DataFrame:
         .groupingSets([("user_id", facet) for facet in facets], "user_id", *facets)
         .agg(
             F.count("*").alias("plays"),
-            F.sum(F.least("ms_played", F.lit(_LONGEST_CREDIBLE_MS))).alias("ms"),
+            F.count_if(F.col("ms_played") > _ENDLESS_MS).alias("endless"),
             F.count_if(F.col("ms_played").between(*_BARELY_COUNTED_MS)).alias("barely_counted"),
         )
     )
@@ -55,7 +59,7 @@ def account_signals(plays: DataFrame, history: DataFrame) -> DataFrame:
         F.expr("count(hour) AS active_hours"),
         F.expr("sum(plays) FILTER (WHERE hour IS NOT NULL) AS day_plays"),
         F.expr("sum(barely_counted) FILTER (WHERE hour IS NOT NULL) AS barely_counted"),
-        F.expr("max(ms) FILTER (WHERE hour IS NOT NULL) AS busiest_hour_ms"),
+        F.expr("sum(endless) FILTER (WHERE hour IS NOT NULL) AS endless"),
         F.expr("count(device) AS devices"),
         F.expr("max(if(title IS NULL, 0, plays)) AS top_title"),
         F.expr("max(if(seconds IS NULL, 0, plays)) AS top_duration"),
@@ -65,15 +69,16 @@ def account_signals(plays: DataFrame, history: DataFrame) -> DataFrame:
         F.expr("sum(day_plays) AS plays"),
         F.expr("max(active_hours) AS peak_active_hours"),
         F.expr("max(day_plays) AS peak_daily_plays"),
-        F.expr(f"max(busiest_hour_ms) / {HOUR_SECONDS * 1000} AS peak_parallel_hours"),
+        F.expr(f"sum(endless) / {weighed_plays} AS endless_share"),
         F.expr("sum(devices) AS devices"),
         F.expr(f"max(top_title) / {weighed_plays} AS top_title_share"),
         F.expr(f"max(top_duration) / {weighed_plays} AS top_duration_share"),
         F.expr(f"sum(barely_counted) / {weighed_plays} AS barely_counted_share"),
     )
     accounts = history.groupBy("user_id").agg(F.expr("count(DISTINCT nullif(upper(trim(country)), '')) AS countries"))
-    registered = listening.join(accounts, "user_id", "left").withColumn("registered", F.isnotnull("countries"))
-    return registered.fillna({"countries": 0})
+    parallel = daily_concurrency(plays).groupBy("user_id").agg(F.max("peak").alias("peak_parallel_plays"))
+    joined = listening.join(parallel, "user_id").join(accounts, "user_id", "left")
+    return joined.withColumn("registered", F.isnotnull("countries")).fillna({"countries": 0})
 
 
 def score_accounts(plays: DataFrame, history: DataFrame) -> DataFrame:
@@ -84,7 +89,9 @@ def score_accounts(plays: DataFrame, history: DataFrame) -> DataFrame:
     probabilities, so several weak ones can make an account ``suspicious``.
     """
     signals = materialize(account_signals(plays, history))
-    usual = signals.agg(*(F.percentile_approx(name, _ORDINARY_QUANTILE).alias(name) for name in SIGNALS)).first()
+    quantile = 1 - _UNUSUAL_SHARE * (1 + _PRIOR_ACCOUNTS / max(signals.count(), 1))
+    levels = (F.percentile_approx(name, max(quantile, 0.0)).alias(name) for name in SIGNALS)
+    usual = signals.where(F.lit(quantile > 0)).agg(*levels).first()
     evidence = {}
     for name, (reason, always_ordinary) in SIGNALS.items():
         ordinary = max(always_ordinary, usual[name] or 0)

@@ -1,14 +1,17 @@
 """Predicting which listeners will play nothing in the coming week.
 
 Activity is judged by delivery day, since only that is known at the time of a prediction. The model
-learns from the week before the cutoff: what was known of each listener then, and whether they came back.
+learns from every day at least a week before the cutoff: what was known of each listener then, and whether
+they came back.
 """
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.days import Day, day_literal
@@ -25,40 +28,50 @@ _FEATURES = (
     "ln(known_days)",
     "least(idle_days, known_days) * habit_days / known_days",
 )
+_RECORD = ["inactive", "idle_days", "recent_days", "habit_days", "known_days"]
+# What is assumed before any data: regular listeners come back and idle ones do not. Each weighs as one example.
+_PRIOR_EXAMPLES = "(false, 0, 7, 14, 14), (false, 1, 2, 2, 3), (true, 13, 0, 1, 14), (true, 6, 1, 1, 7)"
+
+log = logging.getLogger(__name__)
 
 
-def activity_at(deliveries: DataFrame, cutoff: Column) -> DataFrame:
-    """Each listener's record up to ``cutoff``, and whether they stayed ``inactive`` in the week after it.
+def daily_activity(deliveries: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Each listener's record on each day since they were first seen, and whether they were ``inactive`` a week on.
 
-    ``deliveries`` has each pair of ``user_id`` and ``snapshot_date`` once.
+    ``deliveries`` has each pair of ``user_id`` and ``snapshot_date`` once. A null ``first_day`` sets no limit.
     """
-    return (
-        deliveries.withColumn("age", F.datediff(cutoff, "snapshot_date"))
-        .groupBy("user_id")
-        .agg(
-            F.expr(f"count_if(age BETWEEN -{HORIZON_DAYS} AND -1) = 0 AS inactive"),
-            F.expr("min(age) FILTER (WHERE age >= 0) AS idle_days"),
-            F.expr(f"count_if(age >= 0 AND age < {HORIZON_DAYS}) AS recent_days"),
-            F.expr(f"count_if(age >= 0 AND age < {_HABIT_DAYS}) AS habit_days"),
-            F.expr(f"least(max(age) + 1, {_HABIT_DAYS}) AS known_days"),
-        )
-        .where("idle_days IS NOT NULL")
+    in_order = Window.partitionBy("user_id").orderBy(F.unix_date("snapshot_date"))
+    visits = deliveries.withColumns(
+        {
+            "first_seen": F.min("snapshot_date").over(in_order),
+            "next_seen": F.lead("snapshot_date").over(in_order),
+            "lately": F.collect_list("snapshot_date").over(in_order.rangeBetween(1 - _HABIT_DAYS, 0)),
+        }
+    )
+    since, until = F.greatest("snapshot_date", first_day), F.least(F.date_sub("next_seen", 1), last_day)
+    return visits.where(since <= until).withColumn("day", F.explode(F.sequence(since, until))).selectExpr(
+        "user_id",
+        f"coalesce(datediff(next_seen, day) > {HORIZON_DAYS}, true) AS inactive",
+        "datediff(day, snapshot_date) AS idle_days",
+        f"size(filter(lately, seen -> datediff(day, seen) < {HORIZON_DAYS})) AS recent_days",
+        f"size(filter(lately, seen -> datediff(day, seen) < {_HABIT_DAYS})) AS habit_days",
+        f"least(datediff(day, first_seen) + 1, {_HABIT_DAYS}) AS known_days",
     )
 
 
 def fit_inactivity(examples: DataFrame) -> Column:
-    """Fit a logistic model to ``activity_at`` rows and return its probability as an expression over such rows.
+    """Fit a logistic model to ``daily_activity`` rows and return its probability as an expression over such rows.
 
-    Listeners with the same few small counts are one weighted example, so fitting costs the same at any
-    scale. If the examples do not show both outcomes, the listener's own rate of quiet days is used.
+    Days with the same few small counts are one weighted example, so fitting costs the same at any scale. Four
+    prior examples keep the fit defined; a warning is logged if the real ones do not show both outcomes.
     """
-    record = ["inactive", "idle_days", "recent_days", "habit_days", "known_days"]
-    weighted = materialize(examples.groupBy(*record).count().orderBy(*record))
+    weighted = materialize(examples.groupBy(*_RECORD).count().orderBy(*_RECORD))
     if weighted.select("inactive").distinct().count() < 2:
-        return F.expr(f"pow(1 - habit_days / (known_days + 1), {HORIZON_DAYS})")
-    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    training = weighted.select(features.alias("features"), F.expr("double(inactive) AS label"), "count")
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.001).fit(training)
+        log.warning("the drops do not show both active and inactive weeks, so the scores rest on assumptions")
+    prior = examples.sparkSession.sql(f"SELECT *, 1L FROM VALUES {_PRIOR_EXAMPLES}")
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")
+    training = weighted.union(prior).select(features, F.expr("double(inactive) AS label"), "count")
+    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(training)
     terms = (float(weight) * F.expr(feature) for weight, feature in zip(model.coefficients, _FEATURES))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -69,5 +82,6 @@ def score_inactivity(facts: DataFrame, cutoff: Day | None) -> DataFrame:
     Later drops give only the observed outcome, ``inactive``, and influence no ``score``.
     """
     deliveries = materialize(facts.select("user_id", "snapshot_date").distinct())
-    score = fit_inactivity(activity_at(deliveries, F.date_sub(day_literal(cutoff), HORIZON_DAYS)))
-    return activity_at(deliveries, day_literal(cutoff)).select("user_id", "inactive", "idle_days", score.alias("score"))
+    today = day_literal(cutoff)
+    score = fit_inactivity(daily_activity(deliveries, day_literal(None), F.date_sub(today, HORIZON_DAYS)))
+    return daily_activity(deliveries, today, today).select("user_id", "inactive", "idle_days", score.alias("score"))

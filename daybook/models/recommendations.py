@@ -47,22 +47,25 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
 
 def _taste_groups(played: DataFrame, groups: int, rank: int, tasks: int) -> DataFrame:
     """Each listener with their number of ``known_titles`` and their ``taste`` group."""
-    # ALS takes 32-bit ids, so it gets hashes. A collision blurs two tastes but loses no listener or title.
-    ratings = played.selectExpr("hash(user_id) AS user", "hash(content_id) AS item", "log1p(count) AS rating")
+    listeners = _numbered(played.groupBy("user_id").agg(F.count("*").alias("known_titles")), "user_id", "user")
+    titles = _numbered(played.groupBy("content_id").agg(F.count("*").alias("audience")), "content_id", "item")
+    rated = lookup_join(played, listeners, ["user_id"], "inner", ["content_id"], key_size="known_titles")
+    rated = lookup_join(rated, titles, ["content_id"], "inner", ["user_id"], key_size="audience")
     als = ALS(rank=rank, maxIter=5, implicitPrefs=True, alpha=3.0, regParam=0.3, seed=0)
-    tastes = als.setNumBlocks(tasks).fit(ratings).userFactors
-    listeners = materialize(
-        played.groupBy("user_id")
-        .agg(F.count("*").alias("known_titles"))
-        .join(tastes, F.expr("hash(user_id) = id"))
-        .withColumn("length", F.expr("sqrt(aggregate(features, 1e-24, (total, x) -> total + x * x))"))
-    )
+    tastes = als.setNumBlocks(tasks).fit(rated.selectExpr("user", "item", "log1p(count) AS rating")).userFactors
+    length = F.expr("sqrt(aggregate(features, 1e-24, (total, x) -> total + x * x))")
+    listeners = materialize(listeners.join(tastes, F.col("user") == F.col("id")).withColumn("length", length))
     # The length of a taste vector tells how much someone listens; only its direction tells to what.
     direction = F.expr("transform(features, x -> x / length)")
     grouped = with_cluster(listeners, "user_id", direction, groups, "taste", tolerance=0.02)
     return grouped.select("user_id", "known_titles", "taste")
 
 
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """ALS takes 32-bit ids. Hashes of that size would merge listeners, so the rows are counted off instead."""
+    return materialize(with_line_numbers(rows, [key], number))
+
+
 def _charts(played: DataFrame, members: DataFrame) -> DataFrame:
     """The titles of each taste group, and of everyone, by falling ``votes`` on consecutive ``line`` numbers."""
     by_group = (

@@ -10,24 +10,22 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import accumulate, permutations
 from math import ceil, floor, isfinite
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.operators.dedup import top_per_key
 from daybook.operators.validation import is_rejected
 from daybook.spec import Feed, Rule, required, typed_name
 
 # A proposal may reject at most this share of the past rows.
 TOLERANCE = 0.02
 
-_MAX_ALLOWED_VALUES = 50
-_MAX_FORMATS = 5
-# A list of allowed values is trusted only if its values have been seen this often on average.
-_MIN_SIGHTINGS = 50
-_RARE_SHARE = 0.002
+# A value or format this common is always allowed. Rarer ones are if the rule needs them to cover the rows.
+_COMMON_SHARE = 0.002
+# Below this share, or if seen only once, it is taken for chance. That bounds what is collected at any size.
+_CHANCE_SHARE = 0.0001
 _RANGE_QUANTILES = (0.001, 0.999)
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
@@ -46,21 +44,24 @@ class Proposal:
 
 
 def propose_rules(past: DataFrame, feed: Feed) -> list[Proposal]:
-    """Learn rules on presence, readability, range, order, allowed values and format from ``passing_rows``."""
+    """Learn rules on presence, readability, range, order, allowed values and format from ``passing_rows``.
+
+    A text column gets a list of values if recurring ones cover nearly all of it, and otherwise a format if recurring
+    formats do. Identifiers, which are the key and columns named ``*_id``, name ever new things and get no list.
+    """
     totals = {name: column for name, column in _column_totals(past, feed).asDict().items() if column.filled}
     texts = {name: column for name, column in totals.items() if name not in feed.typed_columns}
-    coded = [name for name, column in texts.items() if name not in feed.key and _looks_coded(column)]
-    formats = {(name, level): _format_of(name, level) for name in texts.keys() - coded for level in _FORMAT_LEVELS}
-    commonest = _commonest(past, formats | {(name, "value"): F.col(name) for name in coded})
+    values = {(name, "value"): F.col(name) for name in texts if name not in feed.key and not name.endswith("_id")}
+    formats = {(name, level): _format_of(name, level) for name in texts for level in _FORMAT_LEVELS}
+    recurring = _recurring(past, values | formats, texts)
 
     proposals = []
     for name, column in totals.items():
         if name not in feed.required_columns and _nearly_all(column.filled, column.rows):
             proposals.append(Proposal(name, "presence", required(name)))
-        if name in coded:
-            proposals.extend(_values_rule(name, commonest[name, "value"], column.filled))
-        elif name in texts:
-            proposals.extend(_format_rule(name, commonest, column.filled))
+        if name in texts:
+            by_value = list(_values_rule(name, recurring[name, "value"], column.filled))
+            proposals.extend(by_value or _format_rule(name, recurring, column.filled))
         else:
             proposals.extend(_typed_rules(name, feed.columns[name], column))
     return proposals
@@ -111,7 +112,7 @@ def _column_totals(rows: DataFrame, feed: Feed) -> Row:
     def totals(name: str, kind: str) -> Column:
         fields = [F.count("*").alias("rows"), F.count(name).alias("filled")]
         if name not in feed.typed_columns:
-            return F.struct(*fields, F.hll_sketch_estimate(F.hll_sketch_agg(name)).alias("distinct"))
+            return F.struct(*fields)
         if measure := _measure(name, kind):
             fields.append(F.percentile_approx(F.expr(measure), _RANGE_QUANTILES).alias("span"))
         shares = ", ".join(f"'{other}', avg(int({_precedes(own, other)}))" for own, other in time_pairs if own == name)
@@ -120,11 +121,6 @@ def _column_totals(rows: DataFrame, feed: Feed) -> Row:
     return rows.agg(*(totals(name, kind).alias(name) for name, kind in feed.columns.items())).first()
 
 
-def _looks_coded(column: Row) -> bool:
-    """Whether a text column repeats a few codes, allowing for as many misspellings as codes."""
-    return column.distinct <= min(2 * _MAX_ALLOWED_VALUES, column.filled / _MIN_SIGHTINGS)
-
-
 def _format_of(name: str, level: str) -> Column:
     """The text with each run of like characters as one symbol: ``ab.12@c.de`` is ``a.9@a.a``, or coarsely ``w@w``."""
     text = F.col(name)
@@ -133,22 +129,27 @@ def _format_of(name: str, level: str) -> Column:
     return text
 
 
-def _commonest(rows: DataFrame, texts: Mapping[tuple[str, str], Column]) -> Mapping[tuple[str, str], Counter[str]]:
-    """The row counts of the commonest values of each labelled expression, from one pass."""
+def _recurring(
+    rows: DataFrame, texts: Mapping[tuple[str, str], Column], totals: Mapping[str, Row]
+) -> Mapping[tuple[str, str], Counter[str]]:
+    """From one pass, the row counts of the values that each labelled expression has more often than by chance."""
     labels, counts = list(texts), defaultdict(Counter)
     if texts:
         cells = rows.select(F.posexplode(F.array(*texts.values())).alias("place", "text")).dropna()
+        least = F.lit([max(_CHANCE_SHARE * totals[name].filled, 2.0) for name, _ in labels])[F.col("place")]
         counted = cells.groupBy("place", "text").count()
-        top = top_per_key(counted, ["place"], ["count DESC", "text"], _MAX_ALLOWED_VALUES, "rank")
-        for place, text, count, _ in sorted(top.collect()):
+        for place, text, count in sorted(counted.where(F.col("count") >= least).collect()):
             counts[labels[place]][text] = count
     return counts
 
 
-def _usual(counts: Counter[str], filled: int, limit: int) -> list[str]:
-    """Up to ``limit`` texts that are neither rare nor blank, provided that together they cover nearly all values."""
-    usual = [text for text, count in counts.most_common(limit) if text.strip() and count >= _RARE_SHARE * filled]
-    return usual if _nearly_all(sum(counts[text] for text in usual), filled) else []
+def _usual(counts: Counter[str], filled: int) -> list[str]:
+    """The commonest texts that cover nearly all values, with any others about as common; none if they cannot."""
+    ranked = [(text, count) for text, count in counts.most_common() if text.strip()]
+    for (_, last_needed), covered in zip(ranked, accumulate(count for _, count in ranked)):
+        if _nearly_all(covered, filled):
+            return [text for text, count in ranked if count >= min(last_needed / 2, _COMMON_SHARE * filled)]
+    return []
 
 
 def _typed_rules(name: str, kind: str, column: Row) -> Iterator[Proposal]:
@@ -170,15 +171,15 @@ def _values_rule(name: str, counts: Counter[str], filled: int) -> Iterator[Propo
     spellings: dict[str, str] = {}
     for text, _ in counts.most_common():
         spellings.setdefault(text.strip().casefold(), text)
-    if values := _usual(Counter({text: counts[text] for text in spellings.values()}), filled, _MAX_ALLOWED_VALUES):
+    if values := _usual(Counter({text: counts[text] for text in spellings.values()}), filled):
         allowed = ", ".join(map(_sql_text, sorted(values)))
         yield Proposal(name, "allowed values", Rule(f"unknown {name}", f"`{name}` NOT IN ({allowed})"))
 
 
-def _format_rule(name: str, commonest: Mapping[tuple[str, str], Counter[str]], filled: int) -> Iterator[Proposal]:
-    """Allow the usual formats of the finest level at which a few of them describe the column."""
+def _format_rule(name: str, recurring: Mapping[tuple[str, str], Counter[str]], filled: int) -> Iterator[Proposal]:
+    """Allow the usual formats of the finest level at which they describe the column."""
     for level, runs in _FORMAT_LEVELS.items():
-        if formats := _usual(commonest[name, level], filled, _MAX_FORMATS):
+        if formats := _usual(recurring[name, level], filled):
             patterns = ("".join(runs.get(symbol) or re.escape(symbol) for symbol in text) for text in formats)
             any_of_them = _sql_text(rf"^({'|'.join(patterns)})\z")
             yield Proposal(name, "format", Rule(f"malformed {name}", f"`{name}` NOT RLIKE {any_of_them}"))

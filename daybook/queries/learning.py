@@ -5,6 +5,8 @@ Where a model is judged on the future, the last week of drops is held out from w
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,24 @@ from daybook.models.recommendations import recommend
 from daybook.models.rule_mining import propose_rules, try_rules
 from daybook.models.segments import segment_listeners
 from daybook.operators.validation import passing_rows
-from daybook.queries.dataset import Dataset, for_each_feed, open_dataset
+from daybook.queries.dataset import for_each_feed, open_dataset
 from daybook.spec import Feed
 
 HELD_OUT_DAYS = 7
 
+log = logging.getLogger(__name__)
+
 
 def predict_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's probability of playing nothing in the held-out week, beside what really happened."""
     data = open_dataset(spark, data_dir)
-    return score_inactivity(data.facts(), _cutoff(data, PLAYS))
+    return score_inactivity(data.facts(), _cutoff(data.drops(PLAYS)))
 
 
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles for each listener that they had not played before the held-out week."""
     data = open_dataset(spark, data_dir)
-    return recommend(data.facts().where(F.col("snapshot_date") <= day_literal(_cutoff(data, PLAYS))))
+    return recommend(data.facts().where(F.col("snapshot_date") <= day_literal(_cutoff(data.drops(PLAYS)))))
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +50,24 @@ def suspicious_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New validation rules for both feeds, each with what it would reject before and in the held-out week."""
+    """New validation rules for both feeds, each with what it would reject before and in the held-out week.
+
+    A feed that is not older than that week is learned from the first half of its drops.
+    """
     data = open_dataset(spark, data_dir)
 
     def suggestions(feed: Feed) -> DataFrame:
-        rows = passing_rows(data.bronze(feed), feed)
-        is_recent = F.col("snapshot_date") > day_literal(_cutoff(data, feed))
+        rows, drops = passing_rows(data.bronze(feed), feed), data.drops(feed)
+        cutoff = _cutoff(drops)
+        if drops and cutoff < drops[0]:
+            cutoff = drops[(len(drops) - 1) // 2]
+            log.warning("%s has no week to hold out; learning from its drops up to %s", feed.name, cutoff)
+        is_recent = F.col("snapshot_date") > day_literal(cutoff)
         return try_rules(rows, propose_rules(rows.where(~is_recent), feed), is_recent)
 
     return for_each_feed(spark, suggestions)
 
 
-def _cutoff(data: Dataset, feed: Feed) -> Day | None:
+def _cutoff(drops: list[Day]) -> Day | None:
     """The last day to learn from."""
-    drops = data.drops(feed)
     return shift_day(drops[-1], -HELD_OUT_DAYS) if drops else None

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import islice
+from string import ascii_uppercase
 
 import numpy
 import pytest
@@ -16,10 +17,11 @@ from daybook.models.recommendations import recommend
 from daybook.models.rule_mining import propose_rules
 from daybook.models.segments import segment_listeners
 from daybook.operators.validation import passing_rows, rejected_rows
+from daybook.plans.ingest import load
 from daybook.queries import learning
 from daybook.queries.dataset_sql import FACTS
 from tests.by_hand import area_under_curve
-from tests.helpers import data_dir, day, facts_of, history_of, play, plays, rows_of, sql_rows, user, users
+from tests.helpers import data_dir, day, days, facts_of, history_of, play, plays, rows_of, sql_rows, user, users
 
 CUTOFF = "(SELECT max(snapshot_date) - 7 FROM bronze_plays)"
 
@@ -53,6 +55,29 @@ def test_later_drops_influence_no_inactivity_score(spark, cutoff):
     assert scores["daily"] < scores["quit"]
 
 
+def test_inactivity_is_learned_from_every_earlier_week_and_a_lack_of_examples_is_reported(spark, caplog):
+    habits = {"daily": range(1, 29), "paused once": [1, *range(12, 29)]}
+    facts = facts_of(spark, *(play(name, drop, user_id=name) for name, drops in habits.items() for drop in drops))
+    score_inactivity(facts, str(day(28)))
+    assert "rest on assumptions" not in caplog.text
+    score_inactivity(facts, str(day(5)))
+    assert "rest on assumptions" in caplog.text
+
+
+def test_two_listeners_whose_ids_have_one_short_hash_keep_their_own_tastes(spark):
+    ids = spark.range(300_000).selectExpr("concat('listener', id) AS name")
+    by_hash = ids.groupBy(F.hash("name")).agg(F.collect_list("name").alias("names"))
+    twins = by_hash.where("size(names) > 1").first().names
+    rows = [
+        play(f"{name}-{title}", user_id=name, content_id=f"{genre}{title}")
+        for genre, twin in zip(("jazz", "rock"), twins)
+        for name, titles in [(twin, 5), *((f"{genre} fan {number}", 6) for number in range(10))]
+        for title in range(titles)
+    ]
+    offers = dict(rows_of(recommend(facts_of(spark, *rows), count=1, taste_groups=2), "user_id", "content_id"))
+    assert [offers[twin] for twin in twins] == ["jazz5", "rock5"]
+
+
 def test_recommendations_are_unplayed_titles_and_beat_the_most_popular_ones(spark, large_archive):
     pairs = f"SELECT DISTINCT user_id, content_id, snapshot_date <= {CUTOFF} FROM {FACTS} WHERE content_id IS NOT NULL"
     known, held_out = defaultdict(set), set()
@@ -139,6 +164,20 @@ def test_a_play_farm_and_a_shared_account_stand_out_from_people(spark):
     assert "many devices" in flagged["shared"]
 
 
+def test_long_parallel_streams_and_absurd_durations_are_flagged(spark):
+    starts = [datetime(2026, 3, 1, 8) + timedelta(minutes=58 * n) for n in range(8)] * 6
+    streams = [
+        play(f"s{n}", user_id="streams", content_id=f"c{n}", played_at=at.isoformat(), ms_played=str((3480 - n) * 1000))
+        for n, at in enumerate(starts)
+    ]
+    endless = [play(f"e{n}", user_id="endless", ms_played=str(10**9 * n)) for n in (1, 2)]
+    scored = score_accounts(facts_of(spark, *streams, *endless), history_of(spark, user("streams"), user("endless")))
+    assert rows_of(scored, "user_id", "peak_parallel_plays", "score", "reasons") == [
+        ("endless", 2, pytest.approx(1 - 0.05 / (2 / 22)), "plays of absurd length"),
+        ("streams", 6, pytest.approx(1 - 2 / 6), "many plays at once"),
+    ]
+
+
 def test_every_listener_of_the_archive_gets_an_abuse_score(spark, archive_dir):
     scored = rows_of(learning.suspicious_listening(spark, archive_dir), "user_id", "plays", "score")
     first = f"FROM {FACTS} QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY play_id)"
@@ -166,6 +205,21 @@ def test_rules_learned_from_past_users_catch_new_kinds_of_dirt(spark):
     ]
 
 
+@pytest.mark.parametrize("countries, reason", [(80, "unknown"), (150, "unknown"), (600, "malformed")])
+def test_any_number_of_recurring_codes_gets_a_list_and_codes_that_do_not_recur_a_format(spark, countries, reason):
+    codes = [first + second for first in ascii_uppercase for second in ascii_uppercase][:countries]
+    past = users(spark, *(user(str(n), country=codes[n % countries]) for n in range(600)))
+    stricter = with_proposed_rules(past, USERS)
+    judged = past.union(users(spark, user("0", country="Sweden")))
+    assert rows_of(rejected_rows(judged, stricter), "country", "reject_reason") == [("Sweden", f"{reason} country")]
+
+
+def test_a_lake_of_two_days_learns_rules_from_the_first_and_says_so(spark, lake, caplog):
+    load(lake, USERS, users(spark, *(user(str(n), drop) for n in range(9) for drop in (1, 2))), days(1, 2))
+    assert ("unknown country", True) in rows_of(learning.suggest_quality_rules(spark, lake.root), "reason", "holds")
+    assert "no week to hold out" in caplog.text
+
+
 def test_ranges_and_orders_learned_from_past_plays_move_on_with_the_drops(spark):
     past = (play(f"p{n}", ms_played=str(1000 + n), created_at="2026-03-01T10:05:00") for n in range(200))
     stricter = with_proposed_rules(plays(spark, *past), PLAYS)
