@@ -26,9 +26,9 @@ def play_traits(bronze: DataFrame) -> DataFrame:
     """Each landed play's drop, and the buckets it falls into by duration, hour, delay and missing columns."""
     days_late = F.datediff("snapshot_date", utc_day("played_at_c"))
     traits = {
-        "minutes_played": _clamped(F.floor(F.col("ms_played_c") / 60_000), -1, 10),
+        "minutes_played": _doubling_bucket(F.floor(F.col("ms_played_c") / 60_000)),
         "hour_of_day": hour_of_day("played_at_c"),
-        "days_late": _clamped(days_late, -1, 7),
+        "days_late": _doubling_bucket(days_late),
     }
     return _traits(bronze, PLAYS, traits)
 
@@ -113,5 +113,6 @@ def _traits(bronze: DataFrame, feed: Feed, traits: Mapping[str, Column]) -> Data
     return with_typed(bronze, feed).select("snapshot_date", *buckets, missing.alias("missing_columns"))
 
 
-def _clamped(value: Column, low: int, high: int) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _doubling_bucket(value: Column) -> Column:
+    """A whole number rounded towards zero to a power of two: 0, 1, 2, 4, 8 and so on, and their negatives."""
+    return (F.signum(value) * F.pow(2, F.length(F.bin(F.abs(value))) - 1)).cast("bigint")

@@ -16,7 +16,7 @@ from daybook.functions.times import utc_day
 from daybook.operators.validation import is_rejected
 from daybook.spec import typed_name
 
-# A repaired time is believed only this close before its drop, which guards against month-first dates.
+# A repaired time further before its drop, or after it, deserves a look: it may be a month-first date.
 _PLAUSIBLE_DAYS = 27
 
 
@@ -52,7 +52,10 @@ REPAIRS = (
 
 
 def salvageable_plays(quarantine: DataFrame) -> DataFrame:
-    """The rejected plays that pass every rule once repaired, with the values read and the ``repairs`` used."""
+    """The rejected plays that pass every rule once repaired, with the values read and the ``repairs`` used.
+
+    A row is ``plausible`` unless its time was repaired to one outside the four weeks up to its drop.
+    """
 
     def applies(repair: Repair) -> str:
         return rf"{typed_name(repair.column)} IS NULL AND {repair.column} RLIKE r'^{repair.pattern}\z'"
@@ -70,7 +73,7 @@ def salvageable_plays(quarantine: DataFrame) -> DataFrame:
     )
     age = F.datediff("snapshot_date", utc_day("played_at_c"))
     plausible = F.col("time_was_readable") | age.between(0, _PLAUSIBLE_DAYS)
-    return mended.where(plausible & ~is_rejected(PLAYS.enforced_rules)).selectExpr(
+    return mended.where(~is_rejected(PLAYS.enforced_rules)).withColumn("plausible", plausible).selectExpr(
         "snapshot_date",
         "play_id",
         "user_id",
@@ -79,4 +82,5 @@ def salvageable_plays(quarantine: DataFrame) -> DataFrame:
         "played_at_c AS repaired_played_at",
         "ms_played_c AS repaired_ms_played",
         "repairs",
+        "plausible",
     )

@@ -90,7 +90,8 @@ def _flows(numbered: DataFrame, links: DataFrame) -> DataFrame:
 
     One extra node, the pool, receives a copy of every flow into a dead end, so its score is their total,
     and it passes that on evenly. An iteration is then one join and one sum, with no total to collect.
-    The flows of a source with very many targets are split by ``salt``.
+    An empty flow from the pool to itself gives it a score row even where there is no dead end. The flows of a
+    source with very many targets are split by ``salt``.
     """
     node_count = F.lit(max(numbered.count(), 1))
     sources = numbered.selectExpr("node AS source", "id AS source_id", "out_weight", "salts AS source_salts")
@@ -102,13 +103,15 @@ def _flows(numbered: DataFrame, links: DataFrame) -> DataFrame:
     )
     direct = lookup_join(along_links, numbered, ["node"], "inner", spread_by=["source_id"]).unionByName(from_pool)
     targets = F.expr(f"explode(if(out_weight IS NULL, array(id, {_POOL}), array(id)))")
-    return direct.withColumn("target", targets).select(
+    flows = direct.withColumn("target", targets).select(
         F.col("source_id").alias("source"),
         F.pmod(F.xxhash64("id"), "source_salts").alias("salt"),
         "target",
         F.when(F.col("target") == _POOL, salts_for(node_count)).otherwise(F.col("salts")).alias("target_salts"),
         "share",
     )
+    pool, nothing = F.lit(_POOL), F.lit(0)
+    return flows.union(links.sparkSession.range(1).select(pool, nothing, pool, salts_for(node_count), nothing))
 
 
 def _scores(flows: DataFrame, amount: Column) -> DataFrame:

@@ -183,7 +183,8 @@ QUALIFY variant <> usual
 SALVAGEABLE_PLAYS = rf"""
 SELECT snapshot_date, play_id, user_id, played_at, ms_played,
        coalesce(played_at_c, time_read) AS repaired_played_at, coalesce(ms_played_c, ms_read) AS repaired_ms_played,
-       concat_ws(', ', time_repair, ms_repair) AS repairs
+       concat_ws(', ', time_repair, ms_repair) AS repairs,
+       played_at_c IS NOT NULL OR snapshot_date - time_read::DATE BETWEEN 0 AND 27 AS plausible
 FROM (
     SELECT *,
         CASE WHEN played_at SIMILAR TO '\d{{10}}' THEN 'epoch seconds'
@@ -203,7 +204,7 @@ FROM (
              WHEN ms_repair IS NOT NULL THEN try_cast(regexp_replace(ms_played, '\D', '', 'g') AS BIGINT)
         END AS ms_read
     FROM {JUDGED_PLAYS} WHERE reject_reason <> '' AND play_id IS NOT NULL AND user_id IS NOT NULL)
-WHERE (played_at_c IS NOT NULL OR snapshot_date - time_read::DATE BETWEEN 0 AND 27) AND repaired_ms_played > 0
+WHERE repaired_played_at IS NOT NULL AND repaired_ms_played > 0
 """
 
 
@@ -211,13 +212,17 @@ def _missing(columns: str) -> str:
     return "concat_ws(', ', " + ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns.split(", ")) + ")"
 
 
+def _power_of_two(number: str) -> str:
+    return f"(sign({number}) * 2 ** floor(log2(abs({number}) + 0.5)))::BIGINT::TEXT"
+
+
 TRAIT_DRIFT = f"""
 WITH traits AS (
     SELECT 'plays' AS feed, snapshot_date,
            unnest(['minutes_played', 'hour_of_day', 'days_late', 'missing_columns']) AS trait,
-           unnest([if(ms_played_c IS NULL, NULL, greatest(least(floor(ms_played_c / 60000), 10), -1))::INT::TEXT,
+           unnest([{_power_of_two("floor(ms_played_c / 60000)")},
                    hour(played_at_c)::TEXT,
-                   if(played_at_c IS NULL, NULL, greatest(least(snapshot_date - played_at_c::DATE, 7), -1))::TEXT,
+                   {_power_of_two("snapshot_date - played_at_c::DATE")},
                    {_missing(PLAY_COLUMNS)}]) AS bucket
     FROM {JUDGED_PLAYS}
     UNION ALL
