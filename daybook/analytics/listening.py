@@ -1,4 +1,8 @@
-"""Who listens to what, from Silver plays and the user history."""
+"""Who listens to what, from Silver plays and the user history.
+
+Where a function takes ``landed``, those are the raw plays behind its facts. Shared accounts are then found from
+their ``user_id`` alone, and the facts are not derived a second time.
+"""
 
 from __future__ import annotations
 
@@ -19,19 +23,23 @@ from daybook.runtime import with_true_size
 _ENDLESS_MS = 10**15
 
 
-def with_user_version(plays: DataFrame, history: DataFrame, spread_by: Column | str = "play_id") -> DataFrame:
+def with_user_version(
+    plays: DataFrame, history: DataFrame, spread_by: Column | str = "play_id", landed: DataFrame | None = None
+) -> DataFrame:
     """Give each play the ``valid_from``, ``country`` and ``plan_tier`` that its user had when it began."""
-    return with_version(plays, history, ["user_id"], "played_at", ["country", "plan_tier"], [spread_by])
+    return with_version(plays, history, ["user_id"], "played_at", ["country", "plan_tier"], [spread_by], landed)
 
 
-def uncovered_plays(facts: DataFrame, history: DataFrame, rejected_users: DataFrame) -> DataFrame:
+def uncovered_plays(
+    facts: DataFrame, history: DataFrame, rejected_users: DataFrame, landed: DataFrame | None = None
+) -> DataFrame:
     """Per user, the plays that no version covers, and the ``problem`` behind it."""
     mentions = history.select("user_id", "valid_from").unionByName(
         rejected_users.select("user_id"), allowMissingColumns=True
     )
     problem = F.expr("if(min(valid_from) IS NULL, 'quarantined user', 'before first version')")
     listed = mentions.groupBy("user_id").agg(F.min("valid_from").alias("covered_from"), problem.alias("problem"))
-    plays = lookup_join(facts, with_true_size(listed), ["user_id"], "left", spread_by=["play_id"])
+    plays = lookup_join(facts, with_true_size(listed), ["user_id"], "left", spread_by=["play_id"], counted_in=landed)
     return (
         plays.where("covered_from IS NULL OR played_at < covered_from")
         .fillna({"problem": "unknown user"})
@@ -44,10 +52,10 @@ def uncovered_plays(facts: DataFrame, history: DataFrame, rejected_users: DataFr
     )
 
 
-def listening_by_segment(facts: DataFrame, history: DataFrame) -> DataFrame:
+def listening_by_segment(facts: DataFrame, history: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Plays, exact listeners and listening time per event day, by the country and plan at play time."""
     return (
-        with_user_version(facts, history)
+        with_user_version(facts, history, landed=landed)
         .groupBy("event_date", "country", "plan_tier")
         .agg(
             F.count("*").alias("plays"),
@@ -57,7 +65,7 @@ def listening_by_segment(facts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def restatements(facts: DataFrame, changes: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Per event day, the plays that late user changes moved from one country and plan to another.
 
     ``changes`` is the users' change feed. The ``reported_`` values are those that a lookup gave once the
@@ -67,7 +75,7 @@ def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
     change = F.struct("valid_from", "snapshot_date", F.struct("country", "plan_tier").alias("segment"))
     known = with_true_size(changes.groupBy("user_id").agg(F.collect_list(change).alias("changes")))
     in_force = "array_max(filter(changes, change -> change.valid_from <= played_at AND {})).segment"
-    looked_up = lookup_join(facts, known, ["user_id"], "inner", spread_by=["play_id"]).withColumns(
+    looked_up = lookup_join(facts, known, ["user_id"], "inner", spread_by=["play_id"], counted_in=landed).withColumns(
         {
             "reported": F.expr(in_force.format("change.snapshot_date <= snapshot_date")),
             "final": F.expr(in_force.format("true")),
@@ -86,11 +94,11 @@ def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def weekly_charts(facts: DataFrame, history: DataFrame, length: int = 10) -> DataFrame:
+def weekly_charts(facts: DataFrame, history: DataFrame, length: int = 10, landed: DataFrame | None = None) -> DataFrame:
     """The most played titles per week and per country of the listener at the time."""
     chart = ["week_start", "country"]
     titles = (
-        with_user_version(facts.where("content_id IS NOT NULL"), history)
+        with_user_version(facts.where("content_id IS NOT NULL"), history, landed=landed)
         .groupBy(week_start("event_date").alias("week_start"), "country", "content_id")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )

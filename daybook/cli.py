@@ -14,10 +14,11 @@ from daybook.days import Day, day_range, parse_days
 from daybook.feeds import FEEDS, USERS, feed_from_toml
 from daybook.plans.corrections import rebuild_history, release_quarantine
 from daybook.plans.derived import update_derived_tables
-from daybook.plans.erasure import closed_accounts, erase_closed_accounts
+from daybook.plans.erasure import IncompleteErasure, closed_accounts, erase_closed_accounts
 from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import LostColumns, ingest, ingest_feeds, land, refine, resume
 from daybook.plans.verification import refine_stale_days
+from daybook.plans.warehouse import SegmentedPlays, StarSchema
 from daybook.queries.catalog import LAKE_REPORTS
 from daybook.session import build_session
 from daybook.sources.drops import MissingDrop, export_drops, stream_drops
@@ -28,7 +29,7 @@ from daybook.streaming.runner import drain, start
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a drop was missing or refused, and 2 for wrong arguments."""
+    """Run one command. It exits with 1 for a missing or refused drop or a partial erasure, 2 for wrong arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
     if "through" in args and args.through:
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"daybook {args.command}", dict(args.conf))
     try:
         args.run(Lake(spark, args.output_dir), args)
-    except (MissingDrop, LostColumns) as refusal:
+    except (MissingDrop, LostColumns, IncompleteErasure) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -95,8 +96,14 @@ def _release(lake: Lake, args: Namespace) -> None:
 
 
 def _derive(lake: Lake, args: Namespace) -> None:
-    """Bring the tables derived from Silver plays up to date with some drops."""
+    """Bring the tables derived from Silver up to date with some new or corrected drops."""
     update_derived_tables(lake, args.days)
+    SegmentedPlays(lake).update(args.days)
+
+
+def _star(lake: Lake, args: Namespace) -> None:
+    """Load some drops of both feeds into the star schema."""
+    StarSchema(lake).update(args.days)
 
 
 def _erase(lake: Lake, args: Namespace) -> None:
@@ -123,7 +130,9 @@ def _status(lake: Lake, args: Namespace) -> None:
 
 def _export(lake: Lake, args: Namespace) -> None:
     """Write days of Silver events as JSON drops."""
-    export_drops(lake.facts(args.feed).read(args.days).select(*args.feed.columns, "snapshot_date"), args.target)
+    silver = lake.facts(args.feed)
+    days = set(args.days).intersection(silver.days())
+    export_drops(silver.read(days).select(*args.feed.columns, "snapshot_date"), args.target, days)
 
 
 def _report(lake: Lake, args: Namespace) -> None:
@@ -167,6 +176,7 @@ def _parser() -> ArgumentParser:
     command("rebuild", _rebuild, _feed_option(DimensionFeed))
     command("release", _release, _feed_option(FactFeed))
     command("derive", _derive, days)
+    command("star", _star, days)
     erase = command("erase", _erase)
     erase.add_argument("--recent-drops", type=int, default=3, help="extracts to be absent from (default: %(default)s)")
     erase.add_argument("--dry-run", action="store_true", help="only count the accounts")

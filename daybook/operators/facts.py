@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_day
 from daybook.operators.dedup import first_per_drop, first_per_key, tie_break
+from daybook.operators.joins import KeyFilter
 from daybook.operators.validation import valid_rows
 from daybook.sources.schemas import in_declared_order
 from daybook.spec import FactFeed
@@ -35,3 +39,21 @@ def merge_facts(stored: DataFrame, bronze: DataFrame, feed: FactFeed) -> DataFra
     """Let further landed rows compete with the stored facts of their drops. Repeating it changes nothing."""
     contenders = stored.drop("event_date").unionByName(valid_rows(bronze, feed))
     return as_facts(earliest_events(contenders, feed), feed)
+
+
+def fact_changes(
+    stored: DataFrame, bronze: DataFrame, feed: FactFeed, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts that further landed rows add to the stored ones of their drops, and those that they displace.
+
+    Only stored rows with one of the landed keys are compared. ``stored`` may still hold rows that were displaced
+    earlier. Both results rest on tables made by ``keep``, so they stay the same while ``stored`` is written to.
+    """
+    identity = [*feed.key, "snapshot_date"]
+    rivals = keep(earliest_events(KeyFilter(bronze, identity, keep).matching(stored), feed))
+    arrived = as_facts(valid_rows(bronze, feed), feed)
+    pool = rivals.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    order = [*tie_break(pool, [feed.record_time, *feed.value_columns]), "is_new"]
+    gained = keep(first_per_key(pool, identity, order).where("is_new").drop("is_new"))
+    same_event = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in identity]
+    return gained, rivals.alias("old").join(gained.alias("new"), same_event, "semi")

@@ -69,17 +69,22 @@ def build_history(kept: DataFrame, feed: DimensionFeed) -> DataFrame:
     return as_history(close_intervals(latest_versions(kept.repartition(*feed.key), feed), feed), feed)
 
 
-def merge_history(stored: DataFrame, kept: DataFrame, feed: DimensionFeed) -> DataFrame:
+def has_crowded_key(stored: DataFrame, feed: DimensionFeed) -> bool:
+    """Whether an entity has too many rows for a task, as it may in a damaged history or one from another system."""
+    return not hot_keys(stored, feed.key).isEmpty()
+
+
+def merge_history(stored: DataFrame, kept: DataFrame, feed: DimensionFeed, crowded: bool | None = None) -> DataFrame:
     """Merge ``kept_rows`` into a stored history and recompute every interval.
 
     No stored version is lost, a late one takes its place between its neighbours, and merging the same
     rows again changes nothing.
 
-    The stored rows may be damaged or come from another system, so their keys are counted first. If one
-    has too many rows for a task, the merge takes further shuffles to handle its time line in slices.
+    If a stored key is ``crowded``, the merge takes further shuffles to handle its time line in slices. Where the
+    caller does not know, the stored keys are counted first.
     """
     pooled = pool_versions(stored, kept, feed)
-    if hot_keys(stored, feed.key).isEmpty():
+    if not (has_crowded_key(stored, feed) if crowded is None else crowded):
         return build_history(pooled, feed)
     versions = latest_versions(pooled, feed)
     return as_history(with_next(versions, feed.key, ["valid_from"], {"valid_to": "valid_from"}), feed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 # The list of hot keys is broadcast. A key that misses it holds under 0.01% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
+# Keys too many to broadcast are summed up in a bitmap of at most this many 64-bit words, which is broadcast instead.
+BITMAP_WORDS = 1 << 21
 
 
 def salts_for(row_count: Column) -> Column:
@@ -56,6 +58,7 @@ def lookup_join(
     spread_by: Sequence[Column | str],
     condition: Column | None = None,
     key_size: str | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -64,7 +67,8 @@ def lookup_join(
     Apart from the key, which must have the same type on both sides, the sides share no column name.
 
     Finding the hot keys takes a pass over ``rows``, unless ``key_size`` names a column of the lookup that
-    bounds each key's number of rows. The lookup must then have one row per key.
+    bounds each key's number of rows. The lookup must then have one row per key. Where ``rows`` are dear to compute,
+    that pass can go over ``counted_in``: cheaper rows in which each key is about as frequent.
     """
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in key]
     output = [*rows.columns, *added]
@@ -74,7 +78,7 @@ def lookup_join(
         if key_size:
             hot = _hottest(lookup.select(F.xxhash64(*key).alias("_key_hash"), F.col(key_size).alias("count")))
         else:
-            hot = hot_keys(rows, key)
+            hot = hot_keys(rows if counted_in is None else counted_in, key)
         spread = rows.withColumn("_spread", F.xxhash64(*spread_by))
         rows = _with_salts(spread, key, hot).withColumn("_salt", F.pmod("_spread", "_salts"))
         lookup = _with_salts(lookup, key, hot).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
@@ -91,12 +95,59 @@ def with_version(
     time: str,
     attributes: Sequence[str],
     spread_by: Sequence[Column | str],
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the ``valid_from`` and ``attributes`` of the version in force at its ``time``.
 
     An event at the instant of a change gets the new version, and one that no version covers gets nulls.
-    ``spread_by`` tells the events of one key apart, as in ``lookup_join``.
+    ``spread_by`` and ``counted_in`` serve to split the events of hot keys, as in ``lookup_join``.
     """
     versions = history.select(*key, "valid_from", "valid_to", *attributes)
     in_force = F.expr(f"valid_from <= `{time}` AND (valid_to IS NULL OR `{time}` < valid_to)")
-    return lookup_join(events, versions, key, "left", spread_by, condition=in_force).drop("valid_to")
+    return lookup_join(events, versions, key, "left", spread_by, in_force, counted_in=counted_in).drop("valid_to")
+
+
+class KeyFilter:
+    """Parts a large stored table into the rows that share a key with a batch and all others.
+
+    The stored rows are only scanned: either the batch's keys are broadcast or a bitmap of them is, and just the
+    rows that pass the bitmap are shuffled. Keys are compared by a 64-bit hash in which null equals null, so a rare
+    stranger counts as matching. ``keep`` stores the hashes, and ``spread_by`` splits keys with many stored rows.
+    """
+
+    def __init__(
+        self,
+        batch: DataFrame,
+        key: Sequence[str],
+        keep: Callable[[DataFrame], DataFrame],
+        spread_by: Sequence[Column | str] = (),
+    ) -> None:
+        self._hash = F.xxhash64(*key)
+        self._hashes = keep(batch.select(self._hash.alias("_hash")).distinct())
+        self._spread_by = spread_by
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        return self._by_hash(stored if fits_broadcast(self._hashes) else self._by_bitmap(stored, "semi"), "semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        if fits_broadcast(self._hashes):
+            return self._by_hash(stored, "anti")
+        return self._by_bitmap(stored, "anti").unionByName(self._by_hash(self._by_bitmap(stored, "semi"), "anti"))
+
+    def _by_hash(self, stored: DataFrame, how: str) -> DataFrame:
+        hashed = stored.withColumn("_hash", self._hash)
+        if self._spread_by:
+            return lookup_join(hashed, self._hashes, ["_hash"], how, self._spread_by).drop("_hash")
+        return hashed.join(self._hashes, "_hash", how).drop("_hash")
+
+    def _by_bitmap(self, stored: DataFrame, how: str) -> DataFrame:
+        def word(hashed: Column) -> Column:
+            return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+
+        def bit(hashed: Column) -> Column:
+            return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+
+        known = F.col("_hash")
+        bitmap = self._hashes.groupBy(word(known).alias("_word")).agg(F.bit_or(bit(known)).alias("_bits"))
+        is_set = (word(self._hash) == F.col("_word")) & (bit(self._hash).bitwiseAND(F.col("_bits")) != 0)
+        return stored.join(F.broadcast(bitmap), is_set, how)

@@ -2,8 +2,7 @@
 
 A shared account never pauses, so one session can hold a large part of all plays. Plays are therefore
 first reduced to half-hour slots, within which they always belong together. Only the slots, at most 48
-a day, are put in order per account. Should a stuck clock crowd one slot, adaptive execution splits
-the join that gives its plays their session.
+a day, are put in order per account. Should a stuck clock crowd one slot, joins on it are salted.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import MICROS_PER_SECOND, MINUTE_SECONDS, micros_between, time_slot
 from daybook.functions.totals import safe_sum
+from daybook.operators.joins import lookup_join
+from daybook.runtime import materialize
 
 SESSION_GAP_SECONDS = 30 * MINUTE_SECONDS
 
@@ -27,31 +28,41 @@ def within_session_gap(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) <= SESSION_GAP_SECONDS * MICROS_PER_SECOND
 
 
+def with_session_start(stretches: DataFrame) -> DataFrame:
+    """Add the start of the session that each stretch of a user's listening, from ``first`` to ``last``, is part of."""
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    continues = within_session_gap(F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "first")
+    opened = stretches.withColumn("session_start", F.when(continues, None).otherwise(F.col("first")))
+    return opened.withColumn("session_start", F.max("session_start").over(in_order))
+
+
 def sessionize(plays: DataFrame, sums: Mapping[str, Column], distinct: tuple[str, str]) -> DataFrame:
     """One row per session: ``user_id``, ``session_start``, ``last_played_at`` and the requested measures.
 
     ``sums`` maps result columns to what they add up. ``distinct`` is a result column and the column
-    whose distinct non-null values it counts exactly.
+    whose distinct non-null values it counts exactly. A slot carries its least and greatest such value along, so
+    only the few slots with more than two are joined back to their values.
     """
     distinct_name, counted = distinct
-    parts = plays.groupBy("user_id", session_slot("played_at").alias("slot"), counted).agg(
-        F.min("played_at").alias("first"),
-        F.max("played_at").alias("last"),
-        *(safe_sum(amount).alias(name) for name, amount in sums.items()),
-    )
-    slots = parts.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = within_session_gap(F.lag("last").over(in_order), "first")
-    opened = slots.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-    starts = opened.select("user_id", "slot", F.max("opens_at").over(in_order).alias("session_start"))
-
-    return (
-        parts.join(starts, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last").alias("last_played_at"),
-            *(safe_sum(name).alias(name) for name in sums),
-            F.count_distinct(counted).alias(distinct_name),
+    parts = materialize(
+        plays.groupBy("user_id", session_slot("played_at").alias("slot"), counted).agg(
+            F.min("played_at").alias("first"),
+            F.max("played_at").alias("last"),
+            *(safe_sum(amount).alias(name) for name, amount in sums.items()),
         )
     )
+    totals = [safe_sum(name).alias(name) for name in sums]
+    slots = parts.groupBy("user_id", "slot").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        *totals,
+        F.count(counted).alias("values"),
+        F.array(F.min(counted), F.max(counted)).alias("extremes"),
+    )
+    session = ["user_id", "session_start"]
+    slots = materialize(with_session_start(slots))
+    varied = slots.where("values > 2").select(*session, "slot", "values")
+    joined_back = lookup_join(parts, varied, ["user_id", "slot"], "inner", [counted], key_size="values")
+    values = slots.select(*session, F.explode("extremes").alias(counted)).union(joined_back.select(*session, counted))
+    counts = values.groupBy(*session).agg(F.count_distinct(counted).alias(distinct_name))
+    return slots.groupBy(*session).agg(F.max("last").alias("last_played_at"), *totals).join(counts, session)

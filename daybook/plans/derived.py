@@ -10,41 +10,74 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from daybook.analytics.sketches import listener_sketches, rolling_listeners
 from daybook.days import Day, distinct_days, in_days
 from daybook.feeds import PLAYS
 from daybook.functions.totals import safe_sum
+from daybook.operators.joins import KeyFilter, lookup_join
 from daybook.runtime import temporary_tables
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 
 
 class UniquePlays:
-    """Each play once, as first delivered, although the source sends some again on later days."""
+    """Each play once, as first delivered, although the source sends some again on later days.
+
+    The later deliveries are kept apart in the small table ``repeats``. A new drop therefore rewrites no older day,
+    and a play that a corrected drop withdraws falls back to its next delivery.
+    """
 
     def __init__(self, lake: Lake) -> None:
-        schema = StructType([*PLAYS.silver_schema, StructField("delivered_on", ArrayType(DateType()))])
-        self.table = DailyTable(lake.spark, lake.derived_path("unique_plays"), schema)
+        path = lake.derived_path("unique_plays")
+        self.table = DailyTable(lake.spark, path, PLAYS.silver_schema)
+        self.repeats = DailyTable(lake.spark, f"{path}_repeats", PLAYS.silver_schema)
 
     def read(self) -> DataFrame:
         """The plays, each with the number of drops that brought it and the last of them."""
-        counted = ["cast(size(delivered_on) AS bigint) AS deliveries", "array_max(delivered_on) AS last_snapshot_date"]
-        return self.table.read().selectExpr(*PLAYS.silver_schema.names, *counted)
+        later = self.repeats.read().groupBy("play_id").agg(
+            F.count_distinct("snapshot_date").alias("repeats"), F.max("snapshot_date").alias("last_repeat")
+        )
+        return self.table.read().join(later, "play_id", "left").selectExpr(
+            *PLAYS.silver_schema.names,
+            "1 + coalesce(repeats, 0) AS deliveries",
+            "coalesce(last_repeat, snapshot_date) AS last_snapshot_date",
+        )
 
     def update(self, facts: DataFrame, days: Sequence[Day]) -> None:
-        """Add drops, in any order. Nothing is retracted: a play that was once delivered stays."""
-        sent_again = self.table.read().join(facts, "play_id", "semi")
-        touched = sorted({*days, *distinct_days(sent_again)})
-        deliveries = self.table.read(touched).unionByName(facts.withColumn("delivered_on", F.array("snapshot_date")))
-        values = [name for name in PLAYS.silver_schema.names if name not in ("play_id", "snapshot_date")]
-        # A play has one fact per drop, so its list of days is no longer than the number of drops.
-        merged = deliveries.groupBy("play_id").agg(
-            F.min(F.struct("snapshot_date", *values)).alias("first"),
-            F.expr("array_sort(array_distinct(flatten(collect_list(delivered_on))))").alias("delivered_on"),
-        )
-        self.table.rewrite(merged.select("play_id", "first.*", "delivered_on"), touched)
+        """Put the facts in place of any stored from the same drops, which may come in any order."""
+        with temporary_tables(facts.sparkSession) as keep:
+            incoming = keep(self.table.conform(facts))
+            # A correction also looks at all repeats: an attempt that stopped may have left one in both tables.
+            unsettled = self.repeats.empty() if set(days).isdisjoint(self.table.days()) else self.repeats.read()
+            affected = KeyFilter(incoming.union(self.table.read(days)).union(unsettled), ["play_id"], keep)
+            firsts, repeats = (
+                table.read().where(~in_days(days)).withColumn("was_first", F.lit(table is self.table))
+                for table in (self.table, self.repeats)
+            )
+            rivals = keep(affected.matching(firsts.unionByName(repeats)))
+            deliveries = incoming.unionByName(rivals, allowMissingColumns=True)
+            # A single drop has each id once, so then only the ids that were sent before need to be grouped.
+            contested = deliveries if len(days) > 1 else KeyFilter(rivals, ["play_id"], keep).matching(deliveries)
+            spans = contested.groupBy("play_id").agg(F.min("snapshot_date").alias("first_day"), F.count("*").alias("n"))
+            ranked = lookup_join(deliveries, keep(spans.where("n > 1")), ["play_id"], "left", ["play_id"], key_size="n")
+            self._store(ranked.withColumn("is_first", F.expr("(snapshot_date = first_day) IS NOT FALSE")), days)
+
+    def _store(self, deliveries: DataFrame, days: Sequence[Day]) -> None:
+        """Write ``days``, and move those stored deliveries that have gained or lost first place.
+
+        A delivery reaches its new table before it leaves the old one, so a stopped update can be repeated.
+        """
+        delivery, names = ["play_id", "snapshot_date"], PLAYS.silver_schema.names
+        moved = deliveries.where("was_first <> is_first").dropDuplicates(delivery)
+        if moved_days := distinct_days(moved):
+            self.repeats.append(moved.where("NOT is_first"))
+        for table, belongs in ((self.table, "is_first"), (self.repeats, "NOT is_first")):
+            rows = deliveries.where("was_first IS NULL").where(belongs).select(*names)
+            if moved_days:
+                staying = table.read(moved_days).join(moved, delivery, "anti")
+                rows = rows.unionByName(staying).unionByName(moved.where(belongs).select(*names))
+            table.rewrite(rows, [*days, *moved_days])
 
 
 class PlaysByEventDay:

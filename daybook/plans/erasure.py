@@ -13,14 +13,34 @@ from daybook.days import day_literal, distinct_days
 from daybook.feeds import PLAYS, USERS
 from daybook.operators.joins import lookup_join, place_in_scan
 from daybook.plans.derived import PlaysByEventDay, UniquePlays
+from daybook.plans.warehouse import SegmentedPlays, StarSchema
 from daybook.runtime import run_together, temporary_tables
+from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable, Table
+from daybook.streaming.outlets import EnrichedPlays, FirstSightings
 from daybook.streaming.sessions import LiveSessions
+from daybook.streaming.totals import DailyCounts, HourlyTraffic
+
+# Where a stop can leave rows outside any table: the uncommitted output of a write, and a stream's staged batch.
+_UNFINISHED_WRITES = (
+    "*/*/{_temporary,.spark-staging-*}",
+    "*/_*.staged-*/rows/_temporary",
+    "_streams/*/*/staged/_temporary",
+    "_streams/*/*/staged/*/*.parquet",
+)
 
 log = logging.getLogger(__name__)
 
 
+class IncompleteErasure(RuntimeError):
+    """The unfinished writes at ``paths`` may still hold erased rows."""
+
+    def __init__(self, paths: list[str]) -> None:
+        super().__init__(f"could not reach {', '.join(paths)}; restart their jobs or remove them, and erase again")
+        self.paths = paths
+
+
 def closed_accounts(extracts: DataFrame, recent_drops: int = 3) -> DataFrame:
     """The ``user_id`` of each account that has no row, valid or not, in the latest extracts.
 
@@ -34,43 +54,65 @@ def closed_accounts(extracts: DataFrame, recent_drops: int = 3) -> DataFrame:
 
 
 def erase(table: Table, keys: DataFrame) -> None:
-    """Delete the rows that match a row of ``keys`` in all its columns. Days without any stay untouched."""
+    """Delete the rows that match a row of ``keys`` in all its columns. Days without any stay untouched.
 
+    The same rows go from the staged copies that stopped runs have left beside the table.
+    """
+    table = table.with_stored_columns()
+    _delete_rows(table, keys)
+    for path in table.leftovers():
+        log.warning("%s was left by a stopped run and can be removed", path)
+        erase(Table(table.spark, f"{path}/rows", table.schema), keys)
+
+
+def _delete_rows(table: Table, keys: DataFrame) -> None:
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, keys, keys.columns, how, spread_by=[place_in_scan()])
 
-    table = table.with_stored_columns()
     doomed = matching(table.read(), "semi")
     if isinstance(table, DailyTable):
         days = distinct_days(doomed, table.day_column)
         table.rewrite(matching(table.read(days), "anti"), days)
     elif not doomed.isEmpty():
         table.rewrite(matching(table.read(), "anti"))
-    for path in table.leftovers():
-        log.warning("%s was left by a stopped run and may hold erased rows; remove it by hand", path)
 
 
 def erase_accounts(lake: Lake, accounts: DataFrame, more_tables: Iterable[Table] = ()) -> None:
     """Erase each ``user_id`` of ``accounts`` from all layers of both feeds, the derived tables and ``more_tables``.
 
-    The landed extracts go last. They tell which accounts are closed, so a stopped run can be repeated.
+    The landed extracts go last. They tell which accounts are closed, so a run that stopped, or that raised
+    ``IncompleteErasure``, can be repeated.
     """
-    sessions = LiveSessions(lake)
-    tables = [
+    tables = [*_tables_with_accounts(lake), *more_tables]
+    with temporary_tables(lake.spark) as keep:
+        ids = keep(accounts.select("user_id").distinct())
+        run_together(lake.spark, *(partial(erase, table, ids) for table in tables if table.exists()))
+        root = Location(lake.spark, lake.root)
+        if unreached := [path for pattern in _UNFINISHED_WRITES for path in root.matches(pattern)]:
+            raise IncompleteErasure(unreached)
+        erase(lake.bronze(USERS), ids)
+
+
+def _tables_with_accounts(lake: Lake) -> list[Table]:
+    """Every table that has a ``user_id``, apart from the landed extracts."""
+    sessions, unique, star = LiveSessions(lake), UniquePlays(lake), StarSchema(lake)
+    return [
         *lake.layers(PLAYS).values(),
         lake.history(USERS),
         lake.quarantine(USERS),
         lake.streamed_extracts(USERS),
-        UniquePlays(lake).table,
+        unique.table,
+        unique.repeats,
         PlaysByEventDay(lake).table,
+        star.users,
+        *(table for plays in (star.plays, SegmentedPlays(lake).plays) for table in (plays.table, plays.versions_used)),
         sessions.table,
-        sessions.plays,
-        *more_tables,
+        sessions.ids,
+        DailyCounts(lake).ledger,
+        HourlyTraffic(lake).too_late,
+        FirstSightings(lake).table,
+        EnrichedPlays(lake).table,
     ]
-    with temporary_tables(lake.spark) as keep:
-        ids = keep(accounts.select("user_id").distinct())
-        run_together(lake.spark, *(partial(erase, table, ids) for table in tables if table.exists()))
-        erase(lake.bronze(USERS), ids)
 
 
 def erase_closed_accounts(lake: Lake, recent_drops: int = 3) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.days import Day, DayOrDays, in_days, parse_days
 from daybook.operators.facts import build_facts
-from daybook.operators.history import build_history, kept_rows, merge_history
+from daybook.operators.history import build_history, has_crowded_key, kept_rows, merge_history
 from daybook.operators.validation import rejected_rows
 from daybook.runtime import run_together
 from daybook.sources.drops import MissingDrop, drop_days, read_drops
@@ -40,8 +40,7 @@ def ingest(
 ) -> None:
     """Take the drops ``<source>/<day>`` through all three layers, replacing only those days.
 
-    A malformed day or a missing drop fails before anything is written. With ``strict``, so does a drop
-    that has lost a required column, which would otherwise send the whole day to quarantine.
+    A malformed day or a missing drop fails before anything is written. For ``strict``, see ``load``.
     """
     if days := parse_days(days):
         load(lake, feed, read_drops(lake.spark, feed, source, days, run_time), days, strict)
@@ -78,9 +77,15 @@ def resume(
 
 
 def load(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day], strict: bool = False) -> None:
-    """Store rows that already have Bronze's columns as the whole delivery of ``days``, and refine them."""
-    if strict:
-        check_required_columns(bronze, feed)
+    """Store rows that already have Bronze's columns as the whole delivery of ``days``, and refine them.
+
+    ``strict`` refuses a drop that has lost a required column, which would otherwise send its whole day to
+    quarantine. What is stored for that day stays, the other days are loaded, and then ``LostColumns`` is raised.
+    """
+    if strict and (lost := lost_columns(bronze, feed)):
+        if sound := [day for day in days if day not in lost]:
+            load(lake, feed, bronze.where(in_days(sound)), sound)
+        raise LostColumns(feed, lost)
     store_bronze(lake, feed, bronze, days)
     _finish(lake, feed, days)
 
@@ -113,22 +118,6 @@ def refine_rows(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day])
         run_together(lake.spark, *(partial(step, lake, feed, bronze, days) for step in steps))
 
 
-def refine_sound_drops(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> Mapping[Day, Sequence[str]]:
-    """Refine the drops that have all required columns, and return what each of the others has lost.
-
-    Nothing is written for a refused drop, so what was stored for its day stays.
-    """
-    refused: Mapping[Day, Sequence[str]] = {}
-    try:
-        check_required_columns(bronze, feed)
-    except LostColumns as refusal:
-        log.warning("%s", refusal)
-        refused = refusal.by_day
-    accepted = [day for day in days if day not in refused]
-    refine_rows(lake, feed, bronze.where(in_days(accepted)), accepted)
-    return refused
-
-
 def store_bronze(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
     """Replace days of Bronze. They count as unfinished from now until they have been refined."""
     lake.mark_started(feed, days)
@@ -152,13 +141,15 @@ def store_quarantine(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[D
 def merged_history(lake: Lake, feed: DimensionFeed, bronze: DataFrame) -> DataFrame:
     """What the stored history becomes with these landed rows. A first run has nothing to merge."""
     history, kept = lake.history(feed), kept_rows(bronze, feed)
-    return merge_history(history.read(), kept, feed) if history.exists() else build_history(kept, feed)
+    crowded = history.exists() and not lake.is_history_even(feed) and has_crowded_key(history.read(), feed)
+    if not crowded:
+        lake.mark_history_even(feed)
+    return merge_history(history.read(), kept, feed, crowded) if history.exists() else build_history(kept, feed)
 
 
-def check_required_columns(bronze: DataFrame, feed: Feed) -> None:
-    """Raise ``LostColumns`` if a required column is null in every row of one of the drops."""
+def lost_columns(bronze: DataFrame, feed: Feed) -> dict[Day, list[str]]:
+    """For each drop that has any, the required columns that are null in all its rows."""
     names = feed.required_columns
     filled = bronze.groupBy("snapshot_date").agg(F.array(*map(F.count, names))).collect()
     lost = {str(day): [name for name, count in zip(names, counts) if count == 0] for day, counts in filled}
-    if lost := {day: columns for day, columns in lost.items() if columns}:
-        raise LostColumns(feed, lost)
+    return {day: columns for day, columns in lost.items() if columns}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.analytics import listening, networks, versions
-from daybook.feeds import USERS
+from daybook.feeds import PLAYS, USERS
 from daybook.operators.validation import valid_rows
 from daybook.queries.dataset import open_dataset
 from daybook.runtime import scratch_folder
@@ -16,19 +16,19 @@ def plays_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the country and plan that its user had at the moment of playing."""
     data = open_dataset(spark, data_dir)
     plays = data.facts().select("snapshot_date", "play_id", "user_id", "played_at", "ms_played")
-    return listening.with_user_version(plays, data.segment_history())
+    return listening.with_user_version(plays, data.segment_history(), landed=data.bronze(PLAYS))
 
 
 def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with valid plays that no version covers, and why."""
     data = open_dataset(spark, data_dir)
-    return listening.uncovered_plays(data.facts(), data.history(), data.quarantine(USERS))
+    return listening.uncovered_plays(data.facts(), data.history(), data.quarantine(USERS), landed=data.bronze(PLAYS))
 
 
 def daily_listening_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store by event day, and return, the plays, listeners and listening time per country and plan."""
     data = open_dataset(spark, data_dir)
-    segments = listening.listening_by_segment(data.facts(), data.segment_history())
+    segments = listening.listening_by_segment(data.facts(), data.segment_history(), landed=data.bronze(PLAYS))
     path = (scratch_folder(spark, "report") / "listening_by_segment").path
     table = DailyTable(spark, path, segments.schema, "event_date")
     table.replace(segments)
@@ -38,13 +38,14 @@ def daily_listening_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that late user changes moved to another country or plan: which published days to restate."""
     data = open_dataset(spark, data_dir)
-    return listening.restatements(data.facts(), versions.change_feed(data.kept_users(), USERS))
+    changes = versions.change_feed(data.kept_users(), USERS)
+    return listening.restatements(data.facts(), changes, landed=data.bronze(PLAYS))
 
 
 def top_content_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played titles per week and country of the listener at the time."""
     data = open_dataset(spark, data_dir)
-    return listening.weekly_charts(data.facts(), data.segment_history())
+    return listening.weekly_charts(data.facts(), data.segment_history(), landed=data.bronze(PLAYS))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from daybook.days import distinct_days, in_days
 from daybook.feeds import PLAYS, USERS
 from daybook.functions.totals import safe_sum
 from daybook.plans.corrections import release_quarantine, replace_extracts
-from daybook.plans.ingest import ingest, land, merged_history, refine_sound_drops, resume, store_bronze, store_silver
+from daybook.plans.ingest import LostColumns, ingest, land, load, merged_history, resume, store_bronze, store_silver
 from daybook.plans.verification import compare_with_bronze
 from daybook.queries.dataset import for_each_feed
 from daybook.queries.workspace import FIRST_RUN, SECOND_RUN, Workspace
@@ -66,8 +66,11 @@ def strict_contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.refine(PLAYS, work.archive.bronze(PLAYS))
     resent = work.archive.resent(PLAYS)
-    days = distinct_days(resent)
-    refused = refine_sound_drops(work.lake, PLAYS, resent, days)
+    days, refused = distinct_days(resent), {}
+    try:
+        load(work.lake, PLAYS, resent, days, strict=True)
+    except LostColumns as refusal:
+        refused = refusal.by_day
 
     lost = (F.when(in_days([day]), ", ".join(columns)) for day, columns in refused.items())
     return layer_counts({"silver": work.lake.facts(PLAYS).read(days)}, days).select(

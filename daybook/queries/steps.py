@@ -29,11 +29,11 @@ def provenance_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze users stored by arrival day and read back through the list of those days."""
+    """All Bronze users stored by arrival day, and the latest day read back without opening the others."""
     work = Workspace(spark, data_dir)
     bronze, days = work.lake.bronze(USERS), work.archive.drops(USERS)
     bronze.replace(work.archive.bronze(USERS), days)
-    return bronze.read(days).drop(CORRUPT_RECORD)
+    return bronze.read(days[-1:]).drop(CORRUPT_RECORD)
 
 
 def history_scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _plays_rejected_for(reasons: str) -> str:
 
 SCANNED_PLAY_LINES = f"SELECT * EXCLUDE (ingested_at, source_file) FROM {LANDED_PLAYS}"
 STAMPED_USER_LINES = f"SELECT user_id, ingested_at, snapshot_date FROM {LANDED_USERS}"
-STORED_EXTRACTS = f"SELECT * FROM {BRONZE_USERS}"
+LATEST_EXTRACT = f"SELECT * FROM {BRONZE_USERS} WHERE snapshot_date = (SELECT max(snapshot_date) FROM bronze_users)"
 REPLACED_EXTRACTS = f"SELECT * FROM {CORRECTED_USERS}"
 REPAIRED_HISTORY = f"SELECT * FROM {history(STORED_HISTORY)}"
 

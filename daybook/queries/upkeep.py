@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics.loads import labelled_union
-from daybook.days import Day, distinct_days, in_days
-from daybook.feeds import FEEDS, PLAYS
+from daybook.days import Day, day_literal, distinct_days, in_days, shift_day
+from daybook.feeds import FEEDS, PLAYS, USERS
 from daybook.functions.totals import safe_sum
 from daybook.operators.facts import build_facts
 from daybook.plans.derived import ActiveListeners, DailyTitleTotals, PlaysByEventDay, UniquePlays
 from daybook.plans.erasure import erase_closed_accounts
+from daybook.plans.warehouse import SegmentedPlays, StarSchema
 from daybook.queries.dataset import Archive, for_each_feed
 from daybook.queries.workspace import Workspace
 from daybook.runtime import materialize, run_together
@@ -62,6 +63,28 @@ def approx_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.read()
 
 
+def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each play once with its country and plan, and carry the resent drops of both feeds through to it."""
+    work = Workspace(spark, data_dir)
+    segmented = SegmentedPlays(work.lake)
+    for delivery in (work.archive.bronze, work.archive.resent):
+        days, _ = run_together(spark, *(partial(work.load, feed, delivery(feed)) for feed in (PLAYS, USERS)))
+        UniquePlays(work.lake).update(work.lake.facts(PLAYS).read(days), days)
+        segmented.update(days)
+    return segmented.read()
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema with all but the last week and then with that week, and total the plays of each user key."""
+    work = Workspace(spark, data_dir)
+    star, drops = StarSchema(work.lake), work.archive.drops(PLAYS)
+    is_early = F.col("snapshot_date") <= day_literal(shift_day(drops[-1], -7)) if drops else F.lit(False)
+    for due in (is_early, ~is_early):
+        loads = (partial(work.load, feed, work.archive.bronze(feed).where(due)) for feed in FEEDS)
+        star.update(sorted(set().union(*run_together(spark, *loads))))
+    return star.totals()
+
+
 def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all layers, erase the accounts missing from the last three extracts, and count before and after."""
     work = Workspace(spark, data_dir)

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from daybook.queries.dataset_sql import CORRECTED_PLAYS, FACTS, HISTORY, JUDGED_PLAYS, JUDGED_USERS, facts, rejected
+from daybook.queries.dataset_sql import (
+    CORRECTED_PLAYS,
+    FACTS,
+    HISTORY,
+    JUDGED_PLAYS,
+    JUDGED_USERS,
+    KEPT_USERS,
+    RESENT_USERS,
+    facts,
+    history,
+    kept_users,
+    rejected,
+)
 
 UNIQUE_PLAYS = f"""
 SELECT * EXCLUDE (ingested_at, source_file), count(*) OVER play AS deliveries,
@@ -34,6 +46,28 @@ JOIN listened ON listened.event_date BETWEEN days.event_date - 27 AND days.event
 GROUP BY 1
 """
 
+CORRECTED_SEGMENTED_PLAYS = f"""
+SELECT play.* EXCLUDE (created_at, updated_at, ingested_at, source_file), country, plan_tier
+FROM (FROM {facts(CORRECTED_PLAYS)} QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY play_id)) play
+ASOF LEFT JOIN {history(kept_users(RESENT_USERS), HISTORY)} known
+    ON play.user_id = known.user_id AND played_at >= valid_from
+"""
+
+PLAYS_BY_USER_KEY = f"""
+WITH dimension AS (
+    SELECT row_number() OVER (ORDER BY first_kept, user_id) AS user_key,
+           user_id, country, plan_tier, valid_from, valid_to
+    FROM {HISTORY}
+    JOIN (SELECT user_id, valid_from, min(snapshot_date) AS first_kept FROM {KEPT_USERS} GROUP BY ALL)
+        USING (user_id, valid_from)
+), keyed AS (
+    SELECT coalesce(user_key, 0) AS user_key, ms_played
+    FROM {FACTS} play ASOF LEFT JOIN dimension ON play.user_id = dimension.user_id AND played_at >= valid_from
+)
+SELECT listed.*, count(ms_played) AS plays, coalesce(sum(ms_played), 0)::BIGINT AS total_ms
+FROM (FROM dimension UNION ALL BY NAME SELECT 0 AS user_key) listed LEFT JOIN keyed USING (user_key) GROUP BY ALL
+"""
+
 _STORED_TABLES = {
     ("plays", "bronze"): "bronze_plays",
     ("plays", "quarantine"): rejected(JUDGED_PLAYS),

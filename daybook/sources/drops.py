@@ -76,10 +76,11 @@ def _as_bronze(lines: DataFrame, feed: Feed, day: Column, run_time: datetime | N
     return stamped.where(F.isnull(CORRUPT_RECORD) | F.isnotnull(feed.key[0]) | ~is_blank(CORRUPT_RECORD))
 
 
-def export_drops(rows: DataFrame, root: str) -> list[Day]:
+def export_drops(rows: DataFrame, root: str, days: DayOrDays = ()) -> list[Day]:
     """Write any flat table as all-text drops that ``read_drops`` reads back, one per ``snapshot_date``.
 
-    A day that was exported before is replaced. Returns the days written.
+    A day that was exported before is replaced, and those of ``days`` that have no rows become empty drops.
+    Returns the days written.
     """
     fields = [field for field in rows.schema if field.name != "snapshot_date"]
     for field in fields:
@@ -87,7 +88,11 @@ def export_drops(rows: DataFrame, root: str) -> list[Day]:
             raise TypeError(f"column {field.name} is {field.dataType.simpleString()}, which has no text form")
     texts = [as_text(field.name, field.dataType.simpleString()).alias(field.name) for field in fields]
     spelled = rows.select("snapshot_date", F.struct(*texts).alias("record"))
-    return write_drops(spelled.withColumn("raw_line", F.to_json("record")), root)
+    days, lines = parse_days(days), spelled.withColumn("raw_line", F.to_json("record"))
+    written = write_drops(lines, root)
+    for day in set(days).difference(written):
+        lines.select("raw_line").limit(0).write.mode("overwrite").text(f"{root}/{day}")
+    return sorted({*written, *days})
 
 
 def write_drops(lines: DataFrame, root: str, *, append: bool = False) -> list[Day]:

@@ -52,6 +52,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a glob ``pattern``, hidden ones included."""
+        return [entry.getPath().toString() for entry in self._system.globStatus((self / pattern)._path) or ()]
+
     def visible(self) -> Iterator[Location]:
         """The files and folders in this folder that Spark does not take for hidden."""
         for entry in self._system.listStatus(self._path):

@@ -43,7 +43,7 @@ class Lake:
         return self.history(feed) if isinstance(feed, DimensionFeed) else self.facts(feed)
 
     def streamed_extracts(self, feed: DimensionFeed) -> DailyTable:
-        """For drops that a stream brings in pieces: the row that stands, so far, for each entity."""
+        """For drops that a stream brings in pieces: the row that each piece puts forward for an entity."""
         return DailyTable(self.spark, self.derived_path(f"{feed.name}_kept"), feed.typed_schema)
 
     def layers(self, feed: Feed) -> dict[str, Table]:
@@ -79,6 +79,16 @@ class Lake:
         """Whether the last load of this day wrote all three layers."""
         return (self._load_marks(feed) / day).read_json() == _FINISHED
 
+    def mark_history_even(self, feed: DimensionFeed) -> None:
+        """Note that no entity of the history is crowded. A drop adds one version at most, so that stays true."""
+        self._even_mark(feed).write_json(True)
+
+    def is_history_even(self, feed: DimensionFeed) -> bool:
+        return self._even_mark(feed).exists()
+
+    def _even_mark(self, feed: DimensionFeed) -> Location:
+        return Location(self.spark, f"{self.root}/_loads/{feed.name}.even")
+
     def _mark(self, feed: Feed, days: Iterable[Day], state: str) -> None:
         marks = self._load_marks(feed)
         for day in days:

@@ -1,7 +1,7 @@
 """Exactly-once appends that leave a table plain Parquet.
 
 Spark's own file sink keeps a log that decides which files count, so nothing else may ever rewrite its
-table. Bronze and quarantine must stay open to corrections and erasure. Here each batch is staged and
+table. The lake's tables must stay open to corrections and erasure. Here each batch is staged and
 noted beside the stream's progress, and its files are then moved into the table. A batch that is
 repeated after a stop finds its note and only finishes the moves.
 """
@@ -34,6 +34,9 @@ def append_once(table: DailyTable, rows: DataFrame, progress: str, batch: int, *
         files = [f"{day.name}/{file.name}" for day in staged.visible() for file in day.visible()]
         noted = {"batch": batch, "files": files}
         note.write_json(noted)
+    else:
+        # A stream with state saves it only for a batch that has been computed in full.
+        rows.write.format("noop").mode("overwrite").save()
 
     def place(file: str) -> bool:
         waiting, placed = staged / file, target / file

@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from daybook.days import Day, distinct_days, in_days
-from daybook.operators.facts import merge_facts
-from daybook.operators.history import earliest_entities, merge_history, with_valid_from
-from daybook.operators.joins import lookup_join, place_in_scan
+from daybook.operators.facts import earliest_events, fact_changes
+from daybook.operators.history import earliest_entities, merge_history
+from daybook.operators.joins import KeyFilter, lookup_join, place_in_scan
 from daybook.operators.validation import rejected_rows, valid_rows
 from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
@@ -63,34 +63,43 @@ class StreamedFeed:
         )
 
 
-def upsert_facts(lake: Lake, feed: FactFeed, batch: DataFrame) -> list[Day]:
-    """Merge parts of drops into Silver, and return their days. An earlier recorded copy replaces a stored one."""
+def upsert_facts(lake: Lake, feed: FactFeed, batch: DataFrame) -> None:
+    """Merge parts of drops into Silver. Repeating a stopped merge adds only what is still missing.
+
+    New events are appended. A day is rewritten only if an earlier recorded copy displaces one of its stored rows.
+    """
     silver, days = lake.facts(feed), distinct_days(batch)
-    silver.rewrite(merge_facts(silver.read(days), batch, feed), days, regroup=len(days) > 1)
-    return days
+    with temporary_tables(lake.spark) as keep:
+        gained, displaced = fact_changes(silver.read(days), batch, feed, keep)
+        if disturbed := distinct_days(displaced):
+            contested = KeyFilter(displaced, [*feed.key, "snapshot_date"], keep)
+            rows = silver.read(disturbed).unionByName(gained.where(in_days(disturbed)))
+            settled = contested.others(rows).unionByName(earliest_events(contested.matching(rows), feed))
+            silver.rewrite(settled, disturbed, regroup=len(disturbed) > 1)
+        if len(disturbed) < len(days):
+            silver.append(gained.where(~in_days(disturbed)))
 
 
-def upsert_history(lake: Lake, feed: DimensionFeed, batch: DataFrame) -> list[Day]:
-    """Merge parts of extracts into the history, and return their days.
+def upsert_history(lake: Lake, feed: DimensionFeed, batch: DataFrame) -> None:
+    """Merge parts of extracts into the history. Only the batch's entities are sorted; all others pass through.
 
     A new row can displace the one that stood for its entity in that drop. The displaced row's version is
     then withdrawn, unless another drop shows it too. Only in that case are other drops read.
     """
-    kept, history, days = lake.streamed_extracts(feed), lake.history(feed), distinct_days(batch)
-    contenders = _rows_so_far(lake, feed, days).unionByName(valid_rows(batch, feed))
-    kept.rewrite(earliest_entities(contenders, feed), days, regroup=len(days) > 1)
-
-    stored, incoming = history.read(), with_valid_from(kept.read(days), feed)
+    extracts, history, days = lake.streamed_extracts(feed), lake.history(feed), distinct_days(batch)
     version = [*feed.key, "valid_from"]
     with temporary_tables(lake.spark) as keep:
+        extracts.append(earliest_entities(valid_rows(batch, feed), feed))
+        entities = KeyFilter(batch, feed.key, keep)
+        incoming = keep(earliest_entities(entities.matching(_rows_so_far(lake, feed, days)), feed))
+        stored = keep(entities.matching(history.read()))
         withdrawn = keep(stored.where(in_days(days)).join(incoming, [*version, "snapshot_date"], "anti"))
         if not withdrawn.isEmpty():
-            others = _rows_so_far(lake, feed, {*kept.days(), *lake.started_days(feed)}.difference(days))
+            others = _rows_so_far(lake, feed, {*extracts.days(), *lake.started_days(feed)}.difference(days))
             same_entity = lookup_join(others, withdrawn.select(*feed.key), feed.key, "semi", [place_in_scan()])
             incoming = incoming.unionByName(earliest_entities(same_entity, feed).join(withdrawn, version, "semi"))
         standing = stored.where(stored.snapshot_date.isNull() | ~in_days(days))
-        history.rewrite(merge_history(standing, incoming, feed))
-    return days
+        history.rewrite(entities.others(history.read()).unionByName(merge_history(standing, incoming, feed)))
 
 
 def _rows_so_far(lake: Lake, feed: DimensionFeed, days: Collection[Day]) -> DataFrame:

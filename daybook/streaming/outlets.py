@@ -1,4 +1,4 @@
-"""Append-only tables that pass streaming plays on to other systems. A written row is never revised."""
+"""Append-only tables that pass streaming plays on to other systems. Only erasure touches a written row."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from daybook.operators.dedup import thin_repeats
 from daybook.operators.joins import place_in_scan
 from daybook.operators.validation import valid_rows
 from daybook.sources.lake import Lake
-from daybook.sources.tables import Table
+from daybook.sources.tables import DailyTable
+from daybook.streaming.appender import append_once
 from daybook.streaming.runner import Sink, append_to, each_batch
 
 _STATE_ON_DISK = {
@@ -36,7 +37,7 @@ class FirstSightings:
             "play_id string, user_id string, content_id string, device_id string,"
             " played_at timestamp, ms_played bigint, snapshot_date date"
         )
-        self.table = Table(lake.spark, lake.derived_path(self.name), schema)
+        self.table = DailyTable(lake.spark, lake.derived_path(self.name), schema)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -49,7 +50,7 @@ class FirstSightings:
 class EnrichedPlays:
     """Every valid play with the country and plan that the lake's user history gives for its time.
 
-    The history is read anew for each batch. A batch has its own folder, which a repeat overwrites.
+    The history is read anew for each batch.
     """
 
     name = "enriched_plays"
@@ -60,14 +61,14 @@ class EnrichedPlays:
             "snapshot_date date, play_id string, user_id string, played_at timestamp, ms_played bigint,"
             " valid_from timestamp, country string, plan_tier string"
         )
-        self.table = Table(lake.spark, lake.derived_path(self.name), schema)
+        self.table = DailyTable(lake.spark, lake.derived_path(self.name), schema)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return self.table.read()
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
         return [Sink(each_batch(self.apply, bronze, self.lake, self.name))]
 
     def apply(self, batch: DataFrame, number: int) -> None:
         enriched = with_user_version(valid_rows(batch, PLAYS), self.lake.history(USERS).read(), place_in_scan())
-        self.table.conform(enriched).write.parquet(f"{self.table.path}/batch={number}", mode="overwrite")
+        append_once(self.table, enriched, f"{self.lake.stream_progress_path(self.name)}/table", number)

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from daybook.runtime import session_settings
 from daybook.sources.drops import STREAM_OPTIONS
 from daybook.sources.lake import Lake
-from daybook.sources.tables import Table
+from daybook.sources.tables import DailyTable
 from daybook.spec import Feed
+from daybook.streaming.appender import append_once
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,10 @@ def bronze_stream(spark: SparkSession, feed: Feed, folder: str, **options: str)
     return reader.parquet(folder).select(*feed.bronze_schema.names)
 
 
-def append_to(table: Table, rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
-    """Append every row exactly once. Spark's file sink logs its files, so the table belongs to this stream."""
-    writer = table.conform(rows).writeStream.format("parquet")
-    return writer.options(path=table.path, checkpointLocation=lake.stream_progress_path(name))
+def append_to(table: DailyTable, rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
+    """Append every row exactly once."""
+    progress = f"{lake.stream_progress_path(name)}/table"
+    return each_batch(lambda batch, number: append_once(table, batch, progress, number), rows, lake, name)
 
 
 def each_batch(apply: Callable[[DataFrame, int], object], rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

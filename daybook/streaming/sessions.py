@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.days import Day, day_array, distinct_days
+from daybook.days import day_array, distinct_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import utc_day
-from daybook.operators.sessions import session_slot, sessionize
+from daybook.operators.joins import KeyFilter, lookup_join
+from daybook.operators.sessions import session_slot, with_session_start
 from daybook.operators.validation import valid_rows
-from daybook.runtime import run_together, temporary_tables
+from daybook.runtime import temporary_tables
+from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
 from daybook.streaming.runner import Sink, each_batch
 
-_SESSION = ["user_id", "session_start", "last_played_at", "start_date"]
+_SESSION = ["user_id", "session_start"]
+_SLOT = ["user_id", "slot"]
 
 
 class LiveSessions:
     """A stored table of sessions with their distinct plays.
 
-    A late play can extend any session or unite two, so no session is ever final and none could leave a
-    state store. Instead the plays are kept in a table, and each batch recomputes only the sessions that
-    lie next to one of its plays. Plays count by distinct id, so repeating a batch changes nothing.
+    A late play can extend any session or unite two, so no session is ever final and none could leave a state
+    store. A batch is reduced to half-hour slots, and those are merged with the stored sessions beside them. The
+    largest stored session of a merge, its *base*, keeps its count; an index of ids tells which other plays it
+    lacks. So an account that never pauses never has its old plays grouped again.
+
+    Index rows and sessions carry the number of the update that wrote them. A base has counted only rows that are
+    not newer than itself, which makes it harmless to repeat a batch, stopped or not.
     """
 
     name = "live_sessions"
@@ -34,52 +40,81 @@ class LiveSessions:
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         path = lake.derived_path(self.name)
-        sessions = "user_id string, session_start timestamp, last_played_at timestamp, plays bigint, start_date date"
-        self.table = DailyTable(lake.spark, path, sessions, "start_date")
-        plays = "user_id string, play_id string, played_at timestamp, event_date date"
-        self.plays = DailyTable(lake.spark, f"{path}_plays", plays, "event_date")
+        sessions = "user_id string, session_start timestamp, last_played_at timestamp, plays bigint, revision bigint"
+        self.table = DailyTable(lake.spark, path, f"{sessions}, start_date date", "start_date")
+        ids = "user_id string, play_id string, slot bigint, revision bigint, event_date date"
+        self.ids = DailyTable(lake.spark, f"{path}_ids", ids, "event_date")
+        self._last_revision = Location(lake.spark, lake.derived_path(f"_{self.name}.revision"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("start_date")
+        return self.table.read().drop("revision", "start_date")
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
         return [Sink(each_batch(lambda batch, _: self.apply(batch), bronze, self.lake, self.name))]
 
     def apply(self, batch: DataFrame) -> None:
-        spark = self.lake.spark
-        plays = valid_rows(batch, PLAYS).withColumn("event_date", utc_day("played_at"))
-        with temporary_tables(spark) as keep:
-            arrived = keep(self.plays.conform(plays))
-            play_days = distinct_days(arrived, "event_date")
-            reopened = keep(self._sessions_near(arrived, play_days))
-            span = F.explode(F.sequence("start_date", utc_day("last_played_at")))
-            session_days = distinct_days(reopened.withColumn("day", span), "day")
-
-            affected = self._plays_of(reopened, session_days).unionByName(arrived)
-            rebuilt = sessionize(affected, sums={}, distinct=("plays", "play_id"))
-            days = sorted({*play_days, *session_days})
-            untouched = self.table.read(days).join(reopened, ["user_id", "session_start"], "anti")
-            sessions = untouched.unionByName(rebuilt.withColumn("start_date", utc_day("session_start")))
-            run_together(spark, partial(self.plays.append, arrived), partial(self.table.rewrite, sessions, days))
-
-    def _sessions_near(self, arrived: DataFrame, days: Sequence[Day]) -> DataFrame:
-        """The stored sessions that reach into a new play's slot or into one beside it.
-
-        Sessions that lie more than a day from all the plays' ``days`` are left out before anything is shuffled.
+        revision = F.lit(self._next_revision()).cast("bigint")
+        places = {"slot": session_slot("played_at"), "event_date": utc_day("played_at")}
+        plays = valid_rows(batch, PLAYS).withColumns(places).groupBy(*_SLOT, "event_date", "play_id")
+        with temporary_tables(self.lake.spark) as keep:
+            arrived = keep(plays.agg(F.min("played_at").alias("first"), F.max("played_at").alias("last")))
+            stretches = keep(self._stretches(arrived))
+            sessions = keep(self._merged(stretches, arrived, keep).withColumn("start_date", utc_day("session_start")))
+
+            reopened = stretches.where("plays IS NOT NULL").selectExpr("user_id", "first AS session_start")
+            starts = reopened.union(sessions.select(*_SESSION)).withColumn("day", utc_day("session_start"))
+            days = distinct_days(starts, "day")
+            untouched = self.table.read(days).join(reopened, _SESSION, "anti")
+            self.ids.append(arrived.withColumn("revision", revision))
+            self.table.rewrite(untouched.unionByName(sessions.withColumn("revision", revision)), days)
+
+    def _next_revision(self) -> int:
+        """The index is searched only if the note of the last number is missing or torn."""
+        last = self._last_revision.read_json() or self.ids.read().agg(F.max("revision")).first()[0] or 0
+        self._last_revision.write_json(last + 1)
+        return last + 1
+
+    def _stretches(self, arrived: DataFrame) -> DataFrame:
+        """The new slots and the stored sessions beside them, each with its new session and whether it ``is_base``.
+
+        Sessions that lie more than a day from all the new plays are left out before anything is shuffled.
         """
-        slot = session_slot("played_at")
-        near = arrived.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        slots = arrived.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        beside = slots.select("user_id", F.expr("explode(sequence(slot - 1, slot + 1)) AS slot"))
         reach = F.date_sub("start_date", 1), F.date_add(utc_day("last_played_at"), 1)
-        candidates = self.table.read().where(F.exists(day_array(days), lambda day: day.between(*reach)))
-        return _with_slots(candidates).join(near, ["user_id", "slot"], "semi").select(*_SESSION).distinct()
-
-    def _plays_of(self, sessions: DataFrame, days: Sequence[Day]) -> DataFrame:
-        """The stored plays of these sessions, read from only the ``days`` that they span."""
-        plays = self.plays.read(days).withColumn("slot", session_slot("played_at"))
-        return plays.join(_with_slots(sessions), ["user_id", "slot"], "semi").drop("slot")
-
-
-def _with_slots(sessions: DataFrame) -> DataFrame:
-    """One row for each slot that a session covers. No slot of a user belongs to two sessions."""
-    covered = F.sequence(session_slot("session_start"), session_slot("last_played_at"))
-    return sessions.withColumn("slot", F.explode(covered))
+        in_reach = F.exists(day_array(distinct_days(arrived, "event_date")), lambda day: day.between(*reach))
+        stored = self.table.read().where(in_reach).drop("start_date")
+        stored = stored.withColumnsRenamed({"session_start": "first", "last_played_at": "last"})
+        reopened = _with_slots(stored).join(beside, _SLOT, "semi").drop("slot").distinct()
+
+        stretches = with_session_start(reopened.unionByName(slots.drop("slot"), allowMissingColumns=True))
+        by_size = Window.partitionBy(*_SESSION).orderBy(F.desc_nulls_last("plays"), "first")
+        return stretches.withColumn("is_base", F.isnotnull("plays") & (F.row_number().over(by_size) == 1))
+
+    def _merged(self, stretches: DataFrame, arrived: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each new session, with the plays of its base plus the different ids that join it."""
+        absorbed, bases = stretches.where("plays IS NOT NULL AND NOT is_base"), stretches.where("is_base")
+        play = [*_SESSION, "play_id"]
+        new_ids = _within(arrived, stretches.where("plays IS NULL")).select(*play)
+        joining = keep(new_ids.union(_within(self._ids_during(absorbed), absorbed).select(*play)))
+        seen_before = KeyFilter(joining, ["user_id", "play_id"], keep).matching(self._ids_during(bases))
+        counted = _within(seen_before, bases).where("revision <= counted_through").select(*play)
+
+        uncounted = joining.subtract(counted).withColumn("plays", F.lit(1))
+        parts = stretches.withColumn("plays", F.when(F.col("is_base"), F.col("plays")))
+        merged = parts.unionByName(uncounted, allowMissingColumns=True).groupBy(*_SESSION)
+        return merged.agg(F.max("last").alias("last_played_at"), F.sum("plays").alias("plays"))
+
+    def _ids_during(self, stretches: DataFrame) -> DataFrame:
+        days = F.explode(F.sequence(utc_day("first"), utc_day("last")))
+        return self.ids.read(distinct_days(stretches.withColumn("day", days), "day"))
+
+
+def _with_slots(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("slot", F.explode(F.sequence(session_slot("first"), session_slot("last"))))
+
+
+def _within(ids: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The ids in the slots of stretches that do not overlap, with their session. A crowded slot is split by id."""
+    slots = _with_slots(stretches).selectExpr(*_SLOT, "session_start", "revision AS counted_through")
+    return lookup_join(ids, slots, _SLOT, "inner", spread_by=["play_id"])

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.days import in_days
+from daybook.days import distinct_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import hour_start, utc_day
 from daybook.functions.totals import safe_sum
+from daybook.operators.facts import fact_changes
 from daybook.operators.validation import is_rejected, valid_rows, with_typed
+from daybook.runtime import temporary_tables
 from daybook.sources.lake import Lake
-from daybook.sources.tables import Table
+from daybook.sources.tables import DailyTable, Table
 from daybook.spec import Feed
-from daybook.streaming.layers import upsert_facts
 from daybook.streaming.runner import Sink, append_to, each_batch
 
 
@@ -25,36 +26,43 @@ def _mirror(table: Table, totals: DataFrame, lake: Lake, name: str) -> Sink:
 class DailyCounts:
     """Facts per event day, restated whenever a late play arrives.
 
-    An earlier recorded copy can move a fact to another day, so counts cannot simply be added up. This job
-    keeps Silver plays itself, in place of ``StreamedFeed``, and recounts the drops that each batch touches.
+    An earlier recorded copy can move a fact to another day. So the job appends each row that it counts to a ledger
+    of its own, and a batch adds its new facts to the totals and takes off those that they displace.
     """
 
     name = "live_daily_counts"
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        schema = "snapshot_date date, event_date date, plays bigint, total_ms bigint"
+        # The time is a wide decimal, so that an absurd duration can be taken off again.
+        schema = "event_date date, plays bigint, late_plays bigint, total_ms decimal(38, 0), last_batch bigint"
         self.table = Table(lake.spark, lake.derived_path(self.name), schema)
+        self.ledger = DailyTable(lake.spark, lake.derived_path(f"{self.name}_ledger"), PLAYS.silver_schema)
 
     def read(self) -> DataFrame:
-        return self.table.read().groupBy("event_date").agg(
-            F.sum("plays").alias("plays"),
-            F.expr("sum(if(snapshot_date > event_date, plays, 0)) AS late_plays"),
-            safe_sum("total_ms").alias("total_ms"),
-        )
+        counts = ["event_date", "plays", "late_plays", "try_cast(total_ms AS bigint) AS total_ms"]
+        return self.table.read().where("plays > 0").selectExpr(*counts)
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
-        return [Sink(each_batch(lambda batch, _: self.apply(batch), bronze, self.lake, self.name))]
-
-    def apply(self, batch: DataFrame) -> None:
-        days = upsert_facts(self.lake, PLAYS, batch)
-        recounted = (
-            self.lake.facts(PLAYS)
-            .read(days)
-            .groupBy("snapshot_date", "event_date")
-            .agg(F.count("*").alias("plays"), safe_sum("ms_played").alias("total_ms"))
-        )
-        self.table.rewrite(self.table.read().where(~in_days(days)).unionByName(recounted))
+        return [Sink(each_batch(self.apply, bronze, self.lake, self.name))]
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Count batch ``number``. The totals are written first and name their batch, so a repeat adds nothing."""
+
+        def signed(facts: DataFrame, sign: int) -> DataFrame:
+            late, time = f"if(snapshot_date > event_date, {sign}, 0)", f"{sign} * ms_played"
+            return facts.selectExpr("event_date", str(sign), late, time, str(number))
+
+        # Copies that differ only in file and landing time count alike, so the ledger does without both.
+        anonymous = batch.withColumns({name: F.nullif(name, name) for name in ("source_file", "ingested_at")})
+        with temporary_tables(self.lake.spark) as keep:
+            gained, displaced = fact_changes(self.ledger.read(distinct_days(batch)), anonymous, PLAYS, keep)
+            totals = self.table.read()
+            if totals.where(F.col("last_batch") == number).isEmpty():
+                sums = (F.sum(name).alias(name) for name in ("plays", "late_plays", "total_ms"))
+                changes = totals.union(signed(gained, 1)).union(signed(displaced, -1))
+                self.table.rewrite(changes.groupBy("event_date").agg(*sums, F.max("last_batch").alias("last_batch")))
+            self.ledger.append(gained)
 
 
 class HourlyTraffic:
@@ -71,7 +79,7 @@ class HourlyTraffic:
         self.cutoff_days = cutoff_days
         schema = "hour_start timestamp, accepted_rows bigint, total_ms bigint, too_late_rows bigint"
         self.table = Table(lake.spark, lake.derived_path(self.name), schema)
-        self.too_late = Table(lake.spark, lake.derived_path("too_late_plays"), PLAYS.typed_schema)
+        self.too_late = DailyTable(lake.spark, lake.derived_path("too_late_plays"), PLAYS.typed_schema)
 
     def read(self) -> DataFrame:
         return self.table.read()

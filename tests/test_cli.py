@@ -4,8 +4,11 @@ import pytest
 
 from daybook import PLAYS, USERS, Lake
 from daybook.cli import main
+from daybook.plans.derived import UniquePlays
+from daybook.plans.warehouse import SegmentedPlays
 from daybook.queries.catalog import LAKE_REPORTS
 from daybook.queries.dataset import StoredLayers
+from daybook.sources.drops import read_drops
 from tests.helpers import day, instant, play, rows_of, user, values_of, write_drop
 
 SKIPS_IN_TOML = """
@@ -66,7 +69,7 @@ def test_an_export_can_be_streamed_into_another_lake(loaded, lake, source):
 def test_upkeep_commands_change_nothing_in_a_sound_lake(loaded, capsys):
     before = [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)]
     one_day = "--snapshot-date 2026-03-01"
-    daily = [f"{command} {one_day}" for command in ("derive", "compact --feed plays", "repair --feed plays")]
+    daily = [f"{command} {one_day}" for command in ("derive", "star", "compact --feed plays", "repair --feed plays")]
     for command in (*daily, "rebuild --feed users", "erase --dry-run", "erase", "status --feed users"):
         assert run(loaded, command) == 0
     printed = capsys.readouterr().out.splitlines()
@@ -74,6 +77,26 @@ def test_upkeep_commands_change_nothing_in_a_sound_lake(loaded, capsys):
     assert [rows_of(loaded.silver(feed).read()) for feed in (PLAYS, USERS)] == before
 
 
+def test_a_correction_reaches_derived_tables_and_exports_although_one_day_is_refused(lake, source, tmp_path, capsys):
+    days = "--snapshot-date 2026-03-01 --through 2026-03-03"
+
+    def load_derive_and_export(*drops):
+        for number, rows in enumerate(drops, start=1):
+            write_drop(source, number, rows)
+        status = run(lake, f"ingest --strict --feed plays --source {source} {days}")
+        run(lake, f"derive {days}")
+        run(lake, f"export --feed plays {days} --target {tmp_path}/export")
+        return status
+
+    assert load_derive_and_export([play("p1", ms_played="100")], [play("p2")], [play("p3")]) == 0
+    assert load_derive_and_export([play("p1", ms_played="900")], [play("p2", ms_played="0")], [play(None)]) == 1
+    assert "2026-03-03 has no play_id" in capsys.readouterr().err
+    for derived in (UniquePlays(lake), SegmentedPlays(lake)):
+        assert rows_of(derived.read(), "play_id", "ms_played") == [("p1", 900), ("p3", 1000)]
+    exported = read_drops(lake.spark, PLAYS, f"{tmp_path}/export", [day(1), day(2), day(3)])
+    assert rows_of(exported, "play_id", "ms_played") == [("p1", "900"), ("p3", "1000")]
+
+
 def test_a_feed_described_in_toml_is_ingested_and_its_rule_relaxed(spark, lake, source, tmp_path):
     write_drop(source, 1, [{"session": "s", "position": place, "skipped_at": "2026-03-01"} for place in (1, 1, 2, 500)])
     description = tmp_path / "skips.toml"

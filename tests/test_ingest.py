@@ -108,6 +108,15 @@ def test_strict_mode_refuses_a_drop_that_lost_a_column_and_keeps_the_stored_day(
     assert stored_files(lake.root) == before
 
 
+def test_one_refused_drop_does_not_hold_up_the_others(lake, source):
+    write_drop(source, 1, [play("p1", ms_played=None)])
+    write_drop(source, 2, [play("p2", 2)])
+    with pytest.raises(LostColumns, match="2026-03-01 has no ms_played$"):
+        ingest(lake, PLAYS, source, days(1, 2), strict=True)
+    assert values_of(lake.facts(PLAYS).read(), "play_id") == ["p2"]
+    assert lake.started_days(PLAYS) == lake.bronze(PLAYS).days() == days(2)
+
+
 def test_a_restart_redoes_the_day_whose_rerun_stopped_and_no_other(lake, three_days, monkeypatch):
     source, restarted_at = f"{three_days}/plays", LANDED_AT + timedelta(days=1)
     ingest(lake, PLAYS, source, days(1, 3), LANDED_AT)

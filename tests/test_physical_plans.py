@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybook import PLAYS, USERS
 from daybook.operators.facts import build_facts
 from daybook.operators.validation import rejected_rows
+from daybook.plans.derived import UniquePlays
 from daybook.queries import arrivals, listening
 from daybook.queries.dataset import Archive
 from daybook.sources.drops import read_drops
-from tests.helpers import data_dir, day, play, write_drop
+from daybook.streaming.layers import upsert_history
+from tests.helpers import data_dir, day, days, facts_of, play, user, users, write_drop
 
 
 @pytest.fixture
@@ -31,6 +34,44 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+def steps_above(rows, table):
+    """The operators that the stored rows of ``table`` pass on their way into ``rows``."""
+
+    def walk(node, above):
+        children = node.children()
+        if not children.size() and f"{table.path}/" in "".join(map(str, scanned_files(node))):
+            yield from above
+        for number in range(children.size()):
+            yield from walk(children.apply(number), [*above, node.nodeName()])
+
+    def scanned_files(leaf):
+        return leaf.relation().inputFiles() if leaf.nodeName() == "LogicalRelation" else []
+
+    return set(walk(rows._jdf.queryExecution().optimizedPlan(), []))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written from now on, to a table or to scratch space."""
+    frames, create = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: frames.append(rows) or create(writer, rows))
+    return frames
+
+
+def test_stored_users_pass_no_window_or_aggregate_unless_a_batch_names_them(spark, lake, at_either_size, written):
+    upsert_history(lake, USERS, users(spark, user("u1"), user("u2")))
+    upsert_history(lake, USERS, users(spark, user("u2", 2)))
+    steps = set().union(*(steps_above(rows, lake.history(USERS)) for rows in written))
+    assert "Join" in steps and not steps & {"Window", "Aggregate", "RepartitionByExpression"}
+
+
+def test_stored_unique_plays_pass_no_window_or_aggregate_unless_sent_again(spark, lake, at_either_size, written):
+    for drop in (1, 2):
+        UniquePlays(lake).update(facts_of(spark, play("resent", drop), play(f"p{drop}", drop)), days(drop))
+    steps = set().union(*(steps_above(rows, UniquePlays(lake).table) for rows in written))
+    assert "Join" in steps and not steps & {"Window", "Aggregate"}
+
+
 def test_landing_and_validation_do_not_shuffle(spark, source, plan_of):
     write_drop(source, 1, [play()])
     assert shuffles(plan_of(rejected_rows(read_drops(spark, PLAYS, source, day(1)), PLAYS))) == 0
@@ -64,3 +105,8 @@ def test_a_history_beyond_the_limit_is_joined_by_salt_and_not_broadcast(spark, a
     assert re.search(r"SortMergeJoin \[user_id#\d+, _salt#", plan)
     assert all("_key_hash" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     assert "NestedLoop" not in plan
+
+
+def test_hot_listeners_are_found_without_deriving_the_facts_twice(spark, as_if_large, plan_of):
+    plan = plan_of(listening.plays_with_user_version(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"WindowGroupLimit [^\n]*Final", plan)) == 1

@@ -52,6 +52,8 @@ STATED = {
     upkeep.dedup_across_drops: upkeep_sql.UNIQUE_PLAYS,
     upkeep.incremental_daily_totals: upkeep_sql.DAILY_TITLE_TOTALS,
     upkeep.compact_by_event_date: upkeep_sql.EVENT_DAY_CONTENTS,
+    upkeep.propagate_corrections: upkeep_sql.CORRECTED_SEGMENTED_PLAYS,
+    upkeep.load_star_schema: upkeep_sql.PLAYS_BY_USER_KEY,
     upkeep.purge_closed_accounts: upkeep_sql.PURGE_COUNTS,
     quality.schema_contract: quality_sql.COLUMN_FILL,
     quality.quarantine_report: quality_sql.REASON_COUNTS,
@@ -100,7 +102,7 @@ STATED = {
     streams.stream_enrich_plays: streams_sql.ENRICHED_PLAYS,
     streams.stream_listening_sessions: streams_sql.LIVE_SESSIONS,
     steps.json_drop_scan: steps_sql.SCANNED_PLAY_LINES,
-    steps.snapshot_scan: steps_sql.STORED_EXTRACTS,
+    steps.snapshot_scan: steps_sql.LATEST_EXTRACT,
     steps.history_scan_or_empty: steps_sql.HISTORY_SIZES,
     steps.partition_replace_sink: steps_sql.REPLACED_EXTRACTS,
     steps.table_replace_sink: steps_sql.REPAIRED_HISTORY,

@@ -8,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daybook.analytics.listening import with_user_version
+from daybook.operators import joins
 from daybook.operators.dedup import thin_repeats
-from daybook.operators.joins import lookup_join, place_in_scan, with_version
+from daybook.operators.joins import KeyFilter, lookup_join, place_in_scan, with_version
 from daybook.operators.ordered import with_line_numbers, with_next, with_running_total
+from daybook.runtime import materialize
 from tests.helpers import facts_of, frame, history_of, instant, play, rows_of, user, values_of
 
 KEYS = ["hot"] * 60 + [None] * 20 + ["", "a", "a", "b", "unmatched"]
@@ -27,6 +29,16 @@ def test_lookup_join_equals_a_plain_join(spark, at_either_size, how):
     assert rows_of(lookup_join(rows, lookup, ["key"], how, ["n"])) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("spread_by", [[], ["n"]])
+def test_a_key_filter_is_exact_even_if_its_bitmap_is_crowded(spark, at_either_size, monkeypatch, spread_by):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    keys, wanted = [*KEYS, *map(str, range(200))], ["hot", None, "", "absent", *map(str, range(40))]
+    stored = frame(spark, list(enumerate(keys)), "n int, key string")
+    batch = KeyFilter(frame(spark, [(key,) for key in wanted * 2], "key string"), ["key"], materialize, spread_by)
+    assert rows_of(batch.matching(stored)) == [row for row in enumerate(keys) if row[1] in wanted]
+    assert rows_of(batch.others(stored)) == [row for row in enumerate(keys) if row[1] not in wanted]
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     copies = frame(spark, [("hot",)] * 300, "key string")
     joined = lookup_join(copies, frame(spark, [("hot", 1)], "key string, v int"), ["key"], "left", [place_in_scan()])

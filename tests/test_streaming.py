@@ -1,6 +1,7 @@
 """Streams give what the batch jobs give, whatever the order, the batch boundaries and the stops."""
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +14,10 @@ from daybook.queries.dataset_sql import VALID_PLAYS
 from daybook.queries.streams import stream_dedup_plays
 from daybook.sources.drops import stream_drops
 from daybook.sources.files import Location
+from daybook.sources.tables import DailyTable
 from daybook.streaming import layers
 from daybook.streaming.appender import append_once
-from daybook.streaming.layers import StreamedFeed, upsert_history
+from daybook.streaming.layers import StreamedFeed, upsert_facts, upsert_history
 from daybook.streaming.outlets import EnrichedPlays, FirstSightings
 from daybook.streaming.runner import bronze_stream, drain
 from daybook.streaming.sessions import LiveSessions
@@ -34,6 +36,7 @@ from tests.helpers import (
     rows_of,
     sql_rows,
     stop,
+    stored_files,
     user,
     users,
     values_of,
@@ -122,6 +125,19 @@ def test_drops_that_come_in_mixed_pieces_give_the_batch_facts_and_quarantine(spa
     assert rows_of(lake.facts(PLAYS).read()) == rows_of(facts_of(spark, *rows))
 
 
+def test_new_plays_are_appended_and_only_a_displaced_one_rewrites_its_day(spark, lake, at_either_size):
+    silver = lake.facts(PLAYS)
+    upsert_facts(lake, PLAYS, plays(spark, play("p1", 1), play("p2", 2)))
+    before = stored_files(silver.path)
+    upsert_facts(lake, PLAYS, plays(spark, play("p3", 1), play("p1", 1), play("p2", 2, created_at=None, ms_played="7")))
+    assert before.items() < stored_files(silver.path).items()
+
+    first_day = stored_files(f"{silver.path}/snapshot_date={day(1)}")
+    upsert_facts(lake, PLAYS, plays(spark, play("p4", 1), play("p2", 2, created_at="2026-03-01", ms_played="5")))
+    assert first_day.items() < stored_files(silver.path).items()
+    assert rows_of(silver.read(), "play_id", "ms_played") == [("p1", 1000), ("p2", 5), ("p3", 1000), ("p4", 1000)]
+
+
 def test_a_displaced_user_row_withdraws_its_version_unless_another_drop_shows_it(spark, lake):
     changed = {"updated_at": "2026-02-01T00:00:00"}
     batches = [
@@ -149,6 +165,22 @@ def test_an_earlier_recorded_copy_moves_its_play_to_another_day(lake, deliver):
     assert rows_of(counts.read()) == [(day(1), 1, 1, 1000)]
 
 
+def test_counts_share_a_lake_with_the_refining_stream_and_survive_a_stop(lake, deliver, monkeypatch):
+    counts = DailyCounts(lake)
+
+    def both(bronze):
+        return [*counts.sinks(bronze), *StreamedFeed(lake, PLAYS).refine(bronze)]
+
+    deliver(both, play("p1", ms_played=str(2**63 - 1)), play("p2"))
+    assert rows_of(counts.read()) == [(day(1), 2, 0, None)]
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(DailyTable, "append", stop)
+        deliver(counts.sinks, play("p1", ms_played="5"), play("p3"))
+    deliver(both, play("p1", ms_played="2"))
+    assert rows_of(counts.read()) == [(day(1), 3, 0, 2002)]
+    assert values_of(lake.facts(PLAYS).read(), "ms_played") == [2, 1000, 1000]
+
+
 def test_rows_past_the_cutoff_are_set_aside_and_a_wrong_clock_pushes_nothing_out(lake, deliver):
     traffic, at_ten = HourlyTraffic(lake), {"played_at": "2026-03-01T10:59:59"}
     deliver(traffic.sinks, play("future", played_at="2099-01-01T00:00:00"), play("too late", 5, **at_ten))
@@ -195,3 +227,29 @@ def test_late_plays_extend_and_unite_sessions_also_across_midnight(spark, lake):
     valid = rows_of(valid_rows(plays(spark, *batches[0], *batches[1]), PLAYS), "user_id", "played_at", "play_id")
     expected = [(*run[0][:2], run[-1][1], len({row[2] for row in run})) for run in by_hand.sessions(valid)]
     assert rows_of(live.read()) == expected
+
+
+def test_one_play_on_an_endless_session_rewrites_only_the_day_on_which_it_began(spark, lake):
+    times = (datetime(2026, 3, 1) + timedelta(minutes=30 * n) for n in range(480))
+    kiosk = [play(f"k{n}", user_id="kiosk", played_at=time.isoformat()) for n, time in enumerate(times)]
+    live = LiveSessions(lake)
+    live.apply(plays(spark, *kiosk, *(play(f"p{drop}", drop) for drop in range(1, 11))))
+    others = {file: time for file, time in stored_files(lake.root).items() if f"start_date={day(1)}" not in str(file)}
+
+    at_the_end = {"user_id": "kiosk", "played_at": "2026-03-10T23:45:00"}
+    live.apply(plays(spark, play("new", **at_the_end), play("k0", **at_the_end)))
+    assert others.items() < stored_files(lake.root).items()
+    assert rows_of(live.read())[0] == ("kiosk", instant("2026-03-01"), instant("2026-03-10T23:45"), 481)
+
+
+def test_an_id_in_two_sessions_counts_once_when_they_unite_after_a_stop(spark, lake, at_either_size, monkeypatch):
+    def at(clock, *ids):
+        return [play(play_id, played_at=f"2026-03-01T{clock}:00") for play_id in ids]
+
+    live, bridge = LiveSessions(lake), plays(spark, *at("10:30", "c", *map(str, range(30))))
+    live.apply(plays(spark, *at("10:00", "a", "b", "x"), *at("11:00", "a", "c")))
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        broken.setattr(DailyTable, "rewrite", stop)
+        live.apply(bridge)
+    live.apply(bridge)
+    assert values_of(live.read(), "plays") == [34]

@@ -9,10 +9,16 @@ from daybook import PLAYS, USERS, not_negative, required
 from daybook.plans import corrections
 from daybook.plans.corrections import rebuild_history, release_quarantine, replace_extracts
 from daybook.plans.derived import DailyTitleTotals, PlaysByEventDay, UniquePlays
-from daybook.plans.erasure import closed_accounts, erase, erase_closed_accounts
+from daybook.plans.erasure import IncompleteErasure, closed_accounts, erase, erase_closed_accounts
 from daybook.plans.housekeeping import compact, load_states
 from daybook.plans.ingest import load
 from daybook.plans.verification import refine_stale_days, stale_days
+from daybook.plans.warehouse import SegmentedPlays, StarSchema
+from daybook.sources.tables import DailyTable
+from daybook.streaming.outlets import EnrichedPlays, FirstSightings
+from daybook.streaming.runner import bronze_stream, drain
+from daybook.streaming.sessions import LiveSessions
+from daybook.streaming.totals import DailyCounts, HourlyTraffic
 from tests.helpers import (
     Stop,
     bronze_rows,
@@ -20,6 +26,7 @@ from tests.helpers import (
     days,
     facts_of,
     frame,
+    instant,
     play,
     plays,
     rows_of,
@@ -81,6 +88,74 @@ def test_unique_plays_do_not_depend_on_the_order_or_repetition_of_drops(spark, l
     ]
 
 
+def test_a_new_drop_with_resent_plays_rewrites_no_older_day(spark, lake):
+    unique = UniquePlays(lake)
+    unique.update(facts_of(spark, play("resent", 1)), days(1))
+    before = stored_files(lake.root)
+    unique.update(facts_of(spark, play("resent", 2), play("new", 2)), days(2))
+    assert before.items() < stored_files(lake.root).items()
+    assert rows_of(unique.read(), "play_id", "deliveries") == [("new", 1), ("resent", 2)]
+
+
+@pytest.mark.parametrize("stops_at", ["table", "repeats"])
+def test_a_corrected_drop_amends_withdraws_and_hands_over_unique_plays(spark, lake, monkeypatch, stops_at):
+    unique, second = UniquePlays(lake), [play("handed over", 2, ms_played="2"), play("taken over", 2)]
+    unique.update(facts_of(spark, play("amended"), play("withdrawn"), play("handed over"), *second), days(1, 2))
+    corrected = facts_of(spark, play("amended", ms_played="900"), play("taken over", ms_played="1"))
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        broken.setattr(getattr(unique, stops_at), "rewrite", stop)
+        unique.update(corrected, days(1))
+
+    unique.update(corrected, days(1))
+    assert rows_of(unique.read(), "play_id", "ms_played", "snapshot_date", "deliveries") == [
+        ("amended", 900, day(1), 1),
+        ("handed over", 2, day(2), 1),
+        ("taken over", 1, day(1), 2),
+    ]
+
+
+def test_corrections_of_both_feeds_reach_segmented_plays_of_other_days(spark, lake, at_either_size):
+    def deliver(drops, play_rows, user_rows):
+        load(lake, PLAYS, plays(spark, *play_rows), drops)
+        load(lake, USERS, users(spark, *user_rows), days(1))
+        UniquePlays(lake).update(lake.facts(PLAYS).read(drops), drops)
+        segmented.update(drops)
+
+    segmented = SegmentedPlays(lake)
+    first = [play("moved"), play("gone"), play("moved", 2), play("p3", 3, user_id="u2"), play("p4", 4)]
+    deliver(days(1, 2, 3, 4), first, [user("u1")])
+    untouched = stored_files(f"{segmented.plays.table.path}/snapshot_date={day(4)}")
+    deliver(days(1), [play(None)], [user("u1", email="new@example.com"), user("u2", country="NO")])
+    assert rows_of(segmented.read(), "play_id", "snapshot_date", "country") == [
+        ("moved", day(2), "SE"),
+        ("p3", day(3), "NO"),
+        ("p4", day(4), "SE"),
+    ]
+    assert untouched.items() <= stored_files(lake.root).items()
+
+
+def test_a_late_version_gets_a_new_key_and_takes_over_its_plays_even_after_a_stop(spark, lake, monkeypatch):
+    star = StarSchema(lake)
+    landed = [play("early", played_at="2026-02-01"), play("late"), play(user_id="nobody")]
+    load(lake, PLAYS, plays(spark, *landed), days(1))
+    load(lake, USERS, users(spark, user("u1", 1), user("u0", 2), user("u1", 2)), days(1, 2))
+    star.update(days(1, 2))
+    assert rows_of(star.totals(), "user_key", "user_id", "plays") == [(0, None, 1), (1, "u1", 2), (2, "u0", 0)]
+
+    erase(lake.history(USERS), frame(spark, [("u0",)], "user_id string"))
+    erase(star.users, frame(spark, [("u0",)], "user_id string"))
+    load(lake, USERS, users(spark, user("u1", 3, updated_at="2026-02-15")), days(3))
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        broken.setattr(DailyTable, "rewrite", stop)
+        star.update(days(3))
+    star.update(days(3))
+    assert rows_of(star.totals(), "user_key", "valid_to", "plays", "total_ms") == [
+        (0, None, 1, 1000),
+        (1, instant("2026-02-15"), 1, 1000),
+        (3, None, 1, 1000),
+    ]
+
+
 def test_late_plays_are_folded_into_one_file_of_their_day(spark, lake):
     copy = PlaysByEventDay(lake)
     far_future = play("p0", 1, played_at="9999-12-31T23:00:00-05:00")
@@ -140,6 +215,36 @@ def test_erasure_leaves_the_account_in_no_file_and_other_days_untouched(spark, l
     assert untouched.items() <= stored_files(lake.root).items()
 
 
+def test_erasure_reaches_the_tables_of_streams_the_warehouse_and_the_copy_of_a_stopped_rewrite(spark, lake):
+    landed = [play(name, drop, user_id=name, played_at="2026-02-01") for name in ("closed", "u1") for drop in (1, 2)]
+    load(lake, PLAYS, plays(spark, *landed), days(1, 2))
+    load(lake, USERS, users(spark, user("closed", 1), user("u1", 1)), days(1))
+    lake.history(USERS).stage(lake.history(USERS).read())
+    load(lake, USERS, users(spark, user("u1", 2)), days(2))
+    UniquePlays(lake).update(lake.facts(PLAYS).read(), days(1, 2))
+    for derived in (SegmentedPlays, StarSchema):
+        derived(lake).update(days(1, 2))
+    stream = bronze_stream(spark, PLAYS, lake.bronze(PLAYS).path)
+    jobs = (EnrichedPlays, FirstSightings, HourlyTraffic, DailyCounts, LiveSessions)
+    drain(spark, [sink for job in jobs for sink in job(lake).sinks(stream)])
+
+    def stored_rows_of(name):
+        files = [str(file) for file in Path(lake.root).rglob("*.parquet")]
+        return spark.read.schema("user_id string").parquet(*files).where(f"user_id = '{name}'").count()
+
+    others = stored_rows_of("u1")
+    erase_closed_accounts(lake, recent_drops=1)
+    assert (stored_rows_of("closed"), stored_rows_of("u1")) == (0, others)
+
+
+def test_erasure_names_an_unfinished_write_and_can_be_repeated(spark, lake):
+    load(lake, USERS, users(spark, user("closed", 1), user("u1", 2)), days(1, 2))
+    plays(spark, play(user_id="closed")).write.parquet(f"{lake.stream_progress_path('plays_land')}/bronze/staged/day")
+    with pytest.raises(IncompleteErasure, match="plays_land/bronze/staged"):
+        erase_closed_accounts(lake, recent_drops=1)
+    assert values_of(closed_accounts(lake.bronze(USERS).read(), 1), "user_id") == ["closed"]
+
+
 def test_erasure_and_compaction_keep_a_column_that_was_declared_later(spark, lake):
     wider = PLAYS.with_column("app_version")
     lake.bronze(PLAYS).replace(plays(spark, play("p1", 1)))
