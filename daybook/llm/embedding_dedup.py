@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.binary_codes import CODE_BITS, HammingTables, directions, learn_index, scaled
 from daybook.llm.support.arrays import byte_column, flat_bytes, list_column, matrix, run_bounds
-from daybook.llm.support.columns import boxed, is_usable, unboxed
+from daybook.llm.support.columns import boxed, is_usable, unboxed, with_verdicts
 from daybook.llm.support.tasks import Columns, Keep, map_batches, map_groups, working_tables
 from daybook.llm.support.tiles import CELL, Cells, deal_into_cells
 from daybook.operators.dedup import top_per_key
@@ -77,7 +77,7 @@ def near_duplicate_embeddings(
         no_links = points.selectExpr("node AS source", "node AS target", "copies AS links").limit(0)
         verdicts = _verdicts(points, keep(reduce(DataFrame.union, found, no_links)), keep)
 
-    judged = lookup_join(described.drop("label", "vector"), verdicts, ["key"], "left", ["id"], key_size="copies")
+    judged = with_verdicts(described.drop("label", "vector"), verdicts, "copies")
     component = F.coalesce("component_id", "id")
     results = {
         "n_links": F.coalesce("n_links", F.lit(0)),

@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.support.columns import boxed, unboxed, uniform
+from daybook.llm.support.columns import boxed, unboxed, uniform, with_verdicts
 from daybook.operators.dedup import top_per_key
-from daybook.operators.joins import lookup_join
 from daybook.runtime import materialize, temporary_tables
 
 MAX_DOMAINS = 64
@@ -89,7 +88,10 @@ def fit_domain_classifier(
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"{domain_col} has more than {MAX_DOMAINS} values")
 
-    chosen = top_per_key(known, ["domain"], ["xxhash64(id)"], docs_per_domain, "rank")
+    # A first cut by share keeps the ids of a large domain from meeting in one task.
+    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)).cast("map<string, long>")
+    likely = known.withColumn("lot", uniform("id") * size[F.col("domain")]).where(f"lot < {2 * docs_per_domain + 20}")
+    chosen = top_per_key(likely, ["domain"], ["lot"], docs_per_domain, "rank")
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     words = sample.select("domain", F.explode(_words("text")).alias("word"))
     per_domain = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).cast("array<long>")
@@ -141,7 +143,7 @@ def _rated(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture, id_c
         texts = keep(_memberships(rows.select("key", F.col("row")[text_col].alias("text")), classifier))
         rates = _fit_rates(texts, list(classifier.priors), mixture)
     copies = F.floor(F.col("rate") + uniform(F.lit(mixture.seed), "id", "key")).cast("int")
-    return lookup_join(rows, rates, ["key"], "inner", ["id"], key_size="rows").withColumn("copies", copies)
+    return with_verdicts(rows, rates, "rows").withColumn("copies", copies)
 
 
 def _memberships(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:

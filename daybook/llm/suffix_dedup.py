@@ -27,7 +27,7 @@ from daybook.llm.support.arrays import (
     run_bounds,
     window_hashes,
 )
-from daybook.llm.support.columns import boxed, digest, unboxed, utf8
+from daybook.llm.support.columns import boxed, digest, unboxed, utf8, with_verdicts
 from daybook.llm.support.tasks import Columns, map_batches, map_groups, working_tables
 from daybook.operators.joins import lookup_join
 from daybook.runtime import materialize
@@ -82,8 +82,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, text_col: str, id_col: str) ->
     anchor_sizes = sorted({max(min_bytes * 8 // 25, 1), max(min_bytes * 4 // 5, 1), min_bytes})
     rows = boxed(docs, key=digest(utf8(text_col)), id=F.col(id_col))
     texts = rows.select("key", utf8(F.col("row")[text_col]).alias("bytes"), F.lit(1).cast("long").alias("copies"))
-    spans = _repeated_spans(texts, min_bytes, anchor_sizes)
-    marked = lookup_join(rows, spans, ["key"], "left", ["id"], key_size="rows")
+    marked = with_verdicts(rows, _repeated_spans(texts, min_bytes, anchor_sizes), "rows")
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -1,4 +1,4 @@
-"""Column expressions that several corpus operators need."""
+"""Column expressions that several corpus operators need, and the way they add results to a caller's rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import lookup_join
+
 
 def utf8(text: Column | str) -> Column:
     """A text as valid UTF-8 bytes. Null is empty, and a broken byte sequence becomes U+FFFD."""
@@ -39,3 +41,11 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
     columns.update({name.lower(): result.alias(name) for name, result in results.items()})
     return rows.select(*columns.values())
+
+
+def with_verdicts(rows: DataFrame, verdicts: DataFrame, copies: str) -> DataFrame:
+    """Join what was found for each ``key`` back to its rows, whose number is in the column ``copies``.
+
+    A flood of copies is spread by ``id`` and by the task that read them, so it is split even if ids are null or repeat.
+    """
+    return lookup_join(rows, verdicts, ["key"], "left", ["id", F.spark_partition_id()], key_size=copies)

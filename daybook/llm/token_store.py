@@ -108,8 +108,10 @@ def write_token_store(
     Other columns are ignored, and an empty table gives a store without keys.
     """
     spark, target = docs.sparkSession, empty_folder(docs.sparkSession, folder)
-    rows = docs.select(F.col(key_col).alias("key"), utf8(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
-    order = [F.asc_nulls_last("key"), "tie"]
+    rows = docs.select(F.col(key_col).alias("key"), utf8(text_col).alias("text"))
+    # The task's number lets a range end even among identical rows.
+    rows = rows.withColumns({"tie": F.xxhash64("text"), "task": F.spark_partition_id()})
+    order = [F.asc_nulls_last("key"), "tie", "task"]
     with working_tables(spark) as keep:
         stored = keep(_write_shards(rows.repartitionByRange(*order).sortWithinPartitions(*order), target.uri, encoder))
         shards = {row.shard: row for row in stored.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect()}

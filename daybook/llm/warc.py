@@ -20,7 +20,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.support.columns import boxed, digest, unboxed
@@ -36,6 +36,9 @@ RECORD_SCHEMA = (
     "fields map<string, string>, http_head binary, payload binary, payload_digest string"
 )
 
+# One task writes the records of so many repeats of a row.
+COPIES_PER_RUN = 10_000
+
 # Values fixed by the WARC 1.1, gzip and deflate specifications.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -78,7 +81,8 @@ def write_warc(
     )
 
     def write_archive(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
+        runs = (run for batch in batches for run in batch.to_pylist())
+        records = (_page_record(run, copy, date) for run in runs for copy in range(run["first"], run["last"] + 1))
         if first := next(records, None):
             with create_file(f"{uri}/part-{TaskContext.get().partitionId():05}.warc.gz") as archive:
                 for count, record in enumerate(chain([first], records), start=1):
@@ -93,13 +97,25 @@ def write_warc(
         )
         shared = keep(shared.where("copies > 1"))
         originals = lookup_join(names, shared, ["content"], "inner", ["name"], key_size="copies")
-        planned = rows.join(originals.select("name", "original"), "name", "left").drop("content")
-        numbered = planned.withColumn("copy", F.row_number().over(Window.partitionBy("name").orderBy("id")))
-        written = map_batches(numbered, write_archive, "records long").agg(F.sum("records")).first()[0]
+        planned = _counted(rows).join(originals.select("name", "original"), "name", "left")
+        written = map_batches(_in_runs(planned), write_archive, "records long").agg(F.sum("records")).first()[0]
     (target / "_SUCCESS").write_bytes(b"")
     return written or 0
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    described = (F.first(name).alias(name) for name in ("id", "url", "payload"))
+    return rows.groupBy("name").agg(*described, F.count("*").alias("copies"))
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """Number each row's copies in runs from ``first`` to ``last``. Only rows of several runs are shuffled again."""
+    runs = rows.withColumn("first", F.expr(f"explode(sequence(1, copies, {COPIES_PER_RUN}))"))
+    runs = runs.withColumn("last", F.expr(f"least(first + {COPIES_PER_RUN - 1}, copies)"))
+    floods = runs.where(F.col("copies") > COPIES_PER_RUN).repartition("name", "first")
+    return runs.where(F.col("copies") <= COPIES_PER_RUN).union(floods)
+
+
 def _record_id(name: bytes, copy: int) -> str:
     return f"<{uuid.uuid5(uuid.UUID(bytes=name), str(copy)).urn}>"
 
@@ -112,13 +128,13 @@ def _escaped(value: object) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), str(value))
 
 
-def _page_record(page: dict, date: str) -> bytes:
+def _page_record(page: dict, copy: int, date: str) -> bytes:
     payload = page["payload"]
-    is_revisit = page["original"] is not None and (page["name"], page["copy"]) != (page["original"], 1)
+    is_revisit = page["original"] is not None and (page["name"], copy) != (page["original"], 1)
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page["name"], page["copy"]),
+        "WARC-Record-ID": _record_id(page["name"], copy),
         "WARC-Date": date,
         "WARC-Target-URI": _escaped(page["url"] or "about:blank"),
         "WARC-Payload-Digest": f"sha1:{_sha1(payload)}",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.shingles import take_census, weigh_texts
 from daybook.llm.support.arrays import bounds_of, list_column, mix, places, row_numbers, run_bounds
-from daybook.llm.support.columns import boxed, digest, unboxed, utf8
+from daybook.llm.support.columns import boxed, digest, unboxed, utf8, with_verdicts
 from daybook.llm.support.tasks import Columns, Keep, map_batches, map_groups, working_tables
 from daybook.llm.support.tiles import CELL, Cells, deal_into_cells
 from daybook.operators.dedup import first_per_key
@@ -60,7 +60,7 @@ def near_duplicate_classes(
     """
     rows = boxed(docs, id=F.col(id_col), key=digest(utf8(text_col)))
     classes = _classes(rows.select("id", "key", utf8(F.col("row")[text_col]).alias("text")), settings)
-    judged = lookup_join(rows, classes, ["key"], "left", ["id"], key_size="copies")
+    judged = with_verdicts(rows, classes, "copies")
     alone = F.col("class_size").isNull()
     results = {
         "class_id": F.coalesce("class_id", "id"),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from daybook.llm import warc
 from daybook.llm.queries import warc_round_trip
 from daybook.llm.queries_sql import ARCHIVED_PAGES
 from daybook.llm.warc import read_warc, resolve_revisits, write_warc
@@ -35,8 +36,9 @@ def test_the_round_trip_matches_its_sql(spark):
     assert_matches_sql(warc_round_trip(spark, data_dir("sf0.01")), ARCHIVED_PAGES, data_dir("sf0.01"))
 
 
-@pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
-def test_odd_pages_match_the_sql_too(spark, tmp_path, pages, at_either_size):
+@pytest.mark.parametrize("pages", [[*ODD_PAGES, *[(9, None, "flood")] * 8], []], ids=["odd", "empty"])
+def test_odd_pages_match_the_sql_too(spark, tmp_path, pages, at_either_size, monkeypatch):
+    monkeypatch.setattr(warc, "COPIES_PER_RUN", 3)
     with_clashing_columns(frame(spark, pages, PAGES), "name", "payload").write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_sql(warc_round_trip(spark, str(tmp_path)), ARCHIVED_PAGES, str(tmp_path))
 
