@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by Euclidean distance, on a graph built by NN-descent (Dong et al., 2011).
 
-A node's *circle* is its neighbours and some of the nodes that have it as a neighbour. Each round joins the circles
+A node's *circle* is its neighbours and some of the nodes that have it as a neighbour. Each step joins the circles
 to their members' vectors and introduces the members to each other, since a neighbour's neighbour is likely to be
 near. A search walks the finished graph greedily, one join per hop.
 
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from daybook.llm.support.arrays import flat_values, list_column, matrix, places, row_numbers, run_bounds
 from daybook.llm.support.columns import is_usable
-from daybook.llm.support.tasks import Columns, map_group_pairs, map_groups, working_tables
+from daybook.llm.support.tasks import Columns, map_group_pairs, map_groups, rolling_table, working_tables
 from daybook.operators.dedup import top_per_key
+from daybook.operators.joins import lookup_join
 from daybook.runtime import materialize
 
 # A block receives at most about this many vector components, and there are never fewer blocks than this.
@@ -67,9 +68,9 @@ def build_graph(
     vector_col: str = "embedding",
     degree: int = 32,
     min_change: float = 0.05,
-    max_rounds: int = 30,
+    max_steps: int = 30,
 ) -> NeighbourGraph:
-    """Index every row, improving ``degree`` neighbours per node until a round renews under ``min_change`` of them.
+    """Index every row, improving ``degree`` neighbours per node until a step renews under ``min_change`` of them.
 
     Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component, or is
     not of the commonest length. Repeated rows count once, and other columns are ignored.
@@ -77,7 +78,8 @@ def build_graph(
     points = _points(rows, id_col, vector_col)
     lengths = points.groupBy(F.size("vector").alias("length")).count()
     dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [0])[0]
-    with working_tables(rows.sparkSession) as keep:
+    spark = rows.sparkSession
+    with working_tables(spark) as keep, rolling_table(spark) as next_graph, rolling_table(spark) as next_circles:
         ids = materialize(points.where(F.size("vector") == dimensions).distinct())
         nodes = keep(ids.select("node", "vector").dropDuplicates(["node"]))
         count = nodes.count()
@@ -89,12 +91,12 @@ def build_graph(
         # True neighbours never lead out of a cluster, so a few of the chance ones stay as shortcuts for searches.
         shortcuts = F.filter("neighbours", lambda _, place: (place + 1) % max(degree // _SHORTCUTS, 1) == 0)
         shortcuts = graph.select("node", shortcuts.alias("shortcuts"))
-        for _ in range(max_rounds):
-            circles = keep(_circles(graph, degree).select(block, "members", "fresh"))
+        for _ in range(max_steps):
+            circles = next_circles(_circles(graph, degree).select(block, "members", "fresh"))
             radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
             vectors = _sent_to_blocks(graph.select("node", "vector", radius), circles)
             proposals = map_group_pairs(circles, vectors, "block", partial(_introduce, degree=degree), _PROPOSALS)
-            graph = keep(_accept(graph, proposals, block, degree))
+            graph = next_graph(_accept(graph, proposals, block, degree))
             renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if renewed <= min_change * count * degree:
                 break
@@ -220,7 +222,7 @@ def search(
     is as near as the nearest of them.
     """
     beam = max(beam, k + 1)
-    with working_tables(queries.sparkSession) as keep:
+    with working_tables(queries.sparkSession) as keep, rolling_table(queries.sparkSession) as next_walks:
         asked = keep(_points(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions).distinct())
         entries = [F.lit(row.node) for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
         walks = asked.dropDuplicates(["node"]).select(
@@ -234,10 +236,10 @@ def search(
         schema = "query long, vector array<double>, nearest array<long>, distances array<double>, frontier array<long>"
         circles = graph.nodes.select("node", F.array_append("members", F.col("node")).alias("members"))
         while not (frontier := walks.select("query", F.explode("frontier").alias("node"))).isEmpty():
-            reached = frontier.join(circles, "node").select("query", "members", block)
+            reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members", block)
             vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
             visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
-            walks = keep(map_group_pairs(visits, vectors, "block", partial(_hop, beam=beam), schema))
+            walks = next_walks(map_group_pairs(visits, vectors, "block", partial(_hop, beam=beam), schema))
         return materialize(_ranked(walks, asked, graph, k, exclude_own_id))
 
 
@@ -263,11 +265,10 @@ def _ranked(walks: DataFrame, asked: DataFrame, graph: NeighbourGraph, k: int, e
     far_end = F.coalesce(F.get("distances", k) * (1 + 1e-9), F.lit(math.inf))
     found = walks.select("query", far_end.alias("far_end"), F.inline(F.arrays_zip("nearest", "distances")))
     first_ids = top_per_key(graph.ids, ["node"], ["id"], k + 1, "place")
-    pairs = (
-        found.where("distances <= far_end")
-        .join(first_ids.selectExpr("node AS nearest", "id AS neighbour_id", "vector AS other"), "nearest")
-        .join(asked.selectExpr("node AS query", "id AS query_id", "vector"), "query")
-    )
+    first_ids = first_ids.selectExpr("node AS nearest", "id AS neighbour_id", "vector AS other")
+    near = lookup_join(found.where("distances <= far_end"), first_ids, ["nearest"], "inner", ["query"])
+    askers = asked.selectExpr("node AS query", "id AS query_id", "vector")
+    pairs = lookup_join(askers, near, ["query"], "inner", ["query_id"])
     if exclude_own_id:
         pairs = pairs.where("neighbour_id <> query_id")
     gaps = F.zip_with("vector", "other", lambda one, other: one.cast("double") - other.cast("double"))

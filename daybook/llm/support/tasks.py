@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -37,6 +37,18 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Keep]:
+    """Scratch space for the state of a loop: each table that is written removes the one before."""
+    with ExitStack() as latest:
+
+        def replace(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(temporary_tables(spark))(rows)
+
+        yield replace
+
+
 def _prepare(spark: SparkSession) -> None:
     """Keep the session's Arrow batches small, and let its executors import this library without installing it.
 
