@@ -99,7 +99,10 @@ class HourlyTraffic:
 
 
 class RejectMonitor:
-    """The reject rate of every source file of a feed. More than one row in ``alert_one_in`` raises an alert."""
+    """The reject rate of every source file of a feed. More than one row in ``alert_one_in`` raises an alert.
+
+    Files come for ever, so their counts are kept by drop and not in a state store: a batch restates only its drops.
+    """
 
     def __init__(self, lake: Lake, feed: Feed = PLAYS, alert_one_in: int = 20) -> None:
         self.lake = lake
@@ -108,23 +111,30 @@ class RejectMonitor:
         self.name = f"{feed.name}_reject_rates"
         schema = (
             "snapshot_date date, source_file string, row_count bigint, rejected_rows bigint,"
-            " reject_rate double, alert boolean"
+            " reject_rate double, alert boolean, last_batch bigint"
         )
-        self.table = Table(lake.spark, lake.derived_path(self.name), schema)
+        self.table = DailyTable(lake.spark, lake.derived_path(self.name), schema)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("last_batch")
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
-        rejected = F.count_if(is_rejected(self.feed.enforced_rules))
-        rates = (
-            with_typed(bronze, self.feed)
-            .groupBy("snapshot_date", "source_file")
-            .agg(F.count("*").alias("row_count"), rejected.alias("rejected_rows"))
-            .selectExpr(
-                "*",
-                "rejected_rows / row_count AS reject_rate",
-                f"rejected_rows * {self.alert_one_in} > row_count AS alert",
+        return [Sink(each_batch(self.apply, bronze, self.lake, self.name))]
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Count batch ``number`` for every file whose row does not name that batch already."""
+        file, rejected = ["snapshot_date", "source_file"], F.count_if(is_rejected(self.feed.enforced_rules))
+        by_file = with_typed(batch, self.feed).groupBy(*file)
+        with temporary_tables(self.lake.spark) as keep:
+            counts = keep(by_file.agg(F.count("*").alias("row_count"), rejected.alias("rejected_rows")))
+            days = distinct_days(counts)
+            stored = self.table.read(days).select(*counts.columns, "last_batch")
+            new = counts.withColumn("last_batch", F.lit(number)).join(stored, [*file, "last_batch"], "anti")
+            totals = stored.unionByName(new).groupBy(*file).agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("rejected_rows").alias("rejected_rows"),
+                F.expr("sum(rejected_rows) / sum(row_count) AS reject_rate"),
+                F.expr(f"sum(rejected_rows) * {self.alert_one_in} > sum(row_count) AS alert"),
+                F.max("last_batch").alias("last_batch"),
             )
-        )
-        return [_mirror(self.table, rates, self.lake, self.name)]
+            self.table.rewrite(totals, days)

@@ -21,7 +21,7 @@ from daybook.streaming.layers import StreamedFeed, upsert_facts, upsert_history
 from daybook.streaming.outlets import EnrichedPlays, FirstSightings
 from daybook.streaming.runner import bronze_stream, drain
 from daybook.streaming.sessions import LiveSessions
-from daybook.streaming.totals import DailyCounts, HourlyTraffic
+from daybook.streaming.totals import DailyCounts, HourlyTraffic, RejectMonitor
 from tests import by_hand
 from tests.helpers import (
     Stop,
@@ -203,6 +203,16 @@ def test_each_valid_play_of_the_archive_is_passed_on_once(spark, archive_dir):
     assert values_of(emitted, "play_id") == sorted({row[0] for row in valid})
 
 
+def test_reject_rates_add_up_over_batches_and_a_repeated_batch_counts_once(spark, lake):
+    monitor, second = RejectMonitor(lake), plays(spark, play(drop=2), play(drop=2), play(None, 2))
+    monitor.apply(plays(spark, play(drop=1), play(drop=2)), 0)
+    first_drop = stored_files(f"{monitor.table.path}/snapshot_date={day(1)}")
+    for _ in range(2):
+        monitor.apply(second, 1)
+    assert rows_of(monitor.read().drop("source_file")) == [(day(1), 1, 0, 0.0, False), (day(2), 4, 1, 0.25, True)]
+    assert first_drop.items() <= stored_files(lake.root).items()
+
+
 def test_a_repeated_batch_is_enriched_once(spark, lake):
     lake.history(USERS).rewrite(history_of(spark, user()))
     enriched = EnrichedPlays(lake)
