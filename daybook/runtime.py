@@ -23,7 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="daybook-")
+        local = OwnFolder(Location(spark, tempfile.gettempdir()), "daybook")
+        local.remove_at_exit()
+        folder = local.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
