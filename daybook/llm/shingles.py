@@ -45,8 +45,8 @@ _ROSTER = "roster array<struct<key: binary, shingles: long>>"
 class Census:
     """``shared`` has the ``frequency`` of each ``shingle`` that several documents hold.
 
-    ``texts`` has, by ``key``, each text's number of ``shingles`` and how many different ones are ``lone``:
-    held by no other document.
+    ``texts`` has, by ``key``, the sum of each text's term frequencies, ``shingles``, and how many of its different
+    shingles are ``lone``: held by no other document.
     """
 
     documents: int
@@ -54,10 +54,12 @@ class Census:
     texts: DataFrame
 
 
-def shingle_counts(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's different shingles, sorted by hash: the hash, the row, and how often the row holds it.
+def shingle_terms(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's different shingles, sorted by hash: the hash, the row, and the term frequency.
 
-    Words are parted by white space and compared in lower case. A text of too few words is one shingle.
+    Words are parted by white space and compared in lower case. A text of too few words is one shingle. The term
+    frequency is 1 and grows by 1 with each doubling of the occurrences. With plain counts, a phrase of spam repeated
+    hundreds of times would make near copies of all the different texts that it was added to.
     """
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
     real = pc.not_equal(split.flatten(), "")
@@ -76,7 +78,7 @@ def shingle_counts(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray,
     order = np.argsort(shingles, kind="stable")
     shingles, rows = shingles[order], rows[order]
     runs = run_bounds(shingles, rows)
-    return shingles[runs[:-1]], rows[runs[:-1]], np.diff(runs)
+    return shingles[runs[:-1]], rows[runs[:-1]], np.frexp(np.diff(runs))[1]
 
 
 def _in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +109,8 @@ def _report_to_shards(texts: pa.RecordBatch, words_per_shingle: int, shards: int
     A shingle's holder is the number of the only text that has it, or minus the number of texts that do.
     The first row also carries the ``roster`` that tells which text has which number.
     """
-    shingles, rows, counts = shingle_counts(texts["text"], words_per_shingle)
-    sizes = np.bincount(rows, counts, len(texts)).astype(np.int64)
+    shingles, rows, tf = shingle_terms(texts["text"], words_per_shingle)
+    sizes = np.bincount(rows, tf, len(texts)).astype(np.int64)
     runs = run_bounds(shingles)
     shingles, holders = shingles[runs[:-1]], np.where(np.diff(runs) == 1, rows[runs[:-1]], -np.diff(runs))
     shard = ((shingles >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
@@ -150,7 +152,7 @@ def _tally_batch(answers: pa.RecordBatch) -> Columns:
 def weigh_texts(texts: DataFrame, census: Census, words_per_shingle: int) -> DataFrame:
     """The TF-IDF vector of each ``node`` and ``text``: its shared ``terms``, ``lone_weight`` and total ``weight``.
 
-    A shingle weighs its ``count`` in the text times its ``idf``, which is 1 + log(N / frequency) to the base N,
+    A shingle weighs its term frequency ``tf`` times its ``idf``, which is 1 + log(N / frequency) to the base N,
     for N documents. So at any corpus size a shingle of all documents weighs half as much as a lone one, and a
     text that was copied thousands of times still resembles its copies. Lone shingles can match nothing, so only
     their total matters.
@@ -158,12 +160,12 @@ def weigh_texts(texts: DataFrame, census: Census, words_per_shingle: int) -> Dat
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _in_batches(batches):
-            shingles, rows, counts = shingle_counts(batch["text"], words_per_shingle)
-            yield batch["node"].take(rows), shingles.view(np.int64), counts
+            shingles, rows, tf = shingle_terms(batch["text"], words_per_shingle)
+            yield batch["node"].take(rows), shingles.view(np.int64), tf
 
-    terms = map_batches(texts.select("node", "text"), count, "node long, shingle long, count int")
+    terms = map_batches(texts.select("node", "text"), count, "node long, shingle long, tf int")
     terms = lookup_join(terms, census.shared, ["shingle"], "left", ["node"], key_size="frequency")
-    is_shared, weight = F.col("frequency").isNotNull(), F.col("count") * F.col("idf")
+    is_shared, weight = F.col("frequency").isNotNull(), F.col("tf") * F.col("idf")
     idf = MAX_IDF - F.log(F.coalesce("frequency", F.lit(1))) / math.log(max(census.documents, 2))
     # Single-precision weights add up exactly in double precision, whatever the order of the rows.
     return (
@@ -171,7 +173,7 @@ def weigh_texts(texts: DataFrame, census: Census, words_per_shingle: int) -> Dat
         .repartition("node")
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(is_shared, F.struct("shingle", "count", "idf"))).alias("terms"),
+            F.collect_list(F.when(is_shared, F.struct("shingle", "tf", "idf"))).alias("terms"),
             F.sum(F.when(is_shared, 0).otherwise(weight)).alias("lone_weight"),
             F.sum(weight).alias("weight"),
         )

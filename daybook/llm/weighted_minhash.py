@@ -155,17 +155,17 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, samples: int)
 
 
 def _terms(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    shingles, counts, idf = (field.to_numpy() for field in vectors["terms"].flatten().flatten())
-    return shingles.view(np.uint64), counts, idf, bounds_of(vectors["terms"].value_lengths().to_numpy())
+    shingles, tf, idf = (field.to_numpy() for field in vectors["terms"].flatten().flatten())
+    return shingles.view(np.uint64), tf, idf, bounds_of(vectors["terms"].value_lengths().to_numpy())
 
 
 def _band_hashes(vectors: pa.RecordBatch, settings: MinHashSettings) -> np.ndarray:
-    shingles, counts, idf, bounds = _terms(vectors)
+    shingles, tf, idf, bounds = _terms(vectors)
     samples = settings.bands * settings.samples_per_band
     drawn = np.empty((len(vectors), samples), np.uint64)
     for row, lone_weight in enumerate(vectors["lone_weight"].to_pylist()):
         own = slice(bounds[row], bounds[row + 1])
-        elements, weights = shingles[own], counts[own] * idf[own]
+        elements, weights = shingles[own], tf[own] * idf[own]
         if lone_weight:
             # One stand-in with the weight of all lone shingles is drawn as often as they would be together.
             stand_in = np.append(elements, np.float64(lone_weight).view(np.uint64)).sum()
@@ -217,12 +217,12 @@ def _verify(members: pa.RecordBatch, groups: np.ndarray, threshold: float) -> It
 def _common_weights(vectors: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of the smaller weights for each pair of rows, as a matrix product.
 
-    The n-th occurrence of a shingle is a column of its own, which turns the minimum into an intersection.
+    Each unit of a shingle's term frequency is a column of its own, which turns the minimum into an intersection.
     """
-    shingles, counts, idf, bounds = _terms(vectors)
-    occurrences = bounds_of(counts)
-    term = row_numbers(occurrences)
-    codes, _ = pd.factorize(shingles[term] + places(occurrences).view(np.uint64))
+    shingles, tf, idf, bounds = _terms(vectors)
+    units = bounds_of(tf)
+    term = row_numbers(units)
+    codes, _ = pd.factorize(shingles[term] + places(units).view(np.uint64))
     recurring = np.bincount(codes) > 1
     entries = np.flatnonzero(recurring[codes])
     entries = entries[np.argsort(codes[entries])]

@@ -31,7 +31,7 @@ def plain_classes(texts):
     counts = {doc_id: shingles(text) for doc_id, text in texts.items()}
     frequency = Counter(shingle for found in counts.values() for shingle in found)
     idf = {shingle: 1 + math.log(len(texts) / holders, len(texts)) for shingle, holders in frequency.items()}
-    vectors = {doc_id: {shingle: n * idf[shingle] for shingle, n in found.items()} for doc_id, found in counts.items()}
+    vectors = {key: {term: n.bit_length() * idf[term] for term, n in found.items()} for key, found in counts.items()}
     totals = {doc_id: sum(vector.values()) for doc_id, vector in vectors.items()}
 
     def similar(one, other):
@@ -79,6 +79,11 @@ def test_how_often_a_shingle_occurs_counts_and_a_long_text_is_compared_whole(spa
     assert [label for _, label, *_ in classes(documents(spark, texts))] == [0, 1, 1, 3, 3, 5]
 
 
+def test_the_same_spam_does_not_make_copies_of_different_texts(spark):
+    texts = [f"{prose(40, seed)} {'buy now ' * 2_000}" for seed in (1, 2)]
+    assert classes(documents(spark, texts)) == [(0, 0, 1, True), (1, 1, 1, True)]
+
+
 def test_odd_rows_have_a_class_and_exactly_one_row_of_each_stays(spark):
     rows = [(5, "Two words"), (4, "two\n WORDS"), (4, "two\n WORDS"), (None, "two words"), (3, "two")]
     rows += [(2, None), (1, ""), (6, " \n"), (None, "no id")]
