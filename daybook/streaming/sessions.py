@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.days import day_array, distinct_days
+from daybook.days import Day, distinct_days
 from daybook.feeds import PLAYS
 from daybook.functions.times import utc_day
 from daybook.operators.joins import KeyFilter, lookup_join
@@ -21,6 +21,7 @@ from daybook.streaming.runner import Sink, each_batch
 
 _SESSION = ["user_id", "session_start"]
 _SLOT = ["user_id", "slot"]
+_DATES = {"start_date": "session_start", "end_date": "last_played_at"}
 
 
 class LiveSessions:
@@ -41,13 +42,13 @@ class LiveSessions:
         self.lake = lake
         path = lake.derived_path(self.name)
         sessions = "user_id string, session_start timestamp, last_played_at timestamp, plays bigint, revision bigint"
-        self.table = DailyTable(lake.spark, path, f"{sessions}, start_date date", "start_date")
+        self.table = DailyTable(lake.spark, path, f"{sessions}, end_date date, start_date date", "start_date")
         ids = "user_id string, play_id string, slot bigint, revision bigint, event_date date"
         self.ids = DailyTable(lake.spark, f"{path}_ids", ids, "event_date")
         self._last_revision = Location(lake.spark, lake.derived_path(f"_{self.name}.revision"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("revision", "start_date")
+        return self.table.read().drop("revision", *_DATES)
 
     def sinks(self, bronze: DataFrame) -> list[Sink]:
         return [Sink(each_batch(lambda batch, _: self.apply(batch), bronze, self.lake, self.name))]
@@ -59,7 +60,8 @@ class LiveSessions:
         with temporary_tables(self.lake.spark) as keep:
             arrived = keep(plays.agg(F.min("played_at").alias("first"), F.max("played_at").alias("last")))
             stretches = keep(self._stretches(arrived))
-            sessions = keep(self._merged(stretches, arrived, keep).withColumn("start_date", utc_day("session_start")))
+            dates = {name: utc_day(time) for name, time in _DATES.items()}
+            sessions = keep(self._merged(stretches, arrived, keep).withColumns(dates))
 
             reopened = stretches.where("plays IS NOT NULL").selectExpr("user_id", "first AS session_start")
             starts = reopened.union(sessions.select(*_SESSION)).withColumn("day", utc_day("session_start"))
@@ -75,15 +77,10 @@ class LiveSessions:
         return last + 1
 
     def _stretches(self, arrived: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions beside them, each with its new session and whether it ``is_base``.
-
-        Sessions that lie more than a day from all the new plays are left out before anything is shuffled.
-        """
+        """The new slots and the stored sessions beside them, each with its new session and whether it ``is_base``."""
         slots = arrived.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
         beside = slots.select("user_id", F.expr("explode(sequence(slot - 1, slot + 1)) AS slot"))
-        reach = F.date_sub("start_date", 1), F.date_add(utc_day("last_played_at"), 1)
-        in_reach = F.exists(day_array(distinct_days(arrived, "event_date")), lambda day: day.between(*reach))
-        stored = self.table.read().where(in_reach).drop("start_date")
+        stored = self.table.read().where(_reaches(distinct_days(arrived, "event_date"))).drop(*_DATES)
         stored = stored.withColumnsRenamed({"session_start": "first", "last_played_at": "last"})
         reopened = _with_slots(stored).join(beside, _SLOT, "semi").drop("slot").distinct()
 
@@ -110,6 +107,12 @@ class LiveSessions:
         return self.ids.read(distinct_days(stretches.withColumn("day", days), "day"))
 
 
+def _reaches(days: Sequence[Day]) -> Column:
+    """Whether a session comes within a day of one of ``days``, in a form by which Parquet skips all other files."""
+    near = (f"start_date <= DATE'{day}' + 1 AND end_date >= DATE'{day}' - 1" for day in days)
+    return F.expr(" OR ".join(near) or "false")
+
+
 def _with_slots(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn("slot", F.explode(F.sequence(session_slot("first"), session_slot("last"))))
 
