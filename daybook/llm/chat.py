@@ -16,9 +16,7 @@ from daybook.llm.support.columns import digest
 from daybook.operators.joins import lookup_join
 from daybook.runtime import materialize, temporary_tables
 
-# Windows run over slices of this many turn numbers, so an endless conversation does not fall to one task.
-SLICE_TURNS = 1_000
-
+_TURN = ["conversation", "turn", "content"]
 _SLICE = ["conversation", "slice"]
 _PREFIX = ["position", "high", "low"]
 
@@ -48,7 +46,7 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies`` (how many equal conversations the row stands for),
     ``text`` and ``trained_spans``: the characters, ``begin`` included and ``end`` not, that the trained role wrote,
-    with its end of turn. A conversation of more than about ``turns_per_part`` turns comes in consecutive parts.
+    with its end of turn. A conversation of more than ``turns_per_part`` turns comes in consecutive parts.
 
     Conversations are compared by their sequence of roles and texts, not by turn numbers. Turns are ordered by
     number, null last, and a tie is settled by a hash of role and text. A repeated row counts once. A null text is
@@ -60,23 +58,19 @@ def format_chats(
         F.coalesce(F.col(turn_col).cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce(role_col, F.lit(template.missing_role)).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text"),
-    ).withColumns(
-        {
-            "slice": F.expr(f"turn div {SLICE_TURNS}"),
-            "content": digest(F.concat_ws(":", F.length("role"), "role", "text")),
-        }
-    )
+    ).withColumn("content", digest(F.concat_ws(":", F.length("role"), "role", "text")))
     with temporary_tables(turns.sparkSession) as keep:
-        contents = keep(rows.select(*_SLICE, "turn", "content").distinct().withColumn("position", F.lit(1)))
-        numbered = keep(_running_sums(contents, ["position"]))
+        # Windows run over slices of even size, so an endless conversation does not fall to one task.
+        sliced = keep(rows.select(*_TURN).distinct()).repartitionByRange(*_TURN)
+        sliced = keep(sliced.withColumns({"slice": F.spark_partition_id(), "position": F.lit(1)}))
+        numbered = keep(_running_sums(sliced, ["position"]))
         # A prefix's hash is the sum of its turns' hashes, each keyed by its position: two sums of 64-bit terms.
         terms = {name: F.xxhash64(F.lit(name), "position", "content").cast("decimal(20)") for name in _PREFIX[1:]}
-        prefixes = keep(_running_sums(numbered.withColumns(terms), _PREFIX[1:]).select(*_SLICE, *_PREFIX))
-        slices = prefixes.groupBy(*_SLICE).agg(
-            F.expr(f"(min(position) - 1) div {turns_per_part}").cast("int").alias("part"), F.count("*").alias("size")
-        )
-        retained = materialize(slices.join(_maximal(prefixes), "conversation"))
-    return _render(lookup_join(rows, retained, _SLICE, "inner", ["content"], key_size="size"), template)
+        maximal = keep(_maximal(keep(_running_sums(numbered.withColumns(terms), _PREFIX[1:]))))
+        retained = lookup_join(numbered, maximal, ["conversation"], "inner", ["position"], key_size="length")
+        part = F.expr(f"(position - 1) div {turns_per_part}").cast("int").alias("part")
+        retained = materialize(retained.select(*_TURN, "position", part, "n_copies"))
+    return _render(rows.dropDuplicates(_TURN).join(retained, _TURN), template)
 
 
 def _running_sums(turns: DataFrame, names: list[str]) -> DataFrame:
@@ -91,26 +85,24 @@ def _running_sums(turns: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The conversations to render, with ``n_copies``. Both sides of the anti join hold each hash once."""
+    """The conversations to render, with ``length`` and ``n_copies``. Each side of the anti join holds a hash once."""
     ends = prefixes.groupBy("conversation").agg(F.max(F.struct(*_PREFIX)).alias("end")).select("conversation", "end.*")
     whole = ends.groupBy(*_PREFIX).agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
     # A prefix is continued somewhere if more conversations pass through it than end in it.
     passing = prefixes.groupBy(*(F.col(name).alias(f"passed_{name}") for name in _PREFIX)).count().where("count > 1")
     continued = [F.col(name) == F.col(f"passed_{name}") for name in _PREFIX] + [F.col("count") > F.col("n_copies")]
-    return whole.join(passing, continued, "anti").select("conversation", "n_copies")
+    return whole.join(passing, continued, "anti").selectExpr("conversation", "position AS length", "n_copies")
 
 
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     part = ["conversation", "part"]
     head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     rendered = F.concat(head, "text", F.lit(template.end_of_turn + template.between_turns))
-    so_far = Window.partitionBy(*part).orderBy("turn", "content").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        turns.select(*part, "n_copies", "turn", "content", "role", "text")
-        .distinct()
-        .withColumn("rendered", rendered)
+        turns.select(*part, "n_copies", "position", "role", F.length("text").alias("said"), rendered.alias("rendered"))
         .withColumn("end", F.sum(F.length("rendered")).over(so_far) - len(template.between_turns))
-        .withColumn("begin", F.col("end") - F.length("text") - len(template.end_of_turn))
+        .withColumn("begin", F.col("end") - F.col("said") - len(template.end_of_turn))
     )
 
     def in_order(value: Column) -> Column:
@@ -118,7 +110,7 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
     chats = placed.groupBy(*part, "n_copies").agg(
         F.count("*").alias("n_turns"),
-        F.array_join(in_order(F.struct("turn", "content", "rendered"))["rendered"], "").alias("text"),
+        F.array_join(in_order(F.struct("position", "rendered"))["rendered"], "").alias("text"),
         in_order(F.when(F.col("role") == template.trained_role, F.struct("begin", "end"))).alias("trained_spans"),
     )
     return chats.selectExpr("conversation.id AS conv_id", "part", "n_turns", "n_copies", "text", "trained_spans")

@@ -3,7 +3,6 @@
 import random
 from itertools import groupby
 
-from daybook.llm import chat
 from daybook.llm.chat import ChatTemplate, format_chats
 from daybook.llm.queries import formatted_chats
 from tests.helpers import data_dir, frame, rows_of
@@ -31,8 +30,7 @@ def test_the_query_renders_every_maximal_conversation(spark):
     assert rendered == sorted(plain_chats(rows))
 
 
-def test_snapshots_collapse_into_their_branches_whatever_the_turn_numbers(spark, at_either_size, monkeypatch):
-    monkeypatch.setattr(chat, "SLICE_TURNS", 3)
+def test_snapshots_collapse_into_their_branches_whatever_the_turn_numbers(spark, at_either_size):
     pick, rows = random.Random(0), []
     for conv_id in range(120):
         rows += logged(conv_id, "hello", *pick.choices("ab", k=pick.randrange(6)), first_turn=pick.randint(-4, 4))
@@ -57,13 +55,17 @@ def test_nulls_repeats_and_tied_turn_numbers(spark):
     assert rendered[2:] in ([(2, 2, "user:x;user:y;")], [(2, 2, "user:y;user:x;")])
 
 
-def test_an_endless_conversation_comes_whole_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(chat, "SLICE_TURNS", 5)
+def test_an_endless_conversation_comes_whole_in_parts(spark, as_if_large):
     rows = logged(1, *map(str, range(23))) + logged(2, *map(str, range(17)))
     parts = rows_of(format_chats(frame(spark, rows, TURNS), turns_per_part=10), "conv_id", "part", "n_turns", "text")
     assert [part[:3] for part in parts] == [(1, 0, 10), (1, 1, 10), (1, 2, 3)]
     assert "".join(text for *_, text in parts) == next(plain_chats(rows))[-1]
 
 
+def test_turns_without_numbers_are_parted_too(spark, as_if_large):
+    unnumbered = frame(spark, [(1, None, "user", str(number)) for number in range(25)], TURNS)
+    assert rows_of(format_chats(unnumbered, turns_per_part=10), "part", "n_turns") == [(0, 10), (1, 10), (2, 5)]
+
+
 def test_an_empty_log_has_no_chats(spark):
     assert format_chats(frame(spark, [], TURNS)).collect() == []
