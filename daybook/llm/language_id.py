@@ -97,7 +97,8 @@ class LanguageModel:
         bits = self.code_lengths(texts)
         fewest = bits.min(axis=1)
         languages = pa.array(self.trees.keys()).take(bits.argmin(axis=1))
-        scores = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        as_plain_bytes = 8 * np.diff(flat_bytes(texts)[1])
+        scores = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - np.column_stack([bits, as_plain_bytes]), axis=1))
         return pa.StructArray.from_arrays([languages, scores, fewest], ["language", "score", "bits"])
 
 
@@ -167,9 +168,10 @@ def _has_letter(text_col: str) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``score`` and the ``code_bits`` of the whole text in that language, with no shuffle.
 
-    The score is the language's probability among the learned ones, taken as equally common; a tie goes to the
-    first by name. A text that is null or has no letter is ``und`` with score 0 and null bits, as is every text
-    if nothing was learned. Repeated rows stay repeated, and columns with the added names are replaced.
+    The score is the language's probability against the other learned ones and against plain bytes of 8 bits each,
+    so text in an unknown script scores near 0. A tie goes to the first language by name. A text that is null or has
+    no letter is ``und`` with score 0 and null bits, as is every text if nothing was learned. Repeated rows stay
+    repeated, and columns with the added names are replaced.
     """
     if model.trees:
         shared = docs.sparkSession.sparkContext.broadcast(model)

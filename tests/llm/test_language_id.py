@@ -69,7 +69,14 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = fit_language_model(frame(spark, [("abc", "z"), ("abc", "y")], LABELLED))
-    assert rows_of(identify_languages(documents(spark, ["cab"]), twins), "lang_pred", "score") == [("y", 0.5)]
+    judged = identify_languages(documents(spark, ["abc"]), twins)
+    assert rows_of(judged, "lang_pred", "score") == [("y", pytest.approx(1 / (2 + 24 / 256**3)))]
+
+
+def test_an_unknown_script_gets_a_learned_language_but_is_rejected(spark, model):
+    foreign = documents(spark, ["これは学習していない言語です"])
+    assert identify_languages(foreign, model).first().lang_pred in model.trees
+    assert keep_identified(foreign, model).isEmpty()
 
 
 def test_the_smallest_sample_and_model_still_learn_every_language(spark):

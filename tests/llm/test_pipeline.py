@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         1_007: prose(20_000, 6),
         None: prose(50, 7),
     }
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*planted.items(), (1_000, original)]]
+    rows = [(doc_id, text, "ka", None, None) for doc_id, text in [*planted.items(), (1_000, original)]]
+    rows.append((1_006, "ни на одном из известных языков", None, None, None))
     docs = with_clashing_columns(read_table(spark, folder, "documents").union(frame(spark, rows, SCHEMA)), "score")
     texts = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
