@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns that they were given.
+return the columns that they were given, further ones included, whatever their names. Texts of any length are
+processed whole, any column may be null, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from daybook.runtime import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one of the corpus's languages.
 
-    The languages are learned from the rows whose ``lang`` is set; a row is judged by its text alone.
+    The languages are learned from the rows whose ``lang`` is set; a row, repeated or not, is judged by its text alone.
     """
     return keep_identified(docs, fit_language_model(docs))
 
