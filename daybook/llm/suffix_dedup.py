@@ -95,9 +95,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     """
     with working_tables(texts.sparkSession) as keep:
         cuts = keep(_cut_into_segments(texts, window, anchor_sizes[0]))
-        anchors = cuts.groupBy("anchor").agg(F.count("*").alias("cuts"), F.max("recurs").alias("recurs"))
-        shared = keep(anchors.where("cuts > 1 OR recurs").drop("recurs"))
-        cuts = keep(lookup_join(cuts.drop("recurs"), shared, ["anchor"], "semi", ["lot"], key_size="cuts"))
+        anchors = cuts.groupBy("anchor").agg(F.count("*").alias("cuts"), F.sum("copies").alias("copies"))
+        shared = keep(anchors.where("copies > 1").drop("copies"))
+        cuts = keep(lookup_join(cuts, shared, ["anchor"], "semi", ["lot"], key_size="cuts"))
 
         segments = keep(
             cuts.groupBy(*_SEGMENT).agg(
@@ -125,7 +125,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
 
 
 def _cut_into_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """One row per segment: where it lies, its ``anchor``, a hash of its ``content``, and whether it ``recurs``.
+    """One row per segment: where it lies, its ``anchor`` and a hash of its ``content``.
 
     Long texts are first cut into overlapping pieces. ``lot`` is the task's number, by which joins spread the
     segments of a common passage.
@@ -142,7 +142,7 @@ def _cut_into_segments(texts: DataFrame, window: int, anchor_bytes: int) -> Data
             for first, last in chunks(flat_bytes(batch["bytes"])[1], _PIECE_BYTES):
                 yield _segments(batch[first:last], window, anchor_bytes)
 
-    schema = "key binary, copies long, start int, length int, anchor long, content long, recurs boolean"
+    schema = "key binary, copies long, start int, length int, anchor long, content long"
     return map_batches(pieces, cut, schema).withColumn("lot", F.spark_partition_id())
 
 
@@ -152,27 +152,34 @@ def _segments(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> Columns
     anchors = over_windows(hashes, window - anchor_bytes + 1, np.minimum)
     owners = _window_owners(bounds, window)[: len(anchors)]
     runs = run_bounds(anchors, owners)
-    # If the anchor leaves the window and the next window still has it, the segment holds it twice.
-    leaves = hashes[: len(anchors)] == anchors
-    leaves[runs[1:] - 1] = False
-    held_twice = np.logical_or.reduceat(leaves, runs[:-1])
+    runs = np.union1d(runs, _cuts_in_periodic_text(hashes, anchors, runs, window))
 
     whole = owners[runs[:-1]] >= 0
     starts, ends = runs[:-1][whole], runs[1:][whole] + window - 1
     rows, view = owners[starts], memoryview(data)
     contents = [xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    copies = pieces["copies"].to_numpy()[rows]
     return (
         pieces["key"].take(rows),
-        copies,
+        pieces["copies"].take(rows),
         pieces["offset"].to_numpy()[rows] + starts - bounds[rows],
         ends - starts,
         anchors[starts].view(np.int64),
         np.array(contents, np.uint64).view(np.int64),
-        held_twice[whole] | (copies > 1),
     )
 
 
+def _cuts_in_periodic_text(hashes: np.ndarray, anchors: np.ndarray, runs: np.ndarray, window: int) -> np.ndarray:
+    """Further cuts where one occurrence of an anchor hands over to the next within a run.
+
+    The first and last hand-over and about one per ``window`` bytes are taken. A phrase repeated any number of times
+    then falls into a few different segments, and a text that repeats only itself still shows its anchor twice.
+    """
+    handovers = 1 + np.flatnonzero((hashes[: len(anchors) - 1] == anchors[:-1]) & (anchors[:-1] == anchors[1:]))
+    run_starts = runs[np.searchsorted(runs, handovers) - 1]
+    spaced = run_bounds(run_starts, (handovers - run_starts) // window)[:-1]
+    return handovers[np.append(spaced, run_bounds(run_starts)[1:] - 1)]
+
+
 def _window_owners(bounds: np.ndarray, window: int) -> np.ndarray:
     """For each position the row whose window starts there, or -1 if the window would leave the row."""
     count = len(bounds) - 1
