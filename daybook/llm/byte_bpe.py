@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from daybook.llm.pretokenize import piece_bounds
-from daybook.llm.support.arrays import bounds_of, byte_column, flat_bytes, flat_values, list_column
+from daybook.llm.support.arrays import bounds_of, byte_column, flat_bytes, flat_values
 from daybook.llm.support.columns import boxed, unboxed, utf8
 from daybook.llm.support.tasks import map_column
 from daybook.llm.support.tokens import PACKED_ID, PieceCache, id_column, id_type
