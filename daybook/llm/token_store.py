@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import cached_property, lru_cache, partial
@@ -39,7 +40,9 @@ from daybook.llm.support.tokens import PACKED_ID, PieceCache, id_column, id_type
 KEYS_PER_PART = 1 << 20
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+_SEPARATOR = " ^ "
+_WORD_END = -1
 _SPACING_PROBE = " It's a\ttest,\n\n(of)\rwhite\vspace\f12 34 e \u0301x  ΟΔΟΣ Σ ' s "
 
 
@@ -59,6 +62,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._description)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -67,23 +72,32 @@ class TextEncoder:
 
     @cached_property
     def _words(self) -> PieceCache | None:
-        by_words = self._encode_words(pa.array(_SPACING_PROBE.split()))[0].tolist()
+        by_words = [token for word in _SPACING_PROBE.split() for token in self._encode(word)]
         added = self._tokenizer.get_added_tokens_decoder().values()
         spaceless = all(token.content.split() == [token.content] for token in added)
-        return PieceCache(self._encode_words) if spaceless and by_words == self._encode(_SPACING_PROBE) else None
+        independent = spaceless and by_words == self._encode(_SPACING_PROBE) and len(self._encode(_SEPARATOR)) == 1
+        return PieceCache(self._encode_words) if independent else None
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many words go into one call, since a call costs more than a word."""
-        ids, owners, listed = [], [np.empty(0, int)], words.to_numpy(zero_copy_only=False).tolist()
+        """A call costs more than a word, so many go into one, each followed by a separator that shows where it ends.
+
+        Should a word itself hold the separator's token, the words of that call are encoded one by one.
+        """
+        listed, (separator,) = words.to_numpy(zero_copy_only=False).tolist(), self._encode(_SEPARATOR)
+        parts = [np.empty(0, int)]
         for first in range(0, len(listed), _WORDS_PER_CALL):
             some = listed[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners.append(first + np.array(encoded.word_ids, int))
-        return np.array(ids, PACKED_ID), np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
+            ids = np.array(self._encode(_SEPARATOR.join([*some, ""])))
+            if np.count_nonzero(ids == separator) == len(some):
+                parts.append(np.where(ids == separator, _WORD_END, ids))
+            else:
+                parts.extend([*self._encode(word), _WORD_END] for word in some)
+        ids = np.concatenate(parts)
+        ends = np.flatnonzero(ids == _WORD_END)
+        return np.delete(ids, ends).astype(PACKED_ID), np.append(0, ends - np.arange(len(ends)))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and each text's bounds in them."""
@@ -114,15 +128,15 @@ def write_token_store(
     order = [F.asc_nulls_last("key"), "tie", "task"]
     with working_tables(spark) as keep:
         stored = keep(_write_shards(rows.repartitionByRange(*order).sortWithinPartitions(*order), target.uri, encoder))
-        shards = {row.shard: row for row in stored.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect()}
+        shard_tokens = dict(stored.groupBy("shard").sum("n_tokens").collect())
         listed = keep(_with_occurrences(stored))
         listed.select("key", "occurrence").write.parquet((target / "keys").path)
-        parts = max(len(shards), math.ceil(sum(keys for _, _, keys in shards.values()) / KEYS_PER_PART), 1)
+        parts = max(len(shard_tokens), math.ceil(stored.count() / KEYS_PER_PART), 1)
         part_keys = dict(_write_index(_with_hashes(listed, parts).drop("key"), target.uri).collect())
     manifest = {
         "id_dtype": encoder.id_dtype,
         "end_id": encoder.end_id,
-        "shard_tokens": [shards[no][1] if no in shards else 0 for no in range(max(shards, default=-1) + 1)],
+        "shard_tokens": [shard_tokens.get(no, 0) for no in range(max(shard_tokens, default=-1) + 1)],
         "part_keys": [part_keys.get(no, 0) for no in range(parts)],
     }
     (target / "manifest.json").write_json(manifest)

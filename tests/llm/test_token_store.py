@@ -38,7 +38,7 @@ def test_the_hash_gives_each_key_a_slot_and_leaves_none_free(keys):
 
 
 @settings(max_examples=300, deadline=None)
-@given(strategies.text() | strategies.text(" \n\t\x1c\xa0'sΣİé1.", max_size=20) | strategies.just("a<|endoftext|> b"))
+@given(strategies.text() | strategies.text(" \n\t\x1c\xa0'sΣİé1.^", max_size=20) | strategies.just("a<|endoftext|> b"))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, library_ids, text):
     assert encoder.ids(pyarrow.array([text, text]))[0].tolist() == library_ids(text) * 2
 
