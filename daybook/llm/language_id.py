@@ -30,6 +30,7 @@ MAX_ORDER = 6
 
 _ROOT = 1
 _LEADS = 256 ** np.arange(MAX_ORDER + 2, dtype=np.int64)
+_BYTES_PER_COUNTING_TASK = 2 << 20
 _STRETCH_BYTES = CHUNK_SIZE * 9 // 8
 
 log = logging.getLogger(__name__)
@@ -137,7 +138,9 @@ def fit_language_model(
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
     sample = texts.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), "language").where("lot <= share")
 
-    counts = _count_grams(sample.select("language", "text").distinct(), order)
+    # Every task reports nearly all grams of a language, so the bounded sample is counted in few of them.
+    tasks = len(shares) * sample_bytes // _BYTES_PER_COUNTING_TASK + 1
+    counts = _count_grams(sample.select("language", "text").distinct().coalesce(tasks), order)
     # Shorter grams win ties, so a gram is never kept without its context and its shorter form.
     kept = top_per_key(counts, ["language"], ["count DESC", "gram"], max_grams // max(len(shares), 1), "rank")
     trees = {
