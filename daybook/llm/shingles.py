@@ -29,7 +29,7 @@ from daybook.llm.support.arrays import (
     run_bounds,
     window_hashes,
 )
-from daybook.llm.support.tasks import Columns, Keep, map_batches, map_each_group
+from daybook.llm.support.tasks import Columns, Keep, dealt_evenly, map_batches, map_each_group
 from daybook.operators.joins import lookup_join
 
 # A batch of texts, and a shard of the census, hold the shingles of about this much text.
@@ -38,6 +38,7 @@ MAX_IDF = 2.0
 
 # Texts are numbered within a batch in 16 bits, so a short text counts as this long.
 _LEAST_TEXT_BYTES = BATCH_BYTES >> 14
+_HASHING_BYTES = 1 << 20
 _ROSTER = "roster array<struct<key: binary, shingles: long>>"
 
 
@@ -61,6 +62,17 @@ def shingle_terms(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray,
     frequency is 1 and grows by 1 with each doubling of the occurrences. With plain counts, a phrase of spam repeated
     hundreds of times would make near copies of all the different texts that it was added to.
     """
+    parts = chunks(flat_bytes(texts)[1], _HASHING_BYTES)
+    shingles, sizes = map(np.concatenate, zip(*(_hashes(texts[at:end], words_per_shingle) for at, end in parts)))
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, rows = shingles[order], rows[order]
+    runs = run_bounds(shingles, rows).astype(np.int32)
+    return shingles[runs[:-1]], rows[runs[:-1]], np.frexp(np.diff(runs).astype(np.float32))[1]
+
+
+def _hashes(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle in the order of the texts, and how many each text has."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
     real = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(real).cast(pa.large_binary()).dictionary_encode()
@@ -72,13 +84,7 @@ def shingle_terms(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray,
     padded = np.zeros(slots[-1], np.uint64)
     padded[slots[word_rows] + places(bounds_of(word_counts))] = hashes[words.indices.to_numpy()]
     bounds = bounds_of(np.diff(slots) - words_per_shingle + 1)
-    rows = row_numbers(bounds)
-    shingles = window_hashes(padded, words_per_shingle)[slots[rows] + places(bounds)]
-
-    order = np.argsort(shingles, kind="stable")
-    shingles, rows = shingles[order], rows[order]
-    runs = run_bounds(shingles, rows)
-    return shingles[runs[:-1]], rows[runs[:-1]], np.frexp(np.diff(runs))[1]
+    return window_hashes(padded, words_per_shingle)[slots[row_numbers(bounds)] + places(bounds)], np.diff(bounds)
 
 
 def _in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +101,8 @@ def take_census(texts: DataFrame, words_per_shingle: int, keep: Keep) -> Census:
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         return (_report_to_shards(batch, words_per_shingle, shards) for batch in _in_batches(batches))
 
-    schema = f"shard long, batch binary, {_ROSTER}, shingles array<long>, holders array<short>"
-    reports = map_batches(texts.select("key", "text"), report, schema)
+    schema = f"shard int, batch binary, {_ROSTER}, shingles array<long>, holders array<short>"
+    reports = dealt_evenly(map_batches(texts.select("key", "text"), report, schema), "shard", shards)
     schema = f"batch binary, {_ROSTER}, lone array<short>, shared array<struct<shingle: long, frequency: long>>"
     counted = keep(map_each_group(reports, "shard", _count_shard, schema))
     per_text = map_each_group(counted.drop("shared"), "batch", _tally_batch, "key binary, shingles long, lone long")
@@ -111,7 +117,7 @@ def _report_to_shards(texts: pa.RecordBatch, words_per_shingle: int, shards: int
     """
     shingles, rows, tf = shingle_terms(texts["text"], words_per_shingle)
     sizes = np.bincount(rows, tf, len(texts)).astype(np.int64)
-    runs = run_bounds(shingles)
+    runs = run_bounds(shingles).astype(np.int32)
     shingles, holders = shingles[runs[:-1]], np.where(np.diff(runs) == 1, rows[runs[:-1]], -np.diff(runs))
     shard = ((shingles >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
     bounds = run_bounds(shard)

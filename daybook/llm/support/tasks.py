@@ -22,10 +22,11 @@ from daybook.runtime import scratch_folder, session_settings, temporary_tables
 Keep = Callable[[DataFrame], DataFrame]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-CHUNK_SIZE = 1 << 21
+CHUNK_SIZE = 1 << 20
 ARROW_BATCH_BYTES = 1 << 23
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TASKS_PER_PARTITION = 4
 _LIBRARY_ARCHIVE = "daybook-tasks.zip"
 
 
@@ -163,5 +164,11 @@ def map_group_pairs(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
 
 
+def dealt_evenly(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal groups that an integer column numbers from 0 to tasks in turn; a hash would give some tasks several."""
+    most_tasks = _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(count, most_tasks), 1), number)
+
+
 def _one_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([column.combine_chunks() for column in table.columns], schema=table.schema)
