@@ -43,12 +43,12 @@ class BytePairCodec:
 
     @cached_property
     def _pieces(self) -> PieceCache:
-        return PieceCache(self._encode_pieces)
+        return PieceCache(max(self._ranks.values()))
 
     def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
         pieces = piece_bounds(data, text_bounds)
-        ids, ids_by_piece = self._pieces.ids(byte_column(data, pieces))
+        ids, ids_by_piece = self._pieces.ids(byte_column(data, pieces), self._encode_pieces)
         bounds = ids_by_piece[np.searchsorted(pieces, text_bounds)]
         counts = np.diff(bounds)
         offsets = bounds_of(pc.binary_length(self._tokens).take(ids).to_numpy())[:-1]

@@ -14,10 +14,11 @@ from daybook.llm.support.arrays import bounds_of, byte_column, flat_bytes, list_
 
 PACKED_ID = np.dtype("<u4")
 
-# A slot of the cache takes 64 bytes: a piece of up to 23 bytes with its length, and up to ten ids.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+# A slot of the cache holds a piece of up to 23 bytes with its length, and up to ten ids.
 _KEY_WORDS = 3
 _SLOT_IDS = 10
-_NO_ID = np.iinfo(PACKED_ID).max
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -37,38 +38,40 @@ def id_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
 class PieceCache:
     """Encodes each distinct piece of text once, and remembers short pieces in a table of fixed size.
 
-    ``encode`` gives the ids of some pieces end to end, and their bounds. A piece's hash names its only slot, which
-    it takes over from the piece before. A slot holds the piece itself, so a hit is never mistaken.
+    A piece's hash names its only slot, which it takes over from the piece before. A slot holds the piece itself, so
+    a hit is never mistaken. The cache does not point back to its tokenizer: in such a cycle both would stay in a
+    worker's memory long after their job.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], slots: int = 1_500_000) -> None:
-        self._encode = encode
+    def __init__(self, largest_id: int, slots: int = 1_500_000) -> None:
+        self._no_id = largest_id + 1
         self._keys = np.zeros((slots, _KEY_WORDS), np.uint64)
-        self._ids = np.zeros((slots, _SLOT_IDS), PACKED_ID)
+        self._ids = np.zeros((slots, _SLOT_IDS), np.min_scalar_type(self._no_id))
 
-    def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``pieces`` end to end, and each piece's bounds in them."""
+    def ids(self, pieces: pa.Array, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` end to end, and each piece's bounds in them, as ``encode`` would give them."""
         coded = pieces.dictionary_encode()
-        packed, bounds = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        packed, bounds = flat_bytes(self._look_up(coded.dictionary, encode).take(coded.indices))
         return packed.view(PACKED_ID), bounds // PACKED_ID.itemsize
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+    def _look_up(self, distinct: pa.Array, encode: Encode) -> pa.Array:
         keys, whole = _slot_keys(distinct)
         slots = (reduce(lambda so_far, word: mix(so_far + word), keys.T, 0) % len(self._keys)).astype(np.intp)
         is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
         known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         remembered = self._ids.take(slots[known], axis=0)
-        filled = remembered != _NO_ID
-        ids, bounds = self._encode(distinct.take(unknown))
+        filled = remembered != self._no_id
+        ids, bounds = encode(distinct.take(unknown))
 
         counts = np.diff(bounds)
         fits = whole[unknown] & (counts <= _SLOT_IDS)
         taken, first = np.unique(slots[unknown[fits]], return_index=True)
         self._keys[taken] = keys[unknown[fits][first]]
-        self._ids[taken] = _padded(ids, bounds[:-1][fits][first], counts[fits][first], _SLOT_IDS, _NO_ID)
+        self._ids[taken] = _padded(ids, bounds[:-1][fits][first], counts[fits][first], _SLOT_IDS, self._no_id)
 
-        answers = [byte_column(remembered[filled], bounds_of(filled.sum(axis=1))), byte_column(ids, bounds)]
-        return pa.concat_arrays(answers).take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
+        recalled = byte_column(remembered[filled].astype(PACKED_ID), bounds_of(filled.sum(axis=1)))
+        answers = pa.concat_arrays([recalled, byte_column(ids, bounds)])
+        return answers.take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
 
 
 def _slot_keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:

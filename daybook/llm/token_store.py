@@ -57,8 +57,8 @@ class TextEncoder:
         self._description = Path(tokenizer_file).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
         self.end_id = end_id
-        largest = max(end_id, *Tokenizer.from_str(self._description).get_vocab().values())
-        self.id_dtype = "<u2" if largest < 1 << 16 else "<u4"
+        self._largest_id = max(end_id, *Tokenizer.from_str(self._description).get_vocab().values())
+        self.id_dtype = "<u2" if self._largest_id < 1 << 16 else "<u4"
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -76,7 +76,7 @@ class TextEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         spaceless = all(token.content.split() == [token.content] for token in added)
         independent = spaceless and by_words == self._encode(_SPACING_PROBE) and len(self._encode(_SEPARATOR)) == 1
-        return PieceCache(self._encode_words) if independent else None
+        return PieceCache(self._largest_id) if independent else None
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -104,7 +104,7 @@ class TextEncoder:
         texts = texts.cast(pa.large_string())
         if self._words:
             words = pc.ascii_split_whitespace(texts)
-            ids, by_word = self._words.ids(words.flatten())
+            ids, by_word = self._words.ids(words.flatten(), self._encode_words)
             bounds = by_word[bounds_of(words.value_lengths().to_numpy())]
         else:
             encoded = [np.array(self._encode(text), PACKED_ID) for text in texts.to_pylist()]

@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import sys
+import weakref
 from base64 import b64decode
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -94,13 +95,21 @@ def test_the_cache_encodes_again_only_what_lost_its_slot_or_is_too_long_for_one(
         data, bounds = flat_bytes(distinct)
         return data.astype("<u4"), bounds
 
-    cache = PieceCache(byte_values, slots)
+    cache = PieceCache(255, slots)
     for _ in range(2):
-        ids, bounds = cache.ids(pyarrow.array(pieces))
+        ids, bounds = cache.ids(pyarrow.array(pieces), byte_values)
         assert [bytes(ids[begin:end].tolist()).decode() for begin, end in pairwise(bounds)] == pieces
     assert calls == [6, encoded_again]
 
 
+def test_a_used_codec_and_its_cache_are_freed_as_soon_as_their_job_lets_go():
+    used = byte_codec()
+    used.encode(pyarrow.array(["some words"]), packed=True)
+    alive = weakref.ref(used)
+    del used
+    assert alive() is None
+
+
 def test_the_query_gives_the_digests_of_the_library(spark, library):
     def digests(text):
         ids = library.encode_ordinary(text)
