@@ -10,7 +10,7 @@ Work is done in *blocks* of nodes or queries, and a vector travels once to each
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.support.arrays import flat_values, list_column, matrix, places, row_numbers, run_bounds
 from daybook.llm.support.columns import is_usable
-from daybook.llm.support.tasks import Columns, map_group_pairs, map_groups, rolling_table, working_tables
+from daybook.llm.support.tasks import Columns, dealt_evenly, map_group_pairs, map_groups, rolling_table, working_tables
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import lookup_join
 from daybook.runtime import materialize
@@ -57,9 +57,18 @@ def _points(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.withColumn("node", F.xxhash64(F.col("vector").cast("array<double>")))
 
 
-def _block(name: str, rows: int, vectors_per_row: int, dimensions: int) -> Column:
-    blocks = math.ceil(rows * vectors_per_row * max(dimensions, 64) / BLOCK_VALUES)
-    return F.pmod(name, F.lit(max(blocks, LEAST_BLOCKS))).alias("block")
+class _Blocks:
+    """So many blocks of nodes or queries that the vectors which one of them needs fit a task."""
+
+    def __init__(self, rows: int, vectors_per_row: int, dimensions: int) -> None:
+        self._count = max(math.ceil(rows * vectors_per_row * max(dimensions, 64) / BLOCK_VALUES), LEAST_BLOCKS)
+
+    def of(self, name: str) -> Column:
+        return F.pmod(name, F.lit(self._count)).cast("int").alias("block")
+
+    def map(self, left: DataFrame, right: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        left, right = (dealt_evenly(side, "block", self._count) for side in (left, right))
+        return map_group_pairs(left, right, "block", work, schema)
 
 
 def build_graph(
@@ -83,20 +92,20 @@ def build_graph(
         ids = materialize(points.where(F.size("vector") == dimensions).distinct())
         nodes = keep(ids.select("node", "vector").dropDuplicates(["node"]))
         count = nodes.count()
-        block = _block("node", count, 2 * degree, dimensions)
+        blocks = _Blocks(count, 2 * degree, dimensions)
         unlinked = nodes.withColumns(
             {"neighbours": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
         )
-        graph = keep(_accept(unlinked, _chance_meetings(nodes, count, degree), block, degree))
+        graph = keep(_accept(unlinked, _chance_meetings(nodes, count, degree), blocks, degree))
         # True neighbours never lead out of a cluster, so a few of the chance ones stay as shortcuts for searches.
         shortcuts = F.filter("neighbours", lambda _, place: (place + 1) % max(degree // _SHORTCUTS, 1) == 0)
         shortcuts = graph.select("node", shortcuts.alias("shortcuts"))
         for _ in range(max_steps):
-            circles = next_circles(_circles(graph, degree).select(block, "members", "fresh"))
+            circles = next_circles(_circles(graph, degree).select(blocks.of("node"), "members", "fresh"))
             radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
             vectors = _sent_to_blocks(graph.select("node", "vector", radius), circles)
-            proposals = map_group_pairs(circles, vectors, "block", partial(_introduce, degree=degree), _PROPOSALS)
-            graph = next_graph(_accept(graph, proposals, block, degree))
+            proposals = blocks.map(circles, vectors, partial(_introduce, degree=degree), _PROPOSALS)
+            graph = next_graph(_accept(graph, proposals, blocks, degree))
             renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if renewed <= min_change * count * degree:
                 break
@@ -185,7 +194,7 @@ def _nearest(rows: np.ndarray, candidates: np.ndarray, distances: np.ndarray, li
     return entries[places(run_bounds(rows[entries])) < limit]
 
 
-def _accept(graph: DataFrame, proposals: DataFrame, block: Column, degree: int) -> DataFrame:
+def _accept(graph: DataFrame, proposals: DataFrame, blocks: _Blocks, degree: int) -> DataFrame:
     """Keep each node's nearest of its neighbours and the proposals; those not known before are ``fresh``."""
 
     def merge(nodes: pa.RecordBatch, proposed: pa.RecordBatch) -> Columns:
@@ -202,7 +211,7 @@ def _accept(graph: DataFrame, proposals: DataFrame, block: Column, degree: int)
 
     vector_type = dict(graph.dtypes)["vector"]
     schema = f"node long, vector {vector_type}, neighbours array<long>, distances array<double>, fresh array<boolean>"
-    return map_group_pairs(graph.select("*", block), proposals.select("*", block), "block", merge, schema)
+    return blocks.map(graph.select("*", blocks.of("node")), proposals.select("*", blocks.of("node")), merge, schema)
 
 
 def search(
@@ -232,14 +241,15 @@ def search(
             F.array().cast("array<double>").alias("distances"),
             F.array("node", *entries).alias("frontier"),
         )
-        block = _block("query", asked.count(), beam * 2 * graph.degree, graph.dimensions)
+        blocks = _Blocks(asked.count(), beam * 2 * graph.degree, graph.dimensions)
+        block = blocks.of("query")
         schema = "query long, vector array<double>, nearest array<long>, distances array<double>, frontier array<long>"
         circles = graph.nodes.select("node", F.array_append("members", F.col("node")).alias("members"))
         while not (frontier := walks.select("query", F.explode("frontier").alias("node"))).isEmpty():
             reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members", block)
             vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
             visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
-            walks = next_walks(map_group_pairs(visits, vectors, "block", partial(_hop, beam=beam), schema))
+            walks = next_walks(blocks.map(visits, vectors, partial(_hop, beam=beam), schema))
         return materialize(_ranked(walks, asked, graph, k, exclude_own_id))
 
 
