@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from daybook.days import Day, distinct_days, in_days
-from daybook.operators.facts import earliest_events, fact_changes
+from daybook.operators.facts import build_facts, earliest_events, fact_changes
 from daybook.operators.history import earliest_entities, merge_history
 from daybook.operators.joins import KeyFilter, lookup_join, place_in_scan
 from daybook.operators.validation import rejected_rows, valid_rows
 from daybook.runtime import run_together, temporary_tables
 from daybook.sources.lake import Lake
+from daybook.sources.tables import DailyTable
 from daybook.spec import DimensionFeed, FactFeed, Feed
 from daybook.streaming.appender import append_once
 from daybook.streaming.runner import Sink, each_batch
@@ -68,8 +69,16 @@ def upsert_facts(lake: Lake, feed: FactFeed, batch: DataFrame) -> None:
 
     New events are appended. A day is rewritten only if an earlier recorded copy displaces one of its stored rows.
     """
-    silver, days = lake.facts(feed), distinct_days(batch)
-    with temporary_tables(lake.spark) as keep:
+    silver, days = lake.facts(feed), set(distinct_days(batch))
+    begun = days.intersection(silver.days())
+    if begun:
+        _add_to_stored_days(silver, feed, batch.where(in_days(begun)), begun)
+    if new_days := days - begun:
+        silver.replace(build_facts(batch.where(in_days(new_days)), feed), regroup=len(new_days) > 1)
+
+
+def _add_to_stored_days(silver: DailyTable, feed: FactFeed, batch: DataFrame, days: Collection[Day]) -> None:
+    with temporary_tables(silver.spark) as keep:
         gained, displaced = fact_changes(silver.read(days), batch, feed, keep)
         if disturbed := distinct_days(displaced):
             contested = KeyFilter(displaced, [*feed.key, "snapshot_date"], keep)
