@@ -62,7 +62,8 @@ def near_duplicate_embeddings(
     label, vector = F.col(label_col).cast("string") if label_col else F.lit(""), F.col(vector_col)
     key = F.struct(F.xxhash64(label, vector).alias("high"), F.xxhash64(F.lit(1), vector, label).alias("low"))
     described = boxed(rows, id=F.col(id_col), label=label, vector=vector, key=key)
-    usable = described.where(F.col("label").isNotNull() & is_usable(F.col("vector")))
+    takes_part = F.col("label").isNotNull() & is_usable(F.col("vector"))
+    usable = described.where(takes_part)
 
     with working_tables(rows.sparkSession) as keep:
         distinct = usable.groupBy("key", "label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -77,7 +78,8 @@ def near_duplicate_embeddings(
         no_links = points.selectExpr("node AS source", "node AS target", "copies AS links").limit(0)
         verdicts = _verdicts(points, keep(reduce(DataFrame.union, found, no_links)), keep)
 
-    judged = with_verdicts(described.drop("label", "vector"), verdicts, "copies")
+    judged = with_verdicts(usable.drop("label", "vector"), verdicts, "copies")
+    judged = judged.unionByName(described.where(~takes_part).select("row", "id"), allowMissingColumns=True)
     component = F.coalesce("component_id", "id")
     results = {
         "n_links": F.coalesce("n_links", F.lit(0)),

@@ -80,7 +80,10 @@ def _with_spans(docs: DataFrame, min_bytes: int, text_col: str, id_col: str) ->
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     anchor_sizes = sorted({max(min_bytes * 8 // 25, 1), max(min_bytes * 4 // 5, 1), min_bytes})
-    rows = boxed(docs, key=digest(utf8(text_col)), id=F.col(id_col))
+    # A text too short for any repeat gets a shorter key from its id, so that a flood of empty ones is no hot key.
+    content, stray_key = utf8(text_col), F.unhex(F.hex(F.xxhash64(id_col)))
+    key = F.when(F.length(content) >= min_bytes, digest(content)).otherwise(stray_key)
+    rows = boxed(docs, key=key, id=F.col(id_col))
     texts = rows.select("key", utf8(F.col("row")[text_col]).alias("bytes"), F.lit(1).cast("long").alias("copies"))
     marked = with_verdicts(rows, _repeated_spans(texts, min_bytes, anchor_sizes), "rows")
     return marked.withColumn("spans", F.coalesce("spans", F.array()))

@@ -65,7 +65,7 @@ def test_a_flood_of_near_and_exact_copies_is_counted_exactly(spark, as_if_large,
 
 
 def test_odd_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
-    unusable = [None, [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], []] * 2
+    unusable = [None, [0.0, 0.0], [1.0, None, 1.1], [math.nan, 1.0], [-math.inf, 1.0], []] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, start=10)]
     rows += [(8, [1.0, 1.0], None), (9, [1.0, 1.0], None), (5, [1.0, 1.0, 0.0], 1), (6, [1.0, 1.0], 2)]
     rows += [(2, [1e300, 1e300], 1), (3, [1e-300, 1e-300], 1), (3, [1e-300, 1e-300], 1), (None, [1.0, 1.1], 1)]
