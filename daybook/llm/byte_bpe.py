@@ -36,6 +36,10 @@ class BytePairCodec:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({b64decode(token): int(rank) for token, rank in lines})
 
+    def __getstate__(self) -> dict:
+        """Only the vocabulary is sent to the workers, not a cache that earlier use has filled."""
+        return {"_ranks": self._ranks}
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_rank = {rank: token for token, rank in self._ranks.items()}

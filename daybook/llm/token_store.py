@@ -60,6 +60,10 @@ class TextEncoder:
         self._largest_id = max(end_id, *Tokenizer.from_str(self._description).get_vocab().values())
         self.id_dtype = "<u2" if self._largest_id < 1 << 16 else "<u4"
 
+    def __getstate__(self) -> dict:
+        """Each worker builds its own tokenizer and cache."""
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_words")}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark runs one task per core already.

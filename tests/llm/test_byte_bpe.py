@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library."""
 
 import hashlib
+import pickle
 import struct
 import sys
 import weakref
@@ -102,9 +103,10 @@ def test_the_cache_encodes_again_only_what_lost_its_slot_or_is_too_long_for_one(
     assert calls == [6, encoded_again]
 
 
-def test_a_used_codec_and_its_cache_are_freed_as_soon_as_their_job_lets_go():
+def test_the_cache_of_a_used_codec_is_not_sent_along_and_is_freed_with_it():
     used = byte_codec()
     used.encode(pyarrow.array(["some words"]), packed=True)
+    assert len(pickle.dumps(used)) == len(pickle.dumps(byte_codec()))
     alive = weakref.ref(used)
     del used
     assert alive() is None

@@ -73,7 +73,9 @@ def test_a_tokenizer_that_minds_white_space_gets_whole_texts_and_large_ids_get_r
     tokenizer = Tokenizer.from_file(file)
     tokenizer.encode_special_tokens = True
     docs = frame(spark, [("a/b", text)], "name string, body string")
-    store = write_token_store(docs, str(tmp_path), TextEncoder(file, 70_000, special_as_text=True), "name", "body")
+    used_before = TextEncoder(file, 70_000, special_as_text=True)
+    used_before.ids(pyarrow.array([text]))
+    store = write_token_store(docs, str(tmp_path), used_before, "name", "body")
     assert store.get("a/b").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 70_000]
 
 
