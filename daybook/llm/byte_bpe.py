@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from daybook.llm.pretokenize import piece_bounds
+from daybook.llm.pretokenize import piece_stretches
 from daybook.llm.support.arrays import bounds_of, byte_column, flat_bytes, flat_values
 from daybook.llm.support.columns import boxed, unboxed, utf8
 from daybook.llm.support.tasks import map_column
 from daybook.llm.support.tokens import PACKED_ID, PieceCache, id_column, id_type
 
+# So much text is split and merged at a time.
+STRETCH_BYTES = 9 << 17
+
 
 class BytePairCodec:
     """A vocabulary of ranked byte strings. A token's rank is its id and the priority of the merge that makes it."""
@@ -51,14 +54,17 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
-        pieces = piece_bounds(data, text_bounds)
-        ids, ids_by_piece = self._pieces.ids(byte_column(data, pieces), self._encode_pieces)
-        bounds = ids_by_piece[np.searchsorted(pieces, text_bounds)]
-        counts = np.diff(bounds)
-        offsets = bounds_of(pc.binary_length(self._tokens).take(ids).to_numpy())[:-1]
-        offsets -= np.repeat(text_bounds[:-1], counts)
-        columns = [id_column(ids, bounds, packed), id_column(offsets, bounds, packed), counts]
-        return pa.StructArray.from_arrays(columns, ["ids", "offsets", "n_tokens"])
+        stretches = (byte_column(data, pieces) for pieces in piece_stretches(data, text_bounds, STRETCH_BYTES))
+        encoded = (self._pieces.ids(pieces, self._encode_pieces)[0] for pieces in stretches)
+        ids = np.concatenate([np.empty(0, PACKED_ID), *encoded])
+        starts = bounds_of(pc.binary_length(self._tokens).take(ids).to_numpy())
+        bounds = np.searchsorted(starts, text_bounds)
+        columns = {
+            "ids": id_column(ids, bounds, packed),
+            "offsets": id_column(starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds)), bounds, packed),
+            "n_tokens": np.diff(bounds),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def decode(self, column: pa.Array) -> pa.Array:
         if pa.types.is_list(column.type):

@@ -12,6 +12,7 @@ character comes from a prefix scan over whole arrays instead of a walk along the
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
@@ -154,3 +155,22 @@ def piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     text_ends = np.searchsorted(starts, text_bounds[1:])
     return np.append(starts[_automaton().opens_piece(_kinds(points, text_ends), text_ends)], len(data))
+
+
+def piece_stretches(data: np.ndarray, text_bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """``piece_bounds`` in consecutive stretches of about ``size`` bytes, so that a long text needs no long arrays.
+
+    A cut can change only the last two pieces before it, so those are scanned again with the next stretch.
+    """
+    start, reach = 0, size
+    while start < len(data):
+        end = min(start + reach, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        bounds = start + piece_bounds(data[start:end], np.unique(np.clip(text_bounds, start, end)) - start)
+        settled = bounds if end == len(data) else bounds[:-2]
+        if len(settled) > 1:
+            yield settled
+            start, reach = settled[-1], size
+        else:
+            reach *= 2

@@ -16,7 +16,7 @@ import tiktoken
 from hypothesis import given, settings, strategies
 
 from daybook.llm.byte_bpe import decode_ids, encode_texts
-from daybook.llm.pretokenize import piece_bounds
+from daybook.llm.pretokenize import piece_bounds, piece_stretches
 from daybook.llm.queries import BYTE_RANKS, bpe_round_trip, byte_codec
 from daybook.llm.support.arrays import flat_bytes
 from daybook.llm.support.tokens import PieceCache, vocabulary_file
@@ -47,6 +47,14 @@ def test_pieces_are_the_matches_of_the_pattern_in_each_text(texts):
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(strategies.lists(strategies.text("''  \n\xa0srelv1!é😀", max_size=30), min_size=1), strategies.integers(1, 12))
+def test_stretches_of_any_size_give_the_same_pieces(texts, size):
+    data, bounds = flat_bytes(pyarrow.array(texts))
+    pieces = [piece for stretch in piece_stretches(data, bounds, size) for piece in pairwise(stretch)]
+    assert pieces == list(pairwise(piece_bounds(data, bounds)))
+
+
 def test_every_code_point_has_the_class_that_the_library_gives_it():
     characters = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
     single_bytes = {bytes([value]): value for value in range(256)}
