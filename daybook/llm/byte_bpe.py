@@ -52,7 +52,7 @@ class BytePairCodec:
     def _pieces(self) -> PieceCache:
         return PieceCache(max(self._ranks.values()))
 
-    def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
+    def encode(self, texts: pa.Array, packed: bool, decode: bool = False) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
         stretches = (byte_column(data, pieces) for pieces in piece_stretches(data, text_bounds, STRETCH_BYTES))
         encoded = (self._pieces.ids(pieces, self._encode_pieces)[0] for pieces in stretches)
@@ -64,6 +64,8 @@ class BytePairCodec:
             "offsets": id_column(starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds)), bounds, packed),
             "n_tokens": np.diff(bounds),
         }
+        if decode:
+            columns["decoded"] = self.decode(columns["ids"])
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def decode(self, column: pa.Array) -> pa.Array:
@@ -106,18 +108,27 @@ class BytePairCodec:
         return [rank_of(piece[start:end]) for start, end in zip(range(size), end_of) if end]
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec, text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, codec: BytePairCodec, text_col: str = "text", packed: bool = False, decode: bool = False
+) -> DataFrame:
     """Add each whole text's ``ids``, the byte ``offsets`` at which its tokens start, and ``n_tokens``.
 
     Ids and offsets are arrays or, ``packed``, little-endian unsigned 32-bit integers end to end. There are no
-    special tokens. A null or empty text has no ids, repeated rows stay repeated, and columns with the added
-    names are replaced. A task needs memory in proportion to the longest text.
+    special tokens. ``decode`` also adds what ``decode_ids`` would, without a second Python worker for each task.
+
+    A null or empty text has no ids, repeated rows stay repeated, and columns with the added names are replaced.
+    A long text is worked through in stretches, so a task holds little more than that text and its results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    schema = f"ids {id_type(packed)}, offsets {id_type(packed)}, n_tokens long"
-    encoded = map_column(docs.sparkSession, utf8(text_col), lambda texts: shared.value.encode(texts, packed), schema)
-    results = {name: F.col("encoded")[name] for name in ("ids", "offsets", "n_tokens")}
-    return unboxed(boxed(docs, encoded=encoded), results)
+    types = {"ids": id_type(packed), "offsets": id_type(packed), "n_tokens": "long"}
+    if decode:
+        types["decoded"] = "binary"
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return shared.value.encode(texts, packed, decode)
+
+    encoded = map_column(docs.sparkSession, utf8(text_col), encode, ", ".join(map(" ".join, types.items())))
+    return unboxed(boxed(docs, encoded=encoded), {name: F.col("encoded")[name] for name in types})
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec, ids_col: str = "ids") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
+from daybook.llm.byte_bpe import BytePairCodec, encode_texts
 from daybook.llm.chat import format_chats
 from daybook.llm.embedding_dedup import near_duplicate_embeddings
 from daybook.llm.language_id import fit_language_model, identify_languages
@@ -88,9 +88,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    codec = byte_codec()
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), codec, packed=True)
-    return decode_ids(encoded.select("doc_id", "n_tokens", "ids"), codec).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(docs, byte_codec(), packed=True, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

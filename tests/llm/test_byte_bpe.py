@@ -72,11 +72,13 @@ def test_ids_are_those_of_the_library(codec, library, texts):
     assert codec.encode(pyarrow.array(texts), False).field("ids").to_pylist() == [*map(library.encode_ordinary, texts)]
 
 
+@pytest.mark.parametrize("at_once", [False, True])
 @pytest.mark.parametrize("packed", [False, True])
-def test_odd_and_very_long_texts_make_the_round_trip(spark, codec, library, packed):
+def test_odd_and_very_long_texts_make_the_round_trip(spark, codec, library, packed, at_once):
     texts = ["it's 語", None, "", "<|endoftext|>", "ab" * 20_000, prose(300_000, 1), "it's 語"]
     docs = with_clashing_columns(documents(spark, texts), "ids", "encoded", "decoded")
-    result = decode_ids(encode_texts(docs, codec, packed=packed), codec)
+    encoded = encode_texts(docs, codec, packed=packed, decode=at_once)
+    result = encoded if at_once else decode_ids(encoded, codec)
 
     def numbers(value):
         return list(struct.unpack(f"<{len(value) // 4}I", value)) if packed else value
