@@ -4,13 +4,14 @@ A node's *circle* is its neighbours and some of the nodes that have it as a neig
 to their members' vectors and introduces the members to each other, since a neighbour's neighbour is likely to be
 near. A search walks the finished graph greedily, one join per hop.
 
-Work is done in *blocks* of nodes or queries, and a vector travels once to each block that needs it.
+Work is done in *blocks* of consecutive nodes or queries, and a vector travels once to each block that needs it.
+Both are numbered in a spatial order, so that few blocks need the same vector.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,11 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.spatial_order import SpatialOrder, fit_spatial_order
 from daybook.llm.support.arrays import flat_values, list_column, matrix, places, row_numbers, run_bounds
-from daybook.llm.support.columns import is_usable
-from daybook.llm.support.tasks import Columns, dealt_evenly, map_group_pairs, map_groups, rolling_table, working_tables
+from daybook.llm.support.columns import is_usable, uniform
+from daybook.llm.support.tasks import (
+    Columns,
+    Keep,
+    dealt_evenly,
+    map_column,
+    map_group_pairs,
+    map_groups,
+    rolling_table,
+    working_tables,
+)
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import lookup_join
+from daybook.operators.ordered import with_line_numbers
 from daybook.runtime import materialize
 
 # A block receives at most about this many vector components, and there are never fewer blocks than this.
@@ -34,6 +46,7 @@ LEAST_BLOCKS = 16
 
 _SLAB_VALUES = 1 << 19
 _ENTRY_POINTS = 64
+_ORDERS = 4
 _SHORTCUTS = 4
 _PROPOSALS = "node long, neighbours array<long>, distances array<double>"
 
@@ -44,17 +57,40 @@ class NeighbourGraph:
 
     nodes: DataFrame
     ids: DataFrame
+    size: int
     dimensions: int
     degree: int
+    order: SpatialOrder
 
 
 def _points(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """The usable rows. A vector's ``node`` is its hash, so equal vectors are one node."""
+    """The usable rows, with a hash of the vector as their ``key``."""
     single = rows.select(vector_col).dtypes[0][1] == "array<float>"
     vector = F.col(vector_col).cast("array<float>" if single else "array<double>")
     points = rows.select(F.col(id_col).alias("id"), vector.alias("vector"))
     usable = points.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
-    return usable.withColumn("node", F.xxhash64(F.col("vector").cast("array<double>")))
+    return usable.withColumn("key", F.xxhash64(F.col("vector").cast("array<double>")))
+
+
+def _fit_orders(points: DataFrame, count: int, dimensions: int, sample_rows: int) -> list[SpatialOrder]:
+    likely = points.where(uniform("key") * count < 2 * sample_rows).dropDuplicates(["key"])
+    sample = likely.orderBy("key").limit(sample_rows).select("vector").toArrow()["vector"].combine_chunks()
+    vectors = flat_values(sample)[0].reshape(len(sample), dimensions)
+    return [fit_spatial_order(vectors, seed) for seed in range(_ORDERS)]
+
+
+def _as_nodes(points: DataFrame, orders: Sequence[SpatialOrder], keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each different vector with its ``paths`` and, as ``node``, its place in the first order; and the nodes' ids."""
+
+    def paths(vectors: pa.Array) -> pa.Array:
+        by_order = np.column_stack([order.paths(matrix(vectors)) for order in orders])
+        return list_column(by_order.ravel(), np.arange(len(vectors) + 1) * len(orders))
+
+    distinct = points.groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+    placed = keep(distinct.withColumn("paths", map_column(points.sparkSession, F.col("vector"), paths, "array<long>")))
+    nodes = keep(with_line_numbers(placed, [F.col("paths")[0], "key"], "node").withColumn("node", F.col("node") - 1))
+    ids, numbers = points.select("key", "id").distinct(), nodes.select("key", "node", "copies")
+    return nodes, lookup_join(ids, numbers, ["key"], "inner", ["id"], key_size="copies").drop("copies")
 
 
 class _Blocks:
@@ -62,9 +98,10 @@ class _Blocks:
 
     def __init__(self, rows: int, vectors_per_row: int, dimensions: int) -> None:
         self._count = max(math.ceil(rows * vectors_per_row * max(dimensions, 64) / BLOCK_VALUES), LEAST_BLOCKS)
+        self._rows = max(math.ceil(rows / self._count), 1)
 
     def of(self, name: str) -> Column:
-        return F.pmod(name, F.lit(self._count)).cast("int").alias("block")
+        return F.expr(f"{name} div {self._rows}").cast("int").alias("block")
 
     def map(self, left: DataFrame, right: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
         left, right = (dealt_evenly(side, "block", self._count) for side in (left, right))
@@ -78,30 +115,30 @@ def build_graph(
     degree: int = 32,
     min_change: float = 0.05,
     max_steps: int = 30,
+    sample_rows: int = 8_192,
 ) -> NeighbourGraph:
     """Index every row, improving ``degree`` neighbours per node until a step renews under ``min_change`` of them.
 
     Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component, or is
-    not of the commonest length. Repeated rows count once, and other columns are ignored.
+    not of the commonest length. Repeated rows count once, and other columns are ignored. The spatial orders, which
+    give the descent its start, are learned from at most ``sample_rows`` vectors.
     """
     points = _points(rows, id_col, vector_col)
     lengths = points.groupBy(F.size("vector").alias("length")).count()
-    dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [0])[0]
-    spark = rows.sparkSession
+    dimensions, usable_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    points = points.where(F.size("vector") == dimensions)
+    spark, orders = rows.sparkSession, _fit_orders(points, usable_rows, dimensions, sample_rows)
     with working_tables(spark) as keep, rolling_table(spark) as next_graph, rolling_table(spark) as next_circles:
-        ids = materialize(points.where(F.size("vector") == dimensions).distinct())
-        nodes = keep(ids.select("node", "vector").dropDuplicates(["node"]))
+        nodes, ids = _as_nodes(points, orders, keep)
         count = nodes.count()
         blocks = _Blocks(count, 2 * degree, dimensions)
-        unlinked = nodes.withColumns(
+        unlinked = nodes.select("node", "vector").withColumns(
             {"neighbours": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
         )
-        graph = keep(_accept(unlinked, _chance_meetings(nodes, count, degree), blocks, degree))
-        # True neighbours never lead out of a cluster, so a few of the chance ones stay as shortcuts for searches.
-        shortcuts = F.filter("neighbours", lambda _, place: (place + 1) % max(degree // _SHORTCUTS, 1) == 0)
-        shortcuts = graph.select("node", shortcuts.alias("shortcuts"))
+        graph = next_graph(_accept(unlinked, _first_meetings(nodes, count, degree), blocks, degree))
         for _ in range(max_steps):
-            circles = next_circles(_circles(graph, degree).select(blocks.of("node"), "members", "fresh"))
+            circles = _circles(graph, degree).where(F.array_contains("fresh", True))
+            circles = next_circles(circles.select(blocks.of("node"), "members", "fresh"))
             radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
             vectors = _sent_to_blocks(graph.select("node", "vector", radius), circles)
             proposals = blocks.map(circles, vectors, partial(_introduce, degree=degree), _PROPOSALS)
@@ -109,21 +146,29 @@ def build_graph(
             renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if renewed <= min_change * count * degree:
                 break
-        linked = _circles(graph, degree).join(shortcuts, "node")
-        linked = linked.select("node", "vector", F.array_union("members", "shortcuts").alias("members"))
-        return NeighbourGraph(materialize(linked), ids, dimensions, degree)
+        members = F.array_union("members", _shortcuts(count)).alias("members")
+        linked = materialize(_circles(graph, degree).select("node", "vector", members))
+        return NeighbourGraph(linked, materialize(ids), count, dimensions, degree, orders[0])
+
+
+def _shortcuts(count: int) -> Column:
+    """Jumps along the spatial order, of all scales alike. True neighbours never lead a search out of a cluster."""
+    jumps = ((-1) ** no * F.floor(F.pow(F.lit(count), uniform("node", F.lit(no)))) for no in range(_SHORTCUTS))
+    return F.array(*(F.pmod(F.col("node") + jump, F.lit(max(count, 1))) for jump in jumps))
 
 
-def _chance_meetings(nodes: DataFrame, count: int, degree: int) -> DataFrame:
-    """The first proposals: each node is dealt into two small random groups, which tie the graph together."""
-    groups = max(count // (3 * degree), 1)
-    lots = [2 * F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) + deal for deal in range(2)]
+def _first_meetings(nodes: DataFrame, count: int, degree: int) -> DataFrame:
+    """The first proposals: in each order, a node meets those that stand in one short stretch with it."""
+    entries, size = nodes.select("node", F.posexplode("paths").alias("tree", "path")), 3 * degree
+    # An order's last stretch takes the remainder, so that no node stands alone.
+    stretch = F.expr(f"least((line - 1 - tree * {count}L) div {size}, {max(count // size - 1, 0)})").alias("stretch")
+    seats = with_line_numbers(entries, ["tree", "path", "node"], "line").select("node", "tree", stretch)
 
     def meet(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         everyone, unbounded = np.arange(len(batch)), np.full(len(batch), np.inf)
         yield _proposals(batch, everyone, np.ones(len(batch), bool), bounds, unbounded, degree)
 
-    return map_groups(nodes.withColumn("group", F.explode(F.array(*lots))), ["group"], meet, _PROPOSALS)
+    return map_groups(seats.join(nodes.select("node", "vector"), "node"), ["tree", "stretch"], meet, _PROPOSALS)
 
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
@@ -226,20 +271,24 @@ def search(
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``.
 
     A query keeps the ``beam`` nearest nodes seen, and visits their circles until none of them is new. It starts at
-    some fixed nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
+    evenly spaced nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
     go to the smaller id. Queries that could not be indexed give no rows. Rows that share an id act as one row that
     is as near as the nearest of them.
     """
     beam = max(beam, k + 1)
     with working_tables(queries.sparkSession) as keep, rolling_table(queries.sparkSession) as next_walks:
-        asked = keep(_points(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions).distinct())
-        entries = [F.lit(row.node) for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
-        walks = asked.dropDuplicates(["node"]).select(
-            F.col("node").alias("query"),
-            F.col("vector").cast("array<double>"),
-            F.array().cast("array<long>").alias("nearest"),
-            F.array().cast("array<double>").alias("distances"),
-            F.array("node", *entries).alias("frontier"),
+        points = _points(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions)
+        asked, askers = _as_nodes(points, [graph.order], keep)
+        own = graph.ids.select("key", F.col("node").alias("own")).distinct()
+        entries = map(F.lit, range(0, graph.size, graph.size // _ENTRY_POINTS + 1))
+        walks = next_walks(
+            asked.join(own, "key", "left").select(
+                F.col("node").alias("query"),
+                F.col("vector").cast("array<double>"),
+                F.array().cast("array<long>").alias("nearest"),
+                F.array().cast("array<double>").alias("distances"),
+                F.array_compact(F.array("own", *entries)).alias("frontier"),
+            )
         )
         blocks = _Blocks(asked.count(), beam * 2 * graph.degree, graph.dimensions)
         block = blocks.of("query")
@@ -250,7 +299,7 @@ def search(
             vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
             visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
             walks = next_walks(blocks.map(visits, vectors, partial(_hop, beam=beam), schema))
-        return materialize(_ranked(walks, asked, graph, k, exclude_own_id))
+        return materialize(_ranked(walks, askers, graph, k, exclude_own_id))
 
 
 def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
@@ -270,19 +319,19 @@ def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
     return list(zip(*moved))
 
 
-def _ranked(walks: DataFrame, asked: DataFrame, graph: NeighbourGraph, k: int, exclude_own_id: bool) -> DataFrame:
+def _ranked(walks: DataFrame, askers: DataFrame, graph: NeighbourGraph, k: int, exclude_own_id: bool) -> DataFrame:
     """Turn the nearest nodes into rows. One more than ``k`` is enough, of nodes and of the ids of a node."""
     far_end = F.coalesce(F.get("distances", k) * (1 + 1e-9), F.lit(math.inf))
-    found = walks.select("query", far_end.alias("far_end"), F.inline(F.arrays_zip("nearest", "distances")))
-    first_ids = top_per_key(graph.ids, ["node"], ["id"], k + 1, "place")
+    found = walks.select("query", "vector", far_end.alias("far_end"), F.inline(F.arrays_zip("nearest", "distances")))
+    first_ids = top_per_key(graph.ids, ["node"], ["id"], k + 1, "place").join(graph.nodes, "node")
     first_ids = first_ids.selectExpr("node AS nearest", "id AS neighbour_id", "vector AS other")
     near = lookup_join(found.where("distances <= far_end"), first_ids, ["nearest"], "inner", ["query"])
-    askers = asked.selectExpr("node AS query", "id AS query_id", "vector")
-    pairs = lookup_join(askers, near, ["query"], "inner", ["query_id"])
+    gaps = F.zip_with("vector", "other", lambda one, other: one - other.cast("double"))
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    near = near.select("query", "neighbour_id", distance.alias("distance"))
+    pairs = lookup_join(askers.selectExpr("node AS query", "id AS query_id"), near, ["query"], "inner", ["query_id"])
     if exclude_own_id:
         pairs = pairs.where("neighbour_id <> query_id")
-    gaps = F.zip_with("vector", "other", lambda one, other: one.cast("double") - other.cast("double"))
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    scored = pairs.groupBy("query_id", "neighbour_id").agg(F.min(distance).alias("distance"))
+    scored = pairs.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
     ranked = top_per_key(scored, ["query_id"], ["distance", "neighbour_id"], k, "rank")
     return ranked.select("query_id", "rank", "neighbour_id", "distance")

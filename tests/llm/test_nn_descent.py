@@ -7,6 +7,7 @@ import pytest
 
 from daybook.llm.nn_descent import build_graph, search
 from daybook.llm.queries import nearest_neighbours
+from daybook.llm.spatial_order import fit_spatial_order
 from tests.helpers import data_dir, frame, rows_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -43,6 +44,14 @@ def test_descent_alone_brings_most_true_neighbours_into_the_circles(spark):
     assert len(linked & set(true_pairs(vectors, vectors))) >= 0.9 * 10 * len(vectors)
 
 
+def test_a_spatial_order_keeps_near_vectors_together_far_below_the_grain_of_its_sample():
+    random = numpy.random.default_rng(2)
+    clusters = random.integers(500, size=20_000)
+    points = 1_000 * random.normal(size=(500, 16))[clusters] + random.normal(size=(20_000, 16))
+    in_order = clusters[numpy.argsort(fit_spatial_order(points[:10] + 500, seed=0).paths(points))]
+    assert numpy.count_nonzero(numpy.diff(in_order)) < 2 * 500
+
+
 def test_queries_from_outside_reach_their_own_cluster(spark):
     random = numpy.random.default_rng(1)
     centres = 10 * random.normal(size=(20, 8))[random.integers(20, size=1_240)]
