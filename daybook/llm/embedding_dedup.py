@@ -68,12 +68,13 @@ def near_duplicate_embeddings(
     with working_tables(rows.sparkSession) as keep:
         distinct = usable.groupBy("key", "label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         points = keep(distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")}))
-        sizes = points.groupBy("length", "label").count().groupBy("length").max("count").take(MAX_LENGTHS + 1)
+        labels = points.groupBy("length", "label").count()
+        sizes = labels.groupBy("length").agg(F.sum("count"), F.max("count")).take(MAX_LENGTHS + 1)
         if len(sizes) > MAX_LENGTHS:
             raise ValueError(f"{vector_col} holds vectors of more than {MAX_LENGTHS} different lengths")
         found = (
-            _links(points.where(F.col("length") == length), largest_label, threshold, recall, sample_rows, keep)
-            for length, largest_label in sizes
+            _links(points.where(F.col("length") == length), count, largest_label, threshold, recall, sample_rows, keep)
+            for length, count, largest_label in sizes
         )
         no_links = points.selectExpr("node AS source", "node AS target", "copies AS links").limit(0)
         verdicts = _verdicts(points, keep(reduce(DataFrame.union, found, no_links)), keep)
@@ -90,10 +91,12 @@ def near_duplicate_embeddings(
 
 
 def _links(
-    points: DataFrame, largest_label: int, threshold: float, recall: float, sample_rows: int, keep: Keep
+    points: DataFrame, count: int, largest_label: int, threshold: float, recall: float, sample_rows: int, keep: Keep
 ) -> DataFrame:
     """Edges that span all links, each with a share of its ``source``'s number of ``links``."""
-    sample = points.orderBy("key").limit(sample_rows).select("vector").toArrow()
+    # Without a first cut by share, every task would send a whole sample's worth of vectors to be merged in one place.
+    likely = points.where((F.col("key.high") / 2.0**64 + 0.5) * count < 2 * sample_rows + 20)
+    sample = likely.orderBy("key").limit(sample_rows).select("vector").toArrow()
     quantiser, tables = learn_index(matrix(sample["vector"].combine_chunks()), largest_label, threshold, recall)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
