@@ -2,7 +2,8 @@
 
 A node's *circle* is its neighbours and some of the nodes that have it as a neighbour. Each step joins the circles
 to their members' vectors and introduces the members to each other, since a neighbour's neighbour is likely to be
-near. A search walks the finished graph greedily, one join per hop.
+near. A search walks the finished graph greedily, one join per hop, and widens until a probe of its queries shows
+that enough of the true neighbours are found.
 
 Work is done in *blocks* of consecutive nodes or queries, and a vector travels once to each block that needs it.
 Both are numbered in a spatial order, so that few blocks need the same vector.
@@ -10,8 +11,9 @@ Both are numbered in a spatial order, so that few blocks need the same vector.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -29,6 +31,7 @@ from daybook.llm.support.tasks import (
     Columns,
     Keep,
     dealt_evenly,
+    map_batches,
     map_column,
     map_group_pairs,
     map_groups,
@@ -49,6 +52,9 @@ _ENTRY_POINTS = 64
 _ORDERS = 4
 _SHORTCUTS = 4
 _PROPOSALS = "node long, neighbours array<long>, distances array<double>"
+_WALKS = "query long, vector array<double>, nearest array<long>, distances array<double>, frontier array<long>"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -267,6 +273,8 @@ def search(
     vector_col: str = "embedding",
     beam: int = 128,
     exclude_own_id: bool = True,
+    min_recall: float = 0.95,
+    probe_rows: int = 256,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``.
 
@@ -274,34 +282,103 @@ def search(
     evenly spaced nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
     go to the smaller id. Queries that could not be indexed give no rows. Rows that share an id act as one row that
     is as near as the nearest of them.
+
+    Up to ``probe_rows`` of the queries, chosen by hash, are also compared with every node. While the search finds less
+    than ``min_recall`` of their nearest other vectors, all queries go on with twice the beam and twice the starts.
+    The beam has no upper bound, so at worst the search becomes exhaustive.
     """
-    beam = max(beam, k + 1)
+    if probe_rows < 1:
+        raise ValueError("probe_rows must be at least 1")
     with working_tables(queries.sparkSession) as keep, rolling_table(queries.sparkSession) as next_walks:
         points = _points(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions)
         asked, askers = _as_nodes(points, [graph.order], keep)
-        own = graph.ids.select("key", F.col("node").alias("own")).distinct()
-        entries = map(F.lit, range(0, graph.size, graph.size // _ENTRY_POINTS + 1))
-        walks = next_walks(
-            asked.join(own, "key", "left").select(
-                F.col("node").alias("query"),
-                F.col("vector").cast("array<double>"),
-                F.array().cast("array<long>").alias("nearest"),
-                F.array().cast("array<double>").alias("distances"),
-                F.array_compact(F.array("own", *entries)).alias("frontier"),
-            )
-        )
-        blocks = _Blocks(asked.count(), beam * 2 * graph.degree, graph.dimensions)
-        block = blocks.of("query")
-        schema = "query long, vector array<double>, nearest array<long>, distances array<double>, frontier array<long>"
-        circles = graph.nodes.select("node", F.array_append("members", F.col("node")).alias("members"))
-        while not (frontier := walks.select("query", F.explode("frontier").alias("node"))).isEmpty():
-            reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members", block)
-            vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
-            visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
-            walks = next_walks(blocks.map(visits, vectors, partial(_hop, beam=beam), schema))
+        truth = _true_distances(graph, asked, k, probe_rows)
+        walks = _widening_walks(graph, asked, max(beam, k + 1), truth, min_recall, next_walks)
         return materialize(_ranked(walks, askers, graph, k, exclude_own_id))
 
 
+def _true_distances(graph: NeighbourGraph, asked: DataFrame, k: int, probe_rows: int) -> dict[int, list[float]]:
+    """For a probe of the queries, the squared distances of their ``k`` nearest other vectors, by brute force."""
+    probe = asked.orderBy("key").limit(probe_rows).select("node", F.col("vector").cast("array<double>")).toArrow()
+    if not len(probe):
+        return {}
+    numbers, queries = probe["node"].to_numpy(), matrix(probe["vector"].combine_chunks())
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        best = [np.empty(0)] * len(queries)
+        for batch in filter(len, batches):
+            vectors = matrix(batch["vector"])
+            for no, query in enumerate(queries):
+                distances = _squared_distances(vectors, query)
+                best[no] = np.sort(np.append(best[no], distances[distances > 0]))[:k].copy()
+        yield np.repeat(numbers, [len(distances) for distances in best]), np.concatenate(best)
+
+    per_task = map_batches(graph.nodes.select("vector"), scan, "query long, distance double")
+    nearest = top_per_key(per_task, ["query"], ["distance"], k, "rank")
+    return dict(nearest.groupBy("query").agg(F.collect_list("distance")).collect())
+
+
+def _recall(walks: DataFrame, truth: Mapping[int, list[float]]) -> float:
+    """The share of the true neighbours that the probed walks hold. A node as near as one of them is as good."""
+    if not truth:
+        return 1.0
+    hits, probed = 0, walks.where(F.col("query").isin(list(truth)))
+    others = F.slice(F.array_remove("distances", 0.0), 1, max(map(len, truth.values())))
+    for query, distances in probed.select("query", others).collect():
+        far_end = max(truth[query]) * (1 + 1e-9)
+        hits += sum(distance <= far_end for distance in distances)
+    return hits / sum(map(len, truth.values()))
+
+
+def _widening_walks(
+    graph: NeighbourGraph,
+    asked: DataFrame,
+    beam: int,
+    truth: Mapping[int, list[float]],
+    min_recall: float,
+    next_walks: Keep,
+) -> DataFrame:
+    """Each ``query`` with its ``nearest`` nodes and their ``distances``, from the first beam that is wide enough."""
+    own = graph.ids.select("key", F.col("node").alias("own")).distinct()
+    walks = asked.join(own, "key", "left").select(
+        F.col("node").alias("query"),
+        F.col("vector").cast("array<double>"),
+        F.array().cast("array<long>").alias("nearest"),
+        F.array().cast("array<double>").alias("distances"),
+        F.array_compact(F.array("own")).alias("frontier"),
+    )
+    count, spacing = asked.count(), graph.size // _ENTRY_POINTS + 1
+    while True:
+        entries = F.sequence(F.lit(0).cast("long"), F.lit(max(graph.size - 1, 0)), F.lit(spacing))
+        walks = next_walks(walks.withColumn("frontier", F.array_union("frontier", entries)))
+        walks = _walk(graph, walks, count, beam, next_walks)
+        recall = _recall(walks, truth)
+        log.info("a beam of %d has a recall of %.3f on %d probed queries", beam, recall, len(truth))
+        # A walk that starts at every node has seen them all.
+        if recall >= min_recall or spacing == 1:
+            return walks
+        # Visiting the kept nodes again brings back the candidates that the narrower beam had no room for.
+        walks, beam, spacing = walks.withColumn("frontier", F.col("nearest")), 2 * beam, math.ceil(spacing / 2)
+
+
+def _walk(graph: NeighbourGraph, walks: DataFrame, count: int, beam: int, next_walks: Keep) -> DataFrame:
+    """Move all ``count`` walks on until none has a node left to visit."""
+    blocks = _Blocks(count, beam * 2 * graph.degree, graph.dimensions)
+    block = blocks.of("query")
+    circles = graph.nodes.select("node", F.array_append("members", F.col("node")).alias("members"))
+    while not (frontier := walks.select("query", F.explode("frontier").alias("node"))).isEmpty():
+        reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members", block)
+        vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
+        visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
+        walks = next_walks(blocks.map(visits, vectors, partial(_hop, beam=beam), _WALKS))
+    return walks
+
+
+def _squared_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    gaps = vectors - query
+    return np.einsum("nd,nd->n", gaps, gaps)
+
+
 def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
     """Move each walk on. ``visits`` holds the walks, and the circles that they reached as rows without a vector."""
     visits = visits.take(np.lexsort([visits["vector"].is_null(), visits["query"]]))
@@ -311,8 +388,8 @@ def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
     for first, last in pairwise(run_bounds(visits["query"].to_numpy())):
         query, known, distances = (visits[name][first].values.to_numpy() for name in ("vector", "nearest", "distances"))
         new = np.setdiff1d(pd.unique(members[member_bounds[first] : member_bounds[last]]), known, assume_unique=True)
-        gaps = vectors.reshape(-1, len(query))[rows_of(new)] - query
-        seen, distances = np.append(known, new), np.append(distances, np.einsum("nd,nd->n", gaps, gaps))
+        reached = vectors.reshape(-1, len(query))[rows_of(new)]
+        seen, distances = np.append(known, new), np.append(distances, _squared_distances(reached, query))
         best = np.lexsort([seen, distances])[:beam]
         frontier = seen[best[best >= len(known)]]
         moved.append((visits["query"][first].as_py(), query, seen[best], distances[best], frontier))

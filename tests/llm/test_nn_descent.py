@@ -62,6 +62,14 @@ def test_queries_from_outside_reach_their_own_cluster(spark):
     assert recall(found, true_pairs(vectors, queries)) >= 0.95
 
 
+def test_the_search_widens_where_its_first_beam_loses_true_neighbours(spark):
+    vectors = dict(enumerate(numpy.random.default_rng(3).choice([-1.0, 1.0], size=(3_000, 64)).tolist()))
+    queries = dict(enumerate(numpy.random.default_rng(4).normal(size=(30, 64)).tolist(), start=5_000))
+    graph = build_graph(frame(spark, list(vectors.items()), VECTORS), degree=4, max_steps=1)
+    found = rows_of(search(graph, frame(spark, list(queries.items()), VECTORS)))
+    assert recall(found, true_pairs(vectors, queries)) >= 0.95
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [], [1.0, 1.0, 1.0]]
     rows = [
