@@ -15,7 +15,7 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -58,7 +58,7 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class NeighbourGraph:
+class Subgraph:
     """``nodes`` has each different ``vector`` with the ``members`` it leads to; ``ids`` has the rows of a node."""
 
     nodes: DataFrame
@@ -69,6 +69,25 @@ class NeighbourGraph:
     order: SpatialOrder
 
 
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """One part per vector length, since only equally long vectors have a distance. Each numbers its nodes from 0."""
+
+    parts: Sequence[Subgraph]
+
+    @property
+    def nodes(self) -> DataFrame:
+        return _union(part.nodes.withColumn("dimensions", F.lit(part.dimensions)) for part in self.parts)
+
+    @property
+    def ids(self) -> DataFrame:
+        return _union(part.ids.withColumn("dimensions", F.lit(part.dimensions)) for part in self.parts)
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _points(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """The usable rows, with a hash of the vector as their ``key``."""
     single = rows.select(vector_col).dtypes[0][1] == "array<float>"
@@ -125,15 +144,29 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index every row, improving ``degree`` neighbours per node until a step renews under ``min_change`` of them.
 
-    Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component, or is
-    not of the commonest length. Repeated rows count once, and other columns are ignored. The spatial orders, which
-    give the descent its start, are learned from at most ``sample_rows`` vectors.
+    Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component.
+    Each vector length gets a graph of its own. Repeated rows count once, and other columns are ignored. The spatial
+    orders, which give the descent its start, are learned from at most ``sample_rows`` vectors of each length.
     """
     points = _points(rows, id_col, vector_col)
-    lengths = points.groupBy(F.size("vector").alias("length")).count()
-    dimensions, usable_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    lengths = sorted(points.groupBy(F.size("vector")).count().collect()) or [(0, 0)]
+    return NeighbourGraph(
+        [_descend(points, length, count, degree, min_change, max_steps, sample_rows) for length, count in lengths]
+    )
+
+
+def _descend(
+    points: DataFrame,
+    dimensions: int,
+    usable_rows: int,
+    degree: int,
+    min_change: float,
+    max_steps: int,
+    sample_rows: int,
+) -> Subgraph:
+    """The graph of the ``usable_rows`` points that have so many ``dimensions``."""
     points = points.where(F.size("vector") == dimensions)
-    spark, orders = rows.sparkSession, _fit_orders(points, usable_rows, dimensions, sample_rows)
+    spark, orders = points.sparkSession, _fit_orders(points, usable_rows, dimensions, sample_rows)
     with working_tables(spark) as keep, rolling_table(spark) as next_graph, rolling_table(spark) as next_circles:
         nodes, ids = _as_nodes(points, orders, keep)
         count = nodes.count()
@@ -154,7 +187,7 @@ def build_graph(
                 break
         members = F.array_union("members", _shortcuts(count)).alias("members")
         linked = materialize(_circles(graph, degree).select("node", "vector", members))
-        return NeighbourGraph(linked, materialize(ids), count, dimensions, degree, orders[0])
+        return Subgraph(linked, materialize(ids), count, dimensions, degree, orders[0])
 
 
 def _shortcuts(count: int) -> Column:
@@ -281,23 +314,31 @@ def search(
     A query keeps the ``beam`` nearest nodes seen, and visits their circles until none of them is new. It starts at
     evenly spaced nodes, and at its own vector if that is indexed. The distance is exact, in double precision, and ties
     go to the smaller id. Queries that could not be indexed give no rows. Rows that share an id act as one row that
-    is as near as the nearest of them.
+    is as near as the nearest of them. A query's candidates are the vectors of its own length; if the graph has none,
+    a warning is logged.
 
-    Up to ``probe_rows`` of the queries, chosen by hash, are also compared with every node. While the search finds less
-    than ``min_recall`` of their nearest other vectors, all queries go on with twice the beam and twice the starts.
+    Up to ``probe_rows`` queries of each length, chosen by hash, are also compared with every node. While the search
+    finds under ``min_recall`` of their nearest other vectors, all go on with twice the beam and twice the starts.
     The beam has no upper bound, so at worst the search becomes exhaustive.
     """
     if probe_rows < 1:
         raise ValueError("probe_rows must be at least 1")
-    with working_tables(queries.sparkSession) as keep, rolling_table(queries.sparkSession) as next_walks:
-        points = _points(queries, id_col, vector_col).where(F.size("vector") == graph.dimensions)
-        asked, askers = _as_nodes(points, [graph.order], keep)
-        truth = _true_distances(graph, asked, k, probe_rows)
-        walks = _widening_walks(graph, asked, max(beam, k + 1), truth, min_recall, next_walks)
-        return materialize(_ranked(walks, askers, graph, k, exclude_own_id))
-
-
-def _true_distances(graph: NeighbourGraph, asked: DataFrame, k: int, probe_rows: int) -> dict[int, list[float]]:
+    spark, points = queries.sparkSession, _points(queries, id_col, vector_col)
+    lengths = {row[0] for row in points.select(F.size("vector")).distinct().collect()}
+    if missing := sorted(lengths - {part.dimensions for part in graph.parts}):
+        log.warning("no indexed vector is as long as the queries of these lengths: %s", missing)
+    # Without a query to answer, any part gives the empty result its columns.
+    parts, pairs = [part for part in graph.parts if part.dimensions in lengths] or graph.parts[:1], []
+    with working_tables(spark) as keep, rolling_table(spark) as next_walks:
+        for part in parts:
+            asked, askers = _as_nodes(points.where(F.size("vector") == part.dimensions), [part.order], keep)
+            truth = _true_distances(part, asked, k, probe_rows)
+            walks = _widening_walks(part, asked, max(beam, k + 1), truth, min_recall, next_walks)
+            pairs.append(keep(_pairs(walks, askers, part, k)))
+        return materialize(_ranked(_union(pairs), k, exclude_own_id))
+
+
+def _true_distances(graph: Subgraph, asked: DataFrame, k: int, probe_rows: int) -> dict[int, list[float]]:
     """For a probe of the queries, the squared distances of their ``k`` nearest other vectors, by brute force."""
     probe = asked.orderBy("key").limit(probe_rows).select("node", F.col("vector").cast("array<double>")).toArrow()
     if not len(probe):
@@ -331,7 +372,7 @@ def _recall(walks: DataFrame, truth: Mapping[int, list[float]]) -> float:
 
 
 def _widening_walks(
-    graph: NeighbourGraph,
+    graph: Subgraph,
     asked: DataFrame,
     beam: int,
     truth: Mapping[int, list[float]],
@@ -361,7 +402,7 @@ def _widening_walks(
         walks, beam, spacing = walks.withColumn("frontier", F.col("nearest")), 2 * beam, math.ceil(spacing / 2)
 
 
-def _walk(graph: NeighbourGraph, walks: DataFrame, count: int, beam: int, next_walks: Keep) -> DataFrame:
+def _walk(graph: Subgraph, walks: DataFrame, count: int, beam: int, next_walks: Keep) -> DataFrame:
     """Move all ``count`` walks on until none has a node left to visit."""
     blocks = _Blocks(count, beam * 2 * graph.degree, graph.dimensions)
     block = blocks.of("query")
@@ -396,7 +437,7 @@ def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
     return list(zip(*moved))
 
 
-def _ranked(walks: DataFrame, askers: DataFrame, graph: NeighbourGraph, k: int, exclude_own_id: bool) -> DataFrame:
+def _pairs(walks: DataFrame, askers: DataFrame, graph: Subgraph, k: int) -> DataFrame:
     """Turn the nearest nodes into rows. One more than ``k`` is enough, of nodes and of the ids of a node."""
     far_end = F.coalesce(F.get("distances", k) * (1 + 1e-9), F.lit(math.inf))
     found = walks.select("query", "vector", far_end.alias("far_end"), F.inline(F.arrays_zip("nearest", "distances")))
@@ -406,7 +447,10 @@ def _ranked(walks: DataFrame, askers: DataFrame, graph: NeighbourGraph, k: int,
     gaps = F.zip_with("vector", "other", lambda one, other: one - other.cast("double"))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     near = near.select("query", "neighbour_id", distance.alias("distance"))
-    pairs = lookup_join(askers.selectExpr("node AS query", "id AS query_id"), near, ["query"], "inner", ["query_id"])
+    return lookup_join(askers.selectExpr("node AS query", "id AS query_id"), near, ["query"], "inner", ["query_id"])
+
+
+def _ranked(pairs: DataFrame, k: int, exclude_own_id: bool) -> DataFrame:
     if exclude_own_id:
         pairs = pairs.where("neighbour_id <> query_id")
     scored = pairs.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))

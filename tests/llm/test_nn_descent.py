@@ -93,6 +93,22 @@ def test_ties_copies_and_unusable_vectors(spark):
     ]
 
 
+def test_vectors_of_every_length_find_those_of_their_own(spark, caplog):
+    flat = [(0, [1.0, 1.0]), (1, [1.0, 3.0]), (2, [1.0, 6.0]), (3, [1.0, 20.0])]
+    solid = [(10, [1.0, 1.0, 1.0]), (11, [1.0, 1.0, 2.0]), (12, [1.0, 1.0, 5.0])]
+    queries = [flat[0], solid[0], (20, [1.0, 18.0]), (20, [1.0, 1.0, 6.0]), (30, [1.0])]
+    found = search(build_graph(frame(spark, flat + solid, VECTORS)), frame(spark, queries, VECTORS), k=2)
+    assert rows_of(found) == [
+        (0, 1, 1, 2.0),
+        (0, 2, 2, 5.0),
+        (10, 1, 11, 1.0),
+        (10, 2, 12, 4.0),
+        (20, 1, 12, 1.0),
+        (20, 2, 3, 2.0),
+    ]
+    assert "these lengths: [1]" in caplog.text
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_without_candidates_nothing_is_found(spark, rows):
     vectors = frame(spark, rows, VECTORS)
