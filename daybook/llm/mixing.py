@@ -43,12 +43,13 @@ class DomainClassifier:
 class Mixture:
     """The ``weights`` by which domains share ``total_tokens``: by default, the tokens that they have now.
 
-    No text is used more than ``max_rate`` times. A domain may miss its target by ``tolerance`` times the total.
+    A text is used as often as the weights need, unless ``max_rate`` is given: such a bound can put the weight of a
+    rare domain out of reach. A domain may miss its target by ``tolerance`` times the total.
     """
 
     weights: Mapping[str, float]
     total_tokens: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     seed: int = 0
 

@@ -41,6 +41,14 @@ def test_expected_tokens_meet_the_targets_although_memberships_are_soft(spark, c
     assert "Python" not in rated._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_rare_domain_gets_its_weight_of_the_whole_total(spark, classifier, caplog):
+    docs, mixture = documents(spark, ["cat " * 25] * 49 + ["def " * 25]), Mixture({"cats": 0.86, "code": 0.14})
+    expected = expected_tokens(mixing_rates(docs, classifier, mixture))
+    assert expected == pytest.approx({"cats": 1_075, "code": 175}, abs=mixture.tolerance * 1_250)
+    assert mix(docs, classifier, mixture).where("doc_id = 49").count() in (6, 7)
+    assert "from its target" not in caplog.text
+
+
 def test_targets_out_of_reach_are_reported(spark, classifier, caplog):
     rated = mixing_rates(documents(spark, TEXTS), classifier, Mixture({"cats": 1, "code": 1}, 10**6, max_rate=2))
     assert set(values_of(rated, "rate")) == {2}
