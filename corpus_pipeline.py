@@ -1,4 +1,4 @@
-"""From raw documents to token ids: identify, deduplicate, mix and encode.
+"""From raw documents to token ids: identify, deduplicate, mix, encode and decode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. All but the last
 return the columns that they were given, further ones included, whatever their names. Texts of any length are
@@ -44,8 +44,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``source`` with its ``ids`` and ``n_tokens``; a null text has none."""
-    return encode_texts(docs, byte_codec()).select("doc_id", "lang", "source", "n_tokens", "ids")
+    """Each row's ``doc_id``, ``lang`` and ``source`` with its ``n_tokens``, ``ids`` and their byte ``offsets``.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of those bytes. A null text counts as empty.
+    """
+    return encode_texts(docs, byte_codec(), decode=True).select(
+        "doc_id", "lang", "source", "n_tokens", "ids", "offsets", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

@@ -1,5 +1,9 @@
 """The stages together, on the documents of an archive with made-up cases planted among them."""
 
+from hashlib import sha256
+from itertools import pairwise
+
+import pyarrow
 import pytest
 
 import corpus_pipeline
@@ -48,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert rows_of(decoded.selectExpr("doc_id", "string(decoded)")) == texts["mixing"]
 
 
+def test_the_last_stage_decodes_its_ids_and_keeps_their_offsets(spark):
+    texts, codec = [prose(40, 8), "größer 🙂\n", "", None], byte_codec()
+    docs = frame(spark, [(no, text, None, None, None) for no, text in enumerate(texts)], SCHEMA)
+    encoded = corpus_pipeline.encode(spark, docs, data_dir("sf0.001")).orderBy("doc_id").collect()
+    for text, row in zip(texts, encoded, strict=True):
+        content = (text or "").encode()
+        assert row.decoded_sha256 == sha256(content).hexdigest()
+        tokens = codec.decode(pyarrow.array([[one] for one in row.ids], pyarrow.list_(pyarrow.int32())))
+        assert [content[begin:end] for begin, end in pairwise([*row.offsets, len(content)])] == tokens.to_pylist()
+
+
 @pytest.mark.parametrize("stage, kept", [*zip(dict(corpus_pipeline.STAGES).values(), (0, 1, 0, 2, 2))])
 def test_each_stage_takes_rows_of_nulls(spark, stage, kept):
     assert len(stage(spark, frame(spark, [(None,) * 5] * 2, SCHEMA), data_dir("sf0.001")).collect()) == kept
@@ -57,4 +72,5 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir("sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert (encoded.columns, encoded.count()) == (["doc_id", "lang", "source", "n_tokens", "ids"], 0)
+    columns = ["doc_id", "lang", "source", "n_tokens", "ids", "offsets", "decoded_sha256"]
+    assert (encoded.columns, encoded.count()) == (columns, 0)
