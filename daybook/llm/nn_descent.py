@@ -5,8 +5,9 @@ to their members' vectors and introduces the members to each other, since a neig
 near. A search walks the finished graph greedily, one join per hop, and widens until a probe of its queries shows
 that enough of the true neighbours are found.
 
-Work is done in *blocks* of consecutive nodes or queries, and a vector travels once to each block that needs it.
-Both are numbered in a spatial order, so that few blocks need the same vector.
+Work is done in *blocks* of consecutive nodes or queries, which are numbered in a spatial order. In the descent, the
+vectors that one block needs of another travel as one packed row. In a search they stay in their block, and each
+query travels to the blocks of its candidates.
 """
 
 from __future__ import annotations
@@ -25,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.spatial_order import SpatialOrder, fit_spatial_order
-from daybook.llm.support.arrays import flat_values, list_column, matrix, places, row_numbers, run_bounds
+from daybook.llm.support.arrays import (
+    byte_column,
+    flat_bytes,
+    flat_values,
+    list_column,
+    matrix,
+    places,
+    row_numbers,
+    run_bounds,
+)
 from daybook.llm.support.columns import is_usable, uniform
 from daybook.llm.support.tasks import (
     Columns,
@@ -49,9 +59,17 @@ LEAST_BLOCKS = 16
 
 _SLAB_VALUES = 1 << 19
 _ENTRY_POINTS = 64
-_ORDERS = 4
+# The orders are used in passes that end at these numbers. A pass proposes only what beats the passes before it.
+_ORDER_PASSES = (2, 6, 16)
+_LEAST_STRETCHES = 32
+_LONGEST_STRETCH = 4_096
+# A candidate's number and distance take about the room of this share of a vector.
+_CANDIDATE_SIZE = 1 / 16
 _SHORTCUTS = 4
 _PROPOSALS = "node long, neighbours array<long>, distances array<double>"
+_PARCELS = "block int, nodes binary, vectors binary, radii binary"
+_VISITS = "block int, query long, vector binary, radius double, candidates binary"
+_FINDS = "query long, nodes binary, measured binary"
 _WALKS = "query long, vector array<double>, nearest array<long>, distances array<double>, frontier array<long>"
 
 log = logging.getLogger(__name__)
@@ -101,7 +119,7 @@ def _fit_orders(points: DataFrame, count: int, dimensions: int, sample_rows: int
     likely = points.where(uniform("key") * count < 2 * sample_rows).dropDuplicates(["key"])
     sample = likely.orderBy("key").limit(sample_rows).select("vector").toArrow()["vector"].combine_chunks()
     vectors = flat_values(sample)[0].reshape(len(sample), dimensions)
-    return [fit_spatial_order(vectors, seed) for seed in range(_ORDERS)]
+    return [fit_spatial_order(vectors, seed) for seed in range(_ORDER_PASSES[-1])]
 
 
 def _as_nodes(points: DataFrame, orders: Sequence[SpatialOrder], keep: Keep) -> tuple[DataFrame, DataFrame]:
@@ -121,12 +139,12 @@ def _as_nodes(points: DataFrame, orders: Sequence[SpatialOrder], keep: Keep) ->
 class _Blocks:
     """So many blocks of nodes or queries that the vectors which one of them needs fit a task."""
 
-    def __init__(self, rows: int, vectors_per_row: int, dimensions: int) -> None:
+    def __init__(self, rows: int, vectors_per_row: float, dimensions: int) -> None:
         self._count = max(math.ceil(rows * vectors_per_row * max(dimensions, 64) / BLOCK_VALUES), LEAST_BLOCKS)
-        self._rows = max(math.ceil(rows / self._count), 1)
+        self.rows = max(math.ceil(rows / self._count), 1)
 
     def of(self, name: str) -> Column:
-        return F.expr(f"{name} div {self._rows}").cast("int").alias("block")
+        return F.expr(f"{name} div {self.rows}").cast("int").alias("block")
 
     def map(self, left: DataFrame, right: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
         left, right = (dealt_evenly(side, "block", self._count) for side in (left, right))
@@ -171,18 +189,26 @@ def _descend(
         nodes, ids = _as_nodes(points, orders, keep)
         count = nodes.count()
         blocks = _Blocks(count, 2 * degree, dimensions)
-        unlinked = nodes.select("node", "vector").withColumns(
+        graph = nodes.select("node", "vector").withColumns(
             {"neighbours": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
         )
-        graph = next_graph(_accept(unlinked, _first_meetings(nodes, count, degree), blocks, degree))
-        for _ in range(max_steps):
+        reach = ["node", "vector", F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")]
+        seats = keep(_seats(nodes, count, degree))
+        for first, last in pairwise((0, *_ORDER_PASSES)):
+            seated = seats.where(F.col("tree").between(first, last - 1)).join(graph.select(*reach), "node")
+            proposals = map_groups(seated, ["tree", "stretch"], partial(_meet, degree=degree), _PROPOSALS)
+            graph = next_graph(_accept(graph, proposals, blocks, degree))
+        graph = graph.withColumn("fresh", F.array_repeat(F.lit(True), F.size("neighbours")))
+        component = np.float32 if dict(nodes.dtypes)["vector"] == "array<float>" else np.float64
+        for step in range(max_steps):
             circles = _circles(graph, degree).where(F.array_contains("fresh", True))
             circles = next_circles(circles.select(blocks.of("node"), "members", "fresh"))
-            radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
-            vectors = _sent_to_blocks(graph.select("node", "vector", radius), circles)
-            proposals = blocks.map(circles, vectors, partial(_introduce, degree=degree), _PROPOSALS)
+            parcels = _sent_to_blocks(graph.select(*reach), circles, blocks)
+            introduce = partial(_introduce, degree=degree, component=component)
+            proposals = blocks.map(circles, parcels, introduce, _PROPOSALS)
             graph = next_graph(_accept(graph, proposals, blocks, degree))
             renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
+            log.info("step %d renewed %d of %d neighbours", step + 1, renewed, count * degree)
             if renewed <= min_change * count * degree:
                 break
         members = F.array_union("members", _shortcuts(count)).alias("members")
@@ -196,18 +222,35 @@ def _shortcuts(count: int) -> Column:
     return F.array(*(F.pmod(F.col("node") + jump, F.lit(max(count, 1))) for jump in jumps))
 
 
-def _first_meetings(nodes: DataFrame, count: int, degree: int) -> DataFrame:
-    """The first proposals: in each order, a node meets those that stand in one short stretch with it."""
-    entries, size = nodes.select("node", F.posexplode("paths").alias("tree", "path")), 3 * degree
+def _seats(nodes: DataFrame, count: int, degree: int) -> DataFrame:
+    """The ``stretch`` in which each node stands in each order. Longer ones save steps of the descent."""
+    entries = nodes.select("node", F.posexplode("paths").alias("tree", "path"))
+    size = max(min(count // _LEAST_STRETCHES, _LONGEST_STRETCH), 3 * degree)
     # An order's last stretch takes the remainder, so that no node stands alone.
     stretch = F.expr(f"least((line - 1 - tree * {count}L) div {size}, {max(count // size - 1, 0)})").alias("stretch")
-    seats = with_line_numbers(entries, ["tree", "path", "node"], "line").select("node", "tree", stretch)
-
-    def meet(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-        everyone, unbounded = np.arange(len(batch)), np.full(len(batch), np.inf)
-        yield _proposals(batch, everyone, np.ones(len(batch), bool), bounds, unbounded, degree)
-
-    return map_groups(seats.join(nodes.select("node", "vector"), "node"), ["tree", "stretch"], meet, _PROPOSALS)
+    return with_line_numbers(entries, ["tree", "path", "node"], "line").select("node", "tree", stretch)
+
+
+def _meet(batch: pa.RecordBatch, bounds: np.ndarray, degree: int) -> Iterator[Columns]:
+    """The first proposals: for each node, the nearest others of its stretch that beat its radius."""
+    for stretch in (batch[first:last] for first, last in pairwise(bounds)):
+        points = matrix(stretch["vector"]).astype(np.float64)
+        points -= points[0].copy()
+        squares = np.einsum("nd,nd->n", points, points)
+        # The product of these two is a squared distance less the square of its row, which changes no row's order.
+        left, right = np.column_stack([points, np.ones(len(points))]), np.vstack([-2 * points.T, squares])
+        limits, found, step = stretch["radius"].to_numpy() - squares, [], max(_SLAB_VALUES // len(points), 1)
+        for first in range(0, len(points), step):
+            gaps = left[first : first + step] @ right
+            np.fill_diagonal(gaps[:, first:], np.inf)
+            closer = gaps < limits[first : first + step, None]
+            if np.count_nonzero(closer) > degree * len(gaps):
+                nearest = np.zeros_like(closer)
+                np.put_along_axis(nearest, np.argpartition(gaps, degree)[:, :degree], True, axis=1)
+                closer &= nearest
+            one, other = np.divmod(np.flatnonzero(closer), len(points))
+            found.append((first + one, other, gaps[one, other] + squares[first + one]))
+        yield _proposals(stretch["node"].to_numpy(), found, degree)
 
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
@@ -225,26 +268,54 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _sent_to_blocks(nodes: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each node once for every ``block`` that lists it among its ``members``."""
-    wanted = requests.select("block", F.explode("members").alias("node")).distinct()
-    # Naming the columns anew lets them be grouped side by side with the table that they came from.
-    return wanted.join(nodes, "node").toDF("node", "block", *nodes.columns[1:])
+def _sent_to_blocks(nodes: DataFrame, circles: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Each node once for every ``block`` that lists it among its ``members``, packed into a row per pair of blocks."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            askers, wanted = _distinct_members(batch["block"], batch["members"])
+            homes = (wanted // blocks.rows).astype(np.int32)
+            bounds = run_bounds(askers, homes)
+            yield homes[bounds[:-1]], askers[bounds[:-1]], list_column(wanted, bounds)
 
+    def pack(requests: pa.RecordBatch, home: pa.RecordBatch) -> Columns:
+        askers, wanted = _distinct_members(requests["asker"], requests["members"])
+        rows, bounds = pd.Index(home["node"].to_numpy()).get_indexer(wanted), run_bounds(askers)
+        vectors, radii = matrix(home["vector"])[rows], home["radius"].to_numpy()[rows]
+        packed_vectors = byte_column(vectors.ravel(), bounds * vectors.shape[1])
+        return askers[bounds[:-1]], byte_column(wanted, bounds), packed_vectors, byte_column(radii, bounds)
+
+    requests = map_batches(circles.select("block", "members"), ask, "block int, asker int, members array<long>")
+    return blocks.map(requests, nodes.select("*", blocks.of("node")), pack, _PARCELS)
 
-def _introduce(circles: pa.RecordBatch, nodes: pa.RecordBatch, degree: int) -> Columns:
-    members, bounds = flat_values(circles["members"])
-    if not len(members):
-        return [], [], []
-    rows = pd.Index(nodes["node"].to_numpy()).get_indexer(members)
-    return _proposals(nodes, rows, flat_values(circles["fresh"])[0], bounds, nodes["radius"].to_numpy(), degree)
 
+def _distinct_members(blocks: pa.Array, members: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a block and a member once, in ascending order."""
+    nodes, bounds = flat_values(members)
+    base = nodes.max(initial=0) + 1
+    owners, nodes = np.divmod(_distinct(np.repeat(blocks.to_numpy(), np.diff(bounds)) * base + nodes), base)
+    return owners.astype(np.int32), nodes
 
-def _proposals(
-    nodes: pa.RecordBatch, members: np.ndarray, fresh: np.ndarray, bounds: np.ndarray, radii: np.ndarray, degree: int
-) -> Columns:
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[run_bounds(numbers)[:-1]]
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a packed column end to end, and the rows' bounds."""
+    data, bounds = flat_bytes(column)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def _introduce(circles: pa.RecordBatch, parcels: pa.RecordBatch, degree: int, component: type) -> Columns:
     """For each node, the nearest fellow members that beat its radius. Two old members have met before."""
-    ids, vectors = nodes["node"].to_numpy(), matrix(nodes["vector"])
+    members, bounds = flat_values(circles["members"])
+    if not len(members):
+        return [], [], []
+    ids, radii = _unpacked(parcels["nodes"], np.int64)[0], _unpacked(parcels["radii"], np.float64)[0]
+    vectors = _unpacked(parcels["vectors"], component)[0].reshape(len(ids), -1)
+    members, fresh = pd.Index(ids).get_indexer(members), flat_values(circles["fresh"])[0]
     width = np.diff(bounds).max()
     seats, is_fresh = np.full((len(bounds) - 1, width), -1, np.int32), np.zeros((len(bounds) - 1, width), bool)
     seats[row_numbers(bounds), places(bounds)], is_fresh[row_numbers(bounds), places(bounds)] = members, fresh
@@ -255,13 +326,19 @@ def _proposals(
         points = vectors[seated].astype(np.float64)
         points -= points[:, :1].copy()
         squares = np.einsum("csd,csd->cs", points, points)
-        distances = squares[:, :, None] + squares[:, None, :] - 2 * (points @ points.transpose(0, 2, 1))
-        closer = (distances < radii[seated][:, :, None]) & (new[:, :, None] | new[:, None, :])
-        circle, one, other = np.nonzero(closer)
+        distances = points @ (-2 * points).transpose(0, 2, 1)
+        distances += squares[:, :, None]
+        distances += squares[:, None, :]
+        closer = np.flatnonzero((distances < radii[seated][:, :, None]) & (new[:, :, None] | new[:, None, :]))
+        circle, one, other = np.unravel_index(closer, distances.shape)
         one, other = seated[circle, one], seated[circle, other]
         real = (one != other) & (np.minimum(one, other) >= 0)
-        found.append((one[real], other[real], distances[closer][real]))
+        found.append((one[real], other[real], distances.ravel()[closer[real]]))
+    return _proposals(ids, found, degree)
+
 
+def _proposals(ids: np.ndarray, found: Sequence[Columns], degree: int) -> Columns:
+    """Each node's nearest candidates. ``found`` has nodes and candidates as places in ``ids``, and their distances."""
     rows, candidates, distances = map(np.concatenate, zip(*found))
     best = _nearest(rows, candidates, distances, degree)
     per_node = run_bounds(rows[best])
@@ -404,14 +481,17 @@ def _widening_walks(
 
 def _walk(graph: Subgraph, walks: DataFrame, count: int, beam: int, next_walks: Keep) -> DataFrame:
     """Move all ``count`` walks on until none has a node left to visit."""
-    blocks = _Blocks(count, beam * 2 * graph.degree, graph.dimensions)
-    block = blocks.of("query")
+    per_walk = beam * 2 * graph.degree * _CANDIDATE_SIZE
+    homes = _Blocks(graph.size, 1 + count * per_walk / max(graph.size, 1), graph.dimensions)
     circles = graph.nodes.select("node", F.array_append("members", F.col("node")).alias("members"))
+    vectors = graph.nodes.select("node", "vector", homes.of("node"))
     while not (frontier := walks.select("query", F.explode("frontier").alias("node"))).isEmpty():
-        reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members", block)
-        vectors = _sent_to_blocks(graph.nodes.select("node", "vector"), reached)
-        visits = walks.select("*", block).unionByName(reached, allowMissingColumns=True)
-        walks = next_walks(blocks.map(visits, vectors, partial(_hop, beam=beam), _WALKS))
+        reached = lookup_join(frontier, circles, ["node"], "inner", ["query"]).select("query", "members")
+        moving = walks.where(F.size("frontier") > 0).drop("frontier").unionByName(reached, allowMissingColumns=True)
+        visits = map_groups(moving, ["query"], partial(_visits, beam=beam, block_rows=homes.rows), _VISITS)
+        finds = homes.map(visits, vectors, _measure, _FINDS)
+        pooled = walks.drop("frontier").unionByName(finds, allowMissingColumns=True)
+        walks = next_walks(map_groups(pooled, ["query"], partial(_hop, beam=beam), _WALKS))
     return walks
 
 
@@ -420,21 +500,48 @@ def _squared_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", gaps, gaps)
 
 
-def _hop(visits: pa.RecordBatch, nodes: pa.RecordBatch, beam: int) -> Columns:
-    """Move each walk on. ``visits`` holds the walks, and the circles that they reached as rows without a vector."""
-    visits = visits.take(np.lexsort([visits["vector"].is_null(), visits["query"]]))
-    members, member_bounds = flat_values(visits["members"])
-    rows_of = pd.Index(nodes["node"].to_numpy()).get_indexer
-    vectors, moved = flat_values(nodes["vector"])[0], []
-    for first, last in pairwise(run_bounds(visits["query"].to_numpy())):
-        query, known, distances = (visits[name][first].values.to_numpy() for name in ("vector", "nearest", "distances"))
-        new = np.setdiff1d(pd.unique(members[member_bounds[first] : member_bounds[last]]), known, assume_unique=True)
-        reached = vectors.reshape(-1, len(query))[rows_of(new)]
-        seen, distances = np.append(known, new), np.append(distances, _squared_distances(reached, query))
+def _each_walk(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The query, vector, nearest nodes and distances of the rows that are walks, one in each query's group."""
+    walks = rows.filter(rows["vector"].is_valid())
+    lists = (flat_values(walks[name]) for name in ("vector", "nearest", "distances"))
+    return zip(walks["query"].to_pylist(), *(np.split(values, bounds[1:-1]) for values, bounds in lists))
+
+
+def _visits(rows: pa.RecordBatch, bounds: np.ndarray, beam: int, block_rows: int) -> Iterator[Columns]:
+    """For each walk and block, the candidates there that the circles in the walk's group add."""
+    members, member_bounds = flat_values(rows["members"])
+    visits = []
+    for (query, vector, known, distances), (first, last) in zip(_each_walk(rows), pairwise(member_bounds[bounds])):
+        new = np.setdiff1d(_distinct(members[first:last]), known, assume_unique=True)
+        packed, radius = vector.tobytes(), distances[-1] if len(known) >= beam else math.inf
+        for start, end in pairwise(run_bounds(new // block_rows)):
+            visits.append((int(new[start]) // block_rows, query, packed, radius, new[start:end].tobytes()))
+    if visits:
+        yield list(zip(*visits))
+
+
+def _measure(visits: pa.RecordBatch, nodes: pa.RecordBatch) -> Columns:
+    """Of each visit's candidates, those within its radius, with their squared distances."""
+    candidates, bounds = _unpacked(visits["candidates"], np.int64)
+    queries = _unpacked(visits["vector"], np.float64)[0].reshape(len(visits), -1)
+    rows, vectors = pd.Index(nodes["node"].to_numpy()).get_indexer(candidates), matrix(nodes["vector"])
+    distances = np.empty(len(candidates))
+    for query, (first, last) in zip(queries, pairwise(bounds)):
+        distances[first:last] = _squared_distances(vectors[rows[first:last]], query)
+    near = np.flatnonzero(distances <= np.repeat(visits["radius"].to_numpy(), np.diff(bounds)))
+    bounds = np.searchsorted(near, bounds)
+    return visits["query"], byte_column(candidates[near], bounds), byte_column(distances[near], bounds)
+
+
+def _hop(rows: pa.RecordBatch, bounds: np.ndarray, beam: int) -> Iterator[Columns]:
+    """Move each walk on to the nearest of its nodes and of those that were measured for it."""
+    (nodes, node_bounds), measured = _unpacked(rows["nodes"], np.int64), _unpacked(rows["measured"], np.float64)[0]
+    moved = []
+    for (query, vector, known, distances), (first, last) in zip(_each_walk(rows), pairwise(node_bounds[bounds])):
+        seen, distances = np.append(known, nodes[first:last]), np.append(distances, measured[first:last])
         best = np.lexsort([seen, distances])[:beam]
-        frontier = seen[best[best >= len(known)]]
-        moved.append((visits["query"][first].as_py(), query, seen[best], distances[best], frontier))
-    return list(zip(*moved))
+        moved.append((query, vector, seen[best], distances[best], seen[best[best >= len(known)]]))
+    yield list(zip(*moved))
 
 
 def _pairs(walks: DataFrame, askers: DataFrame, graph: Subgraph, k: int) -> DataFrame:

@@ -44,6 +44,15 @@ def test_descent_alone_brings_most_true_neighbours_into_the_circles(spark):
     assert len(linked & set(true_pairs(vectors, vectors))) >= 0.9 * 10 * len(vectors)
 
 
+def test_the_start_leaves_the_descent_little_to_find_even_without_clusters(spark):
+    vectors = dict(enumerate(numpy.random.default_rng(5).normal(size=(4_000, 32)).tolist()))
+    graph = build_graph(frame(spark, list(vectors.items()), VECTORS), degree=10, max_steps=0)
+    ids = dict(rows_of(graph.ids, "node", "id"))
+    linked = {(ids[node], ids[other]) for node, members in rows_of(graph.nodes, "node", "members") for other in members}
+    expected = set(true_pairs(vectors, {number: vectors[number] for number in range(200)}))
+    assert len(linked & expected) >= 0.8 * len(expected)
+
+
 def test_a_spatial_order_keeps_near_vectors_together_far_below_the_grain_of_its_sample():
     random = numpy.random.default_rng(2)
     clusters = random.integers(500, size=20_000)
