@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyarrow import RecordBatch, compute
 from pyspark.sql import DataFrame
 
+from daybook.functions.text import parse_as
+from daybook.operators.joins import KeyFilter
 from daybook.spec import Feed
 
 
@@ -35,6 +37,12 @@ def first_per_drop(valid: DataFrame, feed: Feed, time: str) -> DataFrame:
     return first_per_key(valid, [*feed.key, "snapshot_date"], tie_break(valid, [time, *feed.value_columns]))
 
 
+def split_repeats(bronze: DataFrame, feed: Feed, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The landed rows whose key may repeat in their drop, and those whose key does not. Only hashes are shuffled."""
+    key = [parse_as(name, feed.columns[name]) if name in feed.typed_columns else f"`{name}`" for name in feed.key]
+    return KeyFilter(bronze, [*key, "snapshot_date"], keep, repeated=True).split(bronze)
+
+
 def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each ``key`` within every Arrow batch of a task, without a shuffle.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_day
-from daybook.operators.dedup import first_per_drop, first_per_key, tie_break
+from daybook.operators.dedup import first_per_drop, first_per_key, split_repeats, tie_break
 from daybook.operators.joins import KeyFilter
 from daybook.operators.validation import valid_rows
 from daybook.sources.schemas import in_declared_order
@@ -35,6 +35,16 @@ def build_facts(bronze: DataFrame, feed: FactFeed) -> DataFrame:
     return as_facts(earliest_events(valid_rows(bronze, feed), feed), feed)
 
 
+def facts_for_storing(bronze: DataFrame, feed: FactFeed, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``build_facts``, ready to be written by drop. An event without a copy stays in the task that read it.
+
+    ``bronze`` is read three times, so it should be a stored table.
+    """
+    repeated, single = split_repeats(bronze, feed, keep)
+    chosen = build_facts(repeated, feed).hint("rebalance", "snapshot_date")
+    return as_facts(valid_rows(single, feed), feed).union(chosen)
+
+
 def merge_facts(stored: DataFrame, bronze: DataFrame, feed: FactFeed) -> DataFrame:
     """Let further landed rows compete with the stored facts of their drops. Repeating it changes nothing."""
     contenders = stored.drop("event_date").unionByName(valid_rows(bronze, feed))

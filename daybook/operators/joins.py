@@ -113,19 +113,30 @@ class KeyFilter:
     The stored rows are only scanned: either the batch's keys are broadcast or a bitmap of them is, and just the
     rows that pass the bitmap are shuffled. Keys are compared by a 64-bit hash in which null equals null, so a rare
     stranger counts as matching. ``keep`` stores the hashes, and ``spread_by`` splits keys with many stored rows.
+    With ``repeated``, only the keys that the batch holds more than once count.
     """
 
     def __init__(
         self,
         batch: DataFrame,
-        key: Sequence[str],
+        key: Sequence[Column | str],
         keep: Callable[[DataFrame], DataFrame],
         spread_by: Sequence[Column | str] = (),
+        repeated: bool = False,
     ) -> None:
         self._hash = F.xxhash64(*key)
-        self._hashes = keep(batch.select(self._hash.alias("_hash")).distinct())
+        hashes = batch.select(self._hash.alias("_hash"))
+        counting = hashes.groupBy("_hash").count().where("count > 1").drop("count") if repeated else hashes.distinct()
+        self._hashes = keep(counting)
         self._spread_by = spread_by
 
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match and those that cannot, without shuffling either. A key's rows stay together."""
+        if not fits_broadcast(self._hashes):
+            return self._by_bitmap(stored, "semi"), self._by_bitmap(stored, "anti")
+        known, is_known = F.broadcast(self._hashes), self._hash == F.col("_hash")
+        return stored.join(known, is_known, "semi"), stored.join(known, is_known, "anti")
+
     def matching(self, stored: DataFrame) -> DataFrame:
         return self._by_hash(stored if fits_broadcast(self._hashes) else self._by_bitmap(stored, "semi"), "semi")
 

@@ -6,7 +6,7 @@ applying the same drops again changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,40 +44,60 @@ class UniquePlays:
             "coalesce(last_repeat, snapshot_date) AS last_snapshot_date",
         )
 
-    def update(self, facts: DataFrame, days: Sequence[Day]) -> None:
-        """Put the facts in place of any stored from the same drops, which may come in any order."""
+    def update(self, facts: DataFrame, days: Sequence[Day], *, stored: bool = False) -> None:
+        """Put the facts in place of any stored from the same drops, which may come in any order.
+
+        Facts that are ``stored`` by drop in another table, as in Silver, are neither copied first nor regrouped.
+        """
         with temporary_tables(facts.sparkSession) as keep:
-            incoming = keep(self.table.conform(facts))
-            # A correction also looks at all repeats: an attempt that stopped may have left one in both tables.
-            unsettled = self.repeats.empty() if set(days).isdisjoint(self.table.days()) else self.repeats.read()
-            affected = KeyFilter(incoming.union(self.table.read(days)).union(unsettled), ["play_id"], keep)
-            firsts, repeats = (
-                table.read().where(~in_days(days)).withColumn("was_first", F.lit(table is self.table))
-                for table in (self.table, self.repeats)
-            )
-            rivals = keep(affected.matching(firsts.unionByName(repeats)))
+            incoming = self.table.conform(facts) if stored else keep(self.table.conform(facts))
+            rivals = self._rivals(incoming, days, keep)
             deliveries = incoming.unionByName(rivals, allowMissingColumns=True)
-            # A single drop has each id once, so then only the ids that were sent before need to be grouped.
-            contested = deliveries if len(days) > 1 else KeyFilter(rivals, ["play_id"], keep).matching(deliveries)
+            # A single drop has each id once, so then only the ids that were sent before can be contested.
+            several = len(days) > 1
+            sent_again = KeyFilter(deliveries if several else rivals, ["play_id"], keep, repeated=several)
+            contested, single = sent_again.split(incoming)
+            contested = keep(contested.unionByName(rivals, allowMissingColumns=True))
             spans = contested.groupBy("play_id").agg(F.min("snapshot_date").alias("first_day"), F.count("*").alias("n"))
-            ranked = lookup_join(deliveries, keep(spans.where("n > 1")), ["play_id"], "left", ["play_id"], key_size="n")
-            self._store(ranked.withColumn("is_first", F.expr("(snapshot_date = first_day) IS NOT FALSE")), days)
-
-    def _store(self, deliveries: DataFrame, days: Sequence[Day]) -> None:
+            ranked = lookup_join(contested, keep(spans.where("n > 1")), ["play_id"], "left", ["play_id"], key_size="n")
+            ranked = ranked.withColumn("is_first", F.expr("(snapshot_date = first_day) IS NOT FALSE"))
+            self._store(self.table.for_writing(single, regroup=not stored), ranked, days, keep)
+
+    def _rivals(self, incoming: DataFrame, days: Sequence[Day], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The deliveries of other days whose place may change, and whether each ``was_first``."""
+        firsts, repeats = (
+            table.read().where(~in_days(days)).withColumn("was_first", F.lit(table is self.table))
+            for table in (self.table, self.repeats)
+        )
+        if {*self.table.days(), *self.repeats.days()}.issubset(days):
+            return firsts.limit(0)
+        # A correction also looks at all repeats: an attempt that stopped may have left one in both tables.
+        unsettled = self.repeats.empty() if set(days).isdisjoint(self.table.days()) else self.repeats.read()
+        affected = KeyFilter(incoming.union(self.table.read(days)).union(unsettled), ["play_id"], keep)
+        return keep(affected.matching(firsts.unionByName(repeats)))
+
+    def _store(
+        self, single: DataFrame, contested: DataFrame, days: Sequence[Day], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Write ``days``, and move those stored deliveries that have gained or lost first place.
 
         A delivery reaches its new table before it leaves the old one, so a stopped update can be repeated.
         """
         delivery, names = ["play_id", "snapshot_date"], PLAYS.silver_schema.names
-        moved = deliveries.where("was_first <> is_first").dropDuplicates(delivery)
+        moved = keep(contested.where("was_first <> is_first").dropDuplicates(delivery))
         if moved_days := distinct_days(moved):
             self.repeats.append(moved.where("NOT is_first"))
+            movers = KeyFilter(moved, delivery, keep)
         for table, belongs in ((self.table, "is_first"), (self.repeats, "NOT is_first")):
-            rows = deliveries.where("was_first IS NULL").where(belongs).select(*names)
+            rows = contested.where("was_first IS NULL").where(belongs).select(*names)
+            settled = single if table is self.table else table.empty()
             if moved_days:
-                staying = table.read(moved_days).join(moved, delivery, "anti")
+                near, far = movers.split(table.read(moved_days))
+                staying = near.join(moved, delivery, "anti")
                 rows = rows.unionByName(staying).unionByName(moved.where(belongs).select(*names))
-            table.rewrite(rows, [*days, *moved_days])
+                settled = settled.unionByName(far)
+            rows = settled.unionByName(table.for_writing(rows, regroup=True))
+            table.rewrite(rows, [*days, *moved_days], regroup=False)
 
 
 class PlaysByEventDay:
@@ -154,5 +174,6 @@ class ActiveListeners:
 def update_derived_tables(lake: Lake, days: Sequence[Day]) -> None:
     """Bring every derived table up to date with the stored Silver plays of ``days``."""
     facts = lake.facts(PLAYS).read(days)
-    for derived in (UniquePlays, PlaysByEventDay, DailyTitleTotals, ActiveListeners):
+    UniquePlays(lake).update(facts, days, stored=True)
+    for derived in (PlaysByEventDay, DailyTitleTotals, ActiveListeners):
         derived(lake).update(facts, days)

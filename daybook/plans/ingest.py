@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.days import Day, DayOrDays, in_days, parse_days
-from daybook.operators.facts import build_facts
+from daybook.operators.facts import build_facts, facts_for_storing
 from daybook.operators.history import build_history, has_crowded_key, kept_rows, merge_history
 from daybook.operators.validation import rejected_rows
-from daybook.runtime import run_together
+from daybook.runtime import fits_broadcast, run_together, temporary_tables
 from daybook.sources.drops import MissingDrop, drop_days, read_drops
 from daybook.sources.lake import Lake
 from daybook.spec import DimensionFeed, Feed
@@ -130,8 +130,11 @@ def store_silver(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day])
     """Replace the days' facts, or merge the days' versions into the stored history."""
     if isinstance(feed, DimensionFeed):
         lake.history(feed).rewrite(merged_history(lake, feed, bronze))
-    else:
+    elif fits_broadcast(bronze):
         lake.facts(feed).replace(build_facts(bronze, feed), days, regroup=len(days) > 1)
+    else:
+        with temporary_tables(lake.spark) as keep:
+            lake.facts(feed).replace(facts_for_storing(bronze, feed, keep), days, regroup=False)
 
 
 def store_quarantine(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:

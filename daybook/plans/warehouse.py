@@ -6,8 +6,8 @@ that it was last built with, so it finds the affected users by itself and looks
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,16 @@ _PLAY = (
     " event_date date, snapshot_date date"
 )
 _VERSION = "user_id string, country string, plan_tier string, valid_from timestamp, valid_to timestamp"
+# A task writes a file for each day that it holds. Up to this many are cheaper than shuffling all plays once more.
+_MOST_FILES_PER_TASK = 32
+
+
+@dataclass(frozen=True)
+class Handover:
+    """On ``days``, the plays that may be among ``ids`` have come or gone, and all others are as they were."""
+
+    days: Sequence[Day]
+    ids: KeyFilter
 
 
 class VersionedPlays:
@@ -44,18 +54,36 @@ class VersionedPlays:
         self._carried = self.versions_used.schema.names[3:]
         self._look_up = look_up
 
-    def update(self, plays: DataFrame, days: Sequence[Day], versions: DataFrame) -> list[Day]:
-        """Replace ``days`` with ``plays``, bring the others in line with ``versions``, and return those it changed."""
-        now, before = self.versions_used.conform(versions), self.versions_used.read()
+    def update(
+        self, plays: DataFrame, days: Sequence[Day], versions: DataFrame, handover: Handover | None = None
+    ) -> list[Day]:
+        """Replace ``days`` with ``plays``, bring the others in line with ``versions``, and return those it changed.
+
+        ``plays`` also take the place of the stored plays that a ``handover`` names.
+        """
+
+        def stored(wanted: Iterable[Day]) -> DataFrame:
+            if handover is None:
+                return self.table.read(wanted)
+            remaining = handover.ids.split(self.table.read(handover.days))[1]
+            return self.table.read(set(wanted).difference(handover.days)).unionByName(remaining)
+
+        now, stale = self.versions_used.conform(versions), []
+        touched = len(days) + (len(handover.days) if handover else 0)
+        rows = self.table.for_writing(self._look_up(plays, now), regroup=touched > _MOST_FILES_PER_TASK)
         with temporary_tables(plays.sparkSession) as keep:
-            changed = now.union(before).groupBy(*now.columns).count().where("count = 1")
-            users = KeyFilter(changed, ["user_id"], keep, spread_by=["play_id"])
-            theirs = users.matching(self.table.read().where(~in_days(days)))
-            redone = self._look_up(theirs.withColumn("old", F.struct(*self._carried)).drop(*self._carried), now)
-            stale = distinct_days(redone.where(F.col("old") != F.struct(*self._carried)))
-
-            parts = users.others(self.table.read(stale)), redone.where(in_days(stale)), self._look_up(plays, now)
-            self.table.rewrite(reduce(DataFrame.union, map(self.table.conform, parts)), [*days, *stale])
+            if other_days := set(self.table.days()).difference(days):
+                changed = now.union(self.versions_used.read()).groupBy(*now.columns).count().where("count = 1")
+                users = KeyFilter(changed, ["user_id"], keep)
+                theirs = users.split(stored(other_days))[0].withColumn("old", F.struct(*self._carried))
+                redone = self._look_up(theirs.drop(*self._carried), keep(users.split(now)[0]))
+                redone = keep(redone.withColumn("differs", F.col("old") != F.struct(*self._carried)).drop("old"))
+                stale = sorted({*distinct_days(redone.where("differs")), *(handover.days if handover else ())})
+                rows = rows.union(self.table.for_writing(redone.where(in_days(stale)), regroup=True))
+                # The plays of unchanged users are read day by day, so they need no regrouping.
+                rows = rows.unionByName(users.split(stored(stale))[1])
+
+            self.table.rewrite(rows, [*days, *stale], regroup=False)
             # This goes last: after a stop, the old versions still tell whose plays to look at.
             self.versions_used.rewrite(now)
         return stale
@@ -74,13 +102,30 @@ class SegmentedPlays:
     def update(self, days: Sequence[Day]) -> None:
         """Follow the history and the unique plays, once those have taken in the drops of ``days``.
 
-        A corrected drop can hand a play over to another day. Such days are told by a checksum of their ids.
+        A corrected drop can hand a play over to another day. Such days are told by a checksum of their ids. Only
+        the ids of the drops are looked up again there, unless the day differs in others too.
         """
-        unique, delivery = UniquePlays(self.lake).table, ["snapshot_date", "play_id"]
-        both = unique.read().select(*delivery).union(self.read().select(*delivery)).where(~in_days(days))
-        checksums = both.groupBy("snapshot_date").agg(F.bit_xor(F.xxhash64("play_id")).alias("difference"))
-        days = sorted({*days, *distinct_days(checksums.where("difference <> 0"))})
-        self.plays.update(unique.read(days), days, self.lake.history(USERS).read())
+        unique, history = UniquePlays(self.lake).table, self.lake.history(USERS).read()
+        plays, handover = unique.read(days), None
+        if other_days := {*unique.days(), *self.plays.table.days()}.difference(days):
+            other_days = _unequal_days(self._deliveries(unique, other_days))
+        with temporary_tables(self.lake.spark) as keep:
+            if other_days:
+                ids = KeyFilter(self._deliveries(unique, days), ["play_id"], keep)
+                days = sorted({*days, *_unequal_days(ids.split(self._deliveries(unique, other_days))[1])})
+                handover = Handover([day for day in other_days if day not in days], ids)
+                plays = unique.read(days).unionByName(ids.split(unique.read(handover.days))[0])
+            self.plays.update(plays, days, history, handover)
+
+    def _deliveries(self, unique: DailyTable, days: Iterable[Day]) -> DataFrame:
+        """The ids that either table has on ``days``. Those that both have come twice."""
+        delivery = ["snapshot_date", "play_id"]
+        return unique.read(days).select(*delivery).union(self.plays.table.read(days).select(*delivery))
+
+
+def _unequal_days(deliveries: DataFrame) -> list[Day]:
+    checksums = deliveries.groupBy("snapshot_date").agg(F.bit_xor(F.xxhash64("play_id")).alias("difference"))
+    return distinct_days(checksums.where("difference <> 0"))
 
 
 class StarSchema:

@@ -69,7 +69,7 @@ def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     segmented = SegmentedPlays(work.lake)
     for delivery in (work.archive.bronze, work.archive.resent):
         days, _ = run_together(spark, *(partial(work.load, feed, delivery(feed)) for feed in (PLAYS, USERS)))
-        UniquePlays(work.lake).update(work.lake.facts(PLAYS).read(days), days)
+        UniquePlays(work.lake).update(work.lake.facts(PLAYS).read(days), days, stored=True)
         segmented.update(days)
     return segmented.read()
 

@@ -21,6 +21,8 @@ from daybook.days import Day, in_days
 from daybook.sources.files import Location, OwnFolder
 from daybook.sources.schemas import check_schema
 
+_FILE_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class _StagedCopy:
@@ -30,6 +32,10 @@ class _StagedCopy:
     days: list[Day]
 
 
+def _write(rows: DataFrame, path: str, mode: str, folders_by: str | None = None, **options: str) -> None:
+    rows.write.options(**_FILE_OPTIONS, **options).parquet(path, mode, folders_by)
+
+
 class Table:
     """An unpartitioned table that is replaced as a whole."""
 
@@ -85,7 +91,7 @@ class Table:
         self.publish()
         folder = OwnFolder(self._parent, self._staging_prefix)
         try:
-            self.conform(rows).write.mode("append").parquet((folder / "rows").path)
+            _write(self.conform(rows), (folder / "rows").path, "append")
         except Exception:
             folder.remove()
             raise
@@ -110,7 +116,7 @@ class Table:
         folder.remove()
 
     def _overwrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
+        _write(rows, self.path, "overwrite")
 
     def _staged_copy(self) -> _StagedCopy | None:
         # An empty or torn note means that the overwrite has ended or has not begun.
@@ -182,7 +188,7 @@ class DailyTable(Table):
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days. Repeating a stopped append may add some of them twice."""
         self.publish()
-        self.for_writing(rows, regroup=True).write.partitionBy(self.day_column).parquet(self.path, mode="append")
+        _write(self.for_writing(rows, regroup=True), self.path, "append", self.day_column)
 
     def for_writing(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """The declared columns of ``rows``, with ``regroup`` dealt out to tasks by day."""
@@ -193,8 +199,7 @@ class DailyTable(Table):
         # Spark's dynamic overwrite skips days without rows. They are the ones whose old files survive it.
         stored = set(days).intersection(self._folder_days())
         old_files = {day: next(Location(self.spark, self._day_path(day)).visible(), None) for day in stored}
-        writer = rows.write.partitionBy(self.day_column).options(partitionOverwriteMode="dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        _write(rows, self.path, "overwrite", self.day_column, partitionOverwriteMode="dynamic")
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
                 self._clear(day)
