@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from daybook.days import day_literal, distinct_days
 from daybook.feeds import PLAYS, USERS
-from daybook.operators.joins import lookup_join, place_in_scan
+from daybook.operators.joins import KeyFilter, lookup_join, place_in_scan
 from daybook.plans.derived import PlaysByEventDay, UniquePlays
 from daybook.plans.warehouse import SegmentedPlays, StarSchema
-from daybook.runtime import run_together, temporary_tables
+from daybook.runtime import fits_broadcast, run_together, temporary_tables
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable, Table
@@ -69,12 +69,27 @@ def _delete_rows(table: Table, keys: DataFrame) -> None:
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, keys, keys.columns, how, spread_by=[place_in_scan()])
 
-    doomed = matching(table.read(), "semi")
-    if isinstance(table, DailyTable):
-        days = distinct_days(doomed, table.day_column)
-        table.rewrite(matching(table.read(days), "anti"), days)
-    elif not doomed.isEmpty():
-        table.rewrite(matching(table.read(), "anti"))
+    with temporary_tables(table.spark) as keep:
+        listed = None if fits_broadcast(keys) else KeyFilter(_typed_like(keys, table), keys.columns, keep)
+
+        def remaining(rows: DataFrame, *grouped_by: str) -> DataFrame:
+            """Stored rows stay in the task that read them, but for those that need a join to be cleared."""
+            if listed is None:
+                return matching(rows, "anti")
+            suspects, others = listed.split(rows)
+            return others.unionByName(matching(suspects, "anti").hint("rebalance", *grouped_by))
+
+        doomed = matching(table.read() if listed is None else listed.split(table.read())[0], "semi")
+        if isinstance(table, DailyTable):
+            days = distinct_days(doomed, table.day_column)
+            table.rewrite(remaining(table.read(days), table.day_column), days, regroup=False)
+        elif not doomed.isEmpty():
+            table.rewrite(remaining(table.read()))
+
+
+def _typed_like(keys: DataFrame, table: Table) -> DataFrame:
+    """Equal values have equal hashes only if their types are the same."""
+    return keys.select(*(keys[name].try_cast(table.schema[name].dataType).alias(name) for name in keys.columns))
 
 
 def erase_accounts(lake: Lake, accounts: DataFrame, more_tables: Iterable[Table] = ()) -> None:

@@ -9,11 +9,12 @@ from daybook import PLAYS, USERS
 from daybook.operators.facts import build_facts
 from daybook.operators.validation import rejected_rows
 from daybook.plans.derived import UniquePlays
+from daybook.plans.erasure import erase
 from daybook.queries import arrivals, listening
 from daybook.queries.dataset import Archive
 from daybook.sources.drops import read_drops
 from daybook.streaming.layers import upsert_history
-from tests.helpers import data_dir, day, days, facts_of, play, user, users, write_drop
+from tests.helpers import data_dir, day, days, facts_of, frame, play, user, users, values_of, write_drop
 
 
 @pytest.fixture
@@ -72,6 +73,15 @@ def test_stored_unique_plays_pass_no_window_or_aggregate_unless_sent_again(spark
     assert "Join" in steps and not steps & {"Window", "Aggregate"}
 
 
+def test_erasing_a_few_accounts_shuffles_no_stored_row(spark, lake, written):
+    silver = lake.facts(PLAYS)
+    silver.replace(facts_of(spark, play("p1", user_id="closed"), play("p2")))
+    erase(silver, frame(spark, [("closed",)], "user_id string"))
+    steps = set().union(*(steps_above(rows, silver) for rows in written))
+    assert "Join" in steps and not steps & {"RebalancePartitions", "RepartitionByExpression"}
+    assert values_of(silver.read(), "play_id") == ["p2"]
+
+
 def test_landing_and_validation_do_not_shuffle(spark, source, plan_of):
     write_drop(source, 1, [play()])
     assert shuffles(plan_of(rejected_rows(read_drops(spark, PLAYS, source, day(1)), PLAYS))) == 0
