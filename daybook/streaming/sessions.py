@@ -13,7 +13,7 @@ from daybook.functions.times import utc_day
 from daybook.operators.joins import KeyFilter, lookup_join
 from daybook.operators.sessions import session_slot, with_session_start
 from daybook.operators.validation import valid_rows
-from daybook.runtime import temporary_tables
+from daybook.runtime import fits_broadcast, temporary_tables
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable
@@ -21,6 +21,7 @@ from daybook.streaming.runner import Sink, each_batch
 
 _SESSION = ["user_id", "session_start"]
 _SLOT = ["user_id", "slot"]
+_SLOTS_PER_DAY = 48
 _DATES = {"start_date": "session_start", "end_date": "last_played_at"}
 
 
@@ -30,7 +31,8 @@ class LiveSessions:
     A late play can extend any session or unite two, so no session is ever final and none could leave a state
     store. A batch is reduced to half-hour slots, and those are merged with the stored sessions beside them. The
     largest stored session of a merge, its *base*, keeps its count; an index of ids tells which other plays it
-    lacks. So an account that never pauses never has its old plays grouped again.
+    lacks. So an account that never pauses never has its old plays grouped again. In a wholly new session, a slot
+    whose ids occur in no other slot just adds their number, so most plays are never joined to their session.
 
     Index rows and sessions carry the number of the update that wrote them. A base has counted only rows that are
     not newer than itself, which makes it harmless to repeat a batch, stopped or not.
@@ -59,7 +61,7 @@ class LiveSessions:
         plays = valid_rows(batch, PLAYS).withColumns(places).groupBy(*_SLOT, "event_date", "play_id")
         with temporary_tables(self.lake.spark) as keep:
             arrived = keep(plays.agg(F.min("played_at").alias("first"), F.max("played_at").alias("last")))
-            stretches = keep(self._stretches(arrived))
+            stretches = keep(self._stretches(arrived, keep))
             dates = {name: utc_day(time) for name, time in _DATES.items()}
             sessions = keep(self._merged(stretches, arrived, keep).withColumns(dates))
 
@@ -76,37 +78,60 @@ class LiveSessions:
         self._last_revision.write_json(last + 1)
         return last + 1
 
-    def _stretches(self, arrived: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions beside them, each with its new session and whether it ``is_base``."""
-        slots = arrived.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        beside = slots.select("user_id", F.expr("explode(sequence(slot - 1, slot + 1)) AS slot"))
+    def _stretches(self, arrived: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The new slots and the stored sessions beside them, each with its new session and whether it ``is_base``.
+
+        ``certain`` is the number of plays that a stretch is known to add; without it, its ids must be compared.
+        """
+        slots = keep(_slots(arrived, keep))
         stored = self.table.read().where(_reaches(distinct_days(arrived, "event_date"))).drop(*_DATES)
-        stored = stored.withColumnsRenamed({"session_start": "first", "last_played_at": "last"})
-        reopened = _with_slots(stored).join(beside, _SLOT, "semi").drop("slot").distinct()
+        reopened = _beside(stored.withColumnsRenamed({"session_start": "first", "last_played_at": "last"}), slots)
 
         stretches = with_session_start(reopened.unionByName(slots.drop("slot"), allowMissingColumns=True))
         by_size = Window.partitionBy(*_SESSION).orderBy(F.desc_nulls_last("plays"), "first")
-        return stretches.withColumn("is_base", F.isnotnull("plays") & (F.row_number().over(by_size) == 1))
+        is_base = F.isnotnull("plays") & (F.row_number().over(by_size) == 1)
+        is_new = F.max("plays").over(by_size.rowsBetween(Window.unboundedPreceding, 0)).isNull()
+        certain = F.when(is_base, F.col("plays")).when(is_new, F.col("own_ids"))
+        return stretches.withColumns({"is_base": is_base, "certain": certain}).drop("own_ids")
 
     def _merged(self, stretches: DataFrame, arrived: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each new session, with the plays of its base plus the different ids that join it."""
+        """Each new session, with its certain plays plus the different ids that join them."""
         absorbed, bases = stretches.where("plays IS NOT NULL AND NOT is_base"), stretches.where("is_base")
         play = [*_SESSION, "play_id"]
-        new_ids = _within(arrived, stretches.where("plays IS NULL")).select(*play)
-        joining = keep(new_ids.union(_within(self._ids_during(absorbed), absorbed).select(*play)))
-        seen_before = KeyFilter(joining, ["user_id", "play_id"], keep).matching(self._ids_during(bases))
-        counted = _within(seen_before, bases).where("revision <= counted_through").select(*play)
-
-        uncounted = joining.subtract(counted).withColumn("plays", F.lit(1))
-        parts = stretches.withColumn("plays", F.when(F.col("is_base"), F.col("plays")))
-        merged = parts.unionByName(uncounted, allowMissingColumns=True).groupBy(*_SESSION)
-        return merged.agg(F.max("last").alias("last_played_at"), F.sum("plays").alias("plays"))
+        new_ids = _within(arrived, stretches.where("plays IS NULL AND certain IS NULL"), keep).select(*play)
+        if bases.isEmpty():
+            uncounted = new_ids.distinct()
+        else:
+            joining = keep(new_ids.union(_within(self._ids_during(absorbed), absorbed, keep).select(*play)))
+            seen_before = KeyFilter(joining, ["user_id", "play_id"], keep).split(self._ids_during(bases))[0]
+            counted = _within(seen_before, bases, keep).where("revision <= counted_through").select(*play)
+            uncounted = joining.subtract(counted)
+
+        parts = stretches.unionByName(uncounted.withColumn("certain", F.lit(1)), allowMissingColumns=True)
+        return parts.groupBy(*_SESSION).agg(F.max("last").alias("last_played_at"), F.sum("certain").alias("plays"))
 
     def _ids_during(self, stretches: DataFrame) -> DataFrame:
         days = F.explode(F.sequence(utc_day("first"), utc_day("last")))
         return self.ids.read(distinct_days(stretches.withColumn("day", days), "day"))
 
 
+def _slots(arrived: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each slot from ``first`` to ``last``, with its number of ``own_ids`` unless one may also be in another slot."""
+    shared, own = KeyFilter(arrived, ["user_id", "play_id"], keep, repeated=True).split(arrived)
+    marked = own.withColumn("is_own", F.lit(True)).unionByName(shared.withColumn("is_own", F.lit(False)))
+    own_ids = F.when(F.every("is_own"), F.count("*")).alias("own_ids")
+    return marked.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"), own_ids)
+
+
+def _beside(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    """The sessions that hold or border on one of the slots. They meet by user and day, which has few of either."""
+    reach = sessions.withColumns({"low": session_slot("first") - 1, "high": session_slot("last") + 1})
+    by_day = reach.withColumn("day", F.expr(f"explode(sequence(low div {_SLOTS_PER_DAY}, high div {_SLOTS_PER_DAY}))"))
+    touches = F.expr(f"user_id = listener AND day = slot div {_SLOTS_PER_DAY} AND slot >= low AND slot <= high")
+    touched = by_day.join(slots.selectExpr("user_id AS listener", "slot"), touches, "semi")
+    return touched.select(*sessions.columns).distinct()
+
+
 def _reaches(days: Sequence[Day]) -> Column:
     """Whether a session comes within a day of one of ``days``, in a form by which Parquet skips all other files."""
     near = (f"start_date <= DATE'{day}' + 1 AND end_date >= DATE'{day}' - 1" for day in days)
@@ -117,7 +142,9 @@ def _with_slots(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn("slot", F.explode(F.sequence(session_slot("first"), session_slot("last"))))
 
 
-def _within(ids: DataFrame, stretches: DataFrame) -> DataFrame:
+def _within(ids: DataFrame, stretches: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The ids in the slots of stretches that do not overlap, with their session. A crowded slot is split by id."""
-    slots = _with_slots(stretches).selectExpr(*_SLOT, "session_start", "revision AS counted_through")
+    slots = keep(_with_slots(stretches).selectExpr(*_SLOT, "session_start", "revision AS counted_through"))
+    if not fits_broadcast(slots):
+        ids = KeyFilter(slots, _SLOT, keep).split(ids)[0]
     return lookup_join(ids, slots, _SLOT, "inner", spread_by=["play_id"])

@@ -7,6 +7,7 @@ from daybook.operators import facts
 from daybook.plans.derived import UniquePlays
 from daybook.plans.ingest import load
 from daybook.plans.warehouse import SegmentedPlays
+from daybook.streaming import sessions
 from tests.helpers import day, days, facts_of, history_of, play, plays, rows_of, user, values_of
 
 
@@ -46,3 +47,11 @@ def test_a_handover_looks_up_no_other_play_of_its_day(spark, lake, as_if_large,
     expected = [("bystander", day(2), "SE"), ("given", day(2), "SE"), ("taken", day(1), "SE")]
     assert rows_of(segmented.read(), "play_id", "snapshot_date", "country") == expected
     assert looked_up == {"given", "taken"}
+
+
+def test_a_new_session_compares_only_the_ids_of_slots_that_share_one(spark, lake, as_if_large, given_to):
+    joined, live = given_to(sessions, "lookup_join", "play_id"), sessions.LiveSessions(lake)
+    times = [("twice", "10:00"), ("twice", "10:30"), ("a", "11:00"), ("b", "11:10"), ("c", "15:00")]
+    live.apply(plays(spark, *(play(name, played_at=f"2026-03-01T{clock}:00") for name, clock in times)))
+    assert values_of(live.read(), "plays") == [1, 3]
+    assert joined == {"twice"}
