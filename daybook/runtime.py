@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,15 @@ from daybook.sources.files import Location, OwnFolder
 
 T = TypeVar("T")
 
+# Compressed Parquet grows about fifteenfold when a task sorts or groups its rows, and shuffled rows about fivefold.
+SCAN_BYTES = 16 << 20
+SHUFFLE_BYTES = 32 << 20
+_OPEN_FILES = 8
+
+_bounds_lock = threading.Lock()
+_bounded_blocks: Counter[SparkSession] = Counter()
+_bounds: dict[SparkSession, ExitStack] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may go without naming one."""
@@ -107,3 +118,36 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep the input of each task small for the length of a block, so that more data makes more tasks, not larger ones.
+
+    Tighter settings of the session hold. Blocks may overlap in several threads; the last to end restores the session.
+    """
+    with _bounds_lock:
+        if not _bounded_blocks[spark]:
+            _bounds[spark] = ExitStack()
+            _bounds[spark].enter_context(session_settings(spark, _task_bounds(spark)))
+        _bounded_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _bounds_lock:
+            _bounded_blocks[spark] -= 1
+            if not _bounded_blocks[spark]:
+                del _bounded_blocks[spark]
+                _bounds.pop(spark).close()
+
+
+def _task_bounds(spark: SparkSession) -> dict[str, str]:
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+    }
+    bounds = {name: str(min(size, in_bytes(spark.conf.get(name, str(size))))) for name, size in sizes.items()}
+    # A task that holds only a few days keeps a file open for each, and need not sort its rows to write them.
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    return bounds | {open_files: spark.conf.get(open_files, str(_OPEN_FILES))}

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.days import Day, in_days
+from daybook.runtime import SCAN_BYTES, bounded_tasks
 from daybook.sources.files import Location, OwnFolder
 from daybook.sources.schemas import check_schema
 
-_FILE_OPTIONS = {"compression": "zstd"}
+# A row group is the least that a task can read.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(SCAN_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class _StagedCopy:
 
 
 def _write(rows: DataFrame, path: str, mode: str, folders_by: str | None = None, **options: str) -> None:
-    rows.write.options(**_FILE_OPTIONS, **options).parquet(path, mode, folders_by)
+    with bounded_tasks(rows.sparkSession):
+        rows.write.options(**_FILE_OPTIONS, **options).parquet(path, mode, folders_by)
 
 
 class Table:

@@ -1,12 +1,14 @@
 """How much of a large table the jobs sort, join or hold in one task."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybook import PLAYS, USERS
 from daybook.operators import facts
 from daybook.plans.derived import UniquePlays
 from daybook.plans.ingest import load
 from daybook.plans.warehouse import SegmentedPlays
+from daybook.runtime import session_settings
 from daybook.streaming import sessions
 from tests.helpers import day, days, facts_of, history_of, play, plays, rows_of, user, values_of
 
@@ -55,3 +57,24 @@ def test_a_new_session_compares_only_the_ids_of_slots_that_share_one(spark, lake
     live.apply(plays(spark, *(play(name, played_at=f"2026-03-01T{clock}:00") for name, clock in times)))
     assert values_of(live.read(), "plays") == [1, 3]
     assert joined == {"twice"}
+
+
+@pytest.fixture
+def scan_sizes(spark, monkeypatch):
+    """The most that a task may read, in bytes, for each table that is written from now on."""
+    sizes, write = set(), DataFrameWriter.parquet
+
+    def watched(writer, *more, **options):
+        sizes.add(int(spark.conf.get("spark.sql.files.maxPartitionBytes").removesuffix("b")))
+        write(writer, *more, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return sizes
+
+
+@pytest.mark.parametrize("own, used", [(1 << 30, 16 << 20), (1 << 20, 1 << 20)])
+def test_days_are_replaced_by_small_tasks_and_the_session_keeps_its_setting(spark, lake, scan_sizes, own, used):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(own)}):
+        load(lake, PLAYS, plays(spark, play(), play(None, 2)), days(1, 2))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(own)
+    assert scan_sizes == {used}
