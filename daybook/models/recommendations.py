@@ -16,10 +16,11 @@ from daybook.models.clustering import with_cluster
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import ROWS_PER_SALT, lookup_join
 from daybook.operators.ordered import with_line_numbers
-from daybook.runtime import materialize
+from daybook.runtime import bounded_tasks, materialize
 
 _EVERYONE = -1
 _PAIRS_PER_TASK = 2_000_000
+_OFFERS_PER_TASK = 1_000_000
 _MIN_TASKS = 8
 
 
@@ -29,13 +30,19 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     ``score`` is the share of their taste group that has played the title, smoothed by one extra member
     who stands for all listeners. Titles unknown to the group therefore follow in order of popularity.
     """
+    with bounded_tasks(facts.sparkSession):
+        return materialize(_recommend(facts, count, taste_groups, rank))
+
+
+def _recommend(facts: DataFrame, count: int, taste_groups: int, rank: int) -> DataFrame:
     played = materialize(facts.where("content_id IS NOT NULL").groupBy("user_id", "content_id").count())
     pairs = played.count()
     if not pairs:
         return played.selectExpr("user_id", "1 AS slot", "content_id", "0D AS score")
     tasks = max(_MIN_TASKS, pairs // _PAIRS_PER_TASK)
     members = materialize(_taste_groups(played, taste_groups, rank, tasks))
-    offers = _chart_tops(members, _charts(played, members), count, tasks)
+    most_offers = 2 * (pairs + count * members.count())
+    offers = _chart_tops(members, _charts(played, members), count, max(_MIN_TASKS, most_offers // _OFFERS_PER_TASK))
     unplayed = (
         offers.join(played, ["user_id", "content_id"], "anti")
         .groupBy("user_id", "content_id")

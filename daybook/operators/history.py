@@ -6,15 +6,18 @@ key is never larger than the number of drops, however often the key repeats in t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from daybook.functions.compare import differs_from_previous
-from daybook.operators.dedup import first_per_drop, first_per_key, tie_break
+from daybook.operators.dedup import first_per_drop, first_per_key, split_repeats, tie_break
 from daybook.operators.joins import hot_keys
 from daybook.operators.ordered import with_next
 from daybook.operators.validation import valid_rows
+from daybook.runtime import fits_broadcast
 from daybook.sources.schemas import in_declared_order
 from daybook.spec import DimensionFeed
 
@@ -34,9 +37,18 @@ def earliest_entities(valid: DataFrame, feed: DimensionFeed) -> DataFrame:
     return first_per_drop(with_valid_from(valid, feed), feed, "valid_from")
 
 
-def kept_rows(bronze: DataFrame, feed: DimensionFeed) -> DataFrame:
-    """The version that each drop shows of each entity."""
-    return in_declared_order(earliest_entities(valid_rows(bronze, feed), feed), feed.version_schema)
+def kept_rows(
+    bronze: DataFrame, feed: DimensionFeed, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The version that each drop shows of each entity.
+
+    Given scratch space to ``keep`` their keys in, only the entities that repeat in a large ``bronze`` are sorted.
+    """
+    if keep is None or fits_broadcast(bronze):
+        return in_declared_order(earliest_entities(valid_rows(bronze, feed), feed), feed.version_schema)
+    repeated, single = split_repeats(bronze, feed, keep)
+    unrivalled = in_declared_order(with_valid_from(valid_rows(single, feed), feed), feed.version_schema)
+    return unrivalled.union(kept_rows(repeated, feed))
 
 
 def pool_versions(stored: DataFrame, kept: DataFrame, feed: DimensionFeed) -> DataFrame:

@@ -7,7 +7,7 @@ per day in any order, so a backfill is just a longer list.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +18,7 @@ from daybook.days import Day, DayOrDays, in_days, parse_days
 from daybook.operators.facts import build_facts, facts_for_storing
 from daybook.operators.history import build_history, has_crowded_key, kept_rows, merge_history
 from daybook.operators.validation import rejected_rows
-from daybook.runtime import fits_broadcast, run_together, temporary_tables
+from daybook.runtime import bounded_tasks, fits_broadcast, run_together, temporary_tables
 from daybook.sources.drops import MissingDrop, drop_days, read_drops
 from daybook.sources.lake import Lake
 from daybook.spec import DimensionFeed, Feed
@@ -115,7 +115,8 @@ def refine_rows(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day])
     """Derive Silver and quarantine from ``bronze``, which holds all landed rows of ``days``."""
     if days:
         steps = (store_silver, store_quarantine)
-        run_together(lake.spark, *(partial(step, lake, feed, bronze, days) for step in steps))
+        with bounded_tasks(lake.spark):
+            run_together(lake.spark, *(partial(step, lake, feed, bronze, days) for step in steps))
 
 
 def store_bronze(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
@@ -129,7 +130,8 @@ def store_bronze(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day])
 def store_silver(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
     """Replace the days' facts, or merge the days' versions into the stored history."""
     if isinstance(feed, DimensionFeed):
-        lake.history(feed).rewrite(merged_history(lake, feed, bronze))
+        with temporary_tables(lake.spark) as keep:
+            lake.history(feed).rewrite(merged_history(lake, feed, bronze, keep))
     elif fits_broadcast(bronze):
         lake.facts(feed).replace(build_facts(bronze, feed), days, regroup=len(days) > 1)
     else:
@@ -141,9 +143,11 @@ def store_quarantine(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[D
     lake.quarantine(feed).replace(rejected_rows(bronze, feed), days)
 
 
-def merged_history(lake: Lake, feed: DimensionFeed, bronze: DataFrame) -> DataFrame:
+def merged_history(
+    lake: Lake, feed: DimensionFeed, bronze: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """What the stored history becomes with these landed rows. A first run has nothing to merge."""
-    history, kept = lake.history(feed), kept_rows(bronze, feed)
+    history, kept = lake.history(feed), kept_rows(bronze, feed, keep)
     crowded = history.exists() and not lake.is_history_even(feed) and has_crowded_key(history.read(), feed)
     if not crowded:
         lake.mark_history_even(feed)

@@ -20,7 +20,7 @@ from daybook.operators.history import kept_rows
 from daybook.operators.joins import KeyFilter, with_version
 from daybook.operators.ordered import with_line_numbers
 from daybook.plans.derived import UniquePlays
-from daybook.runtime import temporary_tables
+from daybook.runtime import bounded_tasks, temporary_tables
 from daybook.sources.files import Location
 from daybook.sources.lake import Lake
 from daybook.sources.tables import DailyTable, Table
@@ -142,7 +142,8 @@ class StarSchema:
 
     def update(self, days: Sequence[Day]) -> None:
         """Take in the drops of ``days`` of both feeds from the lake, and re-point the plays of late versions."""
-        self._number_versions(days)
+        with bounded_tasks(self.lake.spark), temporary_tables(self.lake.spark) as keep:
+            self._number_versions(days, keep)
         self.plays.update(self.lake.facts(PLAYS).read(days), days, self.users.read())
 
     def totals(self) -> DataFrame:
@@ -152,14 +153,14 @@ class StarSchema:
         joined = self.users.read().join(sums, "user_key", "left")
         return joined.withColumns({name: F.expr(f"if(plays IS NULL, 0, {name})") for name in ("plays", "total_ms")})
 
-    def _number_versions(self, days: Sequence[Day]) -> None:
+    def _number_versions(self, days: Sequence[Day], keep: Callable[[DataFrame], DataFrame]) -> None:
         """Mirror the history. New versions get the next keys, by the first drop that showed them and then by user.
 
         The highest key is noted apart, so that of an erased or withdrawn version is not issued again.
         """
         version, stored = ["user_id", "valid_from"], self.users.read()
         keyed = self.lake.history(USERS).read().join(stored.select("user_key", *version), version, "left")
-        shown = kept_rows(self.lake.bronze(USERS).read(days), USERS).groupBy(*version)
+        shown = kept_rows(self.lake.bronze(USERS).read(days), USERS, keep).groupBy(*version)
         new = keyed.where("user_key IS NULL AND valid_from IS NOT NULL").join(
             shown.agg(F.min("snapshot_date").alias("first_shown")), version, "left"
         )

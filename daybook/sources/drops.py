@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
 from daybook.days import Day, DayOrDays, day_literal, is_day, parse_days
 from daybook.functions.text import as_text, is_blank
+from daybook.runtime import bounded_tasks
 from daybook.sources.files import Location, OwnFolder
 from daybook.spec import CORRUPT_RECORD, Feed
 
@@ -105,7 +106,8 @@ def write_drops(lines: DataFrame, root: str, *, append: bool = False) -> list[Da
     staging = OwnFolder(target, "_export")
     try:
         by_day = staging / "days"
-        lines.select("snapshot_date", "raw_line").write.partitionBy("snapshot_date").text(by_day.path)
+        with bounded_tasks(spark):
+            lines.select("snapshot_date", "raw_line").write.partitionBy("snapshot_date").text(by_day.path)
         days = [name.removeprefix("snapshot_date=") for name in by_day.names() if "=" in name]
         if not all(map(is_day, days)):
             raise ValueError("every row of a drop needs a snapshot_date")

@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybook import PLAYS, USERS
-from daybook.operators import facts
+from daybook.models.recommendations import recommend
+from daybook.operators import facts, history
 from daybook.plans.derived import UniquePlays
 from daybook.plans.ingest import load
-from daybook.plans.warehouse import SegmentedPlays
+from daybook.plans.warehouse import SegmentedPlays, StarSchema
 from daybook.runtime import session_settings
+from daybook.spec import FactFeed, readable
 from daybook.streaming import sessions
-from tests.helpers import day, days, facts_of, history_of, play, plays, rows_of, user, values_of
+from tests.helpers import bronze_rows, day, days, facts_of, history_of, play, plays, rows_of, user, users, values_of
 
 
 @pytest.fixture
@@ -78,3 +80,35 @@ def test_days_are_replaced_by_small_tasks_and_the_session_keeps_its_setting(spar
         load(lake, PLAYS, plays(spark, play(), play(None, 2)), days(1, 2))
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(own)
     assert scan_sizes == {used}
+
+
+def test_a_star_load_sorts_only_the_users_that_repeat_in_their_extract(spark, lake, as_if_large, given_to):
+    ranked, star = given_to(history, "earliest_entities", "user_id"), StarSchema(lake)
+    landed = [user("twice"), user("twice", country="NO"), user("once", 2), user("once", 3)]
+    load(lake, USERS, users(spark, *landed), days(1, 2, 3))
+    star.update(days(1, 2, 3))
+    expected = [(0, None, None), (1, "twice", "NO"), (2, "once", "SE")]
+    assert rows_of(star.totals(), "user_key", "user_id", "country") == expected
+    assert ranked == {"twice"}
+
+
+def test_recommendations_are_made_by_small_tasks(spark, scan_sizes):
+    played = facts_of(spark, play("p1"), play("p2", user_id="u2", content_id="c2"))
+    assert rows_of(recommend(played), "user_id", "content_id") == [("u1", "c2"), ("u2", "c1")]
+    assert scan_sizes == {16 << 20}
+
+
+def test_typed_keys_are_counted_by_small_tasks_however_they_are_spelled(spark, lake, as_if_large, scan_sizes):
+    feed = FactFeed(
+        name="lines",
+        columns={"basket": "bigint", "line": "int", "at": "timestamp"},
+        key=("basket", "line"),
+        rules=(readable("basket"), readable("line"), readable("at")),
+        event_time="at",
+        record_time="at",
+    )
+    keys = [("7", "1", 2), ("+07", " 1", 1), ("7", "2", 3)]
+    rows = [{"basket": basket, "line": line, "at": str(day(at)), "snapshot_date": day(9)} for basket, line, at in keys]
+    load(lake, feed, bronze_rows(spark, feed, rows), days(9))
+    assert rows_of(lake.facts(feed).read(), "basket", "line", "event_date") == [(7, 1, day(1)), (7, 2, day(3))]
+    assert scan_sizes == {16 << 20}
