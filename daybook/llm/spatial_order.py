@@ -15,6 +15,8 @@ from daybook.llm.support.arrays import run_bounds
 _DEPTH = 9
 _PLANES = 40
 _SPLIT_STEPS = 4
+# So many components stay in the processor's cache all the way down the tree.
+_SLAB_VALUES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -26,11 +28,16 @@ class SpatialOrder:
 
     def paths(self, vectors: np.ndarray) -> np.ndarray:
         """The number by which each vector sorts."""
-        at = np.ones(len(vectors), np.int64)
-        for _ in range(_DEPTH):
-            at = _nearer_child(vectors, self.centres, at)
-        sides = (vectors - self.centres[at]) @ self.planes > 0
-        return at << _PLANES | sides @ (1 << np.arange(_PLANES))
+        paths, splits = np.empty(len(vectors), np.int64), _splits(self.centres)
+        step = max(_SLAB_VALUES // max(vectors.shape[1], 1), 1)
+        for first in range(0, len(vectors), step):
+            slab = vectors[first : first + step].astype(np.float64)
+            at = np.ones(len(slab), np.int64)
+            for _ in range(_DEPTH):
+                at = _nearer_child(slab, *splits, at)
+            sides = (slab - self.centres[at]) @ self.planes > 0
+            paths[first : first + step] = at << _PLANES | sides @ (1 << np.arange(_PLANES))
+        return paths
 
 
 def fit_spatial_order(sample: np.ndarray, seed: int) -> SpatialOrder:
@@ -45,11 +52,16 @@ def fit_spatial_order(sample: np.ndarray, seed: int) -> SpatialOrder:
             order = np.argsort(children)
             runs = run_bounds(children[order])
             centres[children[order][runs[:-1]]] = np.add.reduceat(sample[order], runs[:-1]) / np.diff(runs)[:, None]
-            children = _nearer_child(sample, centres, at)
+            children = _nearer_child(sample, *_splits(centres), at)
         at = children
     return SpatialOrder(centres, random.normal(size=(sample.shape[1], _PLANES)))
 
 
-def _nearer_child(vectors: np.ndarray, centres: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    left, right = centres[2 * parents], centres[2 * parents + 1]
-    return 2 * parents + (np.einsum("nd,nd->n", vectors - (left + right) / 2, right - left) > 0)
+def _splits(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each parent, the middle between its children and the direction from the left one to the right."""
+    left, right = centres[::2], centres[1::2]
+    return (left + right) / 2, right - left
+
+
+def _nearer_child(vectors: np.ndarray, middles: np.ndarray, directions: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    return 2 * parents + (np.einsum("nd,nd->n", vectors - middles[parents], directions[parents]) > 0)

@@ -1,6 +1,7 @@
 """Graph search against brute force."""
 
 import math
+import tracemalloc
 
 import numpy
 import pytest
@@ -61,6 +62,19 @@ def test_a_spatial_order_keeps_near_vectors_together_far_below_the_grain_of_its_
     assert numpy.count_nonzero(numpy.diff(in_order)) < 2 * 500
 
 
+def test_paths_are_found_without_copying_all_vectors():
+    points = numpy.random.default_rng(3).normal(size=(10_000, 64))
+    order = fit_spatial_order(points[:1_000], seed=0)
+    tracemalloc.start()
+    try:
+        paths = order.paths(points)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < points.nbytes / 2
+    assert paths[::-7].tolist() == order.paths(points[::-7]).tolist()
+
+
 def test_queries_from_outside_reach_their_own_cluster(spark):
     random = numpy.random.default_rng(1)
     centres = 10 * random.normal(size=(20, 8))[random.integers(20, size=1_240)]
