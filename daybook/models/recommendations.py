@@ -16,7 +16,7 @@ from daybook.models.clustering import with_cluster
 from daybook.operators.dedup import top_per_key
 from daybook.operators.joins import ROWS_PER_SALT, lookup_join
 from daybook.operators.ordered import with_line_numbers
-from daybook.runtime import bounded_tasks, materialize
+from daybook.runtime import bounded_tasks, materialize, session_settings
 
 _EVERYONE = -1
 _PAIRS_PER_TASK = 2_000_000
@@ -31,7 +31,7 @@ def recommend(facts: DataFrame, count: int = 10, taste_groups: int = 16, rank: i
     who stands for all listeners. Titles unknown to the group therefore follow in order of popularity.
     """
     with bounded_tasks(facts.sparkSession):
-        return materialize(_recommend(facts, count, taste_groups, rank))
+        return _recommend(facts, count, taste_groups, rank)
 
 
 def _recommend(facts: DataFrame, count: int, taste_groups: int, rank: int) -> DataFrame:
@@ -41,15 +41,22 @@ def _recommend(facts: DataFrame, count: int, taste_groups: int, rank: int) -> Da
         return played.selectExpr("user_id", "1 AS slot", "content_id", "0D AS score")
     tasks = max(_MIN_TASKS, pairs // _PAIRS_PER_TASK)
     members = materialize(_taste_groups(played, taste_groups, rank, tasks))
-    most_offers = 2 * (pairs + count * members.count())
-    offers = _chart_tops(members, _charts(played, members), count, max(_MIN_TASKS, most_offers // _OFFERS_PER_TASK))
-    unplayed = (
-        offers.join(played, ["user_id", "content_id"], "anti")
-        .groupBy("user_id", "content_id")
-        .agg(F.max("score").alias("score"))
-    )
-    best = top_per_key(unplayed, ["user_id"], ["score DESC", "content_id"], count, rank="slot")
-    return best.select("user_id", "slot", "content_id", "score")
+    offer_tasks = max(_MIN_TASKS, 2 * (pairs + count * members.count()) // _OFFERS_PER_TASK)
+    offers = _chart_tops(members, _charts(played, members), count, offer_tasks)
+    spark, partitions = facts.sparkSession, "spark.sql.shuffle.partitions"
+    with session_settings(spark, {partitions: str(max(offer_tasks, int(spark.conf.get(partitions))))}):
+        return materialize(_best_unplayed(offers, played, count))
+
+
+def _best_unplayed(offers: DataFrame, played: DataFrame, count: int) -> DataFrame:
+    """Each listener's ``count`` best new titles. One that both of their charts offer has its higher score."""
+    pair, order = ["user_id", "content_id"], ["score DESC", "content_id"]
+    # Pairs compress so well that a table small enough to broadcast can take hundreds of MB in a task.
+    unplayed = offers.join(played.hint("merge"), pair, "anti")
+    # A title is offered at most twice, so this many offers hold the best titles, each at its higher score.
+    leading = top_per_key(unplayed, ["user_id"], order, 2 * count, rank="place")
+    scored = leading.groupBy(*pair).agg(F.max("score").alias("score"))
+    return top_per_key(scored, ["user_id"], order, count, rank="slot").select("user_id", "slot", "content_id", "score")
 
 
 def _taste_groups(played: DataFrame, groups: int, rank: int, tasks: int) -> DataFrame:

@@ -98,6 +98,22 @@ def test_recommendations_are_made_by_small_tasks(spark, scan_sizes):
     assert scan_sizes == {16 << 20}
 
 
+def test_only_a_listeners_leading_offers_are_grouped(spark, monkeypatch):
+    titles = [("u1", f"a{no}") for no in range(9)] + [("u2", f"b{no}") for no in range(9)]
+    played = facts_of(spark, *(play(title, user_id=listener, content_id=title) for listener, title in titles))
+    grouped, group = [], type(played).groupBy
+
+    def watched(rows, *key):
+        if "score" in rows.columns:
+            grouped.append(rows.count())
+        return group(rows, *key)
+
+    monkeypatch.setattr(type(played), "groupBy", watched)
+    expected = [("u1", 1, "b0"), ("u1", 2, "b1"), ("u2", 1, "a0"), ("u2", 2, "a1")]
+    assert rows_of(recommend(played, count=2), "user_id", "slot", "content_id") == expected
+    assert grouped == [6]
+
+
 def test_typed_keys_are_counted_by_small_tasks_however_they_are_spelled(spark, lake, as_if_large, scan_sizes):
     feed = FactFeed(
         name="lines",
