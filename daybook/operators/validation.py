@@ -33,11 +33,18 @@ def with_reasons(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The rows for quarantine: raw text, attempted typed values and reasons. Repeats all stay."""
-    return with_reasons(bronze, feed).where(is_rejected(feed.enforced_rules))
+    failing = _with_typed_once(bronze, feed).where(is_rejected(feed.enforced_rules))
+    typed = failing.select(*(f"`{name}`" for name in [*bronze.columns, *map(typed_name, feed.typed_columns)]))
+    return typed.withColumn("reject_reason", reject_reason(feed.enforced_rules))
 
 
 def passing_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The other rows, with raw text and typed copies as a rule sees them.
+    """The other rows, with raw text and typed copies as a rule sees them."""
+    return _with_typed_once(bronze, feed).where(~is_rejected(feed.enforced_rules))
+
+
+def _with_typed_once(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Add the typed copies to rows that are about to be filtered by the rules.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a passing
     row would be parsed once per rule and again for the result. A one-row generator keeps the filter
@@ -48,7 +55,7 @@ def passing_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     unchecked = [name for name in feed.typed_columns if name not in checked]
     if checked:
         bronze = bronze.select("*", F.inline(F.array(F.struct(*_typed_copies(feed, checked)))))
-    return bronze.select("*", *_typed_copies(feed, unchecked)).where(~is_rejected(feed.enforced_rules))
+    return bronze.select("*", *_typed_copies(feed, unchecked))
 
 
 def valid_rows(bronze: DataFrame, feed: Feed) -> DataFrame:

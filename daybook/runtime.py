@@ -20,7 +20,12 @@ T = TypeVar("T")
 # Compressed Parquet grows about fifteenfold when a task sorts or groups its rows, and shuffled rows about fivefold.
 SCAN_BYTES = 16 << 20
 SHUFFLE_BYTES = 32 << 20
-_OPEN_FILES = 8
+_WRITING_DEFAULTS = {
+    # A task that holds only a few days keeps a file open for each, and need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Spark's default, INT96, makes each time a string of 12 bytes for the writer to copy, hash and compare.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 _bounds_lock = threading.Lock()
 _bounded_blocks: Counter[SparkSession] = Counter()
@@ -148,6 +153,4 @@ def _task_bounds(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
     }
     bounds = {name: str(min(size, in_bytes(spark.conf.get(name, str(size))))) for name, size in sizes.items()}
-    # A task that holds only a few days keeps a file open for each, and need not sort its rows to write them.
-    open_files = "spark.sql.maxConcurrentOutputFileWriters"
-    return bounds | {open_files: spark.conf.get(open_files, str(_OPEN_FILES))}
+    return bounds | {name: spark.conf.get(name, value) for name, value in _WRITING_DEFAULTS.items()}

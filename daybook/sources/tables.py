@@ -22,8 +22,12 @@ from daybook.runtime import SCAN_BYTES, bounded_tasks
 from daybook.sources.files import Location, OwnFolder
 from daybook.sources.schemas import check_schema
 
-# A row group is the least that a task can read.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(SCAN_BYTES)}
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A row group is the least that a task can read.
+    "parquet.block.size": str(SCAN_BYTES),
+}
 
 
 @dataclass(frozen=True)

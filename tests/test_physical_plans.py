@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import DataFrameWriter
 
 from daybook import PLAYS, USERS
@@ -12,6 +13,7 @@ from daybook.plans.derived import UniquePlays
 from daybook.plans.erasure import erase
 from daybook.queries import arrivals, listening
 from daybook.queries.dataset import Archive
+from daybook.runtime import session_settings
 from daybook.sources.drops import read_drops
 from daybook.streaming.layers import upsert_history
 from tests.helpers import data_dir, day, days, facts_of, frame, play, user, users, values_of, write_drop
@@ -120,3 +122,18 @@ def test_a_history_beyond_the_limit_is_joined_by_salt_and_not_broadcast(spark, a
 def test_hot_listeners_are_found_without_deriving_the_facts_twice(spark, as_if_large, plan_of):
     plan = plan_of(listening.plays_with_user_version(spark, data_dir("sf0.001")))
     assert len(re.findall(r"WindowGroupLimit [^\n]*Final", plan)) == 1
+
+
+def test_rejects_are_found_without_parsing_a_value_for_each_rule(archive, plan_of):
+    plan = plan_of(rejected_rows(archive.bronze(PLAYS), PLAYS))
+    assert len(re.findall(r"try_cast\(ms_played#", plan)) == 1
+
+
+def test_stored_times_are_numbers_unless_the_session_names_a_format(spark, lake):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with session_settings(spark, {setting: "INT96"}):
+        spark.conf.unset(setting)
+        lake.facts(PLAYS).replace(facts_of(spark, play()), days(1))
+    (stored,) = lake.facts(PLAYS).read().inputFiles()
+    columns = parquet.read_metadata(stored).schema
+    assert columns.column(columns.names.index("played_at")).physical_type == "INT64"
