@@ -130,12 +130,12 @@ def store_bronze(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day])
 def store_silver(lake: Lake, feed: Feed, bronze: DataFrame, days: Sequence[Day]) -> None:
     """Replace the days' facts, or merge the days' versions into the stored history."""
     if isinstance(feed, DimensionFeed):
-        with temporary_tables(lake.spark) as keep:
+        with bounded_tasks(lake.spark, bronze, lake.history(feed).read()), temporary_tables(lake.spark) as keep:
             lake.history(feed).rewrite(merged_history(lake, feed, bronze, keep))
     elif fits_broadcast(bronze):
         lake.facts(feed).replace(build_facts(bronze, feed), days, regroup=len(days) > 1)
     else:
-        with temporary_tables(lake.spark) as keep:
+        with bounded_tasks(lake.spark, bronze), temporary_tables(lake.spark) as keep:
             lake.facts(feed).replace(facts_for_storing(bronze, feed, keep), days, regroup=False)
 
 

@@ -142,7 +142,8 @@ class StarSchema:
 
     def update(self, days: Sequence[Day]) -> None:
         """Take in the drops of ``days`` of both feeds from the lake, and re-point the plays of late versions."""
-        with bounded_tasks(self.lake.spark), temporary_tables(self.lake.spark) as keep:
+        shuffled = self.lake.bronze(USERS).read(days), self.lake.history(USERS).read()
+        with bounded_tasks(self.lake.spark, *shuffled), temporary_tables(self.lake.spark) as keep:
             self._number_versions(days, keep)
         self.plays.update(self.lake.facts(PLAYS).read(days), days, self.users.read())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 from collections import Counter
@@ -20,6 +21,10 @@ T = TypeVar("T")
 # Compressed Parquet grows about fifteenfold when a task sorts or groups its rows, and shuffled rows about fivefold.
 SCAN_BYTES = 16 << 20
 SHUFFLE_BYTES = 32 << 20
+# Landed rows all carry the path of their file, which compresses away in a shuffle and grows them tenfold after it.
+SORT_ROWS = 500_000
+SORT_BYTES = 8 << 20
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _WRITING_DEFAULTS = {
     # A task that holds only a few days keeps a file open for each, and need not sort its rows to write them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
@@ -126,15 +131,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, *shuffled: DataFrame) -> Iterator[None]:
     """Keep the input of each task small for the length of a block, so that more data makes more tasks, not larger ones.
 
+    Adaptive execution never splits the partitions of a window or an aggregate. So the stored tables that the block
+    sorts or groups by key are given as ``shuffled``, and the number of partitions follows their number of rows.
+
     Tighter settings of the session hold. Blocks may overlap in several threads; the last to end restores the session.
     """
+    row_count = sum(table.count() for table in shuffled if not fits_broadcast(table))
     with _bounds_lock:
         if not _bounded_blocks[spark]:
             _bounds[spark] = ExitStack()
             _bounds[spark].enter_context(session_settings(spark, _task_bounds(spark)))
+        if row_count > SORT_ROWS:
+            _bounds[spark].enter_context(session_settings(spark, _sort_bounds(spark, row_count)))
         _bounded_blocks[spark] += 1
     try:
         yield
@@ -147,10 +158,17 @@ def bounded_tasks(spark: SparkSession) -> Iterator[None]:
 
 
 def _task_bounds(spark: SparkSession) -> dict[str, str]:
-    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    sizes = {
-        "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
-    }
-    bounds = {name: str(min(size, in_bytes(spark.conf.get(name, str(size))))) for name, size in sizes.items()}
+    bounds = _at_most(spark, {"spark.sql.files.maxPartitionBytes": SCAN_BYTES, _MERGED_SIZE: SHUFFLE_BYTES})
     return bounds | {name: spark.conf.get(name, value) for name, value in _WRITING_DEFAULTS.items()}
+
+
+def _sort_bounds(spark: SparkSession, row_count: int) -> dict[str, str]:
+    tasks, partitions = math.ceil(row_count / SORT_ROWS), spark.conf.get("spark.sql.shuffle.partitions")
+    counts = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    bounds = {name: str(max(tasks, int(spark.conf.get(name, partitions)))) for name in counts}
+    return bounds | _at_most(spark, {_MERGED_SIZE: SORT_BYTES})
+
+
+def _at_most(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, str]:
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return {name: str(min(size, in_bytes(spark.conf.get(name, str(size))))) for name, size in sizes.items()}

@@ -2,14 +2,15 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from daybook import PLAYS, USERS
+from daybook import PLAYS, USERS, runtime
 from daybook.models.recommendations import recommend
-from daybook.operators import facts, history
+from daybook.operators import dedup, facts, history
 from daybook.plans.derived import UniquePlays
 from daybook.plans.ingest import load
 from daybook.plans.warehouse import SegmentedPlays, StarSchema
-from daybook.runtime import session_settings
+from daybook.runtime import bounded_tasks, session_settings
 from daybook.spec import FactFeed, readable
 from daybook.streaming import sessions
 from tests.helpers import bronze_rows, day, days, facts_of, history_of, play, plays, rows_of, user, users, values_of
@@ -128,3 +129,47 @@ def test_typed_keys_are_counted_by_small_tasks_however_they_are_spelled(spark, l
     load(lake, feed, bronze_rows(spark, feed, rows), days(9))
     assert rows_of(lake.facts(feed).read(), "basket", "line", "event_date") == [(7, 1, day(1)), (7, 2, day(3))]
     assert scan_sizes == {16 << 20}
+
+
+@pytest.fixture
+def task_sizes(as_if_large, monkeypatch):
+    """The number of keys in each task that chooses among copies from now on, where a task is meant for 50 rows."""
+    sizes, choose = [], dedup.first_per_key
+
+    def watched(*given):
+        chosen = choose(*given)
+        sizes.extend(values_of(chosen.groupBy(F.spark_partition_id()).count(), "count"))
+        return chosen
+
+    monkeypatch.setattr(runtime, "SORT_ROWS", 50)
+    monkeypatch.setattr(dedup, "first_per_key", watched)
+    return sizes
+
+
+@pytest.mark.parametrize("keys", [200, 800])
+def test_more_repeated_plays_make_more_tasks_and_not_larger_ones(spark, lake, task_sizes, keys):
+    landed = [play(f"p{number}", ms_played=length) for number in range(keys) for length in ("7", "5")]
+    load(lake, PLAYS, plays(spark, *landed), days(1))
+    assert values_of(lake.facts(PLAYS).read(), "ms_played") == [5] * keys
+    assert sum(task_sizes) == keys and max(task_sizes) <= 50
+
+
+def test_repeated_users_are_sorted_by_small_tasks_for_the_history_and_the_star(spark, lake, task_sizes):
+    landed = [user(f"u{number}", country=country) for number in range(200) for country in ("SE", "NO")]
+    load(lake, USERS, users(spark, *landed), days(1))
+    StarSchema(lake).update(days(1))
+    assert values_of(StarSchema(lake).totals(), "country") == [None] + ["NO"] * 200
+    assert sum(task_sizes) == 2 * 200 and max(task_sizes) <= 50
+
+
+@pytest.mark.parametrize("own, used", [((2, 4, 1 << 30), (20, 20, 8 << 20)), ((30, 40, 1 << 20), (30, 40, 1 << 20))])
+def test_the_tightest_shuffle_settings_hold_and_the_session_gets_its_own_back(spark, task_sizes, own, used):
+    names = [
+        "spark.sql.shuffle.partitions",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    ]
+    with session_settings(spark, dict(zip(names, map(str, own)))):
+        with bounded_tasks(spark), bounded_tasks(spark, spark.range(1000)), bounded_tasks(spark, spark.range(300)):
+            assert tuple(int(spark.conf.get(name)) for name in names) == used
+        assert tuple(int(spark.conf.get(name)) for name in names) == own
